@@ -1,0 +1,84 @@
+"""Small files and folders, through Hadoop's file system API so that any Spark path works."""
+
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import combinations
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on whatever file system the session is configured for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def last_match(self) -> str | None:
+        """Read the path as a glob pattern and return the matching path that sorts last."""
+        matches = self._fs.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def read_json(self) -> Any:
+        stream = self._fs.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, value: Any) -> None:
+        """Create a JSON file that readers see either whole or not at all."""
+        draft = Location(self._spark, f"{self._path.getParent()}/.draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(json.dumps(value, indent=2).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that must not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def create_folder(self) -> None:
+        """Create a folder that must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"could not create {self.uri}")
+
+    def create_until_exit(self) -> None:
+        """Create a new folder that is removed when the JVM exits."""
+        self.create_folder()
+        self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def create_for_block(self) -> Iterator[None]:
+        """Create a new folder that is removed at the end of the block."""
+        self.create_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
+
+def require_apart(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Refuse paths that are equal or nested, since replacing one would destroy the other."""
+    folders = sorted(Location(spark, path).uri.rstrip("/") + "/" for path in paths)
+    for outer, inner in combinations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"paths must not overlap: {outer} and {inner}")
