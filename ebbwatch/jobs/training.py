@@ -42,6 +42,10 @@ class Result(NamedTuple):
     tuning: Tuned | None
     test: Evaluation
 
+    @property
+    def source(self) -> str:
+        return "loaded" if self.tuning is None else "trained"
+
 
 class TableSize(NamedTuple):
     rows: int

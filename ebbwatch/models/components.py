@@ -3,13 +3,14 @@
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import add_up
+from ebbwatch.models.vectors import as_vector
 from ebbwatch.operators.features import FeatureTable
-from ebbwatch.operators.statistics import correlation_matrix
-from ebbwatch.runtime import local_frame
+from ebbwatch.runtime import cached, local_frame
 
 
 class Component(NamedTuple):
@@ -22,20 +23,20 @@ class Component(NamedTuple):
 def principal_components(scaled: FeatureTable, count: int = 3) -> list[Component]:
     """The leading components, each signed so that its largest loading is positive.
 
-    For standardised features, the covariance matrix is the correlation matrix with 0 for constants.
+    Without any variance, every direction is as good as another and none has a share.
     """
-    points = scaled.rows.select(F.array(*scaled.names).alias("point"))
-    covariance = np.nan_to_num(correlation_matrix(points, len(scaled.names)))
-    variances, axes = np.linalg.eigh(covariance)
-    total = covariance.trace()
-
-    components = []
-    for index in np.argsort(-variances)[:count]:
-        axis = axes[:, index]
-        axis = axis * np.sign(axis[np.abs(axis).round(12).argmax()])
-        share = float(max(variances[index], 0.0) / total) if total else None
-        components.append(Component(dict(zip(scaled.names, axis.tolist(), strict=True)), share))
-    return components
+    if scaled.rows.where(F.greatest(*scaled.names) > 0).isEmpty():
+        axes, shares = np.eye(count, len(scaled.names)), [None] * count
+    else:
+        with cached(scaled.rows.select(as_vector(scaled.values()))) as vectors:
+            model = PCA(k=count, inputCol="features").fit(vectors)
+        axes, shares = model.pc.toArray().T, model.explainedVariance.toArray().tolist()
+
+    def loadings(axis: np.ndarray) -> dict[str, float]:
+        largest = axis[np.abs(axis).round(12).argmax()]
+        return dict(zip(scaled.names, (axis * np.sign(largest)).tolist(), strict=True))
+
+    return list(map(Component, map(loadings, axes), shares))
 
 
 def component_scores(scaled: FeatureTable, components: list[Component]) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,9 @@ def fit(estimator: Estimator, vectors: DataFrame) -> Model:
     The summary holds on to the training rows and their session. It would be shipped with every
     scoring task, and fails to serialise once the session has used an ``Observation``.
     """
+    if isinstance(estimator, LogisticRegression):
+        # Told of two classes and shown only class 0, it would always predict class 1.
+        vectors = vectors.withMetadata("label", {})
     model = estimator.fit(vectors)
     if getattr(model, "hasSummary", False):
         model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())

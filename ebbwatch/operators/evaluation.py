@@ -172,6 +172,7 @@ def decile_lift(scores: DataFrame) -> DataFrame:
     return (
         copies.withColumn("decile", F.explode(spanned.cast("array<int>")))
         .withColumn("rows", F.least(end, decile_end) - F.greatest(start, decile_start))
+        .where(rows > 0)
         .groupBy("model", decile)
         .agg(
             F.sum(rows).alias("scored"),

@@ -94,7 +94,7 @@ def correlations(table: FeatureTable) -> DataFrame:
         .groupBy("user_id")
         .agg(F.array(*values_then_ranks).alias("point"))
     )
-    matrix = correlation_matrix(points.select("point"), 2 * len(names))
+    matrix = _correlation_matrix(points.select("point"), 2 * len(names))
     pearson, spearman = matrix[: len(names), : len(names)], matrix[len(names) :, len(names) :]
 
     by_name = sorted(range(len(names)), key=names.__getitem__)
@@ -105,7 +105,7 @@ def correlations(table: FeatureTable) -> DataFrame:
     ).replace(float("nan"), None)
 
 
-def correlation_matrix(points: DataFrame, size: int) -> np.ndarray:
+def _correlation_matrix(points: DataFrame, size: int) -> np.ndarray:
     """The Pearson matrix of an array column ``point``, with NaN wherever an entry is constant."""
     with cached(points.select(array_to_vector("point").alias("point"))) as vectors:
         if vectors.count() < 2:

@@ -136,9 +136,15 @@ ranked AS (
     SELECT *, rank() OVER (PARTITION BY name ORDER BY x)
         + (count(*) OVER (PARTITION BY name, x) - 1) / 2 AS mean_rank
     FROM cells
+),
+names AS (SELECT unnest(['churn'] || {sql.FEATURE_NAMES}) AS name),
+measured AS (
+    SELECT a.name AS column_a, b.name AS column_b,
+        nullif(corr(a.x, b.x), 'NaN') AS pearson,
+        nullif(corr(a.mean_rank, b.mean_rank), 'NaN') AS spearman
+    FROM ranked a JOIN ranked b ON a.user_id = b.user_id AND a.name < b.name
+    GROUP BY ALL
 )
-SELECT a.name AS column_a, b.name AS column_b,
-    nullif(corr(a.x, b.x), 'NaN') AS pearson,
-    nullif(corr(a.mean_rank, b.mean_rank), 'NaN') AS spearman
-FROM ranked a JOIN ranked b ON a.user_id = b.user_id AND a.name < b.name
-GROUP BY ALL"""
+SELECT *
+FROM names a(column_a) JOIN names b(column_b) ON column_a < column_b
+    LEFT JOIN measured USING (column_a, column_b)"""

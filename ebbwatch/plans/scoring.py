@@ -60,10 +60,10 @@ def prediction_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a model on the old log's own pages, and score the fresh log by its saved vocabulary."""
+    """Fit a forest on the old log's own pages, and score the fresh log by its saved vocabulary."""
     table = build_features(read_events(spark, data_dir))
     with temporary_table(table.wide(), "features") as rows:
-        model_path = _train_and_save(spark, recipes.SPARSE_LOGISTIC, table.with_rows(rows))
+        model_path = _train_and_save(spark, recipes.FOREST, table.with_rows(rows))
     fresh = read_events(spark, data_dir, "fresh_log")
     return scoring.score_log_with_model(fresh, model_path, scratch_path(spark, "scores"))
 

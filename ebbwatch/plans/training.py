@@ -50,8 +50,8 @@ def training_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for run, line_up in enumerate([[recipes.FOREST], recipes.UNTUNED, recipes.UNTUNED], start=1):
         for result in training.train_and_test(table, line_up, paths._asdict(), reuse_saved=True):
-            source = "trained" if result.tuning else "loaded"
-            rows.append((run, result.model.family, source, result.test.rows, result.test.weighted_f1))
+            test = result.test
+            rows.append((run, result.model.family, result.source, test.rows, test.weighted_f1))
     schema = "run int, model string, source string, test_users bigint, weighted_f1 double"
     return local_frame(spark, rows, schema)
 

@@ -1,13 +1,17 @@
-"""Comparing tables without regard to row order, and looking into plans."""
+"""Comparing tables without regard to row order, and brute-force building blocks."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.sources.filesystem import Location
 from ebbwatch.sources.tables import TABLE_SCHEMAS
 
 # How DuckDB spells the types that the queries return.
@@ -77,3 +81,61 @@ def _close(left: Any, right: Any) -> bool:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(after: bool = False) -> Iterator[None]:
+    """Kill a job just before, or just after, it writes the file that marks its work as complete."""
+    create_json = Location.create_json
+
+    def stop(location: Location, value: Any) -> None:
+        if after:
+            create_json(location, value)
+        raise Stopped
+
+    with patch.object(Location, "create_json", stop):
+        yield
+
+
+def clean_log(data_dir: str, name: str = "listen_log") -> pd.DataFrame:
+    """A log cleaned and labelled with pandas, as the start of a brute-force answer."""
+    log = pd.read_parquet(f"{data_dir}/{name}.parquet").dropna(subset=["user_id", "session_id"])
+    log = log[log.user_id != ""]
+    cancels = (log.page == "Cancellation Confirmation") & log.level.isin(["free", "paid"])
+    return log.assign(is_cancel=cancels, churn=log.user_id.isin(log.user_id[cancels]).astype(int))
+
+
+def history_frame(data_dir: str) -> tuple[pd.DataFrame, pd.Series]:
+    """The features, with nulls as 0, and the labels of the history table, by user."""
+    users = pd.read_parquet(f"{data_dir}/user_history.parquet").set_index("user_id")
+    return users.drop(columns="churn").fillna(0).astype(float), users.churn
+
+
+def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / negatives
+
+
+def weighted_f1(tp: float, fp: float, fn: float, tn: float) -> float:
+    churned = (tp + fn) * 2 * tp / max(2 * tp + fp + fn, 1)
+    retained = (tn + fp) * 2 * tn / max(2 * tn + fp + fn, 1)
+    return (churned + retained) / (tp + fp + fn + tn)
