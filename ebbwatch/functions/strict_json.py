@@ -37,13 +37,13 @@ def parse_entries(line: Column) -> Column:
 
 def _parse(line: Column, object_type: str) -> Column:
     # Escaped backslashes and quotes are respelled first, so every quote left delimits a string.
+    respelled = line
     for char in ("\\", '"'):
-        line = F.replace(line, F.lit(f"\\{char}"), F.lit(f"\\u{ord(char):04x}"))
-    line = F.replace(line, F.lit('"'), F.lit(f'"{TAG}'))
-    document = F.concat(F.lit('{"items": ['), line, F.lit(f', {{"{END}": "{END}"}}]}}'))
-    parsed = F.from_json(document, f"items array<{object_type}>, damage string", OPTIONS)
-    # A generator is evaluated once per line; a plain column would be copied into every filter.
-    return F.explode(F.array(parsed))
+        respelled = F.replace(respelled, F.lit(f"\\{char}"), F.lit(f"\\u{ord(char):04x}"))
+    line = F.when(line.contains("\\"), respelled).otherwise(line)
+    tagged = F.replace(line, F.lit('"'), F.lit(f'"{TAG}'))
+    document = F.concat(F.lit('{"items": ['), tagged, F.lit(f', {{"{END}": "{END}"}}]}}'))
+    return F.from_json(document, f"items array<{object_type}>, damage string", OPTIONS)
 
 
 def only_object(parsed: Column) -> Column:

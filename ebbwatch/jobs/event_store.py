@@ -38,14 +38,15 @@ def _merge(events: DataFrame, snapshot: Snapshot) -> None:
     known = snapshot.read(CHURNERS, empty_like=cancelled)
     new_churners = snapshot.append(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
 
-    delivered = _first_copies(events.withColumn(DAY, utc_date(F.col("ts_ms"))))
+    dated = events.withColumn(DAY, utc_date(F.col("ts_ms")))
+    delivered = _first_copies(dated)
     if EVENTS not in snapshot:
-        snapshot.append(EVENTS, with_churn(delivered, new_churners))
+        snapshot.append(EVENTS, with_churn(delivered, new_churners, skewed_like=events))
         return
 
     snapshot.append(UNRELABELLED, new_churners)
     stored = snapshot.read(EVENTS).drop("churn")
-    same_days = stored.where(on_days(_days(delivered)))
+    same_days = stored.where(on_days(_days(dated)))
     with temporary_table(_changes(delivered, same_days), "event-changes") as changes:
         # Only a delivery merged out of order can predate a stored copy; its day is written again.
         predated = _days(changes.where("predates_stored"))

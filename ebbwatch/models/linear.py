@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import add_up, sigmoid
 from ebbwatch.models.classifier import ChurnModel
 from ebbwatch.operators.features import FeatureTable
-from ebbwatch.operators.skew import top_per_group
-from ebbwatch.runtime import collect_bounded
+from ebbwatch.operators.skew import lookup_join, top_per_group
+from ebbwatch.runtime import collect_bounded, materialize
 
 INTERCEPT = "intercept"
 
@@ -34,28 +34,46 @@ def fitted_weights(model: ChurnModel) -> Weights:
     return dict(zip(model.features, coefficients, strict=True)) | {INTERCEPT: model.fitted.intercept}
 
 
-def linear_scores(
-    table: FeatureTable, models: Mapping[str, Weights], explain: bool = False
-) -> DataFrame:
-    """Repeat each row for each ``model``, with its ``margin``, ``probability`` and ``prediction``.
+def linear_scores(table: FeatureTable, models: Mapping[str, Weights]) -> DataFrame:
+    """Repeat each row per ``model``, with its ``margin``, ``probability`` and ``prediction``."""
+    margins = [
+        F.struct(F.lit(model), add_up(_terms(table, weights).values()) + weights.get(INTERCEPT, 0))
+        for model, weights in models.items()
+    ]
+    per_model = F.array(*margins).cast("array<struct<model: string, margin: double>>")
+    margin = F.col("margin")
+    return table.rows.select("*", F.inline(per_model)).withColumns(
+        {"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")}
+    )
 
-    A weight without a feature adds nothing, and neither does a feature without a weight.
 
-    Args:
-        explain: Fill ``main_reason`` with the feature that raises the margin most, if any does.
-    """
-    values = dict(zip(table.names, table.values(), strict=True))
+def _terms(table: FeatureTable, weights: Weights) -> dict[str, Column]:
+    """What each feature adds to a margin, by name. A weight without a feature adds nothing."""
+    names = sorted(set(weights) & set(table.names))
+    values = zip(names, table.values(names), strict=True)
+    return {name: value * weights[name] for name, value in values}
 
-    def scored_by(model: str, weights: Weights) -> Column:
-        terms = {name: values[name] * weights[name] for name in sorted(weights) if name in values}
-        margin = add_up(terms.values()) + weights.get(INTERCEPT, 0.0)
-        return F.struct(F.lit(model), margin, _largest_positive(terms) if explain else F.lit(None))
 
-    per_model = F.array(*[scored_by(model, weights) for model, weights in models.items()])
-    typed = per_model.cast("array<struct<model: string, margin: double, main_reason: string>>")
-    margin = F.col("margin")
-    return table.rows.select("*", F.inline(typed)).withColumns(
-        {"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")}
+def most_at_risk(table: FeatureTable, models: Mapping[str, Weights], size: int = 100) -> DataFrame:
+    """For each model, the users who have not churned yet and have the highest margins.
+
+    ``main_reason`` is the feature that raises the margin most, if any raises it.
+    """
+    remaining = table.where(F.col("churn") == 0)
+    margins = linear_scores(remaining, models).select("model", "user_id", "margin")
+    # Ranked without the features, which are fetched again for these few rows only.
+    top = top_per_group(margins, ["model"], [F.desc("margin"), "user_id"], size)
+    reasons = [
+        F.when(F.col("model") == model, _largest_positive(_terms(table, weights)))
+        for model, weights in models.items()
+    ]
+    return lookup_join(remaining.rows, materialize(top, "at-risk"), ["user_id"]).select(
+        "model",
+        "place",
+        "user_id",
+        "margin",
+        sigmoid(F.col("margin")).alias("probability"),
+        F.coalesce(*reasons, F.lit(None).cast("string")).alias("main_reason"),
     )
 
 
@@ -64,10 +82,3 @@ def _largest_positive(terms: Mapping[str, Column]) -> Column:
     sizes = F.array(F.lit(0.0), *terms.values())
     winner = F.array_position(sizes, F.array_max(sizes)).cast("int")
     return F.element_at(F.lit([None, *terms]), winner)
-
-
-def most_at_risk(table: FeatureTable, models: Mapping[str, Weights], size: int = 100) -> DataFrame:
-    """For each model, the users who have not churned yet and have the highest margins."""
-    scores = linear_scores(table.where(F.col("churn") == 0), models, explain=True)
-    top = top_per_group(scores, ["model"], [F.desc("margin"), "user_id"], size)
-    return top.select("model", "place", "user_id", "margin", "probability", "main_reason")

@@ -38,13 +38,13 @@ def recommend_songs(events: DataFrame, size: int = 10, segments: int = 16) -> Da
     if heard.isEmpty():
         return heard.select("user_id", F.lit(1).alias("place"), "song", F.lit(0.0).alias("score"))
 
-    members = assign_segments(_user_tastes(heard), TASTE_AXES, segments).select("user_id", "segment")
-    members = materialize(members, "taste-segments")
-    heard_in_segment = lookup_join(heard, members, ["user_id"])
-    charts = materialize(_segment_charts(heard_in_segment, members), "charts")
+    members = assign_segments(_user_tastes(heard), TASTE_AXES, segments)
+    members = materialize(members.select("user_id", "segment"), "taste-segments")
+    heard = lookup_join(heard, members, ["user_id"])
+    charts = materialize(_segment_charts(heard, members), "charts")
 
-    positions = charts.select("segment", "song", "position")
-    gaps = first_free_positions(lookup_join(heard_in_segment, positions, ["segment", "song"]), size)
+    taken = lookup_join(heard, charts.drop("score"), ["segment", "song"])
+    gaps = materialize(first_free_positions(taken, size), "chart-gaps")
     offers = lookup_join(gaps, charts, ["segment", "position"])
     return offers.select("user_id", "place", "song", "score")
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import strict_json
+from ebbwatch.functions.barrier import once
 from ebbwatch.functions.numbers import add_up, sum_if
 from ebbwatch.operators.events import is_cancellation, is_keyed
 from ebbwatch.operators.features import FeatureTable
@@ -55,7 +56,7 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     )
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     counts = (
-        lines.select(strict_json.parse_entries(F.col("line")).alias("parsed"))
+        lines.select(once(strict_json.parse_entries(F.col("line")).alias("parsed")))
         .select(strict_json.only_object(F.col("parsed")).alias("fields"))
         .select(F.inline(F.when(has_repeats, last_entries).otherwise(F.map_entries(fields))))
         .groupBy(

@@ -61,15 +61,17 @@ def churners(events: DataFrame) -> DataFrame:
     return events.where("is_cancel").select("user_id").distinct()
 
 
-def with_churn(rows: DataFrame, stored_churners: DataFrame) -> DataFrame:
+def with_churn(
+    rows: DataFrame, stored_churners: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``churn``: 1 on the rows of the given users and 0 on all others."""
     flags = stored_churners.select("user_id", F.lit(1).alias("churn"))
-    return lookup_join(rows, flags, ["user_id"], "left").fillna({"churn": 0})
+    return lookup_join(rows, flags, ["user_id"], "left", skewed_like).fillna({"churn": 0})
 
 
 def label_rows(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``churn`` to rows of any grain, from the cancellations among the events."""
-    return with_churn(rows, materialize(churners(events), "churners"))
+    """Add ``churn`` to rows of any grain that were derived from the events."""
+    return with_churn(rows, materialize(churners(events), "churners"), skewed_like=events)
 
 
 def label_events(events: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from ebbwatch.functions.numbers import floor_div
 from ebbwatch.functions.times import HOUR_MS, SECOND_MS
 from ebbwatch.operators.events import label_rows, timed
 from ebbwatch.operators.ordering import with_previous
-from ebbwatch.operators.skew import lookup_join
+from ebbwatch.operators.skew import lookup_join, split_off_hot
 from ebbwatch.rules import PLAN_CHANGES
 from ebbwatch.runtime import local_frame, materialize
 
 SESSION = ["user_id", "session_id"]
+VISIT_ORDER = ["ts_ms", "page"]
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
@@ -92,17 +93,22 @@ def page_moves(events: DataFrame) -> DataFrame:
 
     Events are ordered by time, then page. A null ``from_page`` is the start of a session.
     """
-    # Merging copies first bounds an hour of any session by its milliseconds times the pages.
-    visits = (
-        timed(events)
-        .where(F.col("page").isNotNull())
-        .groupBy(*SESSION, "ts_ms", "page")
-        .agg(F.count("*").alias("copies"))
-    )
+    visits = timed(events).where(F.col("page").isNotNull()).select(*SESSION, *VISIT_ORDER)
+    ordinary, huge = split_off_hot(visits, SESSION)
+    return ordinary.select(
+        "user_id",
+        F.lag("page").over(Window.partitionBy(*SESSION).orderBy(*VISIT_ORDER)).alias("from_page"),
+        F.col("page").alias("to_page"),
+        F.lit(1).alias("moves"),
+    ).unionByName(_moves_in_huge_sessions(huge))
+
+
+def _moves_in_huge_sessions(visits: DataFrame) -> DataFrame:
+    """Go hour by hour. With copies merged, an hour is bounded by its milliseconds and the pages."""
     linked = with_previous(
-        visits,
+        visits.groupBy(*SESSION, *VISIT_ORDER).agg(F.count("*").alias("copies")),
         group=SESSION,
-        order=["ts_ms", "page"],
+        order=VISIT_ORDER,
         slice_by=floor_div(F.col("ts_ms"), HOUR_MS),
         value="page",
     )

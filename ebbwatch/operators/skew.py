@@ -1,6 +1,7 @@
 """Joins, rankings and duplicate removal that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -8,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from ebbwatch.functions.numbers import add_up
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import local_frame
+from ebbwatch.schemas import ddl
 
 BROADCAST_SETTING = "spark.ebbwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-HOT_KEY_SETTING = "spark.ebbwatch.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 1_000_000
+# A key is hot if it has over a quarter of an average task's rows, and at least this many.
+HOT_KEY_SETTING = "spark.ebbwatch.minHotKeyRows"
+DEFAULT_MIN_HOT_KEY_ROWS = 20_000
+PIECES_PER_TASK = 4
 
-# Rows sampled from a key that is just hot enough to split.
-SAMPLE_PER_PIECE = 100
-# Any key beyond the hottest holds under 0.01% of the rows, and joins unsplit.
-HOTTEST_KEYS = 10_000
+# The sample is as small as still finds this many rows of every hot key.
+SAMPLE_PER_HOT_KEY = 100
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,19 +37,56 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= int(limit)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join skewed rows to a lookup table that has one row per key.
+def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The keys too large for one task, each with the number of ``_pieces`` it should go into.
+
+    They are found in a sample, which affects balance but never results. There can be at most four
+    per shuffle partition, whatever the data, so the table is safe to broadcast.
+    """
+    spark = rows.sparkSession
+    most = PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
+    share = min(1.0, SAMPLE_PER_HOT_KEY / min_rows)
+
+    keys = rows.select(*on)
+    total_then_largest = (
+        keys.sample(share, seed=0)
+        .groupingSets([on, []], *on)
+        .agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(most + 1)
+    )
+    piece = max([share * min_rows, *[total.rows / most for total in total_then_largest[:1]]])
+    hot = [(*key, ceil(size / piece)) for *key, size, _ in total_then_largest[1:] if size > piece]
+    return F.broadcast(local_frame(spark, hot, ddl(dict(keys.dtypes) | {"_pieces": "int"})))
+
+
+def split_off_hot(rows: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide rows into those of ordinary keys, which a plain window can take, and the rest."""
+    hot = hot_keys(rows, on)
+    return rows.join(hot, on, "left_anti"), rows.join(hot, on, "left_semi")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join skewed rows to a lookup table that has one row, or very few, per key.
 
     The lookup is measured, and broadcast if it is small. Otherwise the join shuffles, with the hot
     keys split over many tasks. Measuring reads the lookup, so pass a stored table.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        skewed_like: The source of ``rows``, to sample instead if they are dear to compute twice.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    hot = F.broadcast(materialize(_hot_keys(rows, on), "hot-keys"))
+    hot = hot_keys(rows if skewed_like is None else skewed_like, on)
     pieces = F.coalesce("_pieces", F.lit(1))
     # Salting by input partition splits even exact copies, and is the same when a task is retried.
     salted = (
@@ -61,21 +100,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "i
     return salted.drop("_pieces").join(copies.drop("_pieces"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """Estimate into how many pieces each hot key should go. This affects balance, never results."""
-    hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, SAMPLE_PER_PIECE / hot_key_rows)
-    return (
-        rows.select(*on)
-        .sample(share, seed=0)
-        .groupBy(*on)
-        .agg(F.ceil(F.count("*") / (share * hot_key_rows)).cast("int").alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"))
-        .limit(HOTTEST_KEYS)
-    )
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

@@ -6,52 +6,35 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import floor_div
 from ebbwatch.functions.times import HOUR_MS
 from ebbwatch.operators.events import timed
+from ebbwatch.operators.skew import split_off_hot
 from ebbwatch.rules import FREE, PAID
 from ebbwatch.runtime import materialize
 
 
 def plan_spells(events: DataFrame) -> DataFrame:
-    """One row per longest stretch of a user's events on the same plan; it ends as the next starts.
+    """One row per longest stretch of a user's events on one plan, which ends as the next starts.
 
-    Events on other plans are skipped, and free comes first at equal times. A shared account can
-    change plan at every event, so its spells are no more ordered in one task than its events are:
-    runs are found hour by hour, and then numbered through from a summary of each hour.
+    Events on other plans are skipped, and free comes first at equal times.
     """
-    runs = materialize(_runs_within_hours(events), "plan-runs")
-    return (
-        runs.join(_hour_offsets(runs), ["user_id", "hour"])
-        .groupBy(
-            "user_id", (F.col("offset") + F.col("run_no")).cast("int").alias("spell_no"), "level"
-        )
-        .agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max_by(F.coalesce("end_ms", "next_hour_ms"), "hour").alias("end_ms"),
-            F.sum("events").alias("events"),
-        )
-    )
+    ticks = timed(events).where(F.col("level").isin(FREE, PAID)).select("user_id", "ts_ms", "level")
+    ordinary, heavy = split_off_hot(ticks, ["user_id"])
+    spells = _runs(ordinary.withColumn("events", F.lit(1)), within=["user_id"])
+    return spells.withColumnRenamed("run_no", "spell_no").unionByName(_heavy_user_spells(heavy))
 
 
-def _runs_within_hours(events: DataFrame) -> DataFrame:
-    """Runs of one plan inside each hour, which has at most two rows per millisecond."""
-    ticks = (
-        timed(events)
-        .where(F.col("level").isin(FREE, PAID))
-        .groupBy("user_id", "ts_ms", "level")
-        .agg(F.count("*").alias("events"))
-        .withColumn("hour", floor_div(F.col("ts_ms"), HOUR_MS))
-    )
-    in_order = Window.partitionBy("user_id", "hour").orderBy("ts_ms", "level")
+def _runs(ticks: DataFrame, within: list[str]) -> DataFrame:
+    """Number the runs of one plan within each group. A tick stands for so many ``events``."""
+    in_order = Window.partitionBy(*within).orderBy("ts_ms", "level")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_hour = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_here = F.sum("events").over(whole_hour) - F.sum("events").over(so_far) + F.col("events")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_here = F.sum("events").over(whole) - F.sum("events").over(so_far) + F.col("events")
     return (
         ticks.withColumns({"previous": F.lag("level").over(in_order), "from_here": from_here})
         .where(~F.col("previous").eqNullSafe(F.col("level")))
         .select(
-            "user_id",
-            "hour",
-            "level",
+            *within,
             F.row_number().over(in_order).alias("run_no"),
+            "level",
             F.col("ts_ms").alias("start_ms"),
             F.lead("ts_ms").over(in_order).alias("end_ms"),
             (F.col("from_here") - F.lead("from_here", default=0).over(in_order)).alias("events"),
@@ -59,6 +42,30 @@ def _runs_within_hours(events: DataFrame) -> DataFrame:
     )
 
 
+def _heavy_user_spells(ticks: DataFrame) -> DataFrame:
+    """Find runs hour by hour, and number them through from a summary of each hour.
+
+    A shared account can change plan at every event, so not even its runs fit in one task. With
+    copies merged, an hour has at most two rows per millisecond.
+    """
+    merged = (
+        ticks.groupBy("user_id", "ts_ms", "level")
+        .agg(F.count("*").alias("events"))
+        .withColumn("hour", floor_div(F.col("ts_ms"), HOUR_MS))
+    )
+    runs = materialize(_runs(merged, within=["user_id", "hour"]), "plan-runs")
+    spell_no = (F.col("offset") + F.col("run_no")).cast("int")
+    return (
+        runs.join(_hour_offsets(runs), ["user_id", "hour"])
+        .groupBy("user_id", spell_no.alias("spell_no"), "level")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max_by(F.coalesce("end_ms", "next_hour_ms"), "hour").alias("end_ms"),
+            F.sum("events").alias("events"),
+        )
+    )
+
+
 def _hour_offsets(runs: DataFrame) -> DataFrame:
     """For each hour, what turns run numbers into spell numbers, and when the next hour begins."""
     hours = runs.groupBy("user_id", "hour").agg(

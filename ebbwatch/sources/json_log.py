@@ -1,9 +1,13 @@
 """The raw log: JSON-lines files with one event per line."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import strict_json
+from ebbwatch.functions.barrier import once
 from ebbwatch.operators.events import is_keyed
 from ebbwatch.schemas import EVENT_COLUMNS, EVENT_TYPES
 
@@ -37,21 +41,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line, fields = F.col("line"), F.col("_fields")
     tokens = {name: strict_json.field_token(fields, field) for name, field in JSON_FIELDS.items()}
-    mistyped = F.lit(False)
-    for name, token in tokens.items():
-        mistyped |= token.isNotNull() & F.col(name).isNull()
+    values = [_typed(name, token).alias(name) for name, token in tokens.items()]
+    lost = [token.isNotNull() & F.col(name).isNull() for name, token in tokens.items()]
     status = (
         F.when(fields.isNull() & (F.btrim(line, F.lit(" \t")) == ""), "blank")
         .when(fields.isNull(), "malformed")
-        .when(mistyped, "mistyped")
+        .when(reduce(or_, lost), "mistyped")
         .when(is_keyed(), "clean")
         .otherwise("unkeyed")
     )
     return (
-        lines.withColumn("_parsed", strict_json.parse_fields(line, JSON_FIELDS.values()))
-        .withColumn("_fields", strict_json.only_object(F.col("_parsed")))
-        .withColumns({name: _typed(name, token) for name, token in tokens.items()})
-        .select(*lines.columns, *EVENT_COLUMNS, status.alias("status"))
+        lines.withColumn("_parsed", once(strict_json.parse_fields(line, JSON_FIELDS.values())))
+        .withColumn("_fields", once(strict_json.only_object(F.col("_parsed"))))
+        .select("*", once(*values))
+        .select(*lines.columns, *EVENT_COLUMNS, once(status.alias("status")))
     )
 
 
