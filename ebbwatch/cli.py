@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.filesystem import require_apart
 from ebbwatch.jobs import (
     charts,
     etl,
@@ -23,7 +24,6 @@ from ebbwatch.plans.catalogue import all_queries
 from ebbwatch.runtime import store_table, temporary_table
 from ebbwatch.session import build_session
 from ebbwatch.sources.csv_files import write_csv
-from ebbwatch.sources.filesystem import require_apart
 from ebbwatch.sources.json_log import read_log
 from ebbwatch.sources.store import Store
 from ebbwatch.streaming.ingest import ingest_log_stream

@@ -25,10 +25,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """Read the path as a glob pattern, and return the paths that match it in order."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or []]
+
     def last_match(self) -> str | None:
-        """Read the path as a glob pattern and return the matching path that sorts last."""
-        matches = self._fs.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        """The last of ``matches``, without fetching the others."""
+        found = self._fs.globStatus(self._path)
+        return found[len(found) - 1].getPath().toString() if found else None
 
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division by a positive divisor, towards minus infinity."""
-    divisor = F.lit(divisor)
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
+    truncated = F.call_function("div", dividend, F.lit(divisor))
+    return truncated - (dividend % divisor < 0).cast("int")
 
 
 def ceil_div(dividend: Column, divisor: Column | int) -> Column:

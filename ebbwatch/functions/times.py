@@ -1,4 +1,7 @@
-"""UTC calendar arithmetic on epoch milliseconds."""
+"""UTC calendar arithmetic on epoch milliseconds.
+
+A time beyond the range of timestamps, such as one in nanoseconds, gives null and fails no job.
+"""
 
 from datetime import date
 
@@ -12,29 +15,43 @@ HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
 EPOCH = date(1970, 1, 1)
+MAX_DAYS = 100_000_000
 
 
 def midnight_ms(day: date) -> int:
     return (day - EPOCH).days * DAY_MS
 
 
+def epoch_date(day: Column) -> Column:
+    """The date of a day counted from 1970."""
+    return F.date_from_unix_date(F.when(day.between(-MAX_DAYS, MAX_DAYS), day).cast("int"))
+
+
 def utc_date(ms: Column) -> Column:
-    """The UTC day, or null for a time beyond the calendar's range."""
-    return F.date_from_unix_date(floor_div(ms, DAY_MS).try_cast("int"))
+    return epoch_date(floor_div(ms, DAY_MS))
 
 
 def utc_monday(ms: Column) -> Column:
     """The Monday that starts the UTC week."""
     day = floor_div(ms, DAY_MS)
-    return F.date_from_unix_date((day - F.pmod(day + EPOCH.weekday(), F.lit(7))).try_cast("int"))
+    return epoch_date(day - F.pmod(day + EPOCH.weekday(), F.lit(7)))
 
 
 def utc_hour(ms: Column) -> Column:
     """The start of the UTC hour, as a timestamp."""
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(HOUR_MS)))
+    return F.timestamp_millis(floor_div(_in_range(ms), HOUR_MS) * HOUR_MS)
 
 
 def utc_text(ms: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, without the milliseconds."""
     epoch = F.lit(EPOCH.isoformat()).cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", floor_div(ms, SECOND_MS), epoch).cast("string")
+    return F.timestamp_add("SECOND", floor_div(_in_range(ms), SECOND_MS), epoch).cast("string")
+
+
+def is_late(received_at: Column, ms: Column, allowed_ms: int = HOUR_MS) -> Column:
+    """Whether an event was received more than the allowed time after it happened."""
+    return F.unix_micros(received_at) > (_in_range(ms) + allowed_ms) * 1_000
+
+
+def _in_range(ms: Column) -> Column:
+    return F.when(ms.between(-MAX_DAYS * DAY_MS, MAX_DAYS * DAY_MS), ms)

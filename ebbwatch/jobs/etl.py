@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.filesystem import require_apart
 from ebbwatch.operators import reports
 from ebbwatch.operators.audits import reconcile_outputs
 from ebbwatch.operators.events import clean_events
@@ -12,7 +13,6 @@ from ebbwatch.rules import DEFAULT_RULES, ChurnRules
 from ebbwatch.runtime import concurrently, temporary_table
 from ebbwatch.sources.csv_files import LEVEL_REPORT, PAGE_REPORT, SONG_REPORT
 from ebbwatch.sources.feature_tables import read_feature_table, write_feature_csv
-from ebbwatch.sources.filesystem import require_apart
 from ebbwatch.sources.json_log import read_log
 
 

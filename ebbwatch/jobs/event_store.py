@@ -15,12 +15,12 @@ from ebbwatch.operators.events import churners, with_churn
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.runtime import collect_bounded, temporary_table
 from ebbwatch.schemas import EVENT_COLUMNS
-from ebbwatch.sources.store import DAY, Snapshot, Store, on_days
+from ebbwatch.sources.store import DAY, Snapshot, Store, Table, day_name
 
-EVENTS = "events"
-CHURNERS = "churners"
+EVENTS = Table("events", by_day=True)
+CHURNERS = Table("churners")
 # Churners whose earlier events may still be stored as retained.
-UNRELABELLED = "unrelabelled"
+UNRELABELLED = Table("unrelabelled")
 
 MAX_DAYS = 100_000
 
@@ -35,26 +35,25 @@ def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
 
 def _merge(events: DataFrame, snapshot: Snapshot) -> None:
     cancelled = churners(events)
-    known = snapshot.read(CHURNERS, empty_like=cancelled)
-    new_churners = snapshot.append(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
+    known = snapshot.read_or_empty(CHURNERS, like=cancelled)
+    new_churners = snapshot.write(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
 
     dated = events.withColumn(DAY, utc_date(F.col("ts_ms")))
     delivered = _first_copies(dated)
     if EVENTS not in snapshot:
-        snapshot.append(EVENTS, with_churn(delivered, new_churners, skewed_like=events))
+        snapshot.write(EVENTS, with_churn(delivered, new_churners, skewed_like=events))
         return
 
-    snapshot.append(UNRELABELLED, new_churners)
-    stored = snapshot.read(EVENTS).drop("churn")
-    same_days = stored.where(on_days(_days(dated)))
+    snapshot.write(UNRELABELLED, new_churners)
+    same_days = snapshot.read_days(EVENTS, _days(dated))
     with temporary_table(_changes(delivered, same_days), "event-changes") as changes:
-        # Only a delivery merged out of order can predate a stored copy; its day is written again.
-        predated = _days(changes.where("predates_stored"))
         rows = changes.drop("predates_stored")
-        if predated:
-            rows = _first_copies(rows.unionByName(stored.where(on_days(predated))))
+        # Only a delivery merged out of order can predate a stored copy; its day is written again.
+        if predated := _days(changes.where("predates_stored")):
+            stored = snapshot.read_days(EVENTS, predated).drop("churn")
+            rows = _first_copies(rows.unionByName(stored))
             snapshot.forget_days(EVENTS, predated)
-        snapshot.append(EVENTS, with_churn(rows, snapshot.read(CHURNERS)))
+        snapshot.write(EVENTS, with_churn(rows, snapshot.read(CHURNERS)))
 
 
 def _first_copies(events: DataFrame) -> DataFrame:
@@ -72,8 +71,8 @@ def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _days(events: DataFrame) -> list[str | None]:
-    days = events.select(F.col(DAY).cast("string")).distinct()
+def _days(events: DataFrame) -> list[str]:
+    days = events.select(day_name()).distinct()
     return [day for (day,) in collect_bounded(days, MAX_DAYS, "event days")]
 
 
@@ -85,11 +84,12 @@ def relabel(store: Store) -> None:
 
 
 def _relabel(snapshot: Snapshot) -> None:
-    stored, users = snapshot.read(EVENTS), snapshot.read(UNRELABELLED)
-    days = _days(lookup_join(stored.where(F.col("churn") == 0), users, ["user_id"], "left_semi"))
-    if days:
+    users = snapshot.read(UNRELABELLED)
+    retained = snapshot.read(EVENTS).where(F.col("churn") == 0)
+    if days := _days(lookup_join(retained, users, ["user_id"], "left_semi")):
+        outdated = snapshot.read_days(EVENTS, days)
         snapshot.forget_days(EVENTS, days)
-        snapshot.append(EVENTS, _mark_churned(stored.where(on_days(days)), users))
+        snapshot.write(EVENTS, _mark_churned(outdated, users))
     snapshot.forget(UNRELABELLED)
 
 

@@ -1,12 +1,12 @@
 """A feature table that is kept current delivery by delivery, without rereading any log.
 
-The store holds each user's tallies, and the songs and sessions already counted for them.
+The store holds each user's tallies, and the songs and sessions already counted for them. Those
+grow with the log, so they are bucketed: a merge scans them, but shuffles only the delivery.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ebbwatch.operators.features import (
     FeatureTable,
@@ -15,44 +15,42 @@ from ebbwatch.operators.features import (
     sightings,
     tally,
 )
-from ebbwatch.operators.skew import fits_broadcast
 from ebbwatch.operators.vocabulary import feature_pages
-from ebbwatch.runtime import temporary_table
-from ebbwatch.sources.store import Snapshot, Store
+from ebbwatch.sources.store import Snapshot, Store, Table
 
-FEATURES = "features"
-SIGHTINGS = "sightings"
+FEATURES = Table("features", key=("user_id",))
+SIGHTINGS = Table("sightings", bucket_by=("user_id", "is_song", "item"))
 
 
 def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
-    """Update the delivery's users and insert its new ones. Returns False if it was merged before."""
+    """Update a delivery's known users and insert the others. False if it was merged before."""
     return store.apply_once(delivery_id, partial(_merge, events))
 
 
 def _merge(events: DataFrame, snapshot: Snapshot) -> None:
     pages = dict(sorted({**snapshot.properties.get("pages", {}), **feature_pages(events)}.items()))
-    delivered = sightings(events).distinct()
-    if FEATURES not in snapshot:
-        tallies = tally(events, snapshot.append(SIGHTINGS, delivered), pages)
-        upsert_features(snapshot, finish_tallies(tallies, pages))
-        return
-
-    with temporary_table(events.select("user_id").distinct(), "delivery-users") as users:
-        counted = snapshot.read(SIGHTINGS)
-        if fits_broadcast(users):
-            # Keeps the history of everyone else out of the shuffle below.
-            counted = counted.join(F.broadcast(users), "user_id", "left_semi")
-        same = [delivered[name].eqNullSafe(counted[name]) for name in delivered.columns]
-        unseen = snapshot.append(SIGHTINGS, delivered.join(counted, same, "left_anti"))
-
+    tallies = tally(events, snapshot.write(SIGHTINGS, _new_sightings(events, snapshot)), pages)
+    if FEATURES in snapshot:
+        users = events.select("user_id").distinct()
         earlier = snapshot.read(FEATURES).join(users, "user_id", "left_semi")
-        both = earlier.unionByName(tally(events, unseen, pages), allowMissingColumns=True)
-        upsert_features(snapshot, finish_tallies(merge_tallies(both, pages), pages))
+        tallies = merge_tallies(earlier.unionByName(tallies, allowMissingColumns=True), pages)
+    upsert_features(snapshot, finish_tallies(tallies, pages))
+
+
+def _new_sightings(events: DataFrame, snapshot: Snapshot) -> DataFrame:
+    delivered = sightings(events).distinct()
+    if SIGHTINGS not in snapshot:
+        return delivered
+    # Streaming the history past a hash table of the delivery spares it a sort as well.
+    repeated = snapshot.read(SIGHTINGS).join(
+        delivered.hint("shuffle_hash"), delivered.columns, "left_semi"
+    )
+    return delivered.join(repeated, delivered.columns, "left_anti")
 
 
 def upsert_features(snapshot: Snapshot, changed: FeatureTable) -> None:
     snapshot.properties["pages"] = dict(changed.pages)
-    snapshot.upsert(FEATURES, changed.rows, ["user_id"])
+    snapshot.write(FEATURES, changed.rows)
 
 
 def read_features(store: Store) -> FeatureTable:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.filesystem import require_apart
+from ebbwatch.operators import parsing
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.sampling import stratified_users
 from ebbwatch.operators.skew import lookup_join
@@ -9,7 +11,6 @@ from ebbwatch.runtime import cached, concurrently, materialize, store_table
 from ebbwatch.sources import json_log
 from ebbwatch.sources.feature_files import read_feature_files
 from ebbwatch.sources.feature_tables import read_feature_table, write_feature_parquet
-from ebbwatch.sources.filesystem import require_apart
 
 
 def ingest_log(
@@ -20,9 +21,9 @@ def ingest_log(
     Rows without user or session are kept. Both outputs replace earlier ones.
     """
     require_apart(spark, [log_path, table_path, quarantine_path])
-    parsed = json_log.parse_lines(json_log.read_lines(spark, log_path))
-    with cached(json_log.without_readable_text(parsed)) as lines:
-        table = store_table(json_log.readable_events(lines), table_path)
+    parsed = parsing.parse_lines(json_log.read_lines(spark, log_path))
+    with cached(parsing.without_readable_text(parsed)) as lines:
+        table = store_table(parsing.readable_events(lines), table_path)
         json_log.write_quarantine(lines, quarantine_path)
     return table
 

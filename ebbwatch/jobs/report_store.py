@@ -9,12 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.events import churners
 from ebbwatch.operators.reports import page_shares
-from ebbwatch.sources.store import Snapshot, Store
+from ebbwatch.sources.store import Snapshot, Store, Table
 
-USER_PAGES = "user_pages"
-CHURNERS = "churners"
-REPORT = "report"
+
+def _per_user_and_page(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id", "page").agg(
+        F.sum("events").alias("events"), F.bool_or("is_cancel").alias("is_cancel")
+    )
+
+
+USER_PAGES = Table("user_pages", shrink=_per_user_and_page)
+CHURNERS = Table("churners")
+REPORT = Table("report")
 
 
 def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
@@ -24,17 +32,15 @@ def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
 
 def add_to_report(events: DataFrame, snapshot: Snapshot) -> None:
     """Add the events to the old report, and transfer the earlier events of new churners."""
-    counts = events.groupBy("user_id", "page").agg(
-        F.count("*").alias("events"), F.bool_or("is_cancel").alias("cancelled")
-    )
-    earlier_counts = snapshot.read(USER_PAGES, empty_like=counts)
-    counts = snapshot.append(USER_PAGES, counts)
+    counts = _per_user_and_page(events.withColumn("events", F.lit(1)))
+    earlier_counts = snapshot.read_or_empty(USER_PAGES, like=counts)
+    counts = snapshot.write(USER_PAGES, counts)
 
-    cancelled = counts.where("cancelled").select("user_id").distinct()
-    known = snapshot.read(CHURNERS, empty_like=cancelled)
-    new_churners = snapshot.append(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
+    cancelled = churners(counts)
+    known = snapshot.read_or_empty(CHURNERS, like=cancelled)
+    new_churners = snapshot.write(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
 
-    # A user has at most one row per page and delivery, so these joins have no hot key.
+    # A user has at most one row per page and layer, so these joins have no hot key.
     labels = snapshot.read(CHURNERS).withColumn("churn", F.lit(1))
     added = counts.join(labels, "user_id", "left").fillna({"churn": 0})
     transfer = F.stack(F.lit(2), F.lit(0), -F.col("events"), F.lit(1), F.col("events"))

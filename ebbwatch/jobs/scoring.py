@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.filesystem import require_apart
 from ebbwatch.functions.names import page_column_name
 from ebbwatch.models.classifier import ChurnModel
 from ebbwatch.models.linear import INTERCEPT, fitted_weights, linear_scores, load_weights
@@ -13,7 +14,6 @@ from ebbwatch.operators.features import FeatureTable, build_features
 from ebbwatch.runtime import concurrently, local_frame, store_table
 from ebbwatch.schemas import PROFILE_FEATURES, STANDARD_PAGES, Vocabulary, ddl
 from ebbwatch.sources.csv_files import read_csv, write_csv
-from ebbwatch.sources.filesystem import require_apart
 from ebbwatch.sources.tables import WEIGHTS_SCHEMA
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.filesystem import require_apart
 from ebbwatch.models import recipes
 from ebbwatch.models.classifier import ChurnModel
 from ebbwatch.models.recipes import Recipe
@@ -20,7 +21,6 @@ from ebbwatch.operators.snapshots import training_snapshots
 from ebbwatch.runtime import concurrently, materialize, temporary_table
 from ebbwatch.sources.feature_files import read_feature_files
 from ebbwatch.sources.feature_tables import is_feature_table, read_feature_table
-from ebbwatch.sources.filesystem import require_apart
 
 
 class ModelPaths(NamedTuple):

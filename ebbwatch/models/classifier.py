@@ -2,16 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.models.recipes import FAMILIES, Settings
+from ebbwatch.filesystem import Location
+from ebbwatch.models.recipes import Settings
 from ebbwatch.models.vectors import as_vector
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.schemas import Vocabulary
-from ebbwatch.sources.filesystem import Location
 
 CARD_FILE = "card.json"
 
@@ -40,9 +41,21 @@ class ChurnModel:
             F.col("prediction").cast("int"),
         )
 
+    def as_pipeline(self) -> PipelineModel:
+        """The model as a standard pipeline, which scores feature columns without this library."""
+        filled = {name: f"filled_{name}" for name in self.features}
+        zeros = [f"coalesce(`{name}`, 0) AS `{column}`" for name, column in filled.items()]
+        return PipelineModel(
+            [
+                SQLTransformer(statement=f"SELECT *, {', '.join(zeros)} FROM __THIS__"),
+                VectorAssembler(inputCols=list(filled.values()), outputCol="features"),
+                self.fitted,
+            ]
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at a path. The card is written last, and marks the model complete."""
-        self.fitted.write().overwrite().save(path)
+        """Replace the pipeline at a path. Its card is written last, and marks it complete."""
+        self.as_pipeline().write().overwrite().save(path)
         card = {
             "family": self.family,
             "settings": dict(self.settings),
@@ -59,4 +72,4 @@ class ChurnModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         card = Location(spark, f"{path}/{CARD_FILE}").read_json()
-        return cls(FAMILIES[card["family"]][1].load(path), **card)
+        return cls(PipelineModel.load(path).stages[-1], **card)

@@ -12,12 +12,11 @@ from ebbwatch.operators.sampling import SEED
 
 Settings = Mapping[str, Any]
 
-# Each family with its estimator and with the class that loads a fitted model.
 FAMILIES = {
-    "forest": (ml.RandomForestClassifier, ml.RandomForestClassificationModel),
-    "logistic": (ml.LogisticRegression, ml.LogisticRegressionModel),
-    "tree": (ml.DecisionTreeClassifier, ml.DecisionTreeClassificationModel),
-    "boosted": (ml.GBTClassifier, ml.GBTClassificationModel),
+    "forest": ml.RandomForestClassifier,
+    "logistic": ml.LogisticRegression,
+    "tree": ml.DecisionTreeClassifier,
+    "boosted": ml.GBTClassifier,
 }
 
 
@@ -38,7 +37,7 @@ class Recipe:
         return replace(self, settings={**self.settings, **candidate}, grid={})
 
     def estimator(self) -> Estimator:
-        return FAMILIES[self.family][0](**self.settings)
+        return FAMILIES[self.family](**self.settings)
 
 
 FOREST = Recipe(

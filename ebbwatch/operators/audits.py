@@ -11,9 +11,9 @@ from ebbwatch.functions.barrier import once
 from ebbwatch.functions.numbers import add_up, sum_if
 from ebbwatch.operators.events import is_cancellation, is_keyed
 from ebbwatch.operators.features import FeatureTable
+from ebbwatch.operators.parsing import STATUSES, parse_lines
 from ebbwatch.rules import DEFAULT_RULES, ChurnRules
 from ebbwatch.runtime import local_frame
-from ebbwatch.sources.json_log import STATUSES, parse_lines
 
 
 def cleaning_audit(log: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:

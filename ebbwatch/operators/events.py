@@ -61,6 +61,12 @@ def churners(events: DataFrame) -> DataFrame:
     return events.where("is_cancel").select("user_id").distinct()
 
 
+def first_cancellations(events: DataFrame) -> DataFrame:
+    """The users who cancelled at a known time, with the earliest such time as ``cancel_ms``."""
+    cancellations = timed(events).where("is_cancel")
+    return cancellations.groupBy("user_id").agg(F.min("ts_ms").alias("cancel_ms"))
+
+
 def with_churn(
     rows: DataFrame, stored_churners: DataFrame, skewed_like: DataFrame | None = None
 ) -> DataFrame:

@@ -84,11 +84,12 @@ def build_features(events: DataFrame, pages: Vocabulary | None = None) -> Featur
 
 def sightings(events: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """A row for the session of each event, and another for its song if it has one."""
-    session_only = F.struct("session_id", F.lit(None).cast("string").alias("song"))
-    song_only = F.struct(F.lit(None).cast("bigint").alias("session_id"), "song")
-    return events.select(*keys, F.inline(F.array(session_only, song_only))).where(
-        F.col("session_id").isNotNull() | F.col("song").isNotNull()
-    )
+
+    def sighting(is_song: bool, name: str) -> Column:
+        return F.struct(F.lit(is_song).alias("is_song"), F.col(name).cast("string").alias("item"))
+
+    both = F.inline(F.array(sighting(False, "session_id"), sighting(True, "song")))
+    return events.select(*keys, both).where(F.col("item").isNotNull())
 
 
 def tally(
@@ -136,8 +137,8 @@ def _tallies(pages: Vocabulary) -> list[tuple[str, Callable[..., Column], Column
         ("length_count", F.sum, one_if(length.isNotNull())),
         ("max_length", F.max, length),
         ("min_length", F.min, length),
-        ("songs_count", F.sum, one_if(F.col("song").isNotNull())),
-        ("session_count", F.sum, one_if(F.col("session_id").isNotNull())),
+        ("songs_count", F.sum, one_if(F.col("is_song").eqNullSafe(True))),
+        ("session_count", F.sum, one_if(F.col("is_song").eqNullSafe(False))),
         *[(column, F.sum, one_if(page.eqNullSafe(name))) for name, column in pages.items()],
     ]
 

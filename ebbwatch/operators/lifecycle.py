@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import floor_div, sum_if
-from ebbwatch.functions.times import DAY_MS, utc_date, utc_monday
-from ebbwatch.operators.events import first_cancel_ms, timed
+from ebbwatch.functions.times import DAY_MS, epoch_date, utc_monday
+from ebbwatch.operators.events import first_cancel_ms, first_cancellations, timed
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.rules import PAID, PLAY_PAGE
 from ebbwatch.runtime import materialize
@@ -95,12 +95,9 @@ def survival_by_start_plan(events: DataFrame) -> DataFrame:
 
 def countdown_to_cancel(events: DataFrame) -> DataFrame:
     """What churners did in each 24 hours before their first cancellation."""
-    cancellations = (
-        timed(events).where("is_cancel").groupBy("user_id").agg(F.min("ts_ms").alias("cancel_ms"))
-    )
     lined_up = lookup_join(
         timed(events).select("user_id", "ts_ms", "page"),
-        materialize(cancellations, "cancellations"),
+        materialize(first_cancellations(events), "cancellations"),
         ["user_id"],
     )
     lead_ms = F.col("cancel_ms") - F.col("ts_ms")
@@ -130,7 +127,7 @@ def activity_trend(events: DataFrame) -> DataFrame:
     last_fortnight = F.sum("plays").over(history.rangeBetween(-13, 0))
     return _user_days(events).select(
         "user_id",
-        utc_date(day * DAY_MS).alias("activity_date"),
+        epoch_date(day).alias("activity_date"),
         "plays",
         last_week.alias("plays_7d"),
         (last_fortnight - last_week).alias("plays_prior_7d"),

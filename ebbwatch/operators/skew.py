@@ -1,7 +1,9 @@
 """Joins, rankings and duplicate removal that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from math import ceil
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from ebbwatch.functions.numbers import add_up
-from ebbwatch.runtime import local_frame
+from ebbwatch.runtime import local_frame, shuffle_partitions
 from ebbwatch.schemas import ddl
 
 BROADCAST_SETTING = "spark.ebbwatch.broadcastBytes"
@@ -44,7 +46,7 @@ def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     per shuffle partition, whatever the data, so the table is safe to broadcast.
     """
     spark = rows.sparkSession
-    most = PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = PIECES_PER_TASK * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
     share = min(1.0, SAMPLE_PER_HOT_KEY / min_rows)
 
@@ -87,12 +89,13 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), on, how)
 
     hot = hot_keys(rows if skewed_like is None else skewed_like, on)
-    pieces = F.coalesce("_pieces", F.lit(1))
+    salt, pieces = F.col("_salt"), F.coalesce("_pieces", F.lit(1))
+    can_match = reduce(and_, [F.col(name).isNotNull() for name in on])
     # Salting by input partition splits even exact copies, and is the same when a task is retried.
     salted = (
         rows.withColumn("_salt", F.spark_partition_id())
         .join(hot, on, "left")
-        .withColumn("_salt", F.col("_salt") % pieces)
+        .withColumn("_salt", F.when(can_match, salt % pieces).otherwise(salt))
     )
     copies = lookup.join(hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))

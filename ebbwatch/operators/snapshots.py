@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import DAY_MS, midnight_ms, utc_date
-from ebbwatch.operators.events import timed
+from ebbwatch.operators.events import first_cancellations, timed
 from ebbwatch.operators.features import (
     FeatureTable,
     finish_tallies,
@@ -47,7 +47,7 @@ def training_snapshots(
     period = ["user_id", "since_ms"]
     first_sightings = (
         sightings(known, period)
-        .groupBy("user_id", "session_id", "song")
+        .groupBy("user_id", "is_song", "item")
         .agg(F.min("since_ms").alias("since_ms"))
     )
     cutoff, cancel = F.col("cutoff_ms"), F.col("cancel_ms")
@@ -58,12 +58,9 @@ def training_snapshots(
     )
     table = finish_tallies(merge_tallies(carried, pages, ["user_id", "cutoff_ms"]), pages)
 
-    cancellations = (
-        timed(events).where("is_cancel").groupBy("user_id").agg(F.min("ts_ms").alias("cancel_ms"))
-    )
     cancels_soon = cancel.isNotNull() & (cancel < cutoff + horizon_days * DAY_MS)
     return table.with_rows(
-        table.rows.join(cancellations, "user_id", "left")
+        table.rows.join(first_cancellations(events), "user_id", "left")
         .where(cancel.isNull() | (cancel >= cutoff))
         .select(
             utc_date(cutoff).alias("cutoff"),

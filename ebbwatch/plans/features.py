@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.filesystem import Location
 from ebbwatch.models.scaling import feature_moments, standardise
 from ebbwatch.models.vectors import labels_by_frequency
 from ebbwatch.operators.features import build_features, page_counts_long
@@ -15,7 +16,6 @@ from ebbwatch.operators.vocabulary import describe_pages
 from ebbwatch.plans import shared_sql as sql
 from ebbwatch.runtime import scratch_path, store_table
 from ebbwatch.sources.feature_tables import read_feature_table, write_feature_parquet
-from ebbwatch.sources.filesystem import Location
 from ebbwatch.sources.tables import read_events, read_history, store_partitioned
 
 SNAPSHOT_MONDAYS = tuple(date(2024, 3, 18) + timedelta(weeks=week) for week in range(5))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbwatch.sources.filesystem import Location
+from ebbwatch.filesystem import Location
 
 T = TypeVar("T")
 
@@ -30,6 +30,10 @@ class TooLargeError(ValueError):
     """A table that has to fit in local memory has more rows than allowed."""
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only local mode may go without the setting."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

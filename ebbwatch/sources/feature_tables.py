@@ -2,10 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from ebbwatch.filesystem import Location
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.schemas import ddl
 from ebbwatch.sources.csv_files import read_csv, write_csv
-from ebbwatch.sources.filesystem import Location
 
 LAYOUT_FILE = "_layout.json"
 

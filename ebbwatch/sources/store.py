@@ -12,39 +12,63 @@ reads, and is simply run again. A store takes one writer at a time, and any numb
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.filesystem import Location
+from ebbwatch.runtime import local_frame, shuffle_partitions
 from ebbwatch.schemas import ddl
-from ebbwatch.sources.filesystem import Location
+from ebbwatch.sources.buckets import read_bucketed, write_bucketed
 from ebbwatch.sources.tables import partitioned_writer
 
 DAY = "event_date"
+# What Spark calls the folder of the rows without a day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 DELETED = "is_deleted"
 NUMBER_WIDTH = 10
 
-# An upserted table is rewritten as one layer when it has this many, which bounds the cost of reads.
-MAX_UPSERT_LAYERS = 16
+# A table is rewritten as one layer when it has this many, unless it is divided by day.
+MAX_LAYERS = 16
 
 
-def on_days(days: Collection[str | None]) -> Column:
-    """A filter that prunes a table to the given ISO days. ``None`` stands for rows without one."""
-    known = F.col(DAY).cast("string").isin([day for day in days if day is not None])
-    return F.col(DAY).isNull() | known if None in days else F.col(DAY).isNotNull() & known
+@dataclass(frozen=True)
+class Table:
+    """The name and layout of a table in a store.
+
+    Attributes:
+        key: If given, writing is an upsert: readers take each key's newest row, and leave the key
+            out if that row has a true ``is_deleted``. Write such a table once per commit.
+        by_day: Divide the files by ``event_date``, so that days are read and replaced singly.
+        bucket_by: Bucket the files, so that joins on these columns do not shuffle the table.
+        shrink: Applied to the rows when their layers are merged into one.
+    """
+
+    name: str
+    key: tuple[str, ...] = ()
+    by_day: bool = False
+    bucket_by: tuple[str, ...] = ()
+    shrink: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass
-class _Table:
-    """A table's entry in a commit file. ``layers`` maps each layer to its superseded days."""
+class _Contents:
+    """A table's entry in a commit file. Each layer is listed with the days it still supplies."""
 
+    buckets: int
     columns: dict[str, str] = field(default_factory=dict)
-    layers: dict[str, list[str | None]] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
+    layers: dict[str, list[str]] = field(default_factory=dict)
+
+
+def day_name() -> Column:
+    """A row's day as ``Snapshot`` takes it."""
+    return F.coalesce(F.col(DAY).cast("string"), F.lit(NO_DAY))
 
 
 class Snapshot:
@@ -53,76 +77,107 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, commit: dict[str, Any]):
         self._spark = spark
         self._root = root
-        self._tables = {name: _Table(**entry) for name, entry in commit.get("tables", {}).items()}
-        self.number: int = commit.get("number", 0)
-        self.properties: dict[str, Any] = commit.get("properties", {})
-
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def read(self, name: str, empty_like: DataFrame | None = None) -> DataFrame:
-        """A table's current rows. Before its first write, it has the columns of ``empty_like``."""
-        if name not in self._tables:
-            if empty_like is None:
-                raise LookupError(f"no table {name!r} has been committed to {self._root}")
-            return empty_like.limit(0)
-        table = self._tables[name]
-        rows = self._scan(name, list(table.layers))
-        for layer, days in table.layers.items():
-            if days:
-                rows = rows.where((F.col("layer") != layer) | ~on_days(days))
-        if table.key and len(table.layers) > 1:
+        self._tables = {name: _Contents(**entry) for name, entry in commit["tables"].items()}
+        self._written: set[Table] = set()
+        self.number: int = commit["number"]
+        self.properties: dict[str, Any] = commit["properties"]
+
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self._tables
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's current rows. Columns that were added later are null in older rows."""
+        contents = self._contents(table)
+        if table.by_day:
+            return self.read_days(table, {day for days in contents.layers.values() for day in days})
+        rows = self._scan(table, contents.layers)
+        if table.key and len(contents.layers) > 1:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("layer")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        if DELETED in table.columns:
-            rows = rows.where(~F.col(DELETED))
-        return rows.select(*table.columns).drop(DELETED)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as stored. Rows with an ``event_date`` are divided by it."""
+        if DELETED in contents.columns:
+            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+        return rows.select(*contents.columns).drop(DELETED)
+
+    def read_or_empty(self, table: Table, like: DataFrame) -> DataFrame:
+        return self.read(table) if table in self else like.limit(0)
+
+    def read_days(self, table: Table, days: Collection[str]) -> DataFrame:
+        """The rows of some days, without touching the files of any other."""
+        contents = self._contents(table)
+        wanted = {
+            layer: (F.col("layer") == layer) & day_name().isin(sorted(found))
+            for layer, held in contents.layers.items()
+            if (found := set(held) & set(days))
+        }
+        if not wanted:
+            return local_frame(self._spark, [], ddl(contents.columns))
+        rows = self._scan(table, wanted).where(reduce(or_, wanted.values()))
+        return rows.select(*contents.columns)
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows as a new layer, and return them as stored."""
+        contents = self._tables.setdefault(table.name, _Contents(shuffle_partitions(self._spark)))
         layer = f"{self.number:0{NUMBER_WIDTH}}-{uuid.uuid4().hex[:8]}"
-        writer = partitioned_writer(rows, DAY) if DAY in rows.columns else rows.write
-        writer.parquet(f"{self._root}/{name}/layer={layer}")
-        table = self._tables.setdefault(name, _Table())
-        table.columns = dict(rows.dtypes)
-        table.layers[layer] = []
-        return self._scan(name, [layer]).select(*table.columns)
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self.forget(name)
-        self.append(name, rows)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Write only the changed rows, at most once per commit; readers take a key's newest row.
-
-        A row whose ``is_deleted`` column is true removes its key. Columns that older layers lack
-        read as null there.
-        """
-        self.append(name, rows)
-        self._tables[name].key = list(key)
-        if len(self._tables[name].layers) >= MAX_UPSERT_LAYERS:
-            self.replace(name, self.read(name).withColumn(DELETED, F.lit(False)))
-
-    def forget(self, name: str) -> None:
+        path, days = self._folder(table.name, layer), []
+        if table.by_day:
+            partitioned_writer(rows, DAY).parquet(path)
+            folders = Location(self._spark, f"{path}/{DAY}=*").matches()
+            days = [folder.rpartition("=")[2] for folder in folders]
+        elif table.bucket_by:
+            write_bucketed(rows, path, table.bucket_by, contents.buckets)
+        else:
+            rows.write.parquet(path)
+        contents.columns, contents.layers[layer] = dict(rows.dtypes), days
+        self._written.add(table)
+        return self._scan(table, [layer]).select(*rows.columns)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self.forget(table)
+        self.write(table, rows)
+
+    def forget(self, table: Table) -> None:
         """Leave a table out from this commit on. Its files stay for readers of older commits."""
-        self._tables.pop(name, None)
+        self._tables.pop(table.name, None)
+
+    def forget_days(self, table: Table, days: Collection[str]) -> None:
+        """Leave out what a table holds so far for some days."""
+        contents = self._contents(table)
+        contents.layers = {
+            layer: sorted(kept)
+            for layer, held in contents.layers.items()
+            if (kept := set(held) - set(days))
+        }
+
+    def folders(self) -> list[str]:
+        """The layers in force. Once older snapshots have no readers, all other layers can go."""
+        tables = self._tables.items()
+        return [self._folder(name, layer) for name, contents in tables for layer in contents.layers]
+
+    def finish(self) -> dict[str, Any]:
+        """Merge the layers of the tables that have too many, and return the commit."""
+        for table in list(self._written):
+            if not table.by_day and len(self._contents(table).layers) >= MAX_LAYERS:
+                rows = self.read(table)
+                self.replace(table, table.shrink(rows) if table.shrink else rows)
+        tables = {name: asdict(contents) for name, contents in self._tables.items()}
+        return {"number": self.number, "properties": self.properties, "tables": tables}
 
-    def forget_days(self, name: str, days: Collection[str | None]) -> None:
-        """Leave out what a table holds so far for the given days."""
-        for superseded in self._tables.get(name, _Table()).layers.values():
-            superseded.extend(day for day in days if day not in superseded)
+    def _contents(self, table: Table) -> _Contents:
+        if table not in self:
+            raise LookupError(f"no table {table.name!r} has been committed to {self._root}")
+        return self._tables[table.name]
 
-    def as_commit(self) -> dict[str, Any]:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        return {"number": self.number, "properties": self.properties, "tables": tables}
+    def _folder(self, name: str, layer: str) -> str:
+        return f"{self._root}/{name}/layer={layer}"
 
-    def _scan(self, name: str, layers: Sequence[str]) -> DataFrame:
-        folder = f"{self._root}/{name}"
-        return (
-            self._spark.read.schema(ddl(self._tables[name].columns | {"layer": "string"}))
-            .option("basePath", folder)
-            .parquet(*[f"{folder}/layer={layer}" for layer in layers])
-        )
+    def _scan(self, table: Table, layers: Collection[str]) -> DataFrame:
+        contents = self._contents(table)
+        schema, paths = ddl(contents.columns), [self._folder(table.name, layer) for layer in layers]
+        if table.bucket_by:
+            layout = schema, table.bucket_by, contents.buckets
+            return reduce(DataFrame.union, [read_bucketed(self._spark, p, *layout) for p in paths])
+        reader = self._spark.read.schema(f"{schema}, layer string")
+        return reader.option("basePath", f"{self._root}/{table.name}").parquet(*paths)
 
 
 class Store:
@@ -130,27 +185,28 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self.root = root.rstrip("/")
+        self.root = Location(spark, root).uri
 
     def latest(self) -> Snapshot:
         path = Location(self._spark, f"{self.root}/_commits/*.json").last_match()
-        commit = Location(self._spark, path).read_json() if path else {}
-        return Snapshot(self._spark, self.root, commit)
+        if path is None:
+            return Snapshot(self._spark, self.root, {"number": 0, "properties": {}, "tables": {}})
+        return Snapshot(self._spark, self.root, Location(self._spark, path).read_json())
 
     def apply_once(self, delivery_id: str, change: Callable[[Snapshot], None]) -> bool:
         """Commit a change to the latest snapshot, unless this delivery was committed before.
 
         Returns whether the change was applied.
         """
-        if self._commit_file("?" * NUMBER_WIDTH, delivery_id).last_match():
+        if self._commit_file("?" * NUMBER_WIDTH, delivery_id).matches():
             return False
         snapshot = self.latest()
         snapshot.number += 1
         change(snapshot)
+        commit = snapshot.finish()
         if self.latest().number >= snapshot.number:
             raise RuntimeError(f"another writer committed to {self.root}; run {delivery_id} again")
-        number = f"{snapshot.number:0{NUMBER_WIDTH}}"
-        self._commit_file(number, delivery_id).create_json(snapshot.as_commit())
+        self._commit_file(f"{snapshot.number:0{NUMBER_WIDTH}}", delivery_id).create_json(commit)
         return True
 
     def _commit_file(self, number: str, delivery_id: str) -> Location:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.filesystem import require_apart
 from ebbwatch.functions.times import utc_date
+from ebbwatch.operators import parsing
 from ebbwatch.runtime import cached
 from ebbwatch.schemas import EVENT_COLUMNS, EVENT_TYPES, ddl
 from ebbwatch.sources import json_log
-from ebbwatch.sources.filesystem import require_apart
 from ebbwatch.sources.tables import partitioned_writer
 from ebbwatch.streaming.runner import start
 
@@ -31,7 +32,7 @@ def ingest_log_stream(
     require_apart(spark, [log_path, table_path, quarantine_path, checkpoint_path])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(json_log.without_readable_text(batch)) as lines:
+        with cached(parsing.without_readable_text(batch)) as lines:
             events = lines.where(F.col("status") == "clean").select(
                 *EVENT_COLUMNS,
                 utc_date(F.col("ts_ms")).alias("event_date"),
@@ -42,7 +43,7 @@ def ingest_log_stream(
             json_log.write_quarantine(lines, f"{quarantine_path}/batch={batch_id}")
 
     raw = spark.readStream.text(log_path, recursiveFileLookup=True).toDF("line")
-    writer = json_log.parse_lines(raw).writeStream.foreachBatch(write_batch)
+    writer = parsing.parse_lines(raw).writeStream.foreachBatch(write_batch)
     return start(writer, checkpoint_path, every)
 
 

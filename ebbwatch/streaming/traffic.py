@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbwatch.functions.times import HOUR_MS, utc_hour
+from ebbwatch.functions.times import is_late, utc_hour
 from ebbwatch.jobs.report_store import add_to_report
 from ebbwatch.operators.events import timed
-from ebbwatch.sources.store import Snapshot, Store
+from ebbwatch.sources.store import Snapshot, Store, Table
 from ebbwatch.streaming.runner import start_into_store
 
-HOURS = "hours"
+HOURS = Table("hours", key=("hour_start", "page"))
 
 
 def maintain_page_report(
@@ -20,15 +20,14 @@ def maintain_page_report(
     return start_into_store(events, add_to_report, store, every)
 
 
-def hourly_activity(events: DataFrame, late_after_ms: int = HOUR_MS) -> DataFrame:
+def hourly_activity(events: DataFrame) -> DataFrame:
     """Events, late arrivals and listening time per UTC hour and page, in a batch or a stream."""
-    is_late = F.col("received_at") > F.timestamp_millis(F.col("ts_ms") + late_after_ms)
     return (
         timed(events)
         .groupBy(utc_hour(F.col("ts_ms")).alias("hour_start"), "page")
         .agg(
             F.count("*").alias("events"),
-            F.count_if(is_late).alias("late_events"),
+            F.count_if(is_late(F.col("received_at"), F.col("ts_ms"))).alias("late_events"),
             F.coalesce(F.sum("length"), F.lit(0.0)).alias("play_seconds"),
         )
     )
@@ -43,7 +42,7 @@ def maintain_hourly_activity(
     """
 
     def upsert(changed: DataFrame, snapshot: Snapshot) -> None:
-        snapshot.upsert(HOURS, changed, ["hour_start", "page"])
+        snapshot.write(HOURS, changed)
 
     return start_into_store(hourly_activity(events), upsert, store, every)
 

@@ -15,10 +15,10 @@ from ebbwatch.jobs.feature_store import upsert_features
 from ebbwatch.models.linear import Weights, linear_scores
 from ebbwatch.operators.features import build_features
 from ebbwatch.schemas import STANDARD_PAGES, Vocabulary
-from ebbwatch.sources.store import DELETED, Snapshot, Store
+from ebbwatch.sources.store import DELETED, Snapshot, Store, Table
 from ebbwatch.streaming.runner import start_into_store
 
-SCORES = "scores"
+SCORES = Table("scores", key=("user_id", "model"))
 
 
 def maintain_features(
@@ -55,7 +55,7 @@ def maintain_scores(
             "prediction",
             (F.col("churn") == 1).alias(DELETED),
         )
-        snapshot.upsert(SCORES, scores, ["user_id", "model"])
+        snapshot.write(SCORES, scores)
 
     return start_into_store(table.rows, upsert, store, every)
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.functions.times import DAY_MS, HOUR_MS
 from ebbwatch.operators.events import clean_events
 from ebbwatch.operators.features import FeatureTable
+from ebbwatch.operators.parsing import JSON_FIELDS
 from ebbwatch.runtime import local_frame
 from ebbwatch.schemas import PROFILE_FEATURES, STANDARD_PAGES
 from ebbwatch.sources.feature_tables import CSV_HEADER
-from ebbwatch.sources.json_log import JSON_FIELDS
 from ebbwatch.sources.tables import LOG_SCHEMA, TABLE_SCHEMAS
 
 START = datetime(2024, 3, 4, tzinfo=UTC)

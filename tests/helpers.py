@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.sources.filesystem import Location
+from ebbwatch.filesystem import Location
 from ebbwatch.sources.tables import TABLE_SCHEMAS
 
 # How DuckDB spells the types that the queries return.

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ebbwatch.functions import times
 from ebbwatch.jobs import charts
 from ebbwatch.jobs.etl import EtlOutputs, reconcile, run_etl, write_outputs
 from ebbwatch.operators import vocabulary
@@ -98,6 +99,13 @@ def test_times_are_shown_in_utc_without_milliseconds(spark):
     assert_same_rows(labelled.select("ts_ms", "date_time"), shown.items())
 
 
+def test_impossible_times_give_nulls_rather_than_errors(spark):
+    log, ts = log_of(spark, [Event(ts_ms=ms) for ms in (-(2**63), 10**18, 2**63 - 1)]), F.col("ts_ms")
+    derived = [function(ts) for function in (times.utc_date, times.utc_monday, times.utc_hour)]
+    shown = log.select(*derived, times.utc_text(ts), times.is_late(F.col("received_at"), ts))
+    assert_same_rows(shown, [[None] * 5] * 3)
+
+
 def test_other_rules_change_the_label_the_codes_and_the_pages(spark):
     rules = ChurnRules(churn_pages=("Home",), leaking_pages=("Home",), genders=("M",))
     table = build_features(clean_events(log_of(spark, LOG), rules))

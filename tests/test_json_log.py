@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from ebbwatch.jobs.ingest import ingest_log
 from ebbwatch.operators.audits import discover_schema
+from ebbwatch.operators.parsing import JSON_FIELDS, parse_lines, readable_events
 from ebbwatch.runtime import local_frame
-from ebbwatch.sources.json_log import JSON_FIELDS, parse_lines, read_log, readable_events, write_log
+from ebbwatch.sources.json_log import read_log, write_log
 from tests.datasets import ODD_TEXTS, Event, log_of
 from tests.helpers import assert_same_rows, physical_plan
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch import runtime
+from ebbwatch.filesystem import Location
 from ebbwatch.operators import listening, reports
 from ebbwatch.operators.events import churners
 from ebbwatch.operators.features import build_features
@@ -16,7 +17,6 @@ from ebbwatch.operators.ordering import SLICE, with_even_slices, with_previous,
 from ebbwatch.operators.skew import BROADCAST_SETTING, fits_broadcast, lookup_join
 from ebbwatch.runtime import local_frame
 from ebbwatch.schemas import STANDARD_PAGES
-from ebbwatch.sources.filesystem import Location
 from ebbwatch.sources.tables import read_events
 from tests.helpers import assert_same_rows, physical_plan, settings
 

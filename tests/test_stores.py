@@ -1,5 +1,7 @@
 """Incremental jobs give the batch answer, however deliveries are repeated, reordered or cut short."""
 
+import re
+from functools import partial
 from random import Random
 
 import pytest
@@ -14,9 +16,9 @@ from ebbwatch.runtime import local_frame
 from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources import store as store_module
 from ebbwatch.sources.archive import deliveries_by_arrival
-from ebbwatch.sources.store import DAY, Store
+from ebbwatch.sources.store import DAY, Snapshot, Store, Table
 from tests.datasets import CANCELLED, START_MS, Event, events_of, log_of, odd_log, odd_tables
-from tests.helpers import Stopped, assert_same_rows, stop_at_commit
+from tests.helpers import Stopped, assert_same_rows, physical_plan, settings, stop_at_commit
 
 
 def labelled_once_each(events):
@@ -57,12 +59,34 @@ def test_stopped_repeated_and_reordered_deliveries(spark, tmp_path, merge, read,
     assert_same_rows(read(restarted), at_once(old.unionByName(fresh)))
 
 
+@pytest.mark.parametrize(("merge", "read", "at_once"), JOBS.values(), ids=JOBS)
+def test_merging_layers_changes_no_result(spark, tmp_path, monkeypatch, merge, read, at_once):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    log, store = odd_tables()["fresh_log"], Store(spark, str(tmp_path))
+    for part in range(3):
+        merge(store, str(part), events_of(spark, log[part::3]))
+    assert_same_rows(read(store), at_once(events_of(spark, log)))
+
+
+def test_a_bucketed_table_joins_without_being_shuffled(spark, at_scale, tmp_path):
+    store, bucketed = Store(spark, str(tmp_path / "a b")), Table("numbers", bucket_by=("id",))
+    for start in (0, 50):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(5 + start)}):
+            rows = spark.range(start, start + 50)
+            store.apply_once(str(start), partial(Snapshot.write, table=bucketed, rows=rows))
+
+    found = store.latest().read(bucketed).join(spark.range(0, 200, 30), "id", "left_semi")
+    assert not re.search(r"Exchange.*\n(.*Filter.*\n)?.*FileScan", physical_plan(found))
+    assert_same_rows(found, zip([0, 30, 60, 90]))
+    assert spark.catalog.listTables() == []
+
+
 def test_a_delivery_writes_only_its_own_users(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     feature_store.merge_delivery(store, "a", events_of(spark, [Event("1"), Event("2")]))
     feature_store.merge_delivery(store, "b", events_of(spark, [Event("2", page="Lyrics")]))
 
-    newest = max((tmp_path / feature_store.FEATURES).iterdir())
+    newest = max((tmp_path / feature_store.FEATURES.name).iterdir())
     assert_same_rows(spark.read.parquet(str(newest)).select("user_id"), [("2",)])
     counts = feature_store.read_features(store).packed().select("user_id", "page_counts")
     assert_same_rows(counts, [("1", [1, 0]), ("2", [1, 1])])
@@ -79,7 +103,7 @@ def test_relabelling_rewrites_only_the_days_of_new_churners(spark, tmp_path):
 
     stored = store.latest().read(event_store.EVENTS).select("user_id", "churn")
     assert_same_rows(stored, [("stays", 0), *[("goes", 1)] * 3])
-    layers = sorted((tmp_path / event_store.EVENTS).iterdir())
+    layers = sorted((tmp_path / event_store.EVENTS.name).iterdir())
     assert [sorted(day.name for day in layer.glob(f"{DAY}=*")) for layer in layers[1:]] == [
         [f"{DAY}=2024-03-06"],
         [f"{DAY}=2024-03-05", f"{DAY}=__HIVE_DEFAULT_PARTITION__"],
@@ -87,17 +111,18 @@ def test_relabelling_rewrites_only_the_days_of_new_churners(spark, tmp_path):
 
 
 def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_LAYERS", 3)
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
     store, expected, random = Store(spark, str(tmp_path)), {}, Random(4)
+    keyed = Table("keyed", key=("key",))
     for step in range(7):
         changes = [(key, step, random.random() < 0.3) for key in random.sample([None, *"abcd"], 3)]
         rows = local_frame(spark, changes, "key string, step int, is_deleted boolean")
-        store.apply_once(str(step), lambda snapshot, rows=rows: snapshot.upsert("t", rows, ["key"]))
+        store.apply_once(str(step), partial(Snapshot.write, table=keyed, rows=rows))
         expected |= {key: None if deleted else value for key, value, deleted in changes}
 
-        table = store.latest().read("t")
+        table = store.latest().read(keyed)
         assert_same_rows(table, [item for item in expected.items() if item[1] is not None])
-        assert len({path.rsplit("/", 1)[0] for path in table.inputFiles()}) < 3
+        assert len(store.latest().folders()) < 3
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):

@@ -6,7 +6,9 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -78,6 +80,10 @@ def test_a_family_learns_and_scores_the_same_once_reloaded(spark, planted, tmp_p
     assert replace(loaded, fitted=None) == replace(model, fitted=None)
     assert_same_rows(loaded.score(planted), model.score(planted))
 
+    plain = PipelineModel.load(str(tmp_path)).transform(planted.rows)
+    by_pipeline = plain.select("user_id", vector_to_array("probability")[1])
+    assert_same_rows(by_pipeline, model.score(planted).select("user_id", "probability"))
+
 
 @each_family
 def test_a_family_copes_with_a_table_without_churners(planted, recipe):
