@@ -78,7 +78,7 @@ def score_users_with_trees(table: FeatureTable, nodes: DataFrame, scores_path: s
 def publish_models(
     spark: SparkSession, model_paths: Mapping[str, str], weights_path: str, nodes_path: str
 ) -> None:
-    """Write saved models, under the given names, as the weight and node tables that scoring reads."""
+    """Write saved models, under the given names, as plain tables of weights and of tree nodes."""
     require_apart(spark, [*model_paths.values(), weights_path, nodes_path])
     weights, forests = [], {}
     for name, path in model_paths.items():

@@ -82,7 +82,7 @@ def run_study(events: DataFrame, model_paths: ModelPaths) -> tuple[TableSize, li
     """Build features, tune every family on its full grid and save it. The winner comes first."""
     require_apart(events.sparkSession, model_paths)
     size, results = _train_once_stored(build_features(events), recipes.FULLY_TUNED, model_paths)
-    return size, best_first(results)
+    return size, by_test_score(results)
 
 
 def _train_once_stored(
@@ -131,9 +131,9 @@ def train_and_test(
         return concurrently(spark, [partial(obtain, recipe) for recipe in line_up])
 
 
-def best_first(results: Sequence[Result]) -> list[Result]:
+def by_test_score(results: Sequence[Result]) -> list[Result]:
     """Order results by falling weighted F1 on the test users, then by family."""
-    return sorted(results, key=lambda result: (-(result.test.weighted_f1 or 0), result.model.family))
+    return sorted(results, key=lambda each: (-(each.test.weighted_f1 or 0), each.model.family))
 
 
 def choose_and_validate(
@@ -146,7 +146,7 @@ def choose_and_validate(
     Returns:
         The results, with the winner first, and the winner's validation outcomes.
     """
-    results = best_first(train_and_test(table, line_up, paths={}, shares=TRAIN_TEST_VALIDATION))
+    results = by_test_score(train_and_test(table, line_up, paths={}, shares=TRAIN_TEST_VALIDATION))
     winner = results[0].model
     winner.save(table.rows.sparkSession, model_path)
     return results, evaluate(winner, table.where(split_name(TRAIN_TEST_VALIDATION) == "validation"))

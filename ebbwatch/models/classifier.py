@@ -33,8 +33,8 @@ class ChurnModel:
         Features are picked by name. Those the model never saw are ignored, and those the table
         lacks are 0, so pages may come and go without shifting the others.
         """
-        scored = self.fitted.transform(table.rows.select("*", as_vector(table.values(self.features))))
-        return scored.select(
+        vectors = table.rows.select("*", as_vector(table.values(self.features)))
+        return self.fitted.transform(vectors).select(
             *table.rows.columns,
             vector_to_array("rawPrediction").alias("raw_scores"),
             vector_to_array("probability")[1].alias("probability"),

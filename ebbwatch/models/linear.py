@@ -30,8 +30,9 @@ def load_weights(table: DataFrame) -> dict[str, Weights]:
 
 
 def fitted_weights(model: ChurnModel) -> Weights:
-    coefficients = model.fitted.coefficients.toArray().tolist()
-    return dict(zip(model.features, coefficients, strict=True)) | {INTERCEPT: model.fitted.intercept}
+    """The weights of a fitted logistic model."""
+    weights = [model.fitted.intercept, *model.fitted.coefficients.toArray().tolist()]
+    return dict(zip([INTERCEPT, *model.features], weights, strict=True))
 
 
 def linear_scores(table: FeatureTable, models: Mapping[str, Weights]) -> DataFrame:

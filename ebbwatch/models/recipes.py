@@ -31,7 +31,8 @@ class Recipe:
 
     def candidates(self) -> list[Settings]:
         """Every combination of the grid. An empty grid has one, which changes nothing."""
-        return [dict(zip(self.grid, values, strict=True)) for values in product(*self.grid.values())]
+        combinations = product(*self.grid.values())
+        return [dict(zip(self.grid, values, strict=True)) for values in combinations]
 
     def fixed_at(self, candidate: Settings) -> "Recipe":
         return replace(self, settings={**self.settings, **candidate}, grid={})

@@ -109,7 +109,7 @@ def cut_back(tree: Tree, depth: int, root: int = 1) -> Tree:
 
 
 class _TreeArrays(NamedTuple):
-    """A tree laid out for walking many users at once. Where a walk stops, a node leads to itself."""
+    """A tree laid out for walking many users at once. Where walks stop, a node leads to itself."""
 
     slots: np.ndarray
     thresholds: np.ndarray

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from ebbwatch.functions import strict_json
 from ebbwatch.functions.barrier import once
 from ebbwatch.functions.numbers import add_up, sum_if
-from ebbwatch.operators.events import is_cancellation, is_keyed
+from ebbwatch.functions.times import DAY_MS, is_late, utc_date
+from ebbwatch.operators.events import churn_flag, is_cancellation, is_keyed
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.parsing import STATUSES, parse_lines
+from ebbwatch.operators.skew import lookup_join
+from ebbwatch.operators.statistics import medians
 from ebbwatch.rules import DEFAULT_RULES, ChurnRules
-from ebbwatch.runtime import local_frame
+from ebbwatch.runtime import local_frame, materialize
+from ebbwatch.schemas import EVENT_COLUMNS
 
 
 def cleaning_audit(log: DataFrame, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
@@ -105,6 +109,43 @@ def _as_text(table: DataFrame, name: str) -> Column:
     return (F.col(name) + 0.0 if is_double else F.col(name)).cast("string")
 
 
+def delivery_audit(events: DataFrame) -> DataFrame:
+    """The events first received on each UTC day: how many were late, and how often resent."""
+    received_at, ts = F.col("received_at"), F.col("ts_ms")
+    return (
+        events.groupBy(*EVENT_COLUMNS)
+        .agg(F.min(received_at).alias("received_at"), F.count("*").alias("copies"))
+        .groupBy(utc_date(F.unix_millis(received_at)).alias("received_date"))
+        .agg(
+            F.count("*").alias("events"),
+            F.sum(F.col("copies") - 1).alias("resent_rows"),
+            F.count_if(ts.isNull()).alias("untimed_events"),
+            F.count_if(is_late(received_at, ts)).alias("hour_late_events"),
+            F.count_if(is_late(received_at, ts, DAY_MS)).alias("day_late_events"),
+        )
+    )
+
+
+def heavy_accounts(events: DataFrame, factor: float = 10) -> DataFrame:
+    """The accounts with at least so many times the events of their cohort's median user.
+
+    Shared accounts and bots inflate the features' standard deviations, which can be enough for a
+    penalised model to drop every feature.
+    """
+    users = events.groupBy("user_id").agg(churn_flag().alias("churn"), F.count("*").alias("events"))
+    users = materialize(users, "user-events")
+    typical = medians(users.withColumnRenamed("events", "value"), ["churn"])
+    return (
+        lookup_join(users, materialize(typical, "median-events"), ["churn"])
+        .select(
+            *users.columns,
+            (F.col("events") / F.col("median")).alias("times_median"),
+            (F.col("events") / users.agg(F.sum("events")).scalar()).alias("log_share"),
+        )
+        .where(F.col("times_median") >= factor)
+    )
+
+
 def page_drift(old_events: DataFrame, new_events: DataFrame) -> DataFrame:
     """Each page's share of two logs. ``drift`` sums to the population stability index."""
     counts = (

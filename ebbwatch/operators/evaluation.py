@@ -108,7 +108,7 @@ def f1_intervals(
 
 
 def ranking_quality(scores: DataFrame) -> DataFrame:
-    """Area under the ROC curve, with ties counting half, and average precision. Nothing is binned."""
+    """Unbinned area under the ROC curve, with ties counting half, and average precision."""
     points = with_running_totals(
         score_points(scores), ["model"], [F.desc("probability")], ["scored", "churned"]
     )
@@ -126,7 +126,7 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 
 
 def sweep_thresholds(scores: DataFrame) -> DataFrame:
-    """Outcomes and F1 if churn is predicted above each whole percent, and the first best percent."""
+    """Outcomes and F1 if churn is predicted above each whole percent, and the lowest best cut."""
     probability, cut = F.col("probability"), F.col("cut_percent")
     nearest = F.rint(probability * 100).cast("int")
     highest_passed = F.when(probability > nearest / 100, nearest).otherwise(nearest - 1)
@@ -169,6 +169,7 @@ def decile_lift(scores: DataFrame) -> DataFrame:
 
     model = Window.partitionBy("model")
     all_churned = F.sum(churned).over(model)
+    churned_so_far = F.sum(churned).over(model.orderBy(decile))
     return (
         copies.withColumn("decile", F.explode(spanned.cast("array<int>")))
         .withColumn("rows", F.least(end, decile_end) - F.greatest(start, decile_start))
@@ -180,5 +181,5 @@ def decile_lift(scores: DataFrame) -> DataFrame:
             (F.sum(rows * F.col("probability")) / F.sum(rows)).alias("mean_probability"),
         )
         .withColumn("lift", F.try_divide(churned / scored, all_churned / F.sum(scored).over(model)))
-        .withColumn("captured", F.try_divide(F.sum(churned).over(model.orderBy(decile)), all_churned))
+        .withColumn("captured", F.try_divide(churned_so_far, all_churned))
     )

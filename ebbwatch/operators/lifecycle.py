@@ -16,7 +16,7 @@ from ebbwatch.runtime import materialize
 
 
 def _user_weeks(events: DataFrame) -> DataFrame:
-    """Each week in which a user was active, with the weeks of their first event and cancellation."""
+    """Each active week of a user, with the weeks of their first event and first cancellation."""
     user = Window.partitionBy("user_id")
     return (
         timed(events)

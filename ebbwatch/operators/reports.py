@@ -18,7 +18,7 @@ def page_report(events: DataFrame) -> DataFrame:
 
 
 def page_shares(counts: DataFrame) -> DataFrame:
-    """Add up rows of ``page``, ``churn`` and ``events``, which may be negative, to a page report."""
+    """A page report from rows of ``page``, ``churn`` and ``events``, which may be negative."""
     return (
         counts.groupBy("page", "churn")
         .agg(F.sum("events").alias("count_s"))
@@ -84,7 +84,8 @@ def song_histogram(report: DataFrame, bins: int = 10) -> DataFrame:
     # The window sees distinct counts, and n of them take at least n²/2 plays.
     cohort = Window.partitionBy("churn")
     songs, least, width, bin_no = map(F.col, ("count", "least", "width", "bin"))
-    own_bin = F.least(floor_div((songs - least) * bins, F.greatest(width, F.lit(1))), F.lit(bins - 1))
+    bins_below = floor_div((songs - least) * bins, F.greatest(width, F.lit(1)))
+    own_bin = F.least(bins_below, F.lit(bins - 1))
     return (
         report.groupBy("churn", "count")
         .agg(F.count("*").alias("users"))

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 1_000
 
 
 def _fingerprint(name: str) -> Column:
-    """Sketches skip empty strings, which are values here; their hashes are counted like any other."""
+    """Sketches skip the empty string, which is a title here, so they are given hashes instead."""
     return F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name)
 
 

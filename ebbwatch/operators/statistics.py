@@ -9,10 +9,10 @@ from itertools import combinations
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import floor_div
+from ebbwatch.functions.numbers import add_up, ceil_div, floor_div
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.ordering import with_running_totals
 from ebbwatch.operators.skew import lookup_join
@@ -37,7 +37,7 @@ def contrast_cohorts(table: FeatureTable) -> DataFrame:
     summaries = (
         values.groupBy("feature", "churn")
         .agg(F.count("*").alias("n"), F.avg(value).alias("mean"), variance.alias("variance"))
-        .join(_medians(values, ["feature", "churn"]), ["feature", "churn"])
+        .join(medians(values, ["feature", "churn"]), ["feature", "churn"])
     )
 
     def of(cohort: str, figure: str) -> Column:
@@ -62,16 +62,49 @@ def _positions(values: DataFrame, group: list[str]) -> DataFrame:
     return with_running_totals(values.groupBy(*group, "value").count(), group, ["value"], ["count"])
 
 
-def _medians(values: DataFrame, group: list[str]) -> DataFrame:
-    before, total = F.col("count_before"), F.col("count_total")
+def _value_at(index: Column) -> Column:
+    """Aggregate over ``_positions``: the value at an index, from 0, of the sorted group."""
+    return F.max(F.when(F.col("count_before") <= index, F.col("value")))
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when(before <= index, F.col("value")))
 
-    median = (value_at(floor_div(total - 1, 2)) + value_at(floor_div(total, 2))) / 2
+def medians(values: DataFrame, group: list[str]) -> DataFrame:
+    """Each group's exact ``median`` of a column ``value``."""
+    total = F.col("count_total")
+    median = (_value_at(floor_div(total - 1, 2)) + _value_at(floor_div(total, 2))) / 2
     return _positions(values, group).groupBy(*group).agg(median.alias("median"))
 
 
+def feature_stability(trained_on: FeatureTable, current: FeatureTable) -> DataFrame:
+    """How far each feature has moved since training, as a population stability index.
+
+    Non-null values are binned at the exact deciles of the training users. Every bin in use gets
+    half a user more on both sides, which keeps the logarithm finite. By convention, an index above
+    0.25 calls for retraining.
+    """
+    deciles = [_value_at(ceil_div(F.col("count_total") * n, 10) - 1) for n in range(1, 10)]
+    old_values = feature_values(trained_on)
+    edges = _positions(old_values, ["feature"]).groupBy("feature").agg(F.array(*deciles))
+    values = old_values.withColumn("is_new", F.lit(False)).unionByName(
+        feature_values(current).withColumn("is_new", F.lit(True))
+    )
+    bin_no = add_up((F.col("edges")[n] < F.col("value")).cast("int") for n in range(len(deciles)))
+
+    def share(users: str) -> Column:
+        return (F.col(users) + 0.5) / F.sum(F.col(users) + 0.5).over(Window.partitionBy("feature"))
+
+    old, new = share("old_users"), share("new_users")
+    return (
+        lookup_join(values, materialize(edges.toDF("feature", "edges"), "deciles"), ["feature"])
+        .groupBy("feature", bin_no.alias("bin"))
+        .agg(
+            F.count_if(~F.col("is_new")).alias("old_users"), F.count_if("is_new").alias("new_users")
+        )
+        .withColumn("drift", (new - old) * F.log(new / old))
+        .groupBy("feature")
+        .agg(*[F.sum(name).alias(name) for name in ("old_users", "new_users", "drift")])
+    )
+
+
 def correlations(table: FeatureTable) -> DataFrame:
     """Pearson and Spearman correlations among the label and the features, with nulls as 0.
 

@@ -106,13 +106,13 @@ users AS (
 ),
 endings AS (
     SELECT started_paid, tenure_days,
-        (sum(count(*)) OVER (PARTITION BY started_paid ORDER BY tenure_days DESC))::BIGINT AS at_risk,
+        (sum(count(*)) OVER (PARTITION BY started_paid ORDER BY tenure_days DESC))::BIGINT
+            AS at_risk,
         count(*) FILTER (churn = 1) AS cancelled, count(*) FILTER (churn = 0) AS censored
     FROM users GROUP BY started_paid, tenure_days
 )
-SELECT *,
-    product(1 - cancelled / at_risk) OVER (PARTITION BY started_paid ORDER BY tenure_days) AS survival
-FROM endings"""
+SELECT *, product(1 - cancelled / at_risk) OVER so_far AS survival
+FROM endings WINDOW so_far AS (PARTITION BY started_paid ORDER BY tenure_days)"""
 
 
 def activity_before_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ GROUP BY ALL"""
 
 
 def plan_change_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often opening the upgrade, downgrade or cancel page is followed through in the session."""
+    """How often a session that opens an upgrade, downgrade or cancellation goes through with it."""
     return sessions.plan_change_funnels(read_events(spark, data_dir))
 
 

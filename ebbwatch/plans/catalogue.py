@@ -13,7 +13,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of this package whose first arguments are ``spark`` and ``data_dir``."""
+    """Every public function of this package that starts with ``spark`` and ``data_dir``."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):

@@ -96,10 +96,9 @@ songs AS (
     SELECT churn, song, count(DISTINCT user_id) AS listeners, count(*) AS plays
     FROM events WHERE song IS NOT NULL GROUP BY ALL
 )
-SELECT churn,
-    (row_number() OVER (PARTITION BY churn ORDER BY listeners DESC, plays DESC, song))::INT AS place,
-    song, listeners, plays
-FROM songs QUALIFY place <= 20"""
+SELECT churn, (row_number() OVER chart)::INT AS place, song, listeners, plays
+FROM songs WINDOW chart AS (PARTITION BY churn ORDER BY listeners DESC, plays DESC, song)
+QUALIFY place <= 20"""
 
 
 def cohort_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:

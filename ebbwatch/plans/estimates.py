@@ -8,7 +8,7 @@ from ebbwatch.sources.tables import read_events, read_history
 
 
 def approx_user_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's distinct songs and sessions, estimated in bounded memory however heavy the user."""
+    """Each user's distinct songs and sessions, in bounded memory however heavy the user."""
     return sketches.estimate_user_distincts(read_events(spark, data_dir))
 
 

@@ -13,7 +13,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RATED = "(SELECT * FROM score_log WHERE label IN (0, 1) AND probability IS NOT NULL)"
 _OUTCOMES = """
-    count(*) FILTER (label = 1 AND predicted) AS tp, count(*) FILTER (label = 0 AND predicted) AS fp,
+    count(*) FILTER (label = 1 AND predicted) AS tp,
+    count(*) FILTER (label = 0 AND predicted) AS fp,
     count(*) FILTER (label = 1 AND NOT predicted) AS fn,
     count(*) FILTER (label = 0 AND NOT predicted) AS tn"""
 _CONFUSION = f"""(

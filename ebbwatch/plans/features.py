@@ -22,7 +22,7 @@ SNAPSHOT_MONDAYS = tuple(date(2024, 3, 18) + timedelta(weeks=week) for week in r
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One labelled feature row per user, with a count for every page that does not leak the label."""
+    """One labelled feature row per user, counting every page that does not leak the label."""
     path = scratch_path(spark, "features")
     write_feature_parquet(build_features(read_events(spark, data_dir)), path)
     return read_feature_table(spark, path).packed()

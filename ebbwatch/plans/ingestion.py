@@ -1,18 +1,16 @@
-"""Getting raw data in, and checking what came."""
+"""Getting raw data in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.jobs import ingest
-from ebbwatch.operators import audits
 from ebbwatch.operators.events import churn_flag, clean_events, label_events
 from ebbwatch.plans import shared_sql as sql
 from ebbwatch.runtime import scratch_path
-from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources.archive import restored_feature_files, restored_log_files
 from ebbwatch.sources.feature_tables import CSV_HEADER
 from ebbwatch.sources.json_log import read_log
-from ebbwatch.sources.tables import read_events, read_table
+from ebbwatch.sources.tables import read_events
 
 
 def event_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +47,7 @@ headers AS (
 pages AS (SELECT list_sort(list_distinct(flatten(list(names[10:])))) AS pages FROM headers)
 SELECT cells[1] AS user_id, cells[2]::INT AS churn,
     [
-        CASE WHEN name IN names THEN nullif(cells[list_position(names, name)], '')::DOUBLE ELSE 0 END
+        if(name IN names, nullif(cells[list_position(names, name)], '')::DOUBLE, 0)
         FOR name IN names[3:9] || pages
     ] AS features
 FROM lines JOIN headers USING (file_name), pages
@@ -67,109 +65,6 @@ SELECT {sql.EVENT_FIELDS}, churn, strftime({sql.EVENT_TIME}, '%Y-%m-%d %H:%M:%S'
 FROM events"""
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning drops and why, and how many users and churners remain."""
-    return audits.cleaning_audit(read_table(spark, data_dir, "listen_log"))
-
-
-CLEANING_AUDIT_SQL = f"""{sql.WITH_EVENTS}
-SELECT count(*) AS raw_rows,
-    count(*) FILTER (user_id IS NULL) AS null_user,
-    count(*) FILTER (user_id = '') AS empty_user,
-    count(*) FILTER (user_id <> '' AND session_id IS NULL) AS null_session,
-    (SELECT count(*) FROM events) AS clean_rows,
-    (SELECT count(DISTINCT user_id) FROM events) AS users,
-    (SELECT count(DISTINCT user_id) FROM events WHERE is_cancel) AS churned_users
-FROM listen_log"""
-
-
-def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each raw log file, counted by what is wrong with them."""
-    return audits.line_audit(read_table(spark, data_dir, "log_lines"))
-
-
-LINE_AUDIT_SQL = f"""
-WITH judged AS (
-    SELECT file_name, CASE
-        WHEN regexp_full_match(line, '[ \\t]*') THEN 'blank'
-        WHEN doc IS NULL THEN 'malformed'
-        WHEN NOT ({sql.IS_WELL_TYPED}) THEN 'mistyped'
-        WHEN (doc ->> 'userId') <> '' AND (doc ->> 'sessionId') IS NOT NULL THEN 'clean'
-        ELSE 'unkeyed' END AS status
-    FROM {sql.JSON_LINES}
-)
-SELECT file_name, count(*) AS total_lines,
-    count(*) FILTER (status = 'blank') AS blank,
-    count(*) FILTER (status = 'malformed') AS malformed,
-    count(*) FILTER (status = 'mistyped') AS mistyped,
-    count(*) FILTER (status = 'unkeyed') AS unkeyed,
-    count(*) FILTER (status = 'clean') AS clean
-FROM judged GROUP BY file_name"""
-
-
-def log_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of the raw log with every kind of value they hold, and the type that fits."""
-    return audits.discover_schema(read_table(spark, data_dir, "log_lines"))
-
-
-LOG_SCHEMA_SQL = f"""
-WITH entries AS (
-    SELECT unnest(list_distinct(json_keys(doc))) AS field, doc FROM {sql.JSON_LINES}
-),
-counts AS (
-    SELECT field, CASE json_type(doc -> field)
-            WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'decimal'
-            WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
-            ELSE lower(json_type(doc -> field)) END AS kind,
-        count(*) AS line_count
-    FROM entries GROUP BY ALL
-),
-fields AS (
-    SELECT field, list(kind ORDER BY kind) FILTER (kind <> 'null') AS kinds FROM counts GROUP BY ALL
-)
-SELECT counts.*, CASE
-    WHEN len(kinds) = 1 THEN kinds[1]
-    WHEN kinds = ['decimal', 'integer'] THEN 'decimal'
-    ELSE 'string' END AS inferred
-FROM counts JOIN fields USING (field)"""
-
-
-def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank, distinct and most frequent values of each column of the uncleaned log."""
-    return audits.profile_columns(read_table(spark, data_dir, "listen_log"), EVENT_COLUMNS)
-
-
-COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    f"""
-SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_rows,
-    count(*) FILTER (regexp_full_match({name}::VARCHAR, ' *')) AS blank_rows,
-    count(DISTINCT {name}) AS distinct_values,
-    coalesce(list_max(map_values(histogram({name}))), 0)::BIGINT AS top_rows
-FROM listen_log"""
-    for name in EVENT_COLUMNS
-)
-
-
-def page_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How page traffic shifted from the old log to the fresh one, a sign of stale models."""
-    return audits.page_drift(read_events(spark, data_dir), read_events(spark, data_dir, "fresh_log"))
-
-
-PAGE_DRIFT_SQL = """
-WITH counts AS (
-    SELECT page, count(*) FILTER (NOT is_new) AS old_events, count(*) FILTER (is_new) AS new_events
-    FROM (SELECT *, false AS is_new FROM listen_log UNION ALL SELECT *, true FROM fresh_log)
-    WHERE user_id <> '' AND session_id IS NOT NULL AND page IS NOT NULL
-    GROUP BY page
-)
-SELECT *,
-    old_events / nullif(sum(old_events) OVER (), 0) AS old_share,
-    new_events / nullif(sum(new_events) OVER (), 0) AS new_share,
-    CASE WHEN old_events = 0 THEN 'new' WHEN new_events = 0 THEN 'gone' ELSE 'kept' END AS status,
-    CASE WHEN status = 'kept' THEN (new_share - old_share) * ln(new_share / old_share) END AS drift
-FROM counts"""
-
-
 def user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 1% of each cohort as a raw log, and list the users found in the written files."""
     path = scratch_path(spark, "log-sample")

@@ -41,8 +41,8 @@ def user_segments(spark: SparkSession, data_dir: str, count: int = 6) -> DataFra
     profiles = store_table(
         segments.segment_profiles(users, scaled.names), scratch_path(spark, "segments")
     )
-    rated = lookup_join(users, profiles.select("segment", "segment_churn_rate"), ["segment"], "left")
-    return rated.select("user_id", "churn", "segment", "segment_churn_rate")
+    rates = profiles.select("segment", "segment_churn_rate")
+    return lookup_join(users, rates, ["segment"], "left").select("user_id", "churn", *rates.columns)
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

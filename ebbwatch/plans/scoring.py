@@ -26,8 +26,8 @@ def _reloaded_predictions(spark: SparkSession, data_dir: str, recipe: Recipe) ->
     """Fit on the training users, and score everyone with the model as saved and loaded again."""
     table = read_history(spark, data_dir)
     path = _train_and_save(spark, recipe, table.where(split_name() == "train"))
-    scored = ChurnModel.load(spark, path).score(table)
-    return scored.select("user_id", "churn", split_name().alias("split"), "probability", "prediction")
+    scored = ChurnModel.load(spark, path).score(table).withColumn("split", split_name())
+    return scored.select("user_id", "churn", "split", "probability", "prediction")
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def boosted_trees_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all users with the sparse logistic model; test users come back from their CSV export."""
+    """Score everyone with the sparse logistic model; test users come back from their export."""
     table, path = read_history(spark, data_dir), scratch_path(spark, "predictions")
     training_users = table.where(split_name() == "train")
     model = train(recipes.SPARSE_LOGISTIC, training_users)
@@ -80,7 +80,8 @@ def fresh_log_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRESH_LOG_SCORES_SQL = f"""{sql.with_events("fresh_log")},
 users AS (SELECT user_id, {sql.PROFILE}, {sql.STANDARD_PAGE_COUNTS} FROM events GROUP BY ALL)
-SELECT user_id, model, margin, 1 / (1 + exp(-margin)) AS probability, (margin > 0)::INT AS prediction
+SELECT user_id, model, margin, 1 / (1 + exp(-margin)) AS probability,
+    (margin > 0)::INT AS prediction
 FROM {sql.margins("users")}"""
 
 
@@ -105,7 +106,9 @@ walks AS (
         AND nodes.node_no = 2 * walks.node_no + (coalesce(x[walks.slot], 0) > walks.threshold)::INT
     WHERE walks.feature IS NOT NULL
 ),
-stops AS (SELECT user_id, model, tree_no, arg_max(churn_share, node_no) AS share FROM walks GROUP BY ALL)
+stops AS (
+    SELECT user_id, model, tree_no, arg_max(churn_share, node_no) AS share FROM walks GROUP BY ALL
+)
 SELECT user_id, model, avg(share) AS probability, (avg(share) > 0.5)::INT AS prediction
 FROM stops GROUP BY ALL"""
 

@@ -80,7 +80,9 @@ STANDARD_PAGE_COUNTS = ", ".join(
 
 # The endings of statements that open with ``events``.
 SELECT_FEATURES = f""",
-pages AS (SELECT list(DISTINCT page ORDER BY page) AS pages FROM events WHERE page NOT IN {LEAKING_PAGES}),
+pages AS (
+    SELECT list(DISTINCT page ORDER BY page) AS pages FROM events WHERE page NOT IN {LEAKING_PAGES}
+),
 users AS (SELECT user_id, churn, {PROFILE}, histogram(page) AS seen FROM events GROUP BY ALL)
 SELECT users.* EXCLUDE (seen),
     coalesce([coalesce(seen[page], 0)::BIGINT FOR page IN pages], []) AS page_counts

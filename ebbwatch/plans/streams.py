@@ -114,5 +114,6 @@ users AS (
     SELECT user_id, count(*) AS events, {sql.PROFILE}, {sql.STANDARD_PAGE_COUNTS}
     FROM events WHERE churn = 0 GROUP BY ALL
 )
-SELECT user_id, model, events, 1 / (1 + exp(-margin)) AS probability, (margin > 0)::INT AS prediction
+SELECT user_id, model, events, 1 / (1 + exp(-margin)) AS probability,
+    (margin > 0)::INT AS prediction
 FROM {sql.margins("users")} JOIN users USING (user_id)"""

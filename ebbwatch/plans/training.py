@@ -37,15 +37,16 @@ def log_to_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = EtlOutputs.under(scratch_path(spark, "etl"))
     run_etl(spark, restored_log_files(spark, data_dir), outputs)
     size, results = training.run_training(spark, outputs.features, _new_model_paths(spark))
-    return local_frame(
-        spark,
-        [(result.model.family, *size, *result.test) for result in results],
-        f"model string, users bigint, churned_users bigint, feature_count int, {EVALUATION_COLUMNS}",
-    )
+    rows = [(result.model.family, *size, *result.test) for result in results]
+    size_columns = "users bigint, churned_users bigint, feature_count int"
+    return local_frame(spark, rows, f"model string, {size_columns}, {EVALUATION_COLUMNS}")
 
 
 def training_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train in three runs that share only their model folders: the forest, the rest, and nothing."""
+    """Three runs that share only their model folders, and so train each model once.
+
+    The first stops after the forest, the second trains what is missing, and the third only loads.
+    """
     table, paths = read_history(spark, data_dir), _new_model_paths(spark)
     rows = []
     for run, line_up in enumerate([[recipes.FOREST], recipes.UNTUNED, recipes.UNTUNED], start=1):
@@ -112,7 +113,7 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose a family on test users, and report its score on users who had no part in the choice."""
+    """Choose a family on test users, and score it on users who had no part in the choice."""
     table = read_history(spark, data_dir)
     results, validation = training.choose_and_validate(table, scratch_path(spark, "winner"))
     users = TableSize.of(table).rows

@@ -22,7 +22,7 @@ NUMBERS_AFTER_LABEL = rf"\A[^,]*+,[^,]*+(?:,(?:{NUMBER})?+)*+\z"
 
 
 class FeatureFiles(NamedTuple):
-    """The accepted lines as a table, and the others with their ``file``, ``line`` and ``reason``."""
+    """The accepted lines as a table, and the others as ``file``, ``line`` and ``reason``."""
 
     table: FeatureTable
     rejected: DataFrame
@@ -58,7 +58,7 @@ def read_feature_files(spark: SparkSession, path: str) -> FeatureFiles:
     rows = judged.where(F.col("reason").isNull()).select(
         F.get("cells", 0).alias("user_id"),
         F.get("cells", 1).try_cast("int").alias("churn"),
-        *[_cell(F.get("positions", slot)).alias(name) for slot, name in enumerate(columns.values())],
+        *[_feature_cell(slot).alias(name) for slot, name in enumerate(columns.values())],
     )
     rejected = (
         judged.where(F.col("reason").isNotNull())
@@ -98,6 +98,7 @@ def _rejection_reason() -> Column:
     )
 
 
-def _cell(position: Column) -> Column:
+def _feature_cell(slot: int) -> Column:
+    position = F.get("positions", slot)
     cell = F.get("cells", position)
     return F.when(position < 0, 0.0).when(cell != "", cell.try_cast("double"))

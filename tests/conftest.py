@@ -27,7 +27,7 @@ def _session() -> SparkSession:
 
 @pytest.fixture
 def spark(_session: SparkSession) -> Iterator[SparkSession]:
-    """A session whose zone has daylight saving and a half-hour offset; no result may depend on it."""
+    """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
     with settings(_session, {"spark.sql.session.timeZone": "America/St_Johns"}):
         yield _session
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,8 +27,11 @@ CANCELLED = "Cancellation Confirmation"
 FEATURES = [*PROFILE_FEATURES, *STANDARD_PAGES.values()]
 HEADER = ",".join(CSV_HEADER.values())
 
-ODD_TEXTS = ["", " ", "a ", 'say "hi", ok', "two\nlines", "back\\slash", "é", "e\N{COMBINING ACUTE ACCENT}"]
-ODD_PAGES = [*ODD_TEXTS, "thumbs up", "ThumbsUp", "Next Song", "a.b", "`", "\N{MUSICAL NOTE}", "\N{FULLWIDTH TILDE}"]
+ACCENTED = ["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
+ODD_TEXTS = ["", " ", "a ", 'say "hi", ok', "two\nlines", "back\\slash", *ACCENTED]
+# UTF-16 sorts these two the other way than their code points do.
+WIDE_CHARACTERS = ["\N{MUSICAL NOTE}", "\N{FULLWIDTH TILDE}"]
+ODD_PAGES = [*ODD_TEXTS, "thumbs up", "ThumbsUp", "Next Song", "a.b", "`", *WIDE_CHARACTERS]
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -101,10 +105,11 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 
 def odd_log(random: Random, rows: int, first_day: int, days: int, pages: list[str]) -> list[Event]:
-    users = [None, *ODD_TEXTS[:5], "007", "7", *map(str, range(first_day // 9, 30 + first_day // 9))]
+    numbered = [str(number + first_day // 9) for number in range(30)]
+    users = [None, *ODD_TEXTS[:5], "007", "7", *numbered]
     funnel_pages = ["Upgrade", "Submit Upgrade", "Downgrade", "Submit Downgrade", "Cancel"]
     pages = [None, *pages, *ODD_PAGES, *funnel_pages * 2, "Thumbs Up", "Home", CANCELLED]
-    hours = [first_day * 24 + random.randrange(days) * 24 + random.choice([0, 23]) for _ in range(9)]
+    hours = [(first_day + random.randrange(days)) * 24 + random.choice([0, 23]) for _ in range(9)]
 
     def event() -> Event:
         shared = random.random() < 1 / 3
@@ -119,7 +124,7 @@ def odd_log(random: Random, rows: int, first_day: int, days: int, pages: list[st
             page="NextSong" if plays else random.choice(pages),
             level=random.choices(["free", "paid", "Paid", "", None], [12, 12, 1, 1, 1])[0],
             gender=random.choices(["F", "M", "x", None], [1, 6, 20, 20])[0],
-            song=random.choice([None, *ODD_TEXTS, *"abcdefghijklmnopqrstuvwxyz"]) if plays else None,
+            song=random.choice([None, *ODD_TEXTS, *ascii_lowercase]) if plays else None,
             length=random.choice([None, 0.0, 200.25, random.uniform(1, 900)]) if plays else None,
             received_at=START + timedelta(milliseconds=offset + delay),
         )

@@ -5,7 +5,7 @@ import pytest
 from ebbwatch import cli
 from ebbwatch.jobs.event_store import read_events
 from ebbwatch.jobs.feature_store import read_features
-from ebbwatch.plans.ingestion import cleaning_audit
+from ebbwatch.plans.quality import cleaning_audit
 from ebbwatch.sources.feature_tables import read_feature_table
 from ebbwatch.sources.store import Store
 from tests.datasets import odd_tables

@@ -17,7 +17,7 @@ from ebbwatch.plans.ingestion import user_sample
 from ebbwatch.runtime import local_frame, materialize
 from ebbwatch.sources.tables import read_events
 from tests.datasets import CANCELLED, Event, events_of
-from tests.helpers import assert_same_rows, clean_log, weighted_f1
+from tests.helpers import assert_same_rows, clean_log, rows_of, weighted_f1
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -29,6 +29,10 @@ def near(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
+def labelled_scores(data_dir, output):
+    return pd.read_parquet(f"{data_dir}/score_log.parquet").dropna(subset=["label", output])
+
+
 def test_user_distincts(spark, data_dir):
     users = clean_log(data_dir).groupby("user_id")
     found = estimates.approx_user_distincts(spark, data_dir).toPandas()
@@ -43,8 +47,8 @@ def test_distincts_of_a_huge_account_and_of_an_empty_title(spark):
     number = F.col("id")
     huge = spark.range(300_000).select(F.lit("huge"), number, (number % 90_000).cast("string"))
     events = local_frame(spark, [("tiny", 0, "")], "user_id string, session_id bigint, song string")
-    found = sorted(sketches.estimate_user_distincts(events.union(huge)).collect())
-    assert list(map(tuple, found)) == [("huge", 300_000, near(90_000), near(300_000)), ("tiny", 1, 1, 1)]
+    found = sorted(rows_of(sketches.estimate_user_distincts(events.union(huge))))
+    assert found == [("huge", 300_000, near(90_000), near(300_000)), ("tiny", 1, 1, 1)]
 
 
 def test_active_users(spark, data_dir):
@@ -90,7 +94,7 @@ def test_a_sample_depends_on_the_seed_and_not_on_partitioning(spark, at_scale, o
 
 
 def test_calibration_against_the_min_max_formula(spark, data_dir):
-    scores = pd.read_parquet(f"{data_dir}/score_log.parquet").dropna(subset=["label", "probability"])
+    scores = labelled_scores(data_dir, "probability")
     expected = []
     for model, rows in scores.groupby("model"):
         points = rows.groupby("probability").label.agg(["count", "sum"]).astype(int)
@@ -107,13 +111,14 @@ def test_saved_steps_calibrate_scores_that_were_never_seen(spark):
     points = [("m", 0.2, 4, 2), ("m", 0.4, 4, 0), ("m", 0.8, 2, 2)]
     schema = "model string, probability double, scored bigint, churned bigint"
     steps = materialize(calibration.fit_calibration(local_frame(spark, points, schema)), "steps")
-    expected = [("m", 0.0, 0.25), ("m", 0.79999, 0.25), ("m", 1.0, 1.0), ("m", None, None), ("?", 0.5, None)]
+    expected = [("m", 0.0, 0.25), ("m", 0.79999, 0.25), ("m", 1.0, 1.0)]
+    expected += [("m", None, None), ("unknown", 0.5, None)]
     scores = local_frame(spark, [row[:2] for row in expected], "model string, probability double")
     assert_same_rows(calibration.apply_calibration(scores, steps), expected)
 
 
 def test_bootstrap_against_resampling_the_rows(spark, data_dir):
-    scores = pd.read_parquet(f"{data_dir}/score_log.parquet").dropna(subset=["label", "prediction"])
+    scores = labelled_scores(data_dir, "prediction")
     generator = np.random.default_rng(15)
 
     def f1_of(outcomes):
@@ -144,7 +149,8 @@ def test_reach_probabilities_against_a_long_walk(spark, data_dir):
     log = clean_log(data_dir).dropna(subset=["ts_ms", "page"]).sort_values(["ts_ms", "page"])
     visits = log.page.value_counts()
     moves = pd.crosstab(log.page, log.groupby(["user_id", "session_id"]).page.shift(-1))
-    shares = moves.reindex(index=visits.index, columns=visits.index, fill_value=0).div(visits, axis=0)
+    moves = moves.reindex(index=visits.index, columns=visits.index, fill_value=0)
+    shares = moves.div(visits, axis=0)
     shares.loc[CANCELLED] = (visits.index == CANCELLED).astype(float)
     chances = np.linalg.matrix_power(shares.values, 2**20)[:, visits.index.get_loc(CANCELLED)]
     expected = visits.to_frame().assign(chances=chances).itertuples()
@@ -160,6 +166,7 @@ def test_both_ways_of_solving_the_page_chain(spark, max_direct_pages):
         for time, page in enumerate(pages)
     ]
     # From A, one exit in 100 leads to B. From B, one in 100 leads to A and one to the target.
-    expected = [("A", 101, 1 / 9999), ("B", 100, 100 / 9999), (CANCELLED, 1, 1.0), ("Dead end", 1, 0.0)]
+    expected = [("A", 101, 1 / 9999), ("B", 100, 100 / 9999)]
+    expected += [(CANCELLED, 1, 1.0), ("Dead end", 1, 0.0)]
     chances = markov.reach_probabilities(events_of(spark, log), max_direct_pages=max_direct_pages)
     assert_same_rows(chances, expected)

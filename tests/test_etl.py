@@ -39,7 +39,8 @@ LOG = [
 
 
 def csv_files(folder):
-    return [list(csv.reader(path.read_text().splitlines())) for path in sorted(folder.glob("*.csv"))]
+    parts = sorted(folder.glob("*.csv"))
+    return [list(csv.reader(part.read_text().splitlines())) for part in parts]
 
 
 def test_etl_writes_all_four_outputs_and_a_rerun_replaces_them(spark, at_scale, tmp_path):
@@ -100,7 +101,8 @@ def test_times_are_shown_in_utc_without_milliseconds(spark):
 
 
 def test_impossible_times_give_nulls_rather_than_errors(spark):
-    log, ts = log_of(spark, [Event(ts_ms=ms) for ms in (-(2**63), 10**18, 2**63 - 1)]), F.col("ts_ms")
+    log = log_of(spark, [Event(ts_ms=ms) for ms in (-(2**63), 10**18, 2**63 - 1)])
+    ts = F.col("ts_ms")
     derived = [function(ts) for function in (times.utc_date, times.utc_monday, times.utc_hour)]
     shown = log.select(*derived, times.utc_text(ts), times.is_late(F.col("received_at"), ts))
     assert_same_rows(shown, [[None] * 5] * 3)

@@ -161,6 +161,10 @@ def test_no_segment_is_empty_however_uneven_the_points(spark, distinct):
     assert_same_rows(found, zip(range(min(distinct, 6))))
 
 
+def first_not_in(candidates, taken, size):
+    return islice((candidate for candidate in candidates if candidate not in taken), size)
+
+
 @pytest.mark.parametrize("size", [1, 10, 32, 70])
 def test_first_free_positions_against_brute_force(spark, size):
     random = Random(14)
@@ -176,7 +180,7 @@ def test_first_free_positions_against_brute_force(spark, size):
     expected = [
         (user, 0, position, place)
         for user in taken
-        for place, position in enumerate(islice((n for n in count() if n not in taken[user]), size), 1)
+        for place, position in enumerate(first_not_in(count(), taken[user], size), start=1)
     ]
     assert_same_rows(first_free_positions(table, size), expected)
 
@@ -202,9 +206,7 @@ def test_recommendations_beat_the_most_popular_songs_on_later_plays(spark, sampl
     heard, later = heard_by_user(sample_dir), heard_by_user(sample_dir, "fresh_log")
     chart = heard.explode().value_counts().index
     popular = [
-        (user, song)
-        for user, songs in heard.items()
-        for song in islice((song for song in chart if song not in songs), 10)
+        (user, song) for user, songs in heard.items() for song in first_not_in(chart, songs, 10)
     ]
     offered = insights.song_recommendations(spark, sample_dir).select("user_id", "song").collect()
 

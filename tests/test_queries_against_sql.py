@@ -9,6 +9,7 @@ from ebbwatch.plans import (
     features,
     incremental,
     ingestion,
+    quality,
     reporting,
     scoring,
     streams,
@@ -19,11 +20,14 @@ STATEMENTS = {
     ingestion.event_json_ingest: ingestion.TYPED_LOG_SQL,
     ingestion.feature_csv_ingest: ingestion.TYPED_FEATURE_FILES_SQL,
     ingestion.labelled_events: ingestion.LABELLED_EVENTS_SQL,
-    ingestion.cleaning_audit: ingestion.CLEANING_AUDIT_SQL,
-    ingestion.ingest_audit: ingestion.LINE_AUDIT_SQL,
-    ingestion.log_schema_discovery: ingestion.LOG_SCHEMA_SQL,
-    ingestion.log_column_profile: ingestion.COLUMN_PROFILE_SQL,
-    ingestion.page_mix_drift: ingestion.PAGE_DRIFT_SQL,
+    quality.cleaning_audit: quality.CLEANING_AUDIT_SQL,
+    quality.ingest_audit: quality.LINE_AUDIT_SQL,
+    quality.log_schema_discovery: quality.LOG_SCHEMA_SQL,
+    quality.log_column_profile: quality.COLUMN_PROFILE_SQL,
+    quality.page_mix_drift: quality.PAGE_DRIFT_SQL,
+    quality.delivery_audit: quality.DELIVERY_AUDIT_SQL,
+    quality.heavy_accounts: quality.HEAVY_ACCOUNTS_SQL,
+    quality.feature_drift: quality.FEATURE_DRIFT_SQL,
     reporting.etl_job: reporting.RAW_LOG_FEATURES_SQL,
     reporting.level_report: reporting.LEVEL_REPORT_SQL,
     reporting.page_report: reporting.PAGE_REPORT_SQL,

@@ -29,7 +29,8 @@ from tests.helpers import assert_same_rows, clean_log, history_frame, roc_auc
 )
 def test_everyone_is_scored_and_held_out_users_rank_well(spark, sample_dir, query, least_auc):
     scores = query(spark, sample_dir).toPandas()
-    assert_same_rows(scores[["user_id", "churn"]].values.tolist(), history_frame(sample_dir)[1].items())
+    _, labels = history_frame(sample_dir)
+    assert_same_rows(scores[["user_id", "churn"]].values.tolist(), labels.items())
     assert (scores.prediction == (scores.probability > 0.5)).all()
     test = scores[scores.split == "test"]
     assert 0.25 < len(test) / len(scores) < 0.35

@@ -1,4 +1,4 @@
-"""Incremental jobs give the batch answer, however deliveries are repeated, reordered or cut short."""
+"""Incremental jobs give the batch answer when deliveries are repeated, reordered or cut short."""
 
 import re
 from functools import partial

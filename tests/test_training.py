@@ -127,9 +127,9 @@ def test_cross_validation_equals_fitting_every_candidate_on_its_own(planted, rec
         for trial in cross_validate(recipe, data):
             total = 0.0
             for number in range(recipe.folds):
-                kept, left_out = data.vectors.where(fold != number), data.vectors.where(fold == number)
-                model = fit(recipe.fixed_at(trial.candidate).estimator(), kept)
-                total += evaluator.evaluate(model.transform(left_out))
+                estimator = recipe.fixed_at(trial.candidate).estimator()
+                model = fit(estimator, data.vectors.where(fold != number))
+                total += evaluator.evaluate(model.transform(data.vectors.where(fold == number)))
             assert trial.mean_f1 == pytest.approx(total / recipe.folds), trial
 
 
@@ -154,7 +154,8 @@ def test_held_out_users_do_not_affect_a_model(planted):
 def test_a_half_written_model_is_trained_again_and_a_whole_one_is_left_alone(planted, tmp_path):
     def run(line_up):
         paths = ModelPaths.under(str(tmp_path))._asdict()
-        return [result.source for result in train_and_test(planted, line_up, paths, reuse_saved=True)]
+        results = train_and_test(planted, line_up, paths, reuse_saved=True)
+        return [result.source for result in results]
 
     def forest_files():
         return {path: path.stat().st_mtime_ns for path in (tmp_path / "forest").rglob("*")}
@@ -179,7 +180,8 @@ def test_resumed_runs_load_what_is_saved_and_score_the_same(spark, sample_dir):
 def test_training_from_feature_files(spark, sample_dir):
     results = plans.training_job(spark, sample_dir).collect()
     lines = len(duck(sample_dir, TYPED_FEATURE_FILES_SQL).fetchall())
-    assert [(row.model, row.input_rows) for row in results] == [(f, lines) for f in ModelPaths._fields]
+    assert [row.model for row in results] == ["forest", "logistic", "tree"]
+    assert {row.input_rows for row in results} == {lines}
     assert len({(row.tp + row.fn, row.fp + row.tn) for row in results}) == 1
     for row in results:
         assert row.weighted_f1 == pytest.approx(weighted_f1(row.tp, row.fp, row.fn, row.tn))
