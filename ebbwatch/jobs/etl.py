@@ -38,7 +38,8 @@ def run_etl(
     it happens once, into a columnar table of which each output reads only what it needs.
     """
     require_apart(spark, [log_path, *outputs])
-    with temporary_table(clean_events(read_log(spark, log_path), rules), "events") as events:
+    parsed = clean_events(read_log(spark, log_path), rules).drop("ts_ms", "gender")
+    with temporary_table(parsed, "events") as events:
         write_outputs(events, outputs)
 
 

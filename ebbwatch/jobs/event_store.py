@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import utc_date
 from ebbwatch.operators.events import churners, with_churn
-from ebbwatch.operators.skew import lookup_join
+from ebbwatch.operators.skew import fits_broadcast, lookup_join
 from ebbwatch.runtime import collect_bounded, temporary_table
 from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources.store import DAY, Snapshot, Store, Table, day_name
@@ -89,7 +89,7 @@ def _relabel(snapshot: Snapshot) -> None:
     if days := _days(lookup_join(retained, users, ["user_id"], "left_semi")):
         outdated = snapshot.read_days(EVENTS, days)
         snapshot.forget_days(EVENTS, days)
-        snapshot.write(EVENTS, _mark_churned(outdated, users))
+        snapshot.write(EVENTS, _mark_churned(outdated, users), days_together=fits_broadcast(users))
     snapshot.forget(UNRELABELLED)
 
 

@@ -14,8 +14,9 @@ from ebbwatch.operators.skew import lookup_join
 from ebbwatch.rules import CANCELLED_PAGE
 from ebbwatch.runtime import TooLargeError, collect_bounded, local_frame, materialize
 
-# Up to here, the system is a matrix of at most 2 MB that is solved directly.
-MAX_DIRECT_PAGES = 500
+# Up to here, the system is a matrix of at most 32 MB that is solved directly.
+MAX_DIRECT_PAGES = 2_000
+MAX_DIRECT_STEPS = 500_000
 TOLERANCE = 1e-12
 
 
@@ -46,13 +47,14 @@ def _solve_directly(pages: DataFrame, steps: DataFrame, target: str, limit: int)
     known = collect_bounded(pages, limit, "pages")
     position = {row.page: index for index, row in enumerate(known)}
     shares = np.zeros((len(known), len(known)))
-    for from_page, to_page, moves in collect_bounded(steps, limit**2, "pairs of pages"):
+    for from_page, to_page, moves in collect_bounded(steps, MAX_DIRECT_STEPS, "pairs of pages"):
         shares[position[from_page], position[to_page]] = moves / known[position[from_page]].exits
 
     is_target = np.array([row.page == target for row in known], dtype=bool)
-    leads_there = is_target
-    for _ in known:
-        leads_there = leads_there | (shares @ leads_there > 0)
+    leads_there = found = is_target
+    while found.any():
+        found = (shares @ found > 0) & ~leads_there
+        leads_there = leads_there | found
     # Every session ends, so the system has exactly one solution.
     solution = np.linalg.solve(np.eye(len(known)) - shares, is_target.astype(float))
     chances = np.where(is_target, 1.0, np.where(leads_there, solution.clip(0, 1), 0.0))

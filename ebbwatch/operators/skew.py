@@ -8,7 +8,7 @@ from operator import and_
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import NumericType
 
 from ebbwatch.functions.numbers import add_up
 from ebbwatch.runtime import local_frame, shuffle_partitions
@@ -30,10 +30,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table's uncompressed size and compare it with the broadcast limit."""
     sizes = [F.lit(16 + 8 * len(table.columns))]
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(F.coalesce(8 * F.array_size(field.name), F.lit(0)))
+        if not isinstance(field.dataType, NumericType):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)))
     (size,) = table.agg(F.sum(add_up(sizes))).first()
     limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return (size or 0) <= int(limit)

@@ -19,6 +19,7 @@ from ebbwatch.filesystem import Location
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENCY_SETTING = "spark.ebbwatch.concurrentJobs"
 DEFAULT_CONCURRENCY = 8
 
@@ -30,8 +31,22 @@ class TooLargeError(ValueError):
     """A table that has to fit in local memory has more rows than allowed."""
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number of parts for buckets and stream state, which Spark cannot coalesce afterwards.
+
+    That is the session's shuffle partitions, or one per core if local mode has left them unset.
+    """
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return shuffle_partitions(spark)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ebbwatch-"))
     return spark.sparkContext.getCheckpointDir()

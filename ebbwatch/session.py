@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    # One application, one session: a class loader of its own only compiles generated code twice.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.filesystem import Location
-from ebbwatch.runtime import local_frame, shuffle_partitions
+from ebbwatch.runtime import local_frame, state_partitions
 from ebbwatch.schemas import ddl
 from ebbwatch.sources.buckets import read_bucketed, write_bucketed
 from ebbwatch.sources.tables import partitioned_writer
@@ -114,13 +114,18 @@ class Snapshot:
         rows = self._scan(table, wanted).where(reduce(or_, wanted.values()))
         return rows.select(*contents.columns)
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows as a new layer, and return them as stored."""
-        contents = self._tables.setdefault(table.name, _Contents(shuffle_partitions(self._spark)))
+    def write(self, table: Table, rows: DataFrame, days_together: bool = False) -> DataFrame:
+        """Add rows as a new layer, and return them as stored.
+
+        Args:
+            days_together: Each task holds few days already, so they need not be shuffled together.
+        """
+        contents = self._tables.setdefault(table.name, _Contents(state_partitions(self._spark)))
         layer = f"{self.number:0{NUMBER_WIDTH}}-{uuid.uuid4().hex[:8]}"
         path, days = self._folder(table.name, layer), []
         if table.by_day:
-            partitioned_writer(rows, DAY).parquet(path)
+            writer = rows.write.partitionBy(DAY) if days_together else partitioned_writer(rows, DAY)
+            writer.parquet(path)
             folders = Location(self._spark, f"{path}/{DAY}=*").matches()
             days = [folder.rpartition("=")[2] for folder in folders]
         elif table.bucket_by:

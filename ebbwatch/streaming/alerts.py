@@ -20,7 +20,7 @@ def raise_cancel_alerts(
     """
     alerts = distinct_rows(events.where("is_cancel").select(*ALERT_TYPES))
     writer = alerts.writeStream.format("parquet").option("path", alerts_path)
-    return start(writer, checkpoint_path, every)
+    return start(events.sparkSession, writer, checkpoint_path, every)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:

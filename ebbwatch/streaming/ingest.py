@@ -44,7 +44,7 @@ def ingest_log_stream(
 
     raw = spark.readStream.text(log_path, recursiveFileLookup=True).toDF("line")
     writer = parsing.parse_lines(raw).writeStream.foreachBatch(write_batch)
-    return start(writer, checkpoint_path, every)
+    return start(spark, writer, checkpoint_path, every)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbwatch.operators.events import clean_events
 from ebbwatch.rules import DEFAULT_RULES, ChurnRules
+from ebbwatch.runtime import PARTITIONS_SETTING, state_partitions
 from ebbwatch.sources.store import Snapshot, Store
 from ebbwatch.sources.tables import LOG_SCHEMA
 
@@ -31,7 +32,9 @@ def event_stream(spark: SparkSession, path: str, rules: ChurnRules = DEFAULT_RUL
     return clean_events(reader.parquet(path), rules)
 
 
-def start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint_path: str, every: str | None
+) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint.
 
     Args:
@@ -39,7 +42,8 @@ def start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) ->
             landed and then stops, which suits a scheduler.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _default_settings(writer._spark, STATE_SETTINGS):
+    partitions = {PARTITIONS_SETTING: str(state_partitions(spark))}
+    with _default_settings(spark, STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
 
 
@@ -57,7 +61,7 @@ def start_into_store(
             batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch)
-    return start(writer, f"{store.root}/_checkpoint", every)
+    return start(rows.sparkSession, writer, f"{store.root}/_checkpoint", every)
 
 
 @contextmanager

@@ -18,6 +18,10 @@ def _session() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny queries spend their time on being planned and compiled.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
