@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What a folder holds once Spark has written, or begun to write, a table or a model to it.
+OUTPUT_MARKS = "{_SUCCESS,_temporary,part-*,*=*,metadata,stages}"
+
 
 class Location:
     """A path on whatever file system the session is configured for."""
@@ -25,6 +28,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def matches(self) -> list[str]:
         """Read the path as a glob pattern, and return the paths that match it in order."""
         return [match.getPath().toString() for match in self._fs.globStatus(self._path) or []]
@@ -80,6 +86,18 @@ class Location:
             self._fs.delete(self._path, True)
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return an output path, having checked that it is unused or holds an earlier output.
+
+    Spark's overwrite mode would just as readily wipe an unrelated file or folder.
+    """
+    location = Location(spark, path)
+    in_use = location.is_file() or Location(spark, f"{path}/*").last_match()
+    if in_use and not Location(spark, f"{path}/{OUTPUT_MARKS}").last_match():
+        raise FileExistsError(f"{location.uri} holds something other than an earlier output")
+    return path
+
+
 def require_apart(spark: SparkSession, paths: Sequence[str]) -> None:
     """Refuse paths that are equal or nested, since replacing one would destroy the other."""
     folders = sorted(Location(spark, path).uri.rstrip("/") + "/" for path in paths)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.filesystem import require_apart
+from ebbwatch.filesystem import replaceable, require_apart
 from ebbwatch.operators import parsing
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.sampling import stratified_users
@@ -38,7 +38,7 @@ def ingest_feature_files(
         spark,
         [
             lambda: write_feature_parquet(table, table_path),
-            lambda: rejected.write.mode("overwrite").json(quarantine_path),
+            lambda: rejected.write.mode("overwrite").json(replaceable(spark, quarantine_path)),
         ],
     )
     return read_feature_table(spark, table_path)

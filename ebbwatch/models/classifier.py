@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.filesystem import Location
+from ebbwatch.filesystem import Location, replaceable
 from ebbwatch.models.recipes import Settings
 from ebbwatch.models.vectors import as_vector
 from ebbwatch.operators.features import FeatureTable
@@ -55,7 +55,7 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the pipeline at a path. Its card is written last, and marks it complete."""
-        self.as_pipeline().write().overwrite().save(path)
+        self.as_pipeline().write().overwrite().save(replaceable(spark, path))
         card = {
             "family": self.family,
             "settings": dict(self.settings),

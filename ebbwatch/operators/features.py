@@ -17,6 +17,9 @@ from ebbwatch.operators.vocabulary import feature_pages
 from ebbwatch.runtime import materialize
 from ebbwatch.schemas import PROFILE_FEATURES, Vocabulary
 
+# Up to here, testing each event against every page is cheaper than the extra shuffles of a pivot.
+MAX_INLINE_PAGES = 64
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -98,7 +101,12 @@ def tally(
     pages: Vocabulary,
     keys: Sequence[str] = ("user_id",),
 ) -> DataFrame:
-    """Tally events, and the sightings not counted before, in one aggregation."""
+    """Tally events, and the sightings not counted before."""
+    if len(pages) > MAX_INLINE_PAGES and not events.isStreaming:
+        pivoted = events.groupBy(*keys).pivot("page", list(pages)).count()
+        page_counts = pivoted.toDF(*keys, *pages.values())
+        return tally(events, new_sightings, {}, keys).join(page_counts, list(keys))
+
     facts = events.select(*keys, "is_cancel", "gender_code", "level_code", "length", "page")
     return (
         facts.unionByName(new_sightings, allowMissingColumns=True)

@@ -19,6 +19,7 @@ from ebbwatch.operators.skew import lookup_join
 from ebbwatch.runtime import cached, local_frame, materialize
 
 COHORTS = {"retained": 0, "churned": 1}
+FEW_VALUES = 50_000
 
 
 def feature_values(table: FeatureTable) -> DataFrame:
@@ -115,19 +116,13 @@ def correlations(table: FeatureTable) -> DataFrame:
     columns = [F.col("churn").cast("double"), *table.values()]
     cells = table.rows.select("user_id", F.posexplode(F.array(*columns)).alias("slot", "value"))
 
-    relative_rank = (F.col("count_before") + F.col("count") / 2) / F.col("count_total")
-    ranks = _positions(cells, ["slot"]).select("slot", "value", relative_rank.alias("rank"))
     values_then_ranks = [
         F.max(F.when(F.col("slot") == slot, F.col(measure)))
         for measure in ("value", "rank")
         for slot in range(len(names))
     ]
-    points = (
-        lookup_join(cells, materialize(ranks, "ranks"), ["slot", "value"])
-        .groupBy("user_id")
-        .agg(F.array(*values_then_ranks).alias("point"))
-    )
-    matrix = _correlation_matrix(points.select("point"), 2 * len(names))
+    points = _with_ranks(cells).groupBy("user_id").agg(F.array(*values_then_ranks).alias("point"))
+    matrix = _correlation_matrix(points, 2 * len(names))
     pearson, spearman = matrix[: len(names), : len(names)], matrix[len(names) :, len(names) :]
 
     by_name = sorted(range(len(names)), key=names.__getitem__)
@@ -138,6 +133,24 @@ def correlations(table: FeatureTable) -> DataFrame:
     ).replace(float("nan"), None)
 
 
+def _with_ranks(cells: DataFrame) -> DataFrame:
+    """Add each value's mean ``rank`` within its ``slot``, as a share of the slot's values.
+
+    Counts have few distinct values however many users there are. Joined apart from the slots that
+    have many, they stay out of the shuffle that those may need.
+    """
+    rank = (F.col("count_before") + F.col("count") / 2) / F.col("count_total")
+    ranks = _positions(cells, ["slot"]).select("slot", "value", rank.alias("rank"))
+    ranks = materialize(ranks, "ranks")
+    sizes = ranks.groupBy("slot").count().collect()
+    has_few = F.col("slot").isin([slot for slot, values in sizes if values <= FEW_VALUES])
+    few, many = (
+        lookup_join(cells.where(part), ranks.where(part), ["slot", "value"])
+        for part in (has_few, ~has_few)
+    )
+    return few.unionByName(many)
+
+
 def _correlation_matrix(points: DataFrame, size: int) -> np.ndarray:
     """The Pearson matrix of an array column ``point``, with NaN wherever an entry is constant."""
     with cached(points.select(array_to_vector("point").alias("point"))) as vectors:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbwatch.filesystem import Location
+from ebbwatch.filesystem import Location, replaceable
 
 T = TypeVar("T")
 
@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet, replacing an earlier table, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(replaceable(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.filesystem import replaceable
+
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 # A file whose values may span lines is read by a single task, so its size is kept in bounds.
@@ -25,7 +27,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path)
+    ).csv(replaceable(rows.sparkSession, path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from ebbwatch.filesystem import Location
+from ebbwatch.filesystem import Location, replaceable
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.schemas import ddl
 from ebbwatch.sources.csv_files import read_csv, write_csv
@@ -25,7 +25,7 @@ CSV_HEADER = {
 
 def write_feature_parquet(table: FeatureTable, path: str) -> None:
     """Write one column per feature, replacing an earlier table."""
-    table.wide().write.mode("overwrite").parquet(path)
+    table.wide().write.mode("overwrite").parquet(replaceable(table.rows.sparkSession, path))
     _write_layout(table, path, "parquet")
 
 

@@ -23,6 +23,15 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), schema), rows)
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_reading_the_wrong_report_fails(spark, tmp_path):
     write_csv(local_frame(spark, [(0, 5)], "churn int, count int"), str(tmp_path))
     with pytest.raises(Py4JJavaError, match="does not conform"):

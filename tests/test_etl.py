@@ -12,14 +12,20 @@ from ebbwatch.jobs.etl import EtlOutputs, reconcile, run_etl, write_outputs
 from ebbwatch.operators import vocabulary
 from ebbwatch.operators.events import clean_events, label_events
 from ebbwatch.operators.features import build_features
-from ebbwatch.plans.features import page_vocabulary
+from ebbwatch.plans.features import (
+    USER_FEATURES_SQL,
+    WEEKLY_SNAPSHOTS_SQL,
+    page_vocabulary,
+    user_features,
+    weekly_training_snapshots,
+)
 from ebbwatch.rules import ChurnRules
 from ebbwatch.runtime import TooLargeError, local_frame
 from ebbwatch.schemas import STANDARD_PAGES
 from ebbwatch.sources.csv_files import LEVEL_REPORT, SONG_REPORT
 from ebbwatch.sources.feature_tables import read_feature_table
 from tests.datasets import CANCELLED, HEADER, ODD_PAGES, Event, events_of, log_of
-from tests.helpers import assert_same_rows, clean_log
+from tests.helpers import assert_matches_sql, assert_same_rows, clean_log
 
 LOG = [
     Event("10", 1, 1538352117999, "NextSong", "free", "M", "a", 100.0),
@@ -161,6 +167,12 @@ def test_a_column_name_does_not_depend_on_other_pages(spark):
     assert together["Share Song"] == "page_share_song"
 
 
+def test_a_large_vocabulary_is_counted_like_a_small_one(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("ebbwatch.operators.features.MAX_INLINE_PAGES", 2)
+    assert_matches_sql(user_features(spark, odd_dir), odd_dir, USER_FEATURES_SQL)
+    assert_matches_sql(weekly_training_snapshots(spark, odd_dir), odd_dir, WEEKLY_SNAPSHOTS_SQL)
+
+
 def test_too_many_pages_fail_rather_than_being_cut(spark, monkeypatch):
     monkeypatch.setattr(vocabulary, "MAX_PAGE_COLUMNS", 2)
     with pytest.raises(TooLargeError):

@@ -15,10 +15,11 @@ from ebbwatch.operators.events import churners
 from ebbwatch.operators.features import build_features
 from ebbwatch.operators.ordering import SLICE, with_even_slices, with_previous, with_running_totals
 from ebbwatch.operators.skew import BROADCAST_SETTING, fits_broadcast, lookup_join
+from ebbwatch.plans.cohorts import FEATURE_CORRELATIONS_SQL, feature_correlations
 from ebbwatch.runtime import local_frame
 from ebbwatch.schemas import STANDARD_PAGES
 from ebbwatch.sources.tables import read_events
-from tests.helpers import assert_same_rows, physical_plan, settings
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, settings
 
 
 def skewed_rows(spark):
@@ -80,6 +81,11 @@ def test_previous_rows_across_slices_of_any_size(spark, at_scale):
     assert_same_rows(linked, expected)
 
 
+def test_correlations_rank_many_valued_features_apart(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("ebbwatch.operators.statistics.FEW_VALUES", 10)
+    assert_matches_sql(feature_correlations(spark, odd_dir), odd_dir, FEATURE_CORRELATIONS_SQL)
+
+
 def test_features_take_two_shuffles_and_no_join_window_or_python(spark, small_dir):
     plan = physical_plan(build_features(read_events(spark, small_dir), STANDARD_PAGES).wide())
     assert plan.count("Exchange") == 2
