@@ -20,7 +20,8 @@ def assign_segments(users: DataFrame, features: Sequence[str], count: int) -> Da
         features: Columns of doubles without nulls, on comparable scales.
     """
     with fitting_rows(users, as_vector([F.col(name) for name in features])) as vectors:
-        centres = fit(KMeans(k=count, seed=SEED), vectors).clusterCenters()
+        # The block solver fails when there are fewer distinct points than segments.
+        centres = fit(KMeans(k=count, seed=SEED, solver="row"), vectors).clusterCenters()
         points = vectors.select(vector_to_array("features").alias("point"))
         centres = _fill_empty_segments(points, np.array(centres), count)
     return users.withColumn("segment", _nearest(centres, F.array(*features))["segment"])
@@ -29,17 +30,15 @@ def assign_segments(users: DataFrame, features: Sequence[str], count: int) -> Da
 def _fill_empty_segments(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
     """K-means can leave a centre without points. Replace it with the worst served point."""
     while True:
-        farthest = (
-            points.select("point", _nearest(centres, F.col("point")).alias("nearest"))
-            .groupBy("nearest.segment")
-            .agg(F.max(F.struct("nearest.distance", "point")).alias("worst"))
-            .collect()
-        )
-        centres = centres[sorted(row.segment for row in farthest)]
-        distance, point = max(row.worst for row in farthest)
-        if len(centres) == count or distance == 0:
+        assigned = points.select("point", _nearest(centres, F.col("point")).alias("nearest"))
+        in_use = assigned.select("nearest.segment").distinct().collect()
+        centres = centres[sorted(segment for (segment,) in in_use)]
+        if len(centres) == count:
             return centres
-        centres = np.vstack([centres, point])
+        farthest = assigned.orderBy(F.desc("nearest.distance"), "point").first()
+        if farthest.nearest.distance == 0:
+            return centres
+        centres = np.vstack([centres, farthest.point])
 
 
 def _nearest(centres: np.ndarray, point: Column) -> Column:

@@ -11,8 +11,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import DecisionTreeRegressionModel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.features import FeatureTable
@@ -22,6 +23,12 @@ from ebbwatch.sources.tables import NODES_SCHEMA
 # Trees are sent to every task, at 40 bytes a node.
 MAX_NODES = 2_000_000
 
+# The fields read from the nodes of a saved Spark ML tree.
+SAVED_NODE_SCHEMA = (
+    "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int,"
+    " split struct<featureIndex int, leftCategoriesOrThreshold array<double>>"
+)
+
 
 class Node(NamedTuple):
     """A node's share of churners in training and, unless it is a leaf, its test."""
@@ -67,32 +74,37 @@ def fitted_forest(spark: SparkSession, model: Model, features: Sequence[str]) ->
     """The trees of a Spark ML tree or forest, which Python can only see in their saved form."""
     with temporary_path(spark, "trees") as path:
         model.save(path)
-        saved = spark.read.parquet(f"{path}/data")
-        if "treeID" in saved.columns:
-            saved = saved.select("treeID", "nodeData.*")
-        else:
-            saved = saved.withColumn("treeID", F.lit(0))
-        by_id = {(row.treeID, row.id): row for row in collect_bounded(saved, MAX_NODES, "nodes")}
-
-    def churn_share(row: Row) -> float:
-        if isinstance(model, DecisionTreeRegressionModel):
-            return row.prediction
-        return row.impurityStats[1] / (sum(row.impurityStats) or 1)
+        rows = collect_bounded(_saved_nodes(spark, model, path), MAX_NODES, "tree nodes")
+    by_id = {(tree_id, node_id): node for tree_id, node_id, *node in rows}
 
     def subtree(tree_id: int, node_id: int, number: int) -> Tree:
-        row = by_id[tree_id, node_id]
-        if row.leftChild < 0:
-            return {number: Node(churn_share(row))}
-        test = features[row.split.featureIndex], row.split.leftCategoriesOrThreshold[0]
+        churn_share, left, right, slot, threshold = by_id[tree_id, node_id]
+        if left < 0:
+            return {number: Node(churn_share)}
         return (
-            {number: Node(churn_share(row), *test)}
-            | subtree(tree_id, row.leftChild, 2 * number)
-            | subtree(tree_id, row.rightChild, 2 * number + 1)
+            {number: Node(churn_share, features[slot], threshold)}
+            | subtree(tree_id, left, 2 * number)
+            | subtree(tree_id, right, 2 * number + 1)
         )
 
     return [subtree(tree_id, 0, 1) for tree_id, node_id in sorted(by_id) if node_id == 0]
 
 
+def _saved_nodes(spark: SparkSession, model: Model, path: str) -> DataFrame:
+    if isinstance(model, RandomForestClassificationModel):
+        reader = spark.read.schema(f"treeID int, nodeData struct<{SAVED_NODE_SCHEMA}>")
+        nodes = reader.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    else:
+        reader = spark.read.schema(SAVED_NODE_SCHEMA)
+        nodes = reader.parquet(f"{path}/data").withColumn("treeID", F.lit(0))
+    if isinstance(model, DecisionTreeRegressionModel):
+        churn_share = "prediction"
+    else:
+        churn_share = "impurityStats[1] / greatest(impurityStats[0] + impurityStats[1], 1)"
+    test = "split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)"
+    return nodes.selectExpr("treeID", "id", churn_share, "leftChild", "rightChild", *test)
+
+
 def cut_back(tree: Tree, depth: int, root: int = 1) -> Tree:
     """A fitted tree as Spark ML grows it under a lower depth limit.
 

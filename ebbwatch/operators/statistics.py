@@ -51,8 +51,10 @@ def contrast_cohorts(table: FeatureTable) -> DataFrame:
         for figure in ("n", "mean", "median")
         for cohort in COHORTS
     ]
+    every_feature = local_frame(values.sparkSession, zip(table.names), "feature string")
     return (
-        summaries.groupBy("feature")
+        summaries.unionByName(every_feature, allowMissingColumns=True)
+        .groupBy("feature")
         .agg(*figures, F.try_divide(gap, spread).alias("effect"))
         .fillna(0, ["retained_n", "churned_n"])
     )

@@ -110,6 +110,7 @@ FEATURE_CONTRAST_SQL = f"""
 WITH cells AS (
     SELECT unnest({sql.FEATURE_NAMES}) AS feature, unnest({sql.FEATURE_VALUES}) AS x, churn
     FROM user_history
+    UNION ALL SELECT unnest({sql.FEATURE_NAMES}), NULL, NULL
 ),
 sides AS (SELECT feature, if(churn = 0, x, NULL) AS kept, if(churn = 1, x, NULL) AS lost FROM cells)
 SELECT feature, count(kept) AS retained_n, count(lost) AS churned_n,

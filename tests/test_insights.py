@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ebbwatch.models import components, explain, segments
 from ebbwatch.models.recommender import first_free_positions, recommend_songs
 from ebbwatch.models.scaling import feature_moments, standardise
+from ebbwatch.operators.statistics import contrast_cohorts
 from ebbwatch.plans import insights
 from ebbwatch.runtime import local_frame
 from tests.datasets import Event, events_of, history, table_of
@@ -66,6 +67,13 @@ def test_logistic_weights_reach_the_penalised_optimum(spark, request, dataset):
     assert reached < objective(design @ optimum, optimum[1:]) + 1e-4
 
 
+def test_a_feature_without_any_value_is_still_compared(spark):
+    table = table_of(spark, history(Random(11), users=5))
+    unknown = table.with_rows(table.rows.withColumn("avg_length", F.lit(None).cast("double")))
+    found = contrast_cohorts(unknown).where("feature = 'avg_length'")
+    assert_same_rows(found, [("avg_length", 0, 0, *[None] * 5)])
+
+
 def test_one_class_gives_no_weights_and_no_importance(spark):
     table = table_of(spark, history(Random(11), users=20, churn_share=0))
     assert explain.logistic_weights(table).isEmpty()
@@ -153,9 +161,10 @@ def test_segments_are_compact_and_stable(spark, sample_dir):
     assert users.segment_churn_rate.values == pytest.approx(rates)
 
 
+@pytest.mark.parametrize("copies", [1, 300])
 @pytest.mark.parametrize("distinct", [1, 4, 6, 9])
-def test_no_segment_is_empty_however_uneven_the_points(spark, distinct):
-    values = [0.0] * 300 + [1000.0**power for power in range(distinct - 1)]
+def test_no_segment_is_empty_however_uneven_the_points(spark, distinct, copies):
+    values = [0.0] * copies + [1000.0**power for power in range(distinct - 1)]
     users = local_frame(spark, enumerate(values), "user_id int, x double")
     found = segments.assign_segments(users, ["x"], 6).select("segment").distinct()
     assert_same_rows(found, zip(range(min(distinct, 6))))
