@@ -11,7 +11,7 @@ from ebbwatch.runtime import cached
 from ebbwatch.schemas import EVENT_COLUMNS, EVENT_TYPES, ddl
 from ebbwatch.sources import json_log
 from ebbwatch.sources.tables import partitioned_writer
-from ebbwatch.streaming.runner import start
+from ebbwatch.streaming.runner import FOLDER_OPTIONS, start
 
 TABLE_TYPES = EVENT_TYPES | {"event_date": "date"}
 
@@ -42,7 +42,7 @@ def ingest_log_stream(
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table_path)
             json_log.write_quarantine(lines, f"{quarantine_path}/batch={batch_id}")
 
-    raw = spark.readStream.text(log_path, recursiveFileLookup=True).toDF("line")
+    raw = spark.readStream.options(**FOLDER_OPTIONS).text(log_path).toDF("line")
     writer = parsing.parse_lines(raw).writeStream.foreachBatch(write_batch)
     return start(spark, writer, checkpoint_path, every)
 

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ebbwatch.filesystem import Location
 from ebbwatch.operators.events import clean_events
 from ebbwatch.rules import DEFAULT_RULES, ChurnRules
-from ebbwatch.runtime import PARTITIONS_SETTING, state_partitions
+from ebbwatch.runtime import PARTITIONS_SETTING, concurrently, state_partitions
 from ebbwatch.sources.store import Snapshot, Store
 from ebbwatch.sources.tables import LOG_SCHEMA
 
@@ -23,12 +24,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A large backlog is worked off in several batches, so that a failure repeats only one of them.
+FOLDER_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 10_000}
+
 _settings_lock = threading.Lock()
 
 
 def event_stream(spark: SparkSession, path: str, rules: ChurnRules = DEFAULT_RULES) -> DataFrame:
     """The clean events of the Parquet files that land below a folder."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(LOG_SCHEMA).options(**FOLDER_OPTIONS)
     return clean_events(reader.parquet(path), rules)
 
 
@@ -84,7 +88,18 @@ def replay(
     start_query: Callable[[], StreamingQuery],
     file_format: str = "parquet",
 ) -> None:
-    """Backfill a stream: land each delivery as files, then let the query resume and catch up."""
-    for number, delivery in enumerate(deliveries):
-        delivery.write.format(file_format).save(f"{landing_path}/{number:06}")
+    """Backfill a stream: land each delivery as files, then let the query resume and catch up.
+
+    All are written ahead to folders that Spark ignores for their underscore, and land by a rename.
+    """
+    spark = deliveries[0].sparkSession
+
+    def write_ahead(number: int) -> Location:
+        path = f"{landing_path}/_{number:06}"
+        deliveries[number].write.save(path, format=file_format)
+        return Location(spark, path)
+
+    waiting = concurrently(spark, [partial(write_ahead, n) for n in range(len(deliveries))])
+    for number, folder in enumerate(waiting):
+        folder.move_to(Location(spark, f"{landing_path}/{number:06}"))
         start_query().awaitTermination()

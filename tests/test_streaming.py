@@ -14,7 +14,7 @@ from ebbwatch.operators.reports import page_report
 from ebbwatch.schemas import STANDARD_PAGES
 from ebbwatch.sources.store import Store
 from ebbwatch.streaming import alerts, ingest, traffic, users
-from ebbwatch.streaming.runner import STATE_SETTINGS, event_stream
+from ebbwatch.streaming.runner import STATE_SETTINGS, event_stream, replay, start
 from tests.datasets import CANCELLED, Event, events_of, log_of, odd_tables
 from tests.helpers import assert_same_rows, stop_at_commit
 
@@ -73,6 +73,18 @@ def test_failures_before_and_after_a_commit(spark, tmp_path, job, read, at_once)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_backfill_runs_one_batch_per_delivery(spark, tmp_path):
+    landing, batches = str(tmp_path / "landing"), []
+
+    def count_batches():
+        events = event_stream(spark, landing)
+        writer = events.writeStream.foreachBatch(lambda batch, _: batches.append(batch.count()))
+        return start(spark, writer, str(tmp_path / "checkpoint"), every=None)
+
+    replay([log_of(spark, [Event()] * size) for size in (3, 1, 2)], landing, count_batches)
+    assert batches == [3, 1, 2]
+
+
 def test_a_running_query_drops_a_churner_for_good(spark, tmp_path):
     landing, store = tmp_path / "landing", Store(spark, str(tmp_path / "store"))
     landing.mkdir()
