@@ -5,9 +5,11 @@ import pytest
 from ebbwatch import cli
 from ebbwatch.jobs.event_store import read_events
 from ebbwatch.jobs.feature_store import read_features
+from ebbwatch.operators.events import is_keyed
 from ebbwatch.plans.quality import cleaning_audit
 from ebbwatch.sources.feature_tables import read_feature_table
 from ebbwatch.sources.store import Store
+from ebbwatch.streaming.ingest import read_ingested
 from tests.datasets import odd_tables
 from tests.helpers import assert_same_rows
 
@@ -55,6 +57,25 @@ def test_a_sample_merged_twice_equals_its_etl(spark, run, tmp_path):
     assert_same_rows(stored_users.distinct(), expected.select("user_id", "churn"))
 
 
+def test_batch_and_incremental_ingest_agree(spark, run, tmp_path):
+    run("ingest-log log all-rows set-aside")
+    for _ in range(2):
+        run("ingest-new log clean-rows also-set-aside checkpoint")
+
+    batch = spark.read.parquet(str(tmp_path / "all-rows")).where(is_keyed())
+    assert_same_rows(read_ingested(spark, str(tmp_path / "clean-rows")).drop("event_date"), batch)
+    first, second = (spark.read.text(str(path)) for path in tmp_path.glob("*set-aside"))
+    assert_same_rows(first.select("value"), second.select("value"))
+
+
+def test_training_on_ingested_feature_files(run, tmp_path, capsys):
+    lines = [line for name, _, line in odd_tables()["feature_lines"] if name == "a.csv"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    run("ingest-features a.csv features rejected")
+    run("train features forest logistic tree")
+    assert capsys.readouterr().out.startswith("41 rows")
+
+
 def test_a_query_by_name(spark, small_dir, tmp_path):
     cli.main(["query", "cleaning_audit", small_dir, str(tmp_path)])
     assert_same_rows(spark.read.parquet(str(tmp_path)), cleaning_audit(spark, small_dir))

@@ -15,7 +15,9 @@ from ebbwatch.operators.events import churners
 from ebbwatch.operators.features import build_features
 from ebbwatch.operators.ordering import SLICE, with_even_slices, with_previous, with_running_totals
 from ebbwatch.operators.skew import BROADCAST_SETTING, fits_broadcast, lookup_join
+from ebbwatch.plans.behaviour import page_transitions
 from ebbwatch.plans.cohorts import FEATURE_CORRELATIONS_SQL, feature_correlations
+from ebbwatch.plans.evaluation import lift_by_decile
 from ebbwatch.runtime import local_frame
 from ebbwatch.schemas import STANDARD_PAGES
 from ebbwatch.sources.tables import read_events
@@ -86,6 +88,15 @@ def test_correlations_rank_many_valued_features_apart(spark, odd_dir, monkeypatc
     assert_matches_sql(feature_correlations(spark, odd_dir), odd_dir, FEATURE_CORRELATIONS_SQL)
 
 
+@pytest.mark.parametrize("query", [page_transitions, lift_by_decile])
+def test_a_result_is_rebuilt_after_all_shuffle_output_is_lost(spark, at_scale, odd_dir, query):
+    result = query(spark, odd_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_features_take_two_shuffles_and_no_join_window_or_python(spark, small_dir):
     plan = physical_plan(build_features(read_events(spark, small_dir), STANDARD_PAGES).wide())
     assert plan.count("Exchange") == 2
