@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_bucketed(rows: DataFrame, path: str, by: Sequence[str], buckets: int) -> None:
     """Write a new folder with one file per bucket."""
-    writer = rows.repartition(buckets, *by).write.bucketBy(buckets, *by)
+    write_in_buckets(rows.repartition(buckets, *by), path, by, buckets)
+
+
+def write_in_buckets(rows: DataFrame, path: str, by: Sequence[str], buckets: int) -> None:
+    """Write a new folder without a shuffle. Each task makes a file for each bucket it has rows of."""
     with _catalog_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=path)
+        rows.write.bucketBy(buckets, *by).saveAsTable(name, format="parquet", path=path)
 
 
 def read_bucketed(
