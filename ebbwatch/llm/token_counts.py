@@ -107,13 +107,12 @@ def _scan_maps(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Itera
     for rows, offsets in whole_groups(batches, ["row_hash", "id_hash"]):
         pairs = zip(rows["head"].to_pylist(), rows["tail"].to_pylist(), strict=True)
         edges = [edge for pair in pairs for edge in pair]
-        maps = np.zeros(len(rows), STATE_MAP)
-        maps["resets"], maps["tokens"] = rows["resets"], rows["tokens"]
-        maps["head_end"] = maps["tail_start"] = offsets_of([len(edge) for edge in edges])[1::2]
-
-        # Every text ends in the start state, so one scan can run through all of them.
+        # The first map sets the start state. Every text ends in it, so one scan serves them all.
+        maps = np.zeros(len(rows) + 1, STATE_MAP)
+        maps["resets"], maps["tokens"][1:] = np.append(True, rows["resets"]), rows["tokens"]
+        maps["head_end"][1:] = maps["tail_start"][1:] = offsets_of(list(map(len, edges)))[1::2]
         compose = partial(_compose, edges="".join(edges), tokenizer=compiled(tokenizer))
-        totals = np.diff(prefix_scan(maps, compose)["tokens"][offsets[1:] - 1], prepend=0)
+        totals = np.diff(prefix_scan(maps, compose)["tokens"][offsets])
 
         texts = rows.take(offsets[:-1])
         counts = texts.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(totals))
