@@ -28,6 +28,7 @@ SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 EPOCHS = 1.5
 MAX_EPOCHS = 2
+ABUSE_CATEGORIES = ("spam", "toxic")
 TOXIC_THRESHOLD = 0.5
 URL_RULES = (
     ("block", "net", "/"),
@@ -49,10 +50,14 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder, TOKENIZER_FILE)
 
 
+def abuse_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two kinds of abuse that the labels record: spam, as low quality, and toxicity."""
+    return read_corpus_table(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+
+
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
-    """Fit the two kinds of abuse that the labels record: spam, as low quality, then toxicity."""
-    labels = read_corpus_table(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
-    return fit_chain(read_corpus_table(spark, data_dir), labels, ["spam", "toxic"])
+    docs = read_corpus_table(spark, data_dir)
+    return fit_chain(docs, abuse_labels(spark, data_dir), ABUSE_CATEGORIES)
 
 
 def pieces_with_checksums(docs: DataFrame) -> DataFrame:

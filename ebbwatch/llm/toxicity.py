@@ -11,7 +11,7 @@ from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Interaction, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,13 @@ from ebbwatch.functions.barrier import once
 from ebbwatch.llm.columns import Carried, or_empty
 from ebbwatch.runtime import concurrently, materialize
 
-# Terms are words, the first five letters of longer words, and runs of marks.
+# Terms are words, runs of marks, and the beginnings of words, which carry over to unseen forms.
 WORD_OR_MARKS = r"[\p{L}\p{M}]++|[^\s\p{L}\p{M}\p{N}.,]{1,3}"
-STEM_LETTERS = 5
+STEM_LENGTHS = (3, 5, 7)
+
+# A model sees whether a term occurs, which no length of text dilutes, and how often per this many
+# distinct words, which tells abuse from the innocent uses that any long text has.
+RATE_WORDS = 200
 
 
 @dataclass(frozen=True)
@@ -39,17 +43,24 @@ class Training:
 
     max_examples: int = 40_000
     folds: int = 3
-    max_terms: int = 8192
-    penalty: float = 1e-4
+    max_terms: int = 2048
+    penalty: float = 2e-5
     l1_share: float = 0.9
-    iterations: int = 60
+    iterations: int = 40
     seed: int = 0
 
 
-def terms_of(text: Column | str) -> Column:
-    """The distinct terms of a whole text."""
+def with_terms(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Add the ``terms`` of each distinct word of a text, and a ``scale`` from counts to rates."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD_OR_MARKS), 0))
-    return F.array_union(words, F.transform(words, lambda word: F.substring(word, 1, STEM_LETTERS)))
+
+    def stems(length: int) -> Column:
+        longer = F.filter("words", lambda word: F.length(word) > length)
+        return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("-")))
+
+    terms = F.concat("words", *map(stems, STEM_LENGTHS)).alias("terms")
+    scale = (RATE_WORDS / (F.size("words") + RATE_WORDS / 10)).alias("scale")
+    return rows.select("*", once(words.alias("words"))).select(*rows.columns, once(terms, scale))
 
 
 # A category's model, or its one probability where the examples give nothing to learn from.
@@ -85,7 +96,7 @@ class ClassifierChain:
         return carried.restore(scored.where(probability < threshold))
 
     def _scored(self, carried: Carried) -> DataFrame:
-        rows = carried.rows.select("*", once(terms_of(carried["text"]).alias("terms")))
+        rows = with_terms(carried.rows, carried["text"])
         for place, link in enumerate(self.links.values()):
             rows = _with_probability(rows, link, place)
         return rows
@@ -140,7 +151,7 @@ def fit_chain(
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> DataFrame:
-    """``terms``, a ``fold``, and the labels as ``y_0``, ``y_1`` and so on."""
+    """``terms``, their ``scale``, a ``fold``, and the labels as ``y_0``, ``y_1`` and so on."""
     targets = {f"y_{place}": F.col(name).cast("int") > 0 for place, name in enumerate(categories)}
     seed = F.lit(training.seed)
     sample = (
@@ -157,7 +168,7 @@ def _examples(
         .agg(*[F.max(name).alias(name) for name in targets])
     )
     fold = F.pmod(F.xxhash64(seed, "text"), training.folds).alias("fold")
-    return materialize(examples.select(terms_of("text").alias("terms"), fold, *targets), "examples")
+    return materialize(with_terms(examples.select("*", fold), "text").drop("text"), "examples")
 
 
 def _term_tallies(examples: DataFrame, categories: int, folds: int) -> DataFrame:
@@ -170,7 +181,7 @@ def _term_tallies(examples: DataFrame, categories: int, folds: int) -> DataFrame
         for label in (0, 1)
         for fold in range(folds)
     ]
-    terms = examples.withColumn("term", F.explode(F.array_append("terms", F.lit(None).cast("string"))))
+    terms = examples.withColumn("term", F.explode(F.array_union("terms", F.array(F.lit(None)))))
     return materialize(terms.groupBy("term").agg(*cells), "terms")
 
 
@@ -198,7 +209,9 @@ def _fit_link(
     earlier = [f"p_{before}" for before in range(place)]
     features = [
         CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present", binary=True),
-        VectorAssembler(inputCols=["present", *earlier], outputCol="features"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts"),
+        Interaction(inputCols=["counts", "scale"], outputCol="rates"),
+        VectorAssembler(inputCols=["present", "rates", *earlier], outputCol="features"),
     ]
     label = F.col(f"y_{place}").cast("double")
     rows = examples.where(label.isNotNull() & F.col("fold").isin(folds)).withColumn("label", label)
