@@ -20,7 +20,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Each row is judged by its whole text alone. A null or empty text gives no evidence against it.
     """
-    return queries.toxicity_chain(spark, sf_dir).drop_flagged(docs, "toxic", queries.TOXIC_THRESHOLD)
+    chain = queries.toxicity_chain(spark, sf_dir)
+    return chain.drop_flagged(docs, "toxic", queries.TOXIC_THRESHOLD)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ once, unshuffled, in buckets by sender. The bitmaps travel to the buckets, and l
 same rows again.
 """
 
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -31,6 +30,7 @@ FINGERPRINTS_PER_OWNER = 4_000_000
 ROW_BITS = 33
 
 MESSAGE_SCHEMA = "sender long, owner long, size long, low_bits long, code binary"
+REPLY_SCHEMA = "sender long, owner long, seen binary"
 OUTPUTS = ("keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -104,7 +104,7 @@ def _suspect_bitmaps(rows: DataFrame, filter_bits: int) -> DataFrame:
     messages = senders.groupBy("sender").applyInArrow(
         lambda own: _send(own, **ranges), MESSAGE_SCHEMA
     )
-    replies = messages.groupBy("owner").applyInArrow(_answer, "sender long, owner long, seen binary")
+    replies = messages.groupBy("owner").applyInArrow(_answer, REPLY_SCHEMA)
     return (
         senders.groupBy("sender")
         .cogroup(replies.groupBy("sender"))
@@ -126,7 +126,7 @@ def _send(rows: pa.Table, owners: int, span: int) -> pa.Table:
             "owner": owner[offsets[:-1]],
             "size": sizes,
             "low_bits": np.full_like(sizes, low_bits),
-            "code": [golomb.encode(values[start:end], low_bits) for start, end in pairwise(offsets)],
+            "code": [golomb.encode(part, low_bits) for part in np.split(values, offsets[1:-1])],
         }
     )
 
@@ -156,7 +156,7 @@ def _receive(rows: pa.Table, replies: pa.Table, owners: int, span: int) -> pa.Ta
 
 
 def _verify(suspects: DataFrame, content: Column, preference: Column) -> DataFrame:
-    """Group suspects by their bytes: first within each sender, which then sends one copy of each."""
+    """Group suspects by their bytes, first within each sender, which then sends a text once."""
     at_home = Window.partitionBy("sender", "text_sha256", "content")
     local = suspects.withColumn("content", content).withColumns(
         {

@@ -137,7 +137,7 @@ class _Stream:
         self.tokens, self.offsets = split_words(shard["stream"].combine_chunks())
         self.page, self.hashes = owners_of(self.offsets), hash_words(self.tokens)
         self.width = width
-        # By starting position: a name for the next ``width`` tokens, and whether one page holds them.
+        # By position: a name for the next ``width`` tokens, and whether one page holds them.
         self.substrings = hash_windows(self.hashes, width).view(np.int64)
         self.fits_page = np.arange(len(self.page)) + width <= self.offsets[self.page + 1]
 

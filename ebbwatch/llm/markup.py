@@ -53,7 +53,7 @@ def _zone_of(tag: str, attributes: str, outer: int) -> int:
         attributes = attributes.lower()
         if HIDDEN.search(attributes):
             return FURNITURE
-        names = [name for found in NAMING.findall(attributes) for name in found.strip("\"'").split()]
+        names = " ".join(found.strip("\"'") for found in NAMING.findall(attributes)).split()
         for name in names:
             if not name.startswith(("has-", "with-", "no-", "tag-", "category-")):
                 words |= FURNITURE_WORDS.intersection(re.split("[^a-z]+", name))

@@ -28,6 +28,9 @@ from ebbwatch.runtime import materialize
 # In sizing the tiles that carry texts, this many shingles weigh as much as one more document.
 SHINGLES_PER_DOCUMENT = 1024
 
+SIGNATURE_COLUMNS = "n_shingles long, digest binary, buckets array<long>, sketch binary"
+VISIT_SCHEMA = "node long, host long"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,9 +65,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     are each judged by their own text, and null ids come after all others. No other column is read.
     """
     rows = _grouped(_keyed(Carried(docs)), similarity)
-    component_id = F.when(F.col("leader").isNull(), F.col("doc_id")).otherwise(F.col("leader.doc_id"))
-    kept = F.col("doc_id").eqNullSafe(component_id)
-    return rows.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+    doc_id, leader = F.col("doc_id"), F.col("leader")
+    component = F.when(leader.isNull(), doc_id).otherwise(leader["doc_id"])
+    kept = doc_id.eqNullSafe(component).alias("kept")
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,7 +101,7 @@ def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:
     named = rows.select("doc_id", "row_key")
     signed = rows.select(*named.columns, "text").mapInArrow(
         partial(_sign, similarity=similarity),
-        f"{named.schema.toDDL()}, n_shingles long, digest binary, buckets array<long>, sketch binary",
+        f"{named.schema.toDDL()}, {SIGNATURE_COLUMNS}",
     )
     signed = materialize(signed.withColumn("serial", F.monotonically_increasing_id()), "signatures")
 
@@ -147,7 +151,8 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
     # The corpus is read once more, for the texts of the nodes that share a bucket.
     in_buckets = materialize(members.select("node").distinct(), "candidates")
     candidates = lookup_join(sets, in_buckets, ["node"], "left_semi")
-    candidates = materialize(candidates.select("node", "row_key", "n_shingles", "sketch"), "sketches")
+    candidates = candidates.select("node", "row_key", "n_shingles", "sketch")
+    candidates = materialize(candidates, "sketches")
     texts = lookup_join(texts, candidates.drop("sketch"), ["row_key"]).drop("row_key")
     texts = materialize(texts.distinct(), "texts")
     sketches = candidates.select("node", "sketch")
@@ -199,17 +204,18 @@ def _visits_across(members: DataFrame, sketches: DataFrame, similarity: Similari
     in_core, draw = F.col("host") == F.col("core"), F.xxhash64("node")
     own = F.when(in_core, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
     partners = F.col("outer") + F.when(in_core, 0).otherwise(F.col("inner"))
+    tile = F.shiftleft(F.least("slice", "partner"), 32) + F.greatest("slice", "partner")
     tiles = (
         lookup_join(members, mixed, ["bucket"])
         .join(sketches, "node")
         .withColumns({"in_core": in_core, "slice": own})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("tile", F.shiftleft(F.least("slice", "partner"), 32) + F.greatest("slice", "partner"))
+        .withColumn("tile", tile)
         .select("bucket", "tile", "slice", "in_core", "node", "host", "sketch")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "in_core", "host")
     )
-    return tiles.mapInArrow(partial(_screen, similarity=similarity), "node long, host long").distinct()
+    return tiles.mapInArrow(partial(_screen, similarity=similarity), VISIT_SCHEMA).distinct()
 
 
 def _screen(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -267,7 +273,7 @@ def _confirmed(
         .repartition("host", "tile")
         .sortWithinPartitions("host", "tile", "visiting")
     )
-    return tiles.mapInArrow(partial(_confirm, similarity=similarity), "node long, host long")
+    return tiles.mapInArrow(partial(_confirm, similarity=similarity), VISIT_SCHEMA)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -281,10 +287,11 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
                 continue
             housed = shingles[offsets[start] : offsets[visitors]]
             known, places = np.unique(housed, return_inverse=True)
+            firsts = offsets[start:visitors] - offsets[start]
             for row in range(visitors, end):
                 own = shingles[offsets[row] : offsets[row + 1]]
                 is_shared = own.take(np.searchsorted(own, known), mode="clip") == known
-                common = np.add.reduceat(is_shared[places], offsets[start:visitors] - offsets[start])
+                common = np.add.reduceat(is_shared[places], firsts)
                 union = sizes[start:visitors] + sizes[row] - common
                 linked[row] = (100 * common >= similarity.min_percent * union).any()
         yield rows.select(["node", "host"]).filter(linked)

@@ -23,7 +23,8 @@ from ebbwatch.operators.skew import lookup_join
 from ebbwatch.runtime import collect_bounded, local_frame, materialize
 
 SLOTS_SCHEMA = (
-    "size long, first_rank long, end_rank long, repeats long, first_sequence long, first_offset long"
+    "size long, first_rank long, end_rank long, repeats long,"
+    " first_sequence long, first_offset long"
 )
 
 
@@ -123,7 +124,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     No pieces give no rows.
     """
     carried = Carried(pieces)
-    stored = materialize(carried.rows.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    numbered = carried.rows.withColumn("piece", F.monotonically_increasing_id())
+    stored = materialize(numbered, "pieces")
     sizes = stored.select(
         "piece",
         carried["length"].cast("long").alias("size"),
@@ -153,7 +155,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence: its padded ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each sequence's padded ``token_ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     ids = F.flatten("pieces.token_ids")
     return (

@@ -112,11 +112,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(described, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    sharded = assign_shards(described, SHARDS)
+    return sharded.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's host and path, and the rule that allows or blocks it. Without one, it may stay."""
+    """Each page's host, path, deciding rule and verdict. A page without a rule is allowed."""
     rules = local_frame(spark, URL_RULES, "action string, host string, path string")
     urls = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(urls, rules).drop("url")
@@ -134,7 +135,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity_chain(spark, data_dir).score(read_corpus_table(spark, data_dir))
     toxic = F.col("toxic_probability") >= TOXIC_THRESHOLD
     return scored.select(
-        "doc_id", "spam_probability", "toxic_probability", toxic.alias("toxic"), (~toxic).alias("kept")
+        "doc_id",
+        "spam_probability",
+        "toxic_probability",
+        toxic.alias("toxic"),
+        (~toxic).alias("kept"),
     )
 
 

@@ -61,7 +61,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """
     carried = Carried(rows)
     sharded = carried.rows.withColumn("shard", shard_of(carried[key], shards))
-    return carried.restore(with_positions(sharded, "shard", [carried[key]], "slot"), "shard", "slot")
+    numbered = with_positions(sharded, "shard", [carried[key]], "slot")
+    return carried.restore(numbered, "shard", "slot")
 
 
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

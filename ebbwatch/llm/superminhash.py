@@ -80,5 +80,6 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, size: int, seed: int =
 
 def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
     """One hash per band of each signature. Different bands do not share keys."""
-    salted = scramble(values.view(np.uint64) ^ scramble(np.arange(values.shape[1], dtype=np.uint64)))
+    salts = scramble(np.arange(values.shape[1], dtype=np.uint64))
+    salted = scramble(values.view(np.uint64) ^ salts)
     return salted.reshape(len(values), bands, -1).sum(axis=2).view(np.int64)

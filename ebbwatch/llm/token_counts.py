@@ -83,7 +83,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_
     )
 
 
-def _map_chunks(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
+def _map_chunks(
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, "chunk", BATCH_BYTES):
         heads, bodies, tails = map(pa.array, zip(*map(_at_resets, batch["chunk"].to_pylist())))
         parts = {

@@ -89,7 +89,7 @@ class ClassifierChain:
         return carried.restore(self._scored(carried).withColumnsRenamed(names), *names.values())
 
     def drop_flagged(self, docs: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
-        """The rows, with their own columns, whose probability of a category is below a threshold."""
+        """The rows, with their own columns, that score below a threshold in a category."""
         carried = Carried(docs)
         probability = F.col(f"p_{list(self.links).index(category)}")
         scored = self._scored(carried).select(*carried.columns, once(probability))

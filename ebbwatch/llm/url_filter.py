@@ -79,13 +79,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 
 def _intervals(rules: DataFrame) -> DataFrame:
+    action = F.col("action")
     unknown = F.raise_error(f"a rule's action must be one of {ACTIONS}")
     return (
         rules.where(F.col("host") != "")
         .select(
             ascii_lower(or_empty("host")).alias("host"),
             or_empty("path").alias("path"),
-            F.when(F.col("action").isin(*ACTIONS), F.col("action")).otherwise(unknown).alias("action"),
+            F.when(action.isin(*ACTIONS), action).otherwise(unknown).alias("action"),
         )
         .withColumn("key", host_key("host"))
     )

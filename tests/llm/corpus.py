@@ -14,8 +14,8 @@ DOCUMENT_SCHEMA = "doc_id long, text string, source string"
 # Names that operators return or use while they work, and two that are awkward in any query.
 CLASHING_NAMES = (
     "size", "key", "draw", "serial", "sender", "kept", "shard", "slot", "host", "rule", "terms",
-    "features", "lines", "words", "piece", "offset", "repeats", "target", "node", "row_key", "chunk",
-    "_salt", "_serial", "carried_0", "n_words", "a.b", "`",
+    "features", "lines", "words", "piece", "offset", "repeats", "target", "node", "row_key",
+    "chunk", "_salt", "_serial", "carried_0", "n_words", "a.b", "`",
 )
 
 

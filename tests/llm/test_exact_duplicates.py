@@ -26,7 +26,8 @@ ROWS = ODD_DOCUMENTS + SPACED + [(at, prose(min(at, 200) // 2, 9)) for at in ran
 def brute_force(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
-        groups["".join(words_of(text))].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+        preference = -len(text or ""), doc_id is None, doc_id or 0
+        groups["".join(words_of(text))].append((*preference, doc_id))
     return [
         (member[-1], min(group)[-1], len(group), place == 0, sha256(content.encode()).hexdigest())
         for content, group in groups.items()
@@ -61,7 +62,7 @@ def test_bytes_decide_even_if_all_digests_are_equal(spark, monkeypatch):
 
 
 def test_only_repeated_fingerprints_become_suspects(spark):
-    digests = spark.range(0, 3000, 1, 5).select((F.col("id") % 2900).cast("string").alias("text_sha256"))
+    digests = spark.range(0, 3000, 1, 5).selectExpr("string(id % 2900) AS text_sha256")
     bitmaps = exact_duplicates._suspect_bitmaps(exact_duplicates._pin_to_senders(digests), 12)
     flagged = sum((word % 2**64).bit_count() for _, words in rows_of(bitmaps) for word in words)
     assert 200 <= flagged <= 210

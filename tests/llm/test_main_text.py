@@ -36,16 +36,18 @@ def test_the_suffix_array_sorts_and_groups_suffixes(size, depth):
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>un<b>bro</b>ken<br>next\n\t line<p>a &lt;b&gt; &amp;amp; &#233;", "unbroken next line a <b> &amp; é"),
+        ("<p>un<b>bro</b>ken<br>next\n\t line<p>a", "unbroken next line a"),
+        ("&lt;b&gt; &amp;amp; &#233;", "<b> &amp; é"),
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>no -->1 < 2', "1 < 2"),
-        ('<div title="a>b">kept</div><div class="top ad">no</div><p id=comments>no<p>too', "kept too"),
-        ("<nav>no</nav><div>no</div><article><header><h1>Head</h1></header>Body</article>no", "Head Body"),
-        ("<main><p>Body <span hidden>no</span>text<form>no</form><aside><article>no</article>", "Body text"),
+        ('<div title="a>b">kept</div><div class="top ad">no</div>', "kept"),
+        ("<p id=comments>no<p>kept", "kept"),
+        ("<nav>no</nav>no<article><header><h1>Head</h1></header>Body</article>no", "Head Body"),
+        ("<main><p>Body <b hidden>no</b>text<form>no</form><aside><article>no", "Body text"),
         ("<ul><li><a>One</a><li><a>Two</a></ul><p>See <a>this</a>.</p></div></b>", "See this."),
         ("<div class='has-sidebar'>kept<svg/> too</div><script>never closed", "kept too"),
         ("&#" + "9" * 5000 + "; <a " * 20_000, "�"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     blocks = [block.strip().split(" ", 1) for block in token_stream(page).split(BLOCK_MARK)[1:]]
@@ -55,7 +57,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 6000])
 def test_repeats_alone_reveal_a_template_however_the_host_is_sharded(spark, at_scale, shard_bytes):
     articles = [f"start{at} {prose(at, 60)} end{at}" for at in range(40)]
-    rows = [(at, f"http://a.example/{at}", unmarked_page(at, text)) for at, text in enumerate(articles)]
+    rows = [(at, f"http://a.example/{at}", unmarked_page(at, articles[at])) for at in range(40)]
     # On another host the same words are unique.
     articles.append(prose(2000, 12))
     rows.append((40, "http://b.example/", f"<div>{articles[-1]}</div>"))
@@ -82,7 +84,8 @@ def test_odd_pages_all_come_back(spark):
     cases += [(2, "no scheme", "😀 plain", "😀 plain"), (3, "http://y/", f"<p>{long}", long)]
     cases += [(4, "http://z/", f"<p>{copied}</p>", copied)] * 6 + [(5, "http://w/", None, "")]
     pages = with_clashes(local_frame(spark, [case[:3] for case in cases], PAGE_SCHEMA))
-    assert_same_rows(extract_main_text(pages), [(*case[:2], case[3], len(case[3])) for case in cases])
+    expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
+    assert_same_rows(extract_main_text(pages), expected)
     assert rows_of(extract_main_text(pages.limit(0))) == []
 
 

@@ -66,7 +66,7 @@ def test_the_query_shares_out_one_and_a_half_epochs(spark, sample_dir):
     docs = rows_of(queries.read_corpus_table(spark, sample_dir).select("doc_id", "text"))
     assert Counter(zip(mix.doc_id, mix["size"])) == {(i, len(words_of(t))): 1 for i, t in docs}
     assert (mix.taken <= 2 * mix["size"]).all()
-    sources = mix.groupby(["source", "source_size", "target"], as_index=False)[["size", "taken"]].sum()
+    sources = mix.groupby(["source", "source_size", "target"], as_index=False).sum()
     assert (sources["size"] == sources.source_size).all()
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.02)

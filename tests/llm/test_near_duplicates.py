@@ -57,7 +57,8 @@ def test_early_stopping_gives_the_signature_of_complete_permutations():
 def test_estimates_are_unbiased_and_vary_less_than_those_of_minhash():
     unions = np.arange(3000 * 40, dtype=np.uint64).reshape(3000, 40)
     first, second = (
-        signatures(part.ravel(), offsets_of([30] * 3000), 64) for part in (unions[:, :30], unions[:, 10:])
+        signatures(part.ravel(), offsets_of([30] * 3000), 64)
+        for part in (unions[:, :30], unions[:, 10:])
     )
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)

@@ -31,7 +31,8 @@ def test_a_length_goes_to_the_shortest_pack_that_has_room():
 
 
 def test_equal_lengths_share_packs():
-    assert [(p.count, p.runs) for p in plan_patterns({3: 10}, 10)] == [(3, ((3, 3),)), (1, ((3, 1),))]
+    packs = [(pattern.count, pattern.runs) for pattern in plan_patterns({3: 10}, 10)]
+    assert packs == [(3, ((3, 3),)), (1, ((3, 1),))]
 
 
 def test_the_plan_stays_small_for_trillions_of_pieces():
@@ -60,8 +61,9 @@ def test_sequences_give_back_every_token_of_odd_documents(spark, library_ids, at
         ids = [*library_ids(text), 1]
         expected += [(doc_id, at, len(ids), ids[at : at + 100]) for at in range(0, len(ids), 100)]
     read_back = [
-        (p["doc_id"], p["start"], p["doc_tokens"], sequences[p["sequence_id"]][p["offset"] :][: p["length"]])
+        (p["doc_id"], p["start"], p["doc_tokens"], sequence[p["offset"] :][: p["length"]])
         for p in pieces
+        for sequence in [sequences[p["sequence_id"]]]
     ]
     assert_same_rows(read_back, expected)
 

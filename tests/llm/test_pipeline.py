@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, library_ids,
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
     pieces = corpus_pipeline.run(spark, folder).toArrow().to_pylist()
 
-    raw, civil, unique, distinct, mixed = (Counter(row[0] for row in rows) for rows in inputs.values())
+    ids = [Counter(doc_id for doc_id, _ in rows) for rows in inputs.values()]
+    raw, civil, unique, distinct, mixed = ids
     assert sorted(raw - civil) == [row[0] for row in TOXIC]
     assert civil - unique == Counter([0, 201, 901, 902, 907, None, None])
     assert unique - distinct == Counter([300, 905])

@@ -21,10 +21,12 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + i for at, window in enumerate(windows) if seen[window] > 1 for i in range(3)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + step for at in starts for step in range(3)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * repeats > len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    duplicates = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, duplicates, repeats, failed
 
 
 def test_each_line_fails_the_rule_that_it_should(spark):
@@ -47,7 +49,8 @@ def test_each_line_fails_the_rule_that_it_should(spark):
 
 
 def test_documents_lose_failing_lines_and_go_if_that_is_too_much(spark):
-    rows = [(1, "Home\nFirst.\n\nSecond one.\nmenu"), (2, "Short.\nHome"), (3, "Tiny.\nHome"), (4, None)]
+    texts = ["Home\nFirst.\n\nSecond one.\nmenu", "Short.\nHome", "Tiny.\nHome", None]
+    rows = enumerate(texts, start=1)
     assert_same_rows(
         clean_lines(documents(spark, rows)).select(
             "doc_id", "clean_text", "removed_lines.navigation", "lost_share", "accepted"
@@ -62,7 +65,8 @@ def test_documents_lose_failing_lines_and_go_if_that_is_too_much(spark):
 
 
 def test_statistics_of_odd_rows_match_brute_force(spark):
-    rows = [*ODD_DOCUMENTS, (1, "a a a a"), (2, "a b c\n \na b c\n \n#a <b>"), (3, "a b"), (4, "c a b c")]
+    texts = ["a a a a", "a b c\n \na b c\n \n#a <b>", "a b", "c a b c"]
+    rows = [*ODD_DOCUMENTS, *enumerate(texts)]
     judged = judge_quality(with_clashes(documents(spark, rows, 1)))
     assert_clashes_survive(judged, "kept", "n_words")
     assert_same_rows(
@@ -77,7 +81,8 @@ def test_the_query_agrees_with_the_labels_without_a_shuffle(spark, sample_dir):
     docs = rows_of(queries.read_corpus_table(spark, sample_dir))
     assert_same_rows(verdicts.drop("kept", "lost_share"), [brute_force(*row[:2]) for row in docs])
 
-    labelled = verdicts.join(queries.read_corpus_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
+    labelled = verdicts.join(labels, "doc_id").toPandas()
     assert not labelled.kept[labelled.base_failed].any()
     kept = labelled[~labelled.base_failed].groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.1

@@ -51,7 +51,8 @@ def test_odd_rows_all_get_a_slot(spark, at_scale):
     assert_clashes_survive(sharded, "shard", "slot")
     assert_same_rows(sharded.select("doc_id", "text", "source"), ODD_DOCUMENTS)
     assert_gapless(rows_of(sharded.select("shard", "slot")))
-    assert sharded.select("doc_id", "shard").distinct().count() == len({r[0] for r in ODD_DOCUMENTS})
+    keys = {doc_id for doc_id, *_ in ODD_DOCUMENTS}
+    assert sharded.select("doc_id", "shard").distinct().count() == len(keys)
 
 
 def test_copies_of_one_key_are_numbered_by_several_tasks(spark, at_scale):

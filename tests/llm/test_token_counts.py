@@ -78,7 +78,8 @@ def test_other_kinds_of_tokenizer_are_refused(definition):
 @pytest.mark.parametrize("chunk_chars", [3, 64, 8192])
 def test_counts_do_not_depend_on_where_texts_are_cut(spark, library_ids, chunk_chars):
     rows = ODD_DOCUMENTS + list(enumerate(AWKWARD))
-    counts = count_tokens(with_clashes(documents(spark, rows)), queries.tokenizer_path(), chunk_chars)
+    docs = with_clashes(documents(spark, rows))
+    counts = count_tokens(docs, queries.tokenizer_path(), chunk_chars)
     assert_same_rows(
         counts,
         [(doc_id, len((text or "").encode()), len(library_ids(text))) for doc_id, text, *_ in rows],
@@ -92,4 +93,5 @@ def test_no_documents_give_no_counts(spark):
 def test_the_query_matches_the_library(spark, small_dir, library_ids):
     docs = rows_of(queries.read_corpus_table(spark, small_dir).select("doc_id", "text"))
     sizes = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in docs]
-    assert_same_rows(queries.token_counts(spark, small_dir), [(*row, row[2] > 2048) for row in sizes])
+    expected = [(*row, row[2] > 2048) for row in sizes]
+    assert_same_rows(queries.token_counts(spark, small_dir), expected)

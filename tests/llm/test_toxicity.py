@@ -44,7 +44,8 @@ def test_a_saved_chain_scores_the_same(spark, chain, tmp_path):
     longer = ClassifierChain({**chain.links, "threat": 0.0})
     longer.save(spark, str(tmp_path / "chain"))
     docs = documents(spark, [(1, "grumbleweed"), (2, prose(2, 9))])
-    assert_same_rows(ClassifierChain.load(spark, str(tmp_path / "chain")).score(docs), longer.score(docs))
+    loaded = ClassifierChain.load(spark, str(tmp_path / "chain"))
+    assert_same_rows(loaded.score(docs), longer.score(docs))
 
 
 def test_later_models_are_trained_on_out_of_fold_probabilities(spark, monkeypatch):

@@ -60,7 +60,8 @@ def test_nested_rules_across_ranges_match_brute_force(spark, at_scale):
 
 def test_a_hot_host_is_spread_over_the_tasks(spark):
     rules = local_frame(spark, [("block", "Example.NET", None), ("allow", None, "/")], RULE_SCHEMA)
-    judged = judge_urls(urls_table(spark, [f"http://example.net/{at}" for at in range(4000)]), rules)
+    pages = urls_table(spark, [f"http://example.net/{at}" for at in range(4000)])
+    judged = judge_urls(pages, rules)
     tasks = rows_of(judged.groupBy(F.spark_partition_id(), "rule", "verdict").count())
     assert {task[1:3] for task in tasks} == {("example.net", "block")}
     assert max(task[3] for task in tasks) < 1000
