@@ -2,15 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import combinations
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# What a folder holds once Spark has written, or begun to write, a table or a model to it.
-OUTPUT_MARKS = "{_SUCCESS,_temporary,part-*,*=*,metadata,stages}"
+# The file by which the library knows a folder as its own output.
+OUTPUT_MARK = "_EBBWATCH"
 
 
 class Location:
@@ -28,8 +28,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
+    def is_unused(self) -> bool:
+        """Whether there is nothing at the path, or only an empty folder."""
+        return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
 
     def matches(self) -> list[str]:
         """Read the path as a glob pattern, and return the paths that match it in order."""
@@ -57,6 +58,14 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def touch(self) -> None:
+        """Create an empty file, unless it exists."""
+        self._fs.createNewFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
@@ -71,6 +80,12 @@ class Location:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self.uri}")
 
+    def reserve(self) -> Callable[[str], None]:
+        """Take an unused path. Returns a function that removes what is then made at or below it."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        return lambda below: self._fs.delete(self._path.suffix(below), True)
+
     def create_until_exit(self) -> None:
         """Create a new folder that is removed when the JVM exits."""
         self.create_folder()
@@ -86,16 +101,37 @@ class Location:
             self._fs.delete(self._path, True)
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """Return an output path, having checked that it is unused or holds an earlier output.
+def _claim(spark: SparkSession, path: str) -> Location:
+    """Where an output's mark waits while the folder is being written."""
+    parent, _, name = Location(spark, path).uri.rpartition("/")
+    return Location(spark, f"{parent}/.{name}{OUTPUT_MARK}")
+
+
+def is_foreign(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds anything that this library did not write, or begin to write."""
+    if Location(spark, path).is_unused():
+        return False
+    return not (Location(spark, f"{path}/{OUTPUT_MARK}").exists() or _claim(spark, path).exists())
+
+
+def require_replaceable(spark: SparkSession, paths: Sequence[str]) -> None:
+    for path in paths:
+        if is_foreign(spark, path):
+            raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guard a block that overwrites a folder, and mark the result as the library's own.
 
-    Spark's overwrite mode would just as readily wipe an unrelated file or folder.
+    Spark's overwrite mode would just as readily wipe another program's table. It also wipes the
+    mark, so that lies beside the folder until the write is done, and a stopped job can be rerun.
     """
-    location = Location(spark, path)
-    in_use = location.is_file() or Location(spark, f"{path}/*").last_match()
-    if in_use and not Location(spark, f"{path}/{OUTPUT_MARKS}").last_match():
-        raise FileExistsError(f"{location.uri} holds something other than an earlier output")
-    return path
+    require_replaceable(spark, [path])
+    claim = _claim(spark, path)
+    claim.touch()
+    yield
+    claim.move_to(Location(spark, f"{path}/{OUTPUT_MARK}"))
 
 
 def require_apart(spark: SparkSession, paths: Sequence[str]) -> None:

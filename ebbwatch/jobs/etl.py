@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.filesystem import require_apart
+from ebbwatch.filesystem import require_apart, require_replaceable
 from ebbwatch.operators import reports
 from ebbwatch.operators.audits import reconcile_outputs
 from ebbwatch.operators.events import clean_events
@@ -44,11 +44,15 @@ def run_etl(
 
 
 def write_outputs(events: DataFrame, outputs: EtlOutputs) -> None:
-    """Write the three reports and the feature table of clean events."""
+    """Write the three reports and the feature table of clean events.
+
+    A path that may not be replaced, or too many pages, stop the job before it writes anything.
+    """
+    require_replaceable(events.sparkSession, outputs)
+    table = build_features(events)
 
     def write_features_and_songs() -> None:
         # Counting distinct songs is the largest shuffle, so the song report reuses the features.
-        table = build_features(events)
         with temporary_table(table.wide(), "features") as users:
             write_feature_csv(table.with_rows(users), outputs.features)
             SONG_REPORT.write(reports.song_report(users), outputs.song_report)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.filesystem import replaceable, require_apart
+from ebbwatch.filesystem import replacing, require_apart, require_replaceable
 from ebbwatch.operators import parsing
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.sampling import stratified_users
 from ebbwatch.operators.skew import lookup_join
-from ebbwatch.runtime import cached, concurrently, materialize, store_table
+from ebbwatch.runtime import concurrently, materialize, store_table, temporary_table
 from ebbwatch.sources import json_log
 from ebbwatch.sources.feature_files import read_feature_files
 from ebbwatch.sources.feature_tables import read_feature_table, write_feature_parquet
@@ -21,8 +21,9 @@ def ingest_log(
     Rows without user or session are kept. Both outputs replace earlier ones.
     """
     require_apart(spark, [log_path, table_path, quarantine_path])
+    require_replaceable(spark, [table_path, quarantine_path])
     parsed = parsing.parse_lines(json_log.read_lines(spark, log_path))
-    with cached(parsing.without_readable_text(parsed)) as lines:
+    with temporary_table(parsing.without_readable_text(parsed), "lines") as lines:
         table = store_table(parsing.readable_events(lines), table_path)
         json_log.write_quarantine(lines, quarantine_path)
     return table
@@ -33,14 +34,14 @@ def ingest_feature_files(
 ) -> FeatureTable:
     """Store feature CSV files as one typed table, and their rejected lines with a reason each."""
     require_apart(spark, [csv_path, table_path, quarantine_path])
+    require_replaceable(spark, [table_path, quarantine_path])
     table, rejected = read_feature_files(spark, csv_path)
-    concurrently(
-        spark,
-        [
-            lambda: write_feature_parquet(table, table_path),
-            lambda: rejected.write.mode("overwrite").json(replaceable(spark, quarantine_path)),
-        ],
-    )
+
+    def write_quarantine() -> None:
+        with replacing(spark, quarantine_path):
+            rejected.write.mode("overwrite").json(quarantine_path)
+
+    concurrently(spark, [lambda: write_feature_parquet(table, table_path), write_quarantine])
     return read_feature_table(spark, table_path)
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.filesystem import Location, replaceable
+from ebbwatch.filesystem import Location, replacing
 from ebbwatch.models.recipes import Settings
 from ebbwatch.models.vectors import as_vector
 from ebbwatch.operators.features import FeatureTable
@@ -19,13 +19,18 @@ CARD_FILE = "card.json"
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A Spark ML model with the settings, the feature order and the pages it was fitted with."""
+    """A Spark ML model with the settings, the feature order and the pages it was fitted with.
+
+    Attributes:
+        churn_class: The class that stands for churn. Only other programs' models have 0.
+    """
 
     fitted: Model
     family: str
     settings: Settings
     features: list[str]
     pages: Vocabulary
+    churn_class: int = 1
 
     def score(self, table: FeatureTable) -> DataFrame:
         """Add ``raw_scores`` for both classes, the ``probability`` of churn and a ``prediction``.
@@ -34,11 +39,12 @@ class ChurnModel:
         lacks are 0, so pages may come and go without shifting the others.
         """
         vectors = table.rows.select("*", as_vector(table.values(self.features)))
+        raw_scores = vector_to_array("rawPrediction")
         return self.fitted.transform(vectors).select(
             *table.rows.columns,
-            vector_to_array("rawPrediction").alias("raw_scores"),
-            vector_to_array("probability")[1].alias("probability"),
-            F.col("prediction").cast("int"),
+            (raw_scores if self.churn_class else F.reverse(raw_scores)).alias("raw_scores"),
+            vector_to_array("probability")[self.churn_class].alias("probability"),
+            (F.col("prediction") == self.churn_class).cast("int").alias("prediction"),
         )
 
     def as_pipeline(self) -> PipelineModel:
@@ -55,12 +61,14 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the pipeline at a path. Its card is written last, and marks it complete."""
-        self.as_pipeline().write().overwrite().save(replaceable(spark, path))
+        with replacing(spark, path):
+            self.as_pipeline().write().overwrite().save(path)
         card = {
             "family": self.family,
             "settings": dict(self.settings),
             "features": self.features,
             "pages": dict(self.pages),
+            "churn_class": self.churn_class,
         }
         Location(spark, f"{path}/{CARD_FILE}").create_json(card)
 

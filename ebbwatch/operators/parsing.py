@@ -73,5 +73,5 @@ def is_unreadable() -> Column:
 
 
 def without_readable_text(parsed: DataFrame) -> DataFrame:
-    """Drop the raw text of the lines that were understood, which makes them cheap to cache."""
+    """Drop the raw text of the lines that were understood, which makes them cheap to stage."""
     return parsed.withColumn("line", F.when(is_unreadable(), F.col("line")))

@@ -9,13 +9,16 @@ from ebbwatch.runtime import collect_bounded
 from ebbwatch.schemas import Vocabulary
 
 # As for Spark's own pivot. Larger vocabularies belong in the long form, ``page_counts_long``.
-MAX_PAGE_COLUMNS = 10_000
+MAX_PAGES_SETTING = "spark.ebbwatch.maxPageColumns"
+DEFAULT_MAX_PAGES = 10_000
 
 
 def collect_vocabulary(pages: DataFrame) -> Vocabulary:
     """The distinct values of a ``page`` column in code point order, each with its column name."""
     named = pages.select("page").dropna().distinct().select("page", page_column_name(F.col("page")))
-    return dict(sorted(collect_bounded(named, MAX_PAGE_COLUMNS, "pages to give a column each")))
+    limit = int(pages.sparkSession.conf.get(MAX_PAGES_SETTING, str(DEFAULT_MAX_PAGES)))
+    what = f"pages to give a column each; the limit is {MAX_PAGES_SETTING}"
+    return dict(sorted(collect_bounded(named, limit, what)))
 
 
 def feature_pages(events: DataFrame) -> Vocabulary:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbwatch.filesystem import Location, replaceable
+from ebbwatch.filesystem import Location, replacing
 
 T = TypeVar("T")
 
@@ -74,13 +74,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet, replacing an earlier table, and return them as stored."""
-    rows.write.mode("overwrite").parquet(replaceable(rows.sparkSession, path))
+    with replacing(rows.sparkSession, path):
+        return _written(rows, path, "overwrite")
+
+
+def _written(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    rows.write.parquet(path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage with a scratch table, which survives the loss of any executor."""
-    return store_table(rows, scratch_path(rows.sparkSession, label))
+    return _written(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
@@ -95,7 +100,7 @@ def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
 def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but give the space back at the end of the block."""
     with temporary_path(rows.sparkSession, label) as path:
-        yield store_table(rows, path)
+        yield _written(rows, path)
 
 
 @contextmanager
@@ -123,10 +128,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def concurrency(spark: SparkSession) -> int:
+    return int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
-    workers = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
-    pool = ThreadPoolExecutor(workers)
+    pool = ThreadPoolExecutor(concurrency(spark))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -7,33 +7,43 @@ quotes and line breaks inside a value all survive.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbwatch.filesystem import replaceable
+from ebbwatch.filesystem import replacing
 
 DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 # A file whose values may span lines is read by a single task, so its size is kept in bounds.
 ROWS_PER_FILE = 2_000_000
 
-# With the default marker, Spark reads a quoted empty string as null too. With a marker that no
-# text contains (a Unicode noncharacter), only the unquoted empty cell is null.
+WRITE_OPTIONS = DIALECT | {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": ROWS_PER_FILE,
+}
+
+# With the default marker, Spark reads a quoted empty string as null too. With this noncharacter,
+# only the unquoted empty cell is null. A text of nothing but markers is written with one more.
 NULL_MARKER = chr(0xFFFF)
 
 
+def _replace_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing an earlier one."""
-    rows.write.mode("overwrite").options(
-        **DIALECT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(replaceable(rows.sparkSession, path))
+    escaped = _replace_in_texts(rows, rf"\A{NULL_MARKER}+\z", f"$0{NULL_MARKER}")
+    with replacing(rows.sparkSession, path):
+        escaped.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a value that does not fit the schema fails."""
     options = DIALECT | {"multiLine": True, "nullValue": NULL_MARKER, "enforceSchema": False}
-    return spark.read.schema(schema).options(**options, mode="FAILFAST").csv(path)
+    rows = spark.read.schema(schema).options(**options, mode="FAILFAST").csv(path)
+    return _replace_in_texts(rows, rf"\A{NULL_MARKER}({NULL_MARKER}+)\z", "$1")
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
-"""Feature CSV files from other producers, whose page columns differ in order and number.
+"""Feature CSV files without a side file, whose page columns may differ in order and number.
 
 Spark's CSV reader applies one header to all files by position, which would silently shift values
 between pages. These files are therefore read as text, and each line is matched to the header of
-its own file. Their cells are never quoted, so even a huge file splits over many tasks.
+its own file. Ids and page names may be quoted, but no cell spans lines, so even a huge file splits
+over many tasks.
 """
 
 from typing import NamedTuple
@@ -10,15 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.csv_cells import QUOTED, from_cell, split_cells
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.operators.vocabulary import collect_vocabulary
 from ebbwatch.runtime import materialize
 from ebbwatch.schemas import PROFILE_FEATURES
-from ebbwatch.sources.feature_tables import CSV_HEADER
+from ebbwatch.sources.feature_tables import CSV_HEADER, HEADER_START
 
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-NUMBERS_AFTER_LABEL = rf"\A[^,]*+,[^,]*+(?:,(?:{NUMBER})?+)*+\z"
+ID_AND_LABEL = rf"\A(?>{QUOTED},|[^,]*+,)[01](?=,)"
+NUMBERS_AFTER_LABEL = rf"{ID_AND_LABEL}(?:,(?:{NUMBER})?+)*+\z"
 
 
 class FeatureFiles(NamedTuple):
@@ -34,67 +37,73 @@ def read_feature_files(spark: SparkSession, path: str) -> FeatureFiles:
     The table has a column for every page that any valid header names. An empty cell is null, and a
     page that a file lacks is 0. Repeated lines and repeated users are kept.
     """
-    text = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
-    )
-    first_lines = materialize(_first_lines(text), "csv-headers")
-    headers = first_lines.select("file", F.split("line", ",").alias("names")).where(_is_header())
-
-    page_names = F.slice("names", len(CSV_HEADER) + 1, F.size("names"))
-    pages = collect_vocabulary(headers.select(F.explode(page_names).alias("page")))
-    columns = {CSV_HEADER[name]: name for name in PROFILE_FEATURES} | dict(pages)
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name) - 1)
-    layouts = headers.select(
-        "file", F.size("names").alias("width"), positions.cast("array<int>").alias("positions")
+    lines = materialize(_judged_lines(spark, path), "csv-lines")
+    headers = materialize(_headers(lines), "csv-headers")
+    pages = collect_vocabulary(headers.select(F.explode("pages").alias("page")))
+
+    def position_of(page: Column) -> Column:
+        place = F.array_position("pages", page)
+        return F.when(place > 0, place + len(CSV_HEADER) - 1).otherwise(-1).cast("int")
+
+    positions = F.concat(
+        F.lit([list(CSV_HEADER).index(name) for name in PROFILE_FEATURES]),
+        F.transform(F.lit(list(pages)).cast("array<string>"), position_of),
     )
+    layouts = headers.select("file", "header_no", "width", positions.alias("positions"))
 
-    judged = (
-        lookup_join(text.select("file", "line"), layouts, ["file"], "left")
-        .withColumn("cells", F.split("line", ","))
-        .withColumn("reason", _rejection_reason())
+    fault = F.col("fault")
+    reason = (
+        F.when(F.col("width").isNull(), "file without a valid header")
+        .when(fault.isin("repeated header", "blank line"), fault)
+        .when(F.col("cell_count") != F.col("width"), "wrong number of cells")
+        .otherwise(fault)
     )
+    judged = lookup_join(lines, layouts, ["file"], "left").withColumns(
+        {"reason": reason, "cells": split_cells(F.col("line"))}
+    )
+    names = [*PROFILE_FEATURES, *pages.values()]
     rows = judged.where(F.col("reason").isNull()).select(
-        F.get("cells", 0).alias("user_id"),
+        from_cell(F.get("cells", 0)).alias("user_id"),
         F.get("cells", 1).try_cast("int").alias("churn"),
-        *[_feature_cell(slot).alias(name) for slot, name in enumerate(columns.values())],
-    )
-    rejected = (
-        judged.where(F.col("reason").isNotNull())
-        .select("file", "line", "reason")
-        .exceptAll(first_lines.withColumn("reason", F.lit("repeated header")))
+        *[_feature_cell(slot).alias(name) for slot, name in enumerate(names)],
     )
-    return FeatureFiles(FeatureTable(rows, pages), rejected)
+    is_header = F.coalesce(F.col("line_no") == F.col("header_no"), F.lit(False))
+    rejected = judged.where(F.col("reason").isNotNull() & ~is_header)
+    return FeatureFiles(FeatureTable(rows, pages), rejected.select("file", "line", "reason"))
 
 
-def _first_lines(text: DataFrame) -> DataFrame:
-    """A task reads its block in order, so a file starts at the first row of its first block."""
-    return (
-        text.where(F.col("block_start") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("line", "position").alias("line"))
+def _judged_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All that can be told of each line without its header, so that the text is read only once."""
+    line = F.col("value")
+    fault = (
+        F.when(line.startswith(HEADER_START), "repeated header")
+        .when(F.trim(line) == "", "blank line")
+        .when(line.startswith(",") | line.startswith('"",'), "no user id")
+        .when(~line.rlike(ID_AND_LABEL), "label is not 0 or 1")
+        .when(~line.rlike(NUMBERS_AFTER_LABEL), "cell is not a number")
+    )
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(in_first_block, F.monotonically_increasing_id()).alias("line_no"),
+        F.when(line.startswith(HEADER_START), line).alias("header"),
+        F.size(split_cells(line)).alias("cell_count"),
+        fault.alias("fault"),
+        line.alias("line"),
     )
 
 
-def _is_header() -> Column:
-    names = F.col("names")
-    opens_right = F.slice(names, 1, len(CSV_HEADER)) == F.lit(list(CSV_HEADER.values()))
-    return opens_right & (F.size(F.array_distinct(names)) == F.size(names))
-
-
-def _rejection_reason() -> Column:
-    line = F.col("line")
-    cell_count = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+def _headers(lines: DataFrame) -> DataFrame:
+    """The valid first lines. A task reads its block in order, so they have the lowest numbers."""
+    cells, leading = F.col("cells"), len(CSV_HEADER)
+    pages = F.transform(F.slice(cells, leading + 1, F.size(cells)), lambda cell: from_cell(cell))
+    opens_right = F.slice(cells, 1, leading) == F.lit(list(CSV_HEADER.values()))
+    first_cells = split_cells(F.min_by("header", "line_no"))
     return (
-        F.when(F.col("width").isNull(), "file without a valid header")
-        .when(line.startswith(",".join(CSV_HEADER.values())), "repeated header")
-        .when(F.trim(line) == "", "blank line")
-        .when(cell_count != F.col("width"), "wrong number of cells")
-        .when(line.startswith(","), "no user id")
-        .when(~line.rlike(r"\A[^,]*+,[01],"), "label is not 0 or 1")
-        .when(~line.rlike(NUMBERS_AFTER_LABEL), "cell is not a number")
+        lines.groupBy("file")
+        .agg(F.min("line_no").alias("header_no"), first_cells.alias("cells"))
+        .where(opens_right & (F.size(F.array_distinct(cells)) == F.size(cells)))
+        .select("file", "header_no", F.size(cells).alias("width"), pages.alias("pages"))
     )
 
 

@@ -1,12 +1,16 @@
-"""Feature tables that this library writes, as Parquet or CSV, with their vocabulary beside them."""
+"""Feature tables that this library writes, as Parquet or CSV, with their types beside them."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from ebbwatch.filesystem import Location, replaceable
+from ebbwatch.filesystem import Location, replacing
+from ebbwatch.functions.barrier import once
+from ebbwatch.functions.csv_cells import EMPTY_ESCAPE, ESCAPES, from_cell, on_one_line, split_cells
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.schemas import ddl
-from ebbwatch.sources.csv_files import read_csv, write_csv
+from ebbwatch.sources.csv_files import WRITE_OPTIONS
 
+CELLS_PER_FILE = 10_000_000
 LAYOUT_FILE = "_layout.json"
 
 # The columns that open every feature CSV, with their names in its header.
@@ -21,20 +25,51 @@ CSV_HEADER = {
     "songs_count": "songs_count",
     "session_count": "session_count",
 }
+HEADER_START = ",".join(CSV_HEADER.values())
 
 
 def write_feature_parquet(table: FeatureTable, path: str) -> None:
     """Write one column per feature, replacing an earlier table."""
-    table.wide().write.mode("overwrite").parquet(replaceable(table.rows.sparkSession, path))
+    with replacing(table.rows.sparkSession, path):
+        table.wide().write.mode("overwrite").parquet(path)
     _write_layout(table, path, "parquet")
 
 
 def write_feature_csv(table: FeatureTable, path: str) -> None:
-    """Write CSV files in order of user id as text, replacing an earlier table."""
-    write_csv(table.wide().orderBy("user_id").withColumnsRenamed(CSV_HEADER), path)
+    """Write CSV files in order of user id as text, replacing an earlier table.
+
+    Every file's header names the pages themselves, so the files can be handed on alone. It is
+    written as a row, because pages may differ only in case and columns may not.
+    """
+    user_id, *others = table.wide().columns
+    cells = F.array(on_one_line(F.col(user_id)), *[F.col(name).cast("string") for name in others])
+    leading, escapes = list(CSV_HEADER.values()), str.maketrans(ESCAPES)
+    pages = [page.translate(escapes) + EMPTY_ESCAPE * (page in leading) for page in table.pages]
+    header = F.lit([*leading, *pages, *table.extras])
+
+    rows_per_file = CELLS_PER_FILE // len(others)
+    opens_file = F.monotonically_increasing_id() % 2**33 % rows_per_file == 0
+    lines = F.when(opens_file, F.array(header, cells)).otherwise(F.array(cells))
+    rows = (
+        table.wide()
+        .orderBy("user_id")
+        .select(lines.alias("lines"))
+        .select(F.explode("lines").alias("cells"))
+        .selectExpr([f"cells[{at}]" for at in range(len(others) + 1)])
+    )
+    options = WRITE_OPTIONS | {"header": False, "maxRecordsPerFile": rows_per_file + 1}
+    with replacing(rows.sparkSession, path):
+        rows.write.mode("overwrite").options(**options).csv(path)
     _write_layout(table, path, "csv")
 
 
+def copy_feature_csv(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a table's CSV files, and nothing that describes them, into a new folder."""
+    files = spark.read.text(path, wholetext=True).where(F.col("value") != "")
+    contents = files.select(F.rtrim("value", F.lit("\n")))
+    contents.write.option("maxRecordsPerFile", 1).text(new_path)
+
+
 def _write_layout(table: FeatureTable, path: str, file_format: str) -> None:
     layout = {
         "format": file_format,
@@ -57,7 +92,11 @@ def read_feature_table(spark: SparkSession, path: str) -> FeatureTable:
     if layout["format"] == "parquet":
         rows = spark.read.schema(ddl(types)).parquet(path)
     else:
-        header = {CSV_HEADER.get(name, name): sql_type for name, sql_type in types.items()}
-        rows = read_csv(spark, path, ddl(header)).toDF(*types)
+        lines = spark.read.text(path).where(~F.col("value").startswith(HEADER_START))
+        cells = [F.nullif(F.col("cells")[at], F.lit("")) for at in range(len(types))]
+        named = zip(types, [from_cell(cells[0]), *cells[1:]], strict=True)
+        rows = lines.select(once(split_cells(F.col("value")).alias("cells"))).select(
+            *[cell.cast(types[name]).alias(name) for name, cell in named]
+        )
     pages = {entry["page"]: entry["column"] for entry in layout["pages"]}
     return FeatureTable(rows, pages, tuple(layout["extras"]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.filesystem import replaceable
+from ebbwatch.filesystem import replacing
 from ebbwatch.operators.parsing import JSON_FIELDS, is_unreadable, parse_lines, readable_events
 
 
@@ -20,10 +20,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def write_log(events: DataFrame, path: str) -> None:
     """Write events in the raw log's format, replacing an earlier output."""
     fields = [F.col(name).alias(field) for name, field in JSON_FIELDS.items()]
-    events.select(*fields).write.mode("overwrite").json(replaceable(events.sparkSession, path))
+    with replacing(events.sparkSession, path):
+        events.select(*fields).write.mode("overwrite").json(path)
 
 
 def write_quarantine(parsed: DataFrame, path: str) -> None:
     """Write the unreadable lines unchanged, replacing an earlier output."""
     lines = parsed.where(is_unreadable()).select("line")
-    lines.write.mode("overwrite").text(replaceable(parsed.sparkSession, path))
+    with replacing(parsed.sparkSession, path):
+        lines.write.mode("overwrite").text(path)

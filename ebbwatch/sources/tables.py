@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from ebbwatch.filesystem import replaceable
+from ebbwatch.filesystem import replacing
 from ebbwatch.operators.events import clean_events
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.schemas import EVENT_TYPES, PROFILE_TYPES, STANDARD_PAGES, ddl
@@ -54,5 +54,6 @@ def partitioned_writer(rows: DataFrame, *by: str) -> DataFrameWriter:
 def store_partitioned(rows: DataFrame, path: str, by: str) -> DataFrame:
     """Write a Parquet table divided by one column, replacing an earlier one, and read it back."""
     writer = partitioned_writer(rows, by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(replaceable(rows.sparkSession, path))
+    with replacing(rows.sparkSession, path):
+        writer.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbwatch.filesystem import require_apart
 from ebbwatch.functions.times import utc_date
 from ebbwatch.operators import parsing
-from ebbwatch.runtime import cached
+from ebbwatch.runtime import temporary_table
 from ebbwatch.schemas import EVENT_COLUMNS, EVENT_TYPES, ddl
 from ebbwatch.sources import json_log
 from ebbwatch.sources.tables import partitioned_writer
@@ -32,7 +32,7 @@ def ingest_log_stream(
     require_apart(spark, [log_path, table_path, quarantine_path, checkpoint_path])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(parsing.without_readable_text(batch)) as lines:
+        with temporary_table(parsing.without_readable_text(batch), "lines") as lines:
             events = lines.where(F.col("status") == "clean").select(
                 *EVENT_COLUMNS,
                 utc_date(F.col("ts_ms")).alias("event_date"),

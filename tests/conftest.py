@@ -50,20 +50,26 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest dataset with enough users for models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

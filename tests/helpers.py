@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from typing import Any
 from unittest.mock import patch
 
@@ -23,6 +24,7 @@ DUCKDB_TYPES = {
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp": "TIMESTAMP",
+    "array<string>": "VARCHAR[]",
     "array<bigint>": "BIGINT[]",
     "array<double>": "DOUBLE[]",
 }
@@ -83,6 +85,18 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def files_in(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """Run a query without exchanges, and return how many rows its scans took from their files."""
+    table.collect()
+    scans = table._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(at).metrics() for at in range(scans.size())]
+    return sum(scan.apply("numOutputRows").value() for scan in metrics)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -3,20 +3,24 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from ebbwatch.filesystem import replacing
 from ebbwatch.jobs.ingest import ingest_feature_files
-from ebbwatch.runtime import local_frame
+from ebbwatch.operators.features import build_features
+from ebbwatch.runtime import local_frame, store_table
+from ebbwatch.sources import feature_tables
 from ebbwatch.sources.archive import restore_csv_files
 from ebbwatch.sources.csv_files import read_csv, write_csv
 from ebbwatch.sources.feature_files import read_feature_files
 from ebbwatch.sources.tables import ARCHIVE_SCHEMA
-from tests.datasets import HEADER, ODD_TEXTS
-from tests.helpers import assert_same_rows, settings
+from tests.datasets import HEADER, ODD_PAGES, ODD_TEXTS, Event, events_of
+from tests.helpers import Stopped, assert_same_rows, settings
 
 PROFILE = "0,1,2.5,3,1,4,5"
 
 
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
     texts = [None, *ODD_TEXTS, '"', '""', "\\N", "null", "#note", "\r", "a\r\nb", "\t", "007"]
+    texts += ["\uffff", "\uffff\uffff", "\uffff\n", "a\uffff"]
     rows = [(text, 1 / 3, text) for text in texts] + [(None, None, None)]
     schema = "first string, number double, last string"
     write_csv(local_frame(spark, rows, schema), str(tmp_path))
@@ -32,6 +36,36 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_another_programs_table_survives_and_a_failed_write_can_be_repeated(spark, tmp_path):
+    foreign, own = str(tmp_path / "foreign"), str(tmp_path / "own")
+    spark.range(3).write.parquet(foreign)
+    with pytest.raises(FileExistsError):
+        store_table(spark.range(1), foreign)
+    assert spark.read.parquet(foreign).count() == 3
+
+    with pytest.raises(Stopped), replacing(spark, own):
+        spark.range(3).write.parquet(own)
+        raise Stopped
+    assert store_table(spark.range(1), own).count() == 1
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["foreign", "own"]
+
+
+def test_a_feature_csv_describes_itself_whatever_the_ids_and_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_tables, "CELLS_PER_FILE", 100)
+    names = [*ODD_PAGES, "Thumbs Up", "churn", '"quoted"', "\uffff", "\uffffn", "a\r", HEADER]
+    log = [Event(f"{name}0", page=name) for name in names]
+    log += [Event(name or "007") for name in names]
+    table, path, copy = build_features(events_of(spark, log)), f"{tmp_path}/csv", f"{tmp_path}/copy"
+    feature_tables.write_feature_csv(table, path)
+    feature_tables.copy_feature_csv(spark, path, copy)
+    assert len(list(tmp_path.glob("copy/part-*"))) > 5
+
+    assert_same_rows(feature_tables.read_feature_table(spark, path).wide(), table.wide())
+    bare, rejected = read_feature_files(spark, copy)
+    assert bare.pages == table.pages and rejected.isEmpty()
+    assert_same_rows(bare.wide(), table.wide().to(bare.wide().schema.toNullable()))
+
+
 def test_reading_the_wrong_report_fails(spark, tmp_path):
     write_csv(local_frame(spark, [(0, 5)], "churn int, count int"), str(tmp_path))
     with pytest.raises(Py4JJavaError, match="does not conform"):

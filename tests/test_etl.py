@@ -25,7 +25,7 @@ from ebbwatch.schemas import STANDARD_PAGES
 from ebbwatch.sources.csv_files import LEVEL_REPORT, SONG_REPORT
 from ebbwatch.sources.feature_tables import read_feature_table
 from tests.datasets import CANCELLED, HEADER, ODD_PAGES, Event, events_of, log_of
-from tests.helpers import assert_matches_sql, assert_same_rows, clean_log
+from tests.helpers import assert_matches_sql, assert_same_rows, clean_log, files_in, settings
 
 LOG = [
     Event("10", 1, 1538352117999, "NextSong", "free", "M", "a", 100.0),
@@ -56,7 +56,7 @@ def test_etl_writes_all_four_outputs_and_a_rerun_replaces_them(spark, at_scale,
         run_etl(spark, str(log), outputs)
 
     features = csv_files(tmp_path / "features")
-    header = f"{HEADER},page_home,page_next_song,page_thumbs_up"
+    header = f"{HEADER},Home,NextSong,Thumbs Up"
     assert {",".join(part[0]) for part in features} == {header}
     assert [",".join(row) for part in features for row in part[1:]] == [
         "10,0,1,1,200.0,400.0,100.0,2,2,0,3,1",
@@ -173,7 +173,10 @@ def test_a_large_vocabulary_is_counted_like_a_small_one(spark, odd_dir, monkeypa
     assert_matches_sql(weekly_training_snapshots(spark, odd_dir), odd_dir, WEEKLY_SNAPSHOTS_SQL)
 
 
-def test_too_many_pages_fail_rather_than_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_PAGE_COLUMNS", 2)
-    with pytest.raises(TooLargeError):
-        build_features(events_of(spark, LOG))
+def test_too_many_pages_fail_before_any_output_is_touched(spark, tmp_path):
+    outputs = EtlOutputs.under(str(tmp_path))
+    write_outputs(events_of(spark, LOG[:1]), outputs)
+    before = files_in(tmp_path)
+    with settings(spark, {vocabulary.MAX_PAGES_SETTING: "2"}), pytest.raises(TooLargeError):
+        write_outputs(events_of(spark, LOG), outputs)
+    assert files_in(tmp_path) == before
