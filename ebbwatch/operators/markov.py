@@ -1,90 +1,114 @@
 """Sessions as a Markov chain over pages: how likely is each page to lead to a cancellation?
 
-Counting the moves is the work that grows with the log. What remains is a linear system with one
-unknown per page: a page's chance is the weighted mean of the chances of the pages it leads to.
+Counting the moves is the work that grows with the log. What remains is a sparse linear system with
+one unknown per page: a page's chance is the weighted mean of the chances of the pages it leads to.
+GMRES solves it at every size. The moves stay on the executors, which multiply by them and solve
+each block of pages exactly, so long loops within a block cost no further passes.
 """
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import sum_if
+from ebbwatch.functions.numbers import floor_div, sum_if
 from ebbwatch.operators.sessions import page_moves
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.rules import CANCELLED_PAGE
-from ebbwatch.runtime import TooLargeError, collect_bounded, local_frame, materialize
+from ebbwatch.runtime import collect_bounded, local_frame, temporary_table
 
-# Up to here, the system is a matrix of at most 32 MB that is solved directly.
-MAX_DIRECT_PAGES = 2_000
-MAX_DIRECT_STEPS = 500_000
-TOLERANCE = 1e-12
+# Only vectors with one value per page are held locally, at most RESTART of them.
+MAX_PAGES = 1_000_000
+PAGES_PER_BLOCK = 1_000
+RESTART = 100
+MAX_RESTARTS = 20
+TOLERANCE = 1e-13
 
 
 def reach_probabilities(
-    events: DataFrame, target: str = CANCELLED_PAGE, max_direct_pages: int = MAX_DIRECT_PAGES
+    events: DataFrame, target: str = CANCELLED_PAGE, pages_per_block: int = PAGES_PER_BLOCK
 ) -> DataFrame:
     """Each page's visits, and the chance that a random walk from it ever reaches the target.
 
     The walk follows the observed moves in proportion to their counts, and ends where sessions end.
     """
-    moves = materialize(
-        page_moves(events).groupBy("from_page", "to_page").agg(F.sum("moves").alias("moves")),
-        "page-moves",
-    )
-    # Staying on a page does not change where a walk ends up, so only its other exits count.
-    changes_page = ~F.col("from_page").eqNullSafe(F.col("to_page"))
-    pages = moves.groupBy(F.col("to_page").alias("page")).agg(
-        F.sum("moves").alias("visits"), sum_if(changes_page, "moves").alias("exits")
-    )
-    steps = moves.where(changes_page & (F.col("from_page") != target))
-    try:
-        return _solve_directly(pages, steps, target, max_direct_pages)
-    except TooLargeError:
-        return _solve_by_iteration(pages, steps, target)
-
-
-def _solve_directly(pages: DataFrame, steps: DataFrame, target: str, limit: int) -> DataFrame:
-    known = collect_bounded(pages, limit, "pages")
-    position = {row.page: index for index, row in enumerate(known)}
-    shares = np.zeros((len(known), len(known)))
-    for from_page, to_page, moves in collect_bounded(steps, MAX_DIRECT_STEPS, "pairs of pages"):
-        shares[position[from_page], position[to_page]] = moves / known[position[from_page]].exits
-
-    is_target = np.array([row.page == target for row in known], dtype=bool)
-    leads_there = found = is_target
-    while found.any():
-        found = (shares @ found > 0) & ~leads_there
-        leads_there = leads_there | found
-    # Every session ends, so the system has exactly one solution.
-    solution = np.linalg.solve(np.eye(len(known)) - shares, is_target.astype(float))
-    chances = np.where(is_target, 1.0, np.where(leads_there, solution.clip(0, 1), 0.0))
-    return local_frame(
-        pages.sparkSession,
-        [(row.page, row.visits, chance) for row, chance in zip(known, chances, strict=True)],
-        "page string, visits bigint, probability double",
-    )
-
-
-def _solve_by_iteration(pages: DataFrame, steps: DataFrame, target: str) -> DataFrame:
-    """Walk one more step per pass. The share of walks still ``underway`` bounds the error."""
-    at_target = (F.col("page") == target).cast("double")
-    state = pages.withColumns({"probability": at_target, "underway": 1 - at_target})
-    while True:
-        state = materialize(state, "reach")
-        if state.where(F.col("underway") > TOLERANCE).isEmpty():
-            return state.select("page", "visits", "probability")
-        onward = (
-            lookup_join(steps, state.withColumnRenamed("page", "to_page"), ["to_page"])
-            .groupBy(F.col("from_page").alias("page"))
-            .agg(
-                F.sum(F.col("moves") * F.col("probability")).alias("reached"),
-                F.sum(F.col("moves") * F.col("underway")).alias("underway"),
-            )
-        )
-        state = (
-            pages.join(onward, "page", "left")
-            .fillna(0.0, ["reached", "underway"])
-            .withColumn("probability", at_target + F.col("reached") / F.col("exits"))
-            .withColumn("underway", F.col("underway") / F.col("exits"))
-            .drop("reached")
-        )
+    spark = events.sparkSession
+    counted = page_moves(events).groupBy("from_page", "to_page").agg(F.sum("moves").alias("moves"))
+    with temporary_table(counted, "page-moves") as moves:
+        # Staying on a page does not change where a walk ends up, so only its other exits count.
+        changes_page = ~F.col("from_page").eqNullSafe(F.col("to_page"))
+        totals = moves.groupBy("to_page").agg(F.sum("moves"), sum_if(changes_page, "moves"))
+        # The busiest pages, between which most moves are made, share the first block.
+        pages = sorted(collect_bounded(totals, MAX_PAGES, "pages"), key=lambda p: (-p[1], p[0]))
+        numbered = [(page, number, exits) for number, (page, _, exits) in enumerate(pages)]
+        origins = local_frame(spark, numbered, "from_page string, row long, exits long")
+        destinations = origins.drop("exits").toDF("to_page", "column")
+        steps = moves.where(changes_page & (F.col("from_page") != target))
+        steps = lookup_join(lookup_join(steps, origins, ["from_page"]), destinations, ["to_page"])
+        shares = steps.select("row", "column", (F.col("moves") / F.col("exits")).alias("share"))
+
+        is_target = np.array([page == target for page, _, _ in pages], dtype=float)
+        with temporary_table(shares, "page-shares") as stored:
+            chances = _solve(stored, is_target, pages_per_block)
+    chances = np.where(chances < TOLERANCE, 0.0, np.maximum(chances, is_target).clip(max=1))
+    rows = [(*page[:2], chance) for page, chance in zip(pages, chances, strict=True)]
+    return local_frame(spark, rows, "page string, visits bigint, probability double")
+
+
+def _solve(shares: DataFrame, constant: np.ndarray, block_size: int) -> np.ndarray:
+    """The fixed point of ``x = constant + shares @ x``. Every session ends, so there is one."""
+    blocks = shares.groupBy(floor_div(F.col("row"), block_size))
+
+    def sweep(constant: np.ndarray, outside: np.ndarray) -> np.ndarray:
+        """Solve each block, with the pages of all other blocks held at the given values."""
+        vectors = shares.sparkSession.sparkContext.broadcast((constant, outside))
+        solved = blocks.applyInArrow(
+            lambda block: _solve_block(block, block_size, *vectors.value), "row long, value double"
+        ).toArrow()
+        vectors.destroy()
+        result = constant.copy()
+        result[solved["row"].to_numpy()] = solved["value"].to_numpy()
+        return result
+
+    zeros = np.zeros_like(constant)
+    return gmres(lambda x: x - sweep(zeros, x), sweep(constant, zeros))
+
+
+def _solve_block(moves: pa.Table, size: int, constant: np.ndarray, outside: np.ndarray) -> pa.Table:
+    rows, columns, shares = (moves[name].to_numpy() for name in ("row", "column", "share"))
+    first = rows[0] // size * size
+    own = np.arange(first, min(first + size, len(constant)))
+    within = columns // size == first // size
+    matrix = np.eye(len(own))
+    matrix[rows[within] - first, columns[within] - first] -= shares[within]
+    inflow = np.bincount(rows - first, shares * outside[columns] * ~within, len(own))
+    return pa.table({"row": own, "value": np.linalg.solve(matrix, constant[own] + inflow)})
+
+
+def gmres(multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
+    """Solve ``multiply(x) = goal`` by restarted GMRES, or fail if the residual does not vanish."""
+    solution, residual = np.zeros_like(goal), goal
+    enough = TOLERANCE * np.linalg.norm(goal)
+    for _ in range(MAX_RESTARTS):
+        norm = np.linalg.norm(residual)
+        if norm <= enough:
+            return solution
+        basis, hessenberg = [residual / norm], np.zeros((RESTART + 1, RESTART))
+        for step in range(1, RESTART + 1):
+            direction = multiply(basis[-1])
+            for place, known in enumerate(basis):
+                hessenberg[place, step - 1] = known @ direction
+                direction = direction - hessenberg[place, step - 1] * known
+            hessenberg[step, step - 1] = np.linalg.norm(direction)
+            rotation, triangle = np.linalg.qr(hessenberg[: step + 1, :step], mode="complete")
+            is_solved = norm * abs(rotation[0, step]) <= enough
+            if is_solved or step == RESTART:
+                break
+            basis.append(direction / hessenberg[step, step - 1])
+        solution = solution + np.linalg.solve(triangle[:step], norm * rotation[0, :step]) @ basis
+        if is_solved:
+            return solution
+        residual = goal - multiply(solution)
+    raise ArithmeticError(f"no convergence within {MAX_RESTARTS * RESTART} passes")

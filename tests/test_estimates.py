@@ -157,8 +157,8 @@ def test_reach_probabilities_against_a_long_walk(spark, data_dir):
     assert_same_rows(cancel_reach_probability(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_direct_pages", [1, markov.MAX_DIRECT_PAGES])
-def test_both_ways_of_solving_the_page_chain(spark, max_direct_pages):
+@pytest.mark.parametrize("pages_per_block", [1, markov.PAGES_PER_BLOCK])
+def test_the_page_chain_has_one_solution_whatever_the_blocks(spark, pages_per_block):
     sessions = [["A", "A", "B", "A"], ["B", CANCELLED, "Dead end"], *[["A"], ["B"]] * 98]
     log = [
         Event(session_id=number, ts_ms=time, page=page)
@@ -168,5 +168,31 @@ def test_both_ways_of_solving_the_page_chain(spark, max_direct_pages):
     # From A, one exit in 100 leads to B. From B, one in 100 leads to A and one to the target.
     expected = [("A", 101, 1 / 9999), ("B", 100, 100 / 9999)]
     expected += [(CANCELLED, 1, 1.0), ("Dead end", 1, 0.0)]
-    chances = markov.reach_probabilities(events_of(spark, log), max_direct_pages=max_direct_pages)
+    chances = markov.reach_probabilities(events_of(spark, log), pages_per_block=pages_per_block)
     assert_same_rows(chances, expected)
+
+
+def test_thousands_of_pages_with_a_long_loop_match_a_dense_solution(spark):
+    generator, pages = np.random.default_rng(0), [*map(str, range(3_000)), CANCELLED]
+    sessions = [[page, *generator.integers(2, len(pages), 1)] for page in range(2, len(pages))]
+    sessions += [[0, 1] * 100 + [3_000], [0, 1] * 50 + [7]]
+    visits, shares = np.bincount(np.concatenate(sessions)), np.zeros((len(pages), len(pages)))
+    for session in sessions:
+        np.add.at(shares, (session[:-1], session[1:]), 1 / visits[session[:-1]])
+    shares[-1] = 0
+    identity = np.eye(len(pages))
+    chances = np.linalg.solve(identity - shares, identity[-1])
+    expected = zip(pages, visits.tolist(), chances.tolist(), strict=True)
+
+    log = [
+        Event(session_id=number, ts_ms=time, page=pages[page])
+        for number, session in enumerate(sessions)
+        for time, page in enumerate(session)
+    ]
+    assert_same_rows(markov.reach_probabilities(events_of(spark, log)), expected)
+
+
+def test_a_solver_that_does_not_converge_says_so(monkeypatch):
+    monkeypatch.setattr(markov, "RESTART", 3)
+    with pytest.raises(ArithmeticError):
+        markov.gmres(lambda x: np.roll(x, 1), np.eye(10)[0])
