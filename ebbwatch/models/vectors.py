@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
+from threading import Semaphore
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
@@ -12,12 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.features import FeatureTable
-from ebbwatch.runtime import cached
+from ebbwatch.runtime import cached, concurrency
 from ebbwatch.schemas import Vocabulary
 
-# Fitting makes many short passes, so a task must be worth starting and still fit in memory.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 500_000
+# Fitting makes many short passes, so a task must be worth starting and still fit in memory. A
+# forest draws its samples per task, so their number must follow from the data and not the cluster.
+MIN_CELLS_PER_TASK = 600_000
+MAX_CELLS_PER_TASK = 12_000_000
+PREFERRED_TASKS = 32
+
+# By limit. Every fit keeps its own copy of the training rows, however deeply thread pools nest.
+_fit_slots: dict[int, Semaphore] = {}
 
 
 def as_vector(values: Sequence[Column]) -> Column:
@@ -34,20 +40,22 @@ def as_label(churn: Column) -> Column:
 
 @contextmanager
 def fitting_rows(users: DataFrame, *columns: Column) -> Iterator[DataFrame]:
-    """Cache ``user_id`` and the given columns for an iterative fit.
+    """Cache ``user_id`` and the given columns, among them ``features``, for an iterative fit.
 
-    Rows are dealt evenly and then sorted, so a partition that is lost and computed again meets a
-    seeded estimator with the same rows in the same order.
+    Rows are dealt by user and then sorted, so a seeded estimator meets the same rows in the same
+    order on any cluster, and again after a partition is lost.
     """
     count = users.count()
     if not count:
         raise ValueError("there are no rows to fit a model on")
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(count / MAX_ROWS_PER_TASK), min(cores, ceil(count / MIN_ROWS_PER_TASK)))
-    ordered = users.repartition(tasks).sortWithinPartitions("user_id")
-    with cached(ordered.select("user_id", *columns)) as rows:
-        rows.count()
-        yield rows
+    rows = users.select("user_id", *columns)
+    cells = count * rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+    wanted = min(PREFERRED_TASKS, ceil(cells / MIN_CELLS_PER_TASK))
+    tasks = max(wanted, ceil(cells / MAX_CELLS_PER_TASK), 1)
+    ordered = rows.repartition(tasks, "user_id").sortWithinPartitions(*rows.columns)
+    with cached(ordered):
+        ordered.count()
+        yield ordered
 
 
 @dataclass(frozen=True)
@@ -67,7 +75,7 @@ def training_set(table: FeatureTable) -> Iterator[TrainingSet]:
 
 
 def fit(estimator: Estimator, vectors: DataFrame) -> Model:
-    """Fit, and drop the training summary.
+    """Fit as soon as few enough other fits are running, and drop the training summary.
 
     The summary holds on to the training rows and their session. It would be shipped with every
     scoring task, and fails to serialise once the session has used an ``Observation``.
@@ -75,7 +83,9 @@ def fit(estimator: Estimator, vectors: DataFrame) -> Model:
     if isinstance(estimator, LogisticRegression):
         # Told of two classes and shown only class 0, it would always predict class 1.
         vectors = vectors.withMetadata("label", {})
-    model = estimator.fit(vectors)
+    limit = concurrency(vectors.sparkSession)
+    with _fit_slots.setdefault(limit, Semaphore(limit)):
+        model = estimator.fit(vectors)
     if getattr(model, "hasSummary", False):
         model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
     return model
