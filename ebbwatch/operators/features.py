@@ -17,7 +17,7 @@ from ebbwatch.operators.vocabulary import feature_pages
 from ebbwatch.runtime import materialize
 from ebbwatch.schemas import PROFILE_FEATURES, Vocabulary
 
-# Up to here, testing each event against every page is cheaper than the extra shuffles of a pivot.
+# Up to here, testing each event against every page is cheaper than a pivot.
 MAX_INLINE_PAGES = 64
 
 
@@ -82,7 +82,39 @@ def build_features(events: DataFrame, pages: Vocabulary | None = None) -> Featur
             default the events are scanned for their pages.
     """
     pages = feature_pages(events) if pages is None else pages
-    return finish_tallies(tally(events, distinct_rows(sightings(events)), pages), pages)
+    if events.isStreaming:
+        # A stream of updates may aggregate only once, so it drops repeated sightings instead.
+        return finish_tallies(tally(events, distinct_rows(sightings(events)), pages), pages)
+    return finish_tallies(_tally_in_one_scan(events, pages), pages)
+
+
+def _tally_in_one_scan(events: DataFrame, pages: Vocabulary) -> DataFrame:
+    """Tally each event under its page, session and song; then merge pages and count the others."""
+    page, session, song = range(3)
+    counted_page = F.when(F.col("page").isin(*pages), F.col("page"))
+    items = F.array(counted_page, F.col("session_id").cast("string"), "song")
+    facts = [entry for entry in _tallies({}) if entry[0] not in ("songs_count", "session_count")]
+    kind, item = F.col("kind"), F.col("item")
+    by_item = (
+        events.select("*", F.posexplode(items).alias("kind", "item"))
+        .where((kind == page) | item.isNotNull())
+        .groupBy("user_id", "kind", "item")
+        .agg(*[merge(F.when(kind == page, value)).alias(name) for name, merge, value in facts])
+    )
+    merged = [merge(name).alias(name) for name, merge, _ in facts] + [
+        F.count_if(kind == song).alias("songs_count"),
+        F.count_if(kind == session).alias("session_count"),
+    ]
+    if len(pages) <= MAX_INLINE_PAGES:
+        counts = [
+            F.sum(F.when(item == name, F.col("events"))).alias(column)
+            for name, column in pages.items()
+        ]
+        return by_item.groupBy("user_id").agg(*merged, *counts)
+    entries = F.collect_list(F.when((kind == page) & item.isNotNull(), F.struct(item, "events")))
+    users = by_item.groupBy("user_id").agg(*merged, F.map_from_entries(entries).alias("by_page"))
+    counts = [F.col("by_page")[name].alias(column) for name, column in pages.items()]
+    return users.select("*", *counts).drop("by_page")
 
 
 def sightings(events: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import floor_div
 from ebbwatch.functions.times import HOUR_MS, SECOND_MS
 from ebbwatch.operators.events import label_rows, timed
-from ebbwatch.operators.ordering import with_previous
+from ebbwatch.operators.ordering import SLICE, with_even_slices, with_previous
 from ebbwatch.operators.skew import lookup_join, split_off_hot
 from ebbwatch.rules import PLAN_CHANGES
 from ebbwatch.runtime import local_frame, materialize
 
 SESSION = ["user_id", "session_id"]
+SESSION_ORDER = ["start_ms", "session_id"]
 VISIT_ORDER = ["ts_ms", "page"]
 
 
@@ -24,21 +25,11 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
 
     The pause is negative where sessions overlap, and null for sessions without times.
     """
-    sessions = events.groupBy(*SESSION).agg(
-        F.count("*").alias("events"),
-        F.count("song").alias("plays"),
-        F.coalesce(F.sum("length"), F.lit(0.0)).alias("play_seconds"),
-        F.min("ts_ms").alias("start_ms"),
-        F.max("ts_ms").alias("end_ms"),
-    )
     start = F.col("start_ms")
-    linked = with_previous(
-        sessions.where(start.isNotNull()),
-        group=["user_id"],
-        order=[start, "session_id"],
-        slice_by=floor_div(start, HOUR_MS),
-        value="end_ms",
-    ).unionByName(sessions.where(start.isNull()), allowMissingColumns=True)
+    ordinary, heavy = map(_sessions, split_off_hot(events, ["user_id"]))
+    history = Window.partitionBy("user_id").orderBy(*SESSION_ORDER)
+    linked = ordinary.withColumn("previous_end_ms", F.lag("end_ms").over(history))
+    linked = linked.unionByName(link_many_sessions(heavy))
     return label_rows(linked, events).select(
         *SESSION,
         "churn",
@@ -51,6 +42,26 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def _sessions(events: DataFrame) -> DataFrame:
+    return events.groupBy(*SESSION).agg(
+        F.count("*").alias("events"),
+        F.count("song").alias("plays"),
+        F.coalesce(F.sum("length"), F.lit(0.0)).alias("play_seconds"),
+        F.min("ts_ms").alias("start_ms"),
+        F.max("ts_ms").alias("end_ms"),
+    )
+
+
+def link_many_sessions(sessions: DataFrame) -> DataFrame:
+    """Add ``previous_end_ms`` in even slices, which hold even if an account's clock is stuck."""
+    # Wrapped in a struct, a missing end can be told from a missing session.
+    ending = sessions.withColumn("ending", F.struct("end_ms"))
+    sliced = with_even_slices(ending, ["user_id"], SESSION_ORDER)
+    linked = with_previous(sliced, ["user_id"], SESSION_ORDER, F.col(SLICE), "ending")
+    previous_end = F.col("previous_ending.end_ms").alias("previous_end_ms")
+    return linked.select(*sessions.columns, previous_end)
+
+
 def plan_change_funnels(events: DataFrame) -> DataFrame:
     """For each change of plan, the sessions that open it and those that go on to confirm it."""
     attempt = [*SESSION, "funnel"]

@@ -14,6 +14,7 @@ from ebbwatch.operators import listening, reports
 from ebbwatch.operators.events import churners
 from ebbwatch.operators.features import build_features
 from ebbwatch.operators.ordering import SLICE, with_even_slices, with_previous, with_running_totals
+from ebbwatch.operators.sessions import link_many_sessions
 from ebbwatch.operators.skew import BROADCAST_SETTING, fits_broadcast, lookup_join
 from ebbwatch.plans.behaviour import page_transitions
 from ebbwatch.plans.cohorts import FEATURE_CORRELATIONS_SQL, feature_correlations
@@ -83,6 +84,14 @@ def test_previous_rows_across_slices_of_any_size(spark, at_scale):
     assert_same_rows(linked, expected)
 
 
+def test_the_sessions_of_an_account_with_a_stuck_clock_spread_over_tasks(spark, at_scale):
+    rows = [("shared", n, 5, 10 + n) for n in range(400)] + [("shared", 400, None, None)]
+    table = local_frame(spark, rows, "user_id string, session_id long, start_ms long, end_ms long")
+    linked = link_many_sessions(table)
+    assert_same_rows(linked, [(*row, row[3] - 1 if 0 < row[1] < 400 else None) for row in rows])
+    assert max(spark.read.parquet(file).count() for file in linked.inputFiles()) < 120
+
+
 def test_correlations_rank_many_valued_features_apart(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("ebbwatch.operators.statistics.FEW_VALUES", 10)
     assert_matches_sql(feature_correlations(spark, odd_dir), odd_dir, FEATURE_CORRELATIONS_SQL)
@@ -97,9 +106,9 @@ def test_a_result_is_rebuilt_after_all_shuffle_output_is_lost(spark, at_scale, o
     assert_same_rows(result.collect(), before)
 
 
-def test_features_take_two_shuffles_and_no_join_window_or_python(spark, small_dir):
+def test_features_take_one_scan_two_shuffles_and_no_join_or_python(spark, small_dir):
     plan = physical_plan(build_features(read_events(spark, small_dir), STANDARD_PAGES).wide())
-    assert plan.count("Exchange") == 2
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
     assert not re.search("Join|Window|Python|Sort|ObjectHashAggregate", plan)
 
 
