@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions import strict_json
 from ebbwatch.functions.barrier import once
 from ebbwatch.functions.numbers import add_up, sum_if
-from ebbwatch.functions.times import DAY_MS, is_late, utc_date
+from ebbwatch.functions.times import utc_date
 from ebbwatch.operators.events import churn_flag, is_cancellation, is_keyed
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.parsing import STATUSES, parse_lines
@@ -110,19 +110,27 @@ def _as_text(table: DataFrame, name: str) -> Column:
 
 
 def delivery_audit(events: DataFrame) -> DataFrame:
-    """The events first received on each UTC day: how many were late, and how often resent."""
-    received_at, ts = F.col("received_at"), F.col("ts_ms")
+    """For each UTC day of events, the new and the resent rows that arrived so many days later.
+
+    Every copy counts on the day of its own arrival. ``arrived_share`` is the share of the day's
+    rows that had come by then, and ``settled_after_days`` the delay of its last. Events without a
+    time have one row, without a day or a delay.
+    """
+    arrival, rows = F.col("arrival"), F.col("new_events") + F.col("resent_rows")
+    is_first = arrival == F.min(arrival).over(Window.partitionBy(*EVENT_COLUMNS))
+    same_day = Window.partitionBy("event_date")
+    so_far = F.sum(rows).over(same_day.orderBy("delay_days"))
     return (
-        events.groupBy(*EVENT_COLUMNS)
-        .agg(F.min(received_at).alias("received_at"), F.count("*").alias("copies"))
-        .groupBy(utc_date(F.unix_millis(received_at)).alias("received_date"))
+        events.groupBy(*EVENT_COLUMNS, utc_date(F.unix_millis("received_at")).alias("arrival"))
+        .count()
+        .withColumns({"is_first": is_first, "event_date": utc_date(F.col("ts_ms"))})
+        .groupBy("event_date", F.datediff(arrival, "event_date").alias("delay_days"))
         .agg(
-            F.count("*").alias("events"),
-            F.sum(F.col("copies") - 1).alias("resent_rows"),
-            F.count_if(ts.isNull()).alias("untimed_events"),
-            F.count_if(is_late(received_at, ts)).alias("hour_late_events"),
-            F.count_if(is_late(received_at, ts, DAY_MS)).alias("day_late_events"),
+            F.count_if("is_first").alias("new_events"),
+            (F.sum("count") - F.count_if("is_first")).alias("resent_rows"),
         )
+        .withColumn("arrived_share", so_far / F.sum(rows).over(same_day))
+        .withColumn("settled_after_days", F.max("delay_days").over(same_day))
     )
 
 

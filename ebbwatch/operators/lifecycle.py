@@ -4,11 +4,13 @@ Events are first reduced to one row per user and day or week, so the windows her
 the calendar and not by anyone's activity.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import floor_div, sum_if
-from ebbwatch.functions.times import DAY_MS, epoch_date, utc_monday
+from ebbwatch.functions.times import DAY_MS, EPOCH, epoch_date, utc_date, utc_monday
 from ebbwatch.operators.events import first_cancel_ms, first_cancellations, timed
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.rules import PAID, PLAY_PAGE
@@ -135,21 +137,30 @@ def activity_trend(events: DataFrame) -> DataFrame:
     )
 
 
-def engagement_block(events: DataFrame) -> DataFrame:
-    """Per-user features that, unlike lifetime counts, do not grow with time spent as a customer.
+def engagement_block(
+    events: DataFrame, as_of: date | None = None, window_days: int = 28
+) -> DataFrame:
+    """How regularly and how lately each user listened, as of one UTC day for everybody.
+
+    Over the window that ends on that day, ``active_day_share`` is the share of days with events and
+    ``last_week_play_share`` the share of plays in its last week. ``days_since_active`` may reach
+    further back. Later events are ignored, and a stray time of long ago lies outside the window.
 
-    ``active_day_share`` is the share of days with events between a user's first and last day.
-    ``last_week_play_share`` is the share of their plays in the week that ends on their last day.
+    Args:
+        as_of: By default the day of the last arrival, which no device's clock can move.
     """
-    day, plays = F.col("day"), F.col("plays")
-    in_last_week = day > F.col("last_day") - 7
+    if as_of is None:
+        (as_of,) = events.agg(utc_date(F.unix_millis(F.max("received_at")))).first()
+    age, plays = ((as_of or EPOCH) - EPOCH).days - F.col("day"), F.col("plays")
+    active_days, window_plays = F.count_if(age < window_days), sum_if(age < window_days, plays)
     return (
         _user_days(events)
-        .withColumn("last_day", F.max(day).over(Window.partitionBy("user_id")))
+        .where(age >= 0)
         .groupBy("user_id")
         .agg(
-            (F.count("*") / (F.max(day) - F.min(day) + 1)).alias("active_day_share"),
-            F.avg(plays).alias("plays_per_active_day"),
-            F.try_divide(sum_if(in_last_week, plays), F.sum(plays)).alias("last_week_play_share"),
+            (active_days / window_days).alias("active_day_share"),
+            F.try_divide(window_plays, active_days).alias("plays_per_active_day"),
+            F.try_divide(sum_if(age < 7, plays), window_plays).alias("last_week_play_share"),
+            F.min(age).alias("days_since_active"),
         )
     )

@@ -40,7 +40,10 @@ def estimate_user_distincts(events: DataFrame) -> DataFrame:
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """For each cohort and UTC day, the exact events and a sketch of the users."""
+    """For each cohort and UTC day, the exact events and a sketch of the users.
+
+    Events without a time, or with one over 100 million days from 1970, are left out.
+    """
     return (
         labelled_counts(events, utc_date(F.col("ts_ms")).alias("activity_date"))
         .where(F.col("activity_date").isNotNull())

@@ -12,7 +12,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import add_up, ceil_div, floor_div
+from ebbwatch.functions.numbers import add_up, ceil_div, floor_div, sum_if
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.ordering import with_running_totals
 from ebbwatch.operators.skew import lookup_join
@@ -22,10 +22,14 @@ COHORTS = {"retained": 0, "churned": 1}
 FEW_VALUES = 50_000
 
 
+def _cells(table: FeatureTable) -> DataFrame:
+    cells = [F.col(name).cast("double").alias(name) for name in table.names]
+    return table.rows.unpivot("churn", cells, "feature", "value")
+
+
 def feature_values(table: FeatureTable) -> DataFrame:
     """One row of ``churn``, ``feature`` and ``value`` for each non-null cell."""
-    cells = [F.col(name).cast("double").alias(name) for name in table.names]
-    return table.rows.unpivot("churn", cells, "feature", "value").where(F.col("value").isNotNull())
+    return _cells(table).where(F.col("value").isNotNull())
 
 
 def contrast_cohorts(table: FeatureTable) -> DataFrame:
@@ -80,31 +84,36 @@ def medians(values: DataFrame, group: list[str]) -> DataFrame:
 def feature_stability(trained_on: FeatureTable, current: FeatureTable) -> DataFrame:
     """How far each feature has moved since training, as a population stability index.
 
-    Non-null values are binned at the exact deciles of the training users. Every bin in use gets
-    half a user more on both sides, which keeps the logarithm finite. By convention, an index above
-    0.25 calls for retraining.
+    Values are binned at the exact deciles of the training users, and nulls have a bin of their own,
+    so a feature that vanishes or appears drifts most of all. Every bin in use gets half a user more
+    on both sides, which keeps the logarithm finite. By convention, an index above 0.25 calls for
+    retraining. Every feature has a row; its index is null if either table has no users.
     """
     deciles = [_value_at(ceil_div(F.col("count_total") * n, 10) - 1) for n in range(1, 10)]
-    old_values = feature_values(trained_on)
-    edges = _positions(old_values, ["feature"]).groupBy("feature").agg(F.array(*deciles))
-    values = old_values.withColumn("is_new", F.lit(False)).unionByName(
-        feature_values(current).withColumn("is_new", F.lit(True))
-    )
-    bin_no = add_up((F.col("edges")[n] < F.col("value")).cast("int") for n in range(len(deciles)))
+    edges = _positions(feature_values(trained_on), ["feature"]).groupBy("feature")
+    edges = materialize(edges.agg(F.array(*deciles).alias("edges")), "deciles")
+    values = _cells(trained_on).withColumn("is_new", F.lit(False))
+    values = values.unionByName(_cells(current).withColumn("is_new", F.lit(True)))
+    value = F.col("value")
+    passed = add_up(F.when(F.col("edges")[n] < value, 1).otherwise(0) for n in range(len(deciles)))
 
     def share(users: str) -> Column:
         return (F.col(users) + 0.5) / F.sum(F.col(users) + 0.5).over(Window.partitionBy("feature"))
 
-    old, new = share("old_users"), share("new_users")
+    old, new = share("old"), share("new")
+    every_feature = local_frame(values.sparkSession, zip(trained_on.names), "feature string")
     return (
-        lookup_join(values, materialize(edges.toDF("feature", "edges"), "deciles"), ["feature"])
-        .groupBy("feature", bin_no.alias("bin"))
-        .agg(
-            F.count_if(~F.col("is_new")).alias("old_users"), F.count_if("is_new").alias("new_users")
-        )
+        lookup_join(values, edges, ["feature"], "left")
+        .groupBy("feature", F.when(value.isNotNull(), passed).alias("bin"))
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
         .withColumn("drift", (new - old) * F.log(new / old))
+        .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature")
-        .agg(*[F.sum(name).alias(name) for name in ("old_users", "new_users", "drift")])
+        .agg(
+            *[sum_if(F.lit(True), side).alias(f"{side}_users") for side in ("old", "new")],
+            *[sum_if(F.isnull("bin"), side).alias(f"{side}_nulls") for side in ("old", "new")],
+            F.when((F.sum("old") > 0) & (F.sum("new") > 0), F.sum("drift")).alias("drift"),
+        )
     )
 
 

@@ -37,18 +37,21 @@ def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(events).with_block(engagement_block(events)).packed()
 
 
-ENGAGEMENT_FEATURES_SQL = f"""{sql.WITH_TIMED_EVENTS},
-dated AS (
-    SELECT user_id, {sql.EVENT_TIME}::DATE AS day, max(day) OVER (PARTITION BY user_id) AS last_day,
-        coalesce(page = 'NextSong', false)::INT AS play
+ENGAGEMENT_FEATURES_SQL = f"""{sql.WITH_EVENTS},
+aged AS (
+    SELECT user_id, page = 'NextSong' AS is_play,
+        make_timestamp(epoch_us(max(received_at) OVER ()))::DATE - {sql.EVENT_TIME}::DATE AS age
     FROM events
 ),
 engagement AS (
-    SELECT user_id,
-        count(DISTINCT day) / (max(day) - min(day) + 1) AS active_day_share,
-        sum(play) / count(DISTINCT day) AS plays_per_active_day,
-        sum(play) FILTER (last_day - day < 7) / nullif(sum(play), 0) AS last_week_play_share
-    FROM dated GROUP BY user_id
+    SELECT user_id, days / 28 AS active_day_share, plays / nullif(days, 0) AS plays_per_active_day,
+        last_week / nullif(plays, 0) AS last_week_play_share, days_since_active
+    FROM (
+        SELECT user_id, count(DISTINCT age) FILTER (age < 28) AS days,
+            count(*) FILTER (is_play AND age < 28) AS plays,
+            count(*) FILTER (is_play AND age < 7) AS last_week, min(age) AS days_since_active
+        FROM aged WHERE age >= 0 GROUP BY user_id
+    )
 )
 SELECT * FROM ({USER_FEATURES_SQL}) LEFT JOIN engagement USING (user_id)"""
 
@@ -87,11 +90,13 @@ SELECT (row_number() OVER (ORDER BY user_id))::INT AS place, user_id, churn,
 FROM user_history QUALIFY place <= 20"""
 
 
-def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_vectors(
+    spark: SparkSession, data_dir: str, layout_path: str | None = None
+) -> DataFrame:
     """Dense vectors and a label indexed by frequency, with both orders saved for later scoring."""
     table = read_history(spark, data_dir)
     labels = labels_by_frequency(table)
-    layout = Location(spark, f"{scratch_path(spark, 'vector-layout')}/layout.json")
+    layout = Location(spark, layout_path or f"{scratch_path(spark, 'vector-layout')}/layout.json")
     layout.create_json({"features": table.names, "labels": labels})
     return table.rows.select(
         "user_id",

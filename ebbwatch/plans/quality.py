@@ -114,22 +114,24 @@ FROM counts"""
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late and resent events by day of arrival, which show how long a day's figures keep moving."""
+    """Each day's rows by their days of delay, which shows how long its figures keep changing."""
     old, fresh = read_events(spark, data_dir), read_events(spark, data_dir, "fresh_log")
     return audits.delivery_audit(old.unionByName(fresh))
 
 
 DELIVERY_AUDIT_SQL = f"""{sql.with_events(sql.BOTH_LOGS)},
-first_copies AS (
-    SELECT ts_ms, epoch_us(min(received_at)) AS received_us, count(*) AS copies,
-        (received_us - ts_ms * 1000) / 3600e6 AS hours_late
-    FROM events GROUP BY {sql.EVENT_FIELDS}
+arrivals AS (
+    SELECT {sql.EVENT_TIME}::DATE AS event_date,
+        make_timestamp(epoch_us(received_at))::DATE - event_date AS delay_days,
+        row_number() OVER (PARTITION BY {sql.EVENT_FIELDS} ORDER BY received_at) AS copy_no
+    FROM events
 )
-SELECT make_timestamp(received_us)::DATE AS received_date, count(*) AS events,
-    sum(copies - 1)::BIGINT AS resent_rows, count(*) - count(ts_ms) AS untimed_events,
-    count(*) FILTER (hours_late > 1) AS hour_late_events,
-    count(*) FILTER (hours_late > 24) AS day_late_events
-FROM first_copies GROUP BY ALL"""
+SELECT event_date, delay_days::INT AS delay_days,
+    count(*) FILTER (copy_no = 1) AS new_events, count(*) FILTER (copy_no > 1) AS resent_rows,
+    sum(count(*)) OVER (PARTITION BY event_date ORDER BY delay_days)
+        / sum(count(*)) OVER (PARTITION BY event_date) AS arrived_share,
+    (max(delay_days) OVER (PARTITION BY event_date))::INT AS settled_after_days
+FROM arrivals GROUP BY event_date, delay_days"""
 
 
 def heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +149,18 @@ FROM events GROUP BY user_id, churn QUALIFY times_median >= 10"""
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the log's users has moved from the history that models train on."""
     current = build_features(read_events(spark, data_dir), STANDARD_PAGES)
-    return statistics.feature_stability(read_history(spark, data_dir), current)
+    history = read_history(spark, data_dir)
+    # For a user who played nothing, the history has no song count where the log has 0.
+    aligned = history.with_rows(history.rows.fillna(0, "songs_count"))
+    return statistics.feature_stability(aligned, current)
 
 
 FEATURE_DRIFT_SQL = f"""{sql.WITH_EVENTS},
 users AS (
     SELECT true AS is_new, user_id, {sql.PROFILE}, {sql.STANDARD_PAGE_COUNTS}
     FROM events GROUP BY user_id
-    UNION ALL BY NAME SELECT false AS is_new, * FROM user_history
+    UNION ALL BY NAME
+    SELECT false AS is_new, * REPLACE (coalesce(songs_count, 0) AS songs_count) FROM user_history
 ),
 cells AS (
     SELECT is_new, unnest({sql.FEATURE_NAMES}) AS feature, unnest({sql.FEATURE_VALUES}) AS x
@@ -168,15 +174,19 @@ deciles AS (
     SELECT feature, [xs[(len(xs) * n + 9) // 10] FOR n IN range(1, 10)] AS edges FROM sorted
 ),
 bins AS (
-    SELECT feature, len([edge FOR edge IN edges IF edge < x]) AS bin,
+    SELECT feature, if(x IS NULL, -1, coalesce(len([e FOR e IN edges IF e < x]), 0)) AS bin,
         count(*) FILTER (NOT is_new) AS before, count(*) FILTER (is_new) AS after
-    FROM cells JOIN deciles USING (feature) WHERE x IS NOT NULL GROUP BY ALL
+    FROM cells LEFT JOIN deciles USING (feature) GROUP BY ALL
 ),
 shares AS (
     SELECT *, (before + 0.5) / sum(before + 0.5) OVER (PARTITION BY feature) AS p,
         (after + 0.5) / sum(after + 0.5) OVER (PARTITION BY feature) AS q
     FROM bins
 )
-SELECT feature, sum(before)::BIGINT AS old_users, sum(after)::BIGINT AS new_users,
-    sum((q - p) * ln(q / p)) AS drift
-FROM shares GROUP BY feature"""
+SELECT feature,
+    coalesce(sum(before), 0)::BIGINT AS old_users, coalesce(sum(after), 0)::BIGINT AS new_users,
+    coalesce(sum(before) FILTER (bin < 0), 0)::BIGINT AS old_nulls,
+    coalesce(sum(after) FILTER (bin < 0), 0)::BIGINT AS new_nulls,
+    CASE WHEN old_users > 0 AND new_users > 0 THEN sum((q - p) * ln(q / p)) END AS drift
+FROM (SELECT unnest({sql.FEATURE_NAMES}) AS feature) LEFT JOIN shares USING (feature)
+GROUP BY feature"""

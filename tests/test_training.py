@@ -1,5 +1,6 @@
 """Splitting, fitting, tuning and saving, judged by held-out accuracy and against Spark ML's own."""
 
+import json
 from dataclasses import replace
 from datetime import date
 from random import Random
@@ -9,6 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ from ebbwatch.models.vectors import fit, labels_by_frequency, training_set
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.sampling import assign_splits, fold_number, split_name
 from ebbwatch.plans import training as plans
-from ebbwatch.plans.features import train_test_split
+from ebbwatch.plans.features import train_test_split, training_vectors
 from ebbwatch.plans.ingestion import TYPED_FEATURE_FILES_SQL
 from ebbwatch.plans.reporting import RAW_LOG_FEATURES_SQL
+from ebbwatch.runtime import CONCURRENCY_SETTING
+from ebbwatch.schemas import PROFILE_FEATURES
 from ebbwatch.sources.tables import read_events
 from tests.datasets import history, table_of
 from tests.helpers import (
@@ -33,6 +37,7 @@ from tests.helpers import (
     duck,
     history_frame,
     roc_auc,
+    settings,
     stop_at_commit,
     weighted_f1,
 )
@@ -208,11 +213,54 @@ def test_tuning_reports_every_candidate_and_tests_the_best(spark, sample_dir, qu
     assert best.mean_f1 == report.mean_f1.max()
     assert best.test_f1 > baseline_on_test_users(spark, sample_dir)
     assert report.test_f1.count() == 1
+    if query is plans.logistic_tuning:
+        first, second = report[report.penalty == 0].mean_f1
+        assert first == pytest.approx(second, abs=0.005)
 
 
-def test_the_study_ranks_three_tuned_families(spark, sample_dir):
+def test_models_from_the_raw_log_beat_never_predicting_churn(spark, large_dir):
+    results = plans.log_to_models_job(spark, large_dir).collect()
+    assert any(map(beats_never_predicting_churn, results))
+
+
+def test_the_saved_vector_layout_gives_both_orders(spark, small_dir, tmp_path):
+    vectors = training_vectors(spark, small_dir, str(tmp_path / "layout.json")).collect()
+    layout = json.loads((tmp_path / "layout.json").read_text())
+    features, labels = history_frame(small_dir)
+    for row in vectors:
+        assert row.features == features.loc[row.user_id, layout["features"]].tolist()
+        assert layout["labels"][row.label_index] == labels[row.user_id]
+
+
+def test_a_large_forest_is_the_same_on_any_cluster(spark, monkeypatch):
+    def grown_with(cores: int) -> str:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        values = [f"pmod(xxhash64(id, '{name}'), 100) AS {name}" for name in PROFILE_FEATURES]
+        users = spark.range(0, 120_000, 1, cores).selectExpr("string(id) AS user_id", *values)
+        noisy = F.expr("int(songs_count + pmod(hash(user_id), 100) > 110)")
+        table = FeatureTable(users.withColumn("churn", noisy), {})
+        forest = train(recipes.FOREST.fixed_at({"numTrees": 3}), table)
+        return forest.fitted.toDebugString.partition("\n")[2]
+
+    assert grown_with(1) == grown_with(7)
+
+
+def test_the_study_ranks_three_tuned_families_with_few_fits_at_once(spark, sample_dir, monkeypatch):
+    running, peaks, unwatched = [], [], JavaEstimator._fit
+
+    def watched(estimator, rows):
+        running.append(estimator)
+        peaks.append(len(running))
+        try:
+            return unwatched(estimator, rows)
+        finally:
+            running.remove(estimator)
+
+    monkeypatch.setattr(JavaEstimator, "_fit", watched)
     labels = clean_log(sample_dir).groupby("user_id").churn.max()
-    study = plans.churn_study_job(spark, sample_dir).toPandas().sort_values("place")
+    with settings(spark, {CONCURRENCY_SETTING: "4"}):
+        study = plans.churn_study_job(spark, sample_dir).toPandas().sort_values("place")
+    assert max(peaks) == 4
     assert study.set_index("model").candidates.to_dict() == {"forest": 36, "logistic": 4, "tree": 8}
     assert (study.users == len(labels)).all() and (study.churned_users == labels.sum()).all()
     assert study.test_f1.is_monotonic_decreasing
