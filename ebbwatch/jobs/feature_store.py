@@ -1,12 +1,13 @@
 """A feature table that is kept current delivery by delivery, without rereading any log.
 
 The store holds each user's tallies, and the songs and sessions already counted for them. Those
-grow with the log, so they are bucketed: a merge scans them, but shuffles only the delivery.
+grow with the log, so they are sorted by user and bucketed: a merge skips the stretches without a
+delivered user, and shuffles only the delivery.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ebbwatch.operators.features import (
     FeatureTable,
@@ -16,10 +17,13 @@ from ebbwatch.operators.features import (
     tally,
 )
 from ebbwatch.operators.vocabulary import feature_pages
-from ebbwatch.sources.store import Snapshot, Store, Table
+from ebbwatch.sources.store import Snapshot, Store, Table, slots_of
 
-FEATURES = Table("features", key=("user_id",))
-SIGHTINGS = Table("sightings", bucket_by=("user_id", "is_song", "item"))
+FEATURES = Table("features", key=("user_id",), by_user=True)
+SIGHTINGS = Table("sightings", bucket_by=("user_id", "is_song", "item"), by_user=True)
+
+# A hash table cannot spill, so it is used only for deliveries that fit in one task whole.
+MAX_HASHED_EVENTS = 1_000_000
 
 
 def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
@@ -29,22 +33,24 @@ def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
 
 def _merge(events: DataFrame, snapshot: Snapshot) -> None:
     pages = dict(sorted({**snapshot.properties.get("pages", {}), **feature_pages(events)}.items()))
-    tallies = tally(events, snapshot.write(SIGHTINGS, _new_sightings(events, snapshot)), pages)
+    slots = slots_of(events) if FEATURES in snapshot else None
+    unseen = snapshot.write(SIGHTINGS, _new_sightings(events, snapshot, slots))
+    tallies = tally(events, unseen, pages)
     if FEATURES in snapshot:
         users = events.select("user_id").distinct()
-        earlier = snapshot.read(FEATURES).join(users, "user_id", "left_semi")
+        earlier = snapshot.read(FEATURES, slots).join(users, "user_id", "left_semi")
         tallies = merge_tallies(earlier.unionByName(tallies, allowMissingColumns=True), pages)
     upsert_features(snapshot, finish_tallies(tallies, pages))
 
 
-def _new_sightings(events: DataFrame, snapshot: Snapshot) -> DataFrame:
+def _new_sightings(events: DataFrame, snapshot: Snapshot, slots: Column | None) -> DataFrame:
     delivered = sightings(events).distinct()
     if SIGHTINGS not in snapshot:
         return delivered
     # Streaming the history past a hash table of the delivery spares it a sort as well.
-    repeated = snapshot.read(SIGHTINGS).join(
-        delivered.hint("shuffle_hash"), delivered.columns, "left_semi"
-    )
+    strategy = "shuffle_hash" if events.count() <= MAX_HASHED_EVENTS else "merge"
+    history = snapshot.read(SIGHTINGS, slots)
+    repeated = history.join(delivered.hint(strategy), delivered.columns, "left_semi")
     return delivered.join(repeated, delivered.columns, "left_anti")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators.events import churners
 from ebbwatch.operators.reports import page_shares
-from ebbwatch.sources.store import Snapshot, Store, Table
+from ebbwatch.sources.store import Snapshot, Store, Table, slots_of
 
 
 def _per_user_and_page(counts: DataFrame) -> DataFrame:
@@ -20,38 +20,41 @@ def _per_user_and_page(counts: DataFrame) -> DataFrame:
     )
 
 
-USER_PAGES = Table("user_pages", shrink=_per_user_and_page)
-CHURNERS = Table("churners")
+USER_PAGES = Table("user_pages", by_user=True, shrink=_per_user_and_page)
+CHURNERS = Table("churners", by_user=True)
 REPORT = Table("report")
 
 
 def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
     """Add a delivery and publish the new report. Returns False if it was merged before."""
-    return store.apply_once(delivery_id, partial(add_to_report, events))
+    return store.apply_once(delivery_id, partial(_merge, events))
 
 
-def add_to_report(events: DataFrame, snapshot: Snapshot) -> None:
-    """Add the events to the old report, and transfer the earlier events of new churners."""
-    counts = _per_user_and_page(events.withColumn("events", F.lit(1)))
-    earlier_counts = snapshot.read_or_empty(USER_PAGES, like=counts)
-    counts = snapshot.write(USER_PAGES, counts)
-
+def _merge(events: DataFrame, snapshot: Snapshot) -> None:
+    """Add the events under the labels known so far; then transfer all those of new churners."""
+    counts = snapshot.write(USER_PAGES, _per_user_and_page(events.withColumn("events", F.lit(1))))
     cancelled = churners(counts)
-    known = snapshot.read_or_empty(CHURNERS, like=cancelled)
+    known = snapshot.read_or_empty(CHURNERS, like=cancelled, slots=slots_of(counts))
     new_churners = snapshot.write(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
 
     # A user has at most one row per page and layer, so these joins have no hot key.
-    labels = snapshot.read(CHURNERS).withColumn("churn", F.lit(1))
+    labels = known.withColumn("churn", F.lit(1))
     added = counts.join(labels, "user_id", "left").fillna({"churn": 0})
     transfer = F.stack(F.lit(2), F.lit(0), -F.col("events"), F.lit(1), F.col("events"))
-    moved = earlier_counts.join(new_churners, "user_id", "left_semi").select(
-        "page", transfer.alias("churn", "events")
+    moved = (
+        snapshot.read(USER_PAGES, slots_of(new_churners))
+        .join(new_churners, "user_id", "left_semi")
+        .select("page", transfer.alias("churn", "events"))
     )
-    entries = moved.unionByName(added.select(*moved.columns))
+    add_to_report(moved.unionByName(added.select(*moved.columns)), snapshot)
+
+
+def add_to_report(changes: DataFrame, snapshot: Snapshot) -> None:
+    """Publish the report after rows of ``page``, ``churn`` and a change in ``events``."""
     if REPORT in snapshot:
         carried = snapshot.read(REPORT).withColumnRenamed("count_s", "events")
-        entries = entries.unionByName(carried.select(*moved.columns))
-    snapshot.replace(REPORT, page_shares(entries))
+        changes = changes.unionByName(carried.select(*changes.columns))
+    snapshot.replace(REPORT, page_shares(changes))
 
 
 def read_report(store: Store) -> DataFrame:

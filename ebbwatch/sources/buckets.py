@@ -11,15 +11,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_bucketed(rows: DataFrame, path: str, by: Sequence[str], buckets: int) -> None:
+def write_bucketed(
+    rows: DataFrame, path: str, by: Sequence[str], buckets: int, order: Sequence[str] = ()
+) -> None:
     """Write a new folder with one file per bucket."""
-    write_in_buckets(rows.repartition(buckets, *by), path, by, buckets)
+    write_in_buckets(rows.repartition(buckets, *by), path, by, buckets, order)
 
 
-def write_in_buckets(rows: DataFrame, path: str, by: Sequence[str], buckets: int) -> None:
-    """Write a new folder without a shuffle. Each task makes a file for each bucket it has rows of."""
+def write_in_buckets(
+    rows: DataFrame, path: str, by: Sequence[str], buckets: int, order: Sequence[str] = ()
+) -> None:
+    """Write a new folder without a shuffle. A task makes a file for each bucket it has rows of."""
+    writer = rows.write.bucketBy(buckets, *by)
     with _catalog_entry(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, *by).saveAsTable(name, format="parquet", path=path)
+        (writer.sortBy(*order) if order else writer).saveAsTable(name, format="parquet", path=path)
 
 
 def read_bucketed(

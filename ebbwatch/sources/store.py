@@ -4,17 +4,19 @@ Plain Parquet cannot change several tables together, or tell whether a delivery
 delivery writes new folders, its *layers*, and then one small commit file that lists the layers in
 force::
 
-    <root>/_commits/0000000002-<delivery id>.json
+    <root>/_commits/0000000002.json
+    <root>/_deliveries/id=<id of an earlier delivery>
     <root>/<table>/layer=0000000002-<random>/*.parquet
 
 Nothing is changed in place, so a job that stops before its commit leaves only folders that no one
 reads, and is simply run again. A store takes one writer at a time, and any number of readers.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import Any
 from urllib.parse import quote
@@ -34,8 +36,15 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 DELETED = "is_deleted"
 NUMBER_WIDTH = 10
 
-# A table is rewritten as one layer when it has this many, unless it is divided by day.
-MAX_LAYERS = 16
+# At this many layers, a table's newest small ones are merged, unless it is divided by day.
+MAX_LAYERS = 8
+
+USER_SLOT = "user_slot"
+USER_SLOTS = 4096
+
+# How long a superseded layer stays for the readers of older snapshots.
+RETENTION_SETTING = "spark.ebbwatch.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -47,6 +56,7 @@ class Table:
             out if that row has a true ``is_deleted``. Write such a table once per commit.
         by_day: Divide the files by ``event_date``, so that days are read and replaced singly.
         bucket_by: Bucket the files, so that joins on these columns do not shuffle the table.
+        by_user: Sort the files by a hash of ``user_id``, so that a few users are read singly.
         shrink: Applied to the rows when their layers are merged into one.
     """
 
@@ -54,6 +64,7 @@ class Table:
     key: tuple[str, ...] = ()
     by_day: bool = False
     bucket_by: tuple[str, ...] = ()
+    by_user: bool = False
     shrink: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -71,6 +82,18 @@ def day_name() -> Column:
     return F.coalesce(F.col(DAY).cast("string"), F.lit(NO_DAY))
 
 
+def _user_slot() -> Column:
+    return F.pmod(F.xxhash64("user_id"), USER_SLOTS).cast("int")
+
+
+def slots_of(users: DataFrame) -> Column:
+    """A filter for tables ``by_user`` that keeps these users, and lets scans skip most others."""
+    slots = [str(slot) for (slot,) in users.select(_user_slot()).distinct().collect()]
+    if 2 * len(slots) > USER_SLOTS:
+        return F.lit(True)
+    return F.expr(f"{USER_SLOT} IN ({', '.join(slots) or -1})")
+
+
 class Snapshot:
     """A store's tables and free-form ``properties`` as of one commit."""
 
@@ -79,27 +102,35 @@ class Snapshot:
         self._root = root
         self._tables = {name: _Contents(**entry) for name, entry in commit["tables"].items()}
         self._written: set[Table] = set()
+        self.made: dict[str, Callable[[], None]] = {}
         self.number: int = commit["number"]
+        self.delivery_id: str | None = commit.get("delivery_id")
         self.properties: dict[str, Any] = commit["properties"]
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, slots: Column | None = None) -> DataFrame:
         """A table's current rows. Columns that were added later are null in older rows."""
         contents = self._contents(table)
         if table.by_day:
             return self.read_days(table, {day for days in contents.layers.values() for day in days})
-        rows = self._scan(table, contents.layers)
-        if table.key and len(contents.layers) > 1:
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("layer")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        rows = self._newest(table, contents.layers, slots)
         if DELETED in contents.columns:
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.select(*contents.columns).drop(DELETED)
+        return rows.drop(DELETED)
+
+    def _newest(self, table: Table, layers: Collection[str], slots: Column | None) -> DataFrame:
+        rows = self._scan(table, layers).where(F.lit(True) if slots is None else slots)
+        if table.key and len(layers) > 1:
+            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("layer")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(*self._contents(table).columns)
 
-    def read_or_empty(self, table: Table, like: DataFrame) -> DataFrame:
-        return self.read(table) if table in self else like.limit(0)
+    def read_or_empty(
+        self, table: Table, like: DataFrame, slots: Column | None = None
+    ) -> DataFrame:
+        return self.read(table, slots) if table in self else like.limit(0)
 
     def read_days(self, table: Table, days: Collection[str]) -> DataFrame:
         """The rows of some days, without touching the files of any other."""
@@ -123,15 +154,19 @@ class Snapshot:
         contents = self._tables.setdefault(table.name, _Contents(state_partitions(self._spark)))
         layer = f"{self.number:0{NUMBER_WIDTH}}-{uuid.uuid4().hex[:8]}"
         path, days = self._folder(table.name, layer), []
+        remove = Location(self._spark, path).reserve()
+        order = [USER_SLOT] if table.by_user else []
+        slotted = rows.withColumns(dict.fromkeys(order, _user_slot()))
         if table.by_day:
             writer = rows.write.partitionBy(DAY) if days_together else partitioned_writer(rows, DAY)
             writer.parquet(path)
             folders = Location(self._spark, f"{path}/{DAY}=*").matches()
             days = [folder.rpartition("=")[2] for folder in folders]
         elif table.bucket_by:
-            write_bucketed(rows, path, table.bucket_by, contents.buckets)
+            write_bucketed(slotted, path, table.bucket_by, contents.buckets, order)
         else:
-            rows.write.parquet(path)
+            (slotted.sortWithinPartitions(*order) if order else rows).write.parquet(path)
+        self.made |= {path + part: partial(remove, part) for part in _parts(days)}
         contents.columns, contents.layers[layer] = dict(rows.dtypes), days
         self._written.add(table)
         return self._scan(table, [layer]).select(*rows.columns)
@@ -154,18 +189,40 @@ class Snapshot:
         }
 
     def folders(self) -> list[str]:
-        """The layers in force. Once older snapshots have no readers, all other layers can go."""
-        tables = self._tables.items()
-        return [self._folder(name, layer) for name, contents in tables for layer in contents.layers]
+        """The folders in force. Once older snapshots have no readers, all others can go."""
+        return [
+            self._folder(name, layer) + part
+            for name, contents in self._tables.items()
+            for layer, days in contents.layers.items()
+            for part in _parts(days)
+        ]
 
     def finish(self) -> dict[str, Any]:
-        """Merge the layers of the tables that have too many, and return the commit."""
+        """Merge layers in the tables that have too many, and return the commit."""
         for table in list(self._written):
             if not table.by_day and len(self._contents(table).layers) >= MAX_LAYERS:
-                rows = self.read(table)
-                self.replace(table, table.shrink(rows) if table.shrink else rows)
-        tables = {name: asdict(contents) for name, contents in self._tables.items()}
-        return {"number": self.number, "properties": self.properties, "tables": tables}
+                self._merge_newest(table)
+        return {
+            "number": self.number,
+            "delivery_id": self.delivery_id,
+            "properties": self.properties,
+            "tables": {name: asdict(contents) for name, contents in self._tables.items()},
+        }
+
+    def _merge_newest(self, table: Table) -> None:
+        """Merge from the oldest layer that is no larger than all later ones together.
+
+        A large layer is thus rewritten only once as much again has been written after it.
+        """
+        contents = self._contents(table)
+        layers = list(contents.layers)
+        sizes = [Location(self._spark, self._folder(table.name, layer)).size() for layer in layers]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = next(outgrown, len(layers) - 2)
+        # Deletions must stay on record as long as an older layer may hold their keys.
+        rows = self._newest(table, layers[first:], None) if first else self.read(table)
+        contents.layers = dict.fromkeys(layers[:first], [])
+        self.write(table, table.shrink(rows) if table.shrink else rows)
 
     def _contents(self, table: Table) -> _Contents:
         if table not in self:
@@ -177,7 +234,8 @@ class Snapshot:
 
     def _scan(self, table: Table, layers: Collection[str]) -> DataFrame:
         contents = self._contents(table)
-        schema, paths = ddl(contents.columns), [self._folder(table.name, layer) for layer in layers]
+        schema = ddl(contents.columns | ({USER_SLOT: "int"} if table.by_user else {}))
+        paths = [self._folder(table.name, layer) for layer in layers]
         if table.bucket_by:
             layout = schema, table.bucket_by, contents.buckets
             return reduce(DataFrame.union, [read_bucketed(self._spark, p, *layout) for p in paths])
@@ -185,35 +243,72 @@ class Snapshot:
         return reader.option("basePath", f"{self._root}/{table.name}").parquet(*paths)
 
 
+def _parts(days: Collection[str]) -> list[str]:
+    """The parts of a layer that are superseded singly, as endings of its path."""
+    return [f"/{DAY}={day}" for day in days] or [""]
+
+
 class Store:
-    """The tables below one folder."""
+    """The tables below one folder.
+
+    A writer removes the layers that it made itself, once they have been superseded for the
+    retention period. What earlier runs left is only listed, by ``unused_folders``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self.root = Location(spark, root).uri
+        last = Location(spark, f"{self.root}/_commits/*.json").last_match()
+        self._number = int(last.rpartition("/")[2][:NUMBER_WIDTH]) if last else 0
+        self._made: dict[str, Callable[[], None]] = {}
+        self._unused_since: dict[str, float] = {}
 
     def latest(self) -> Snapshot:
-        path = Location(self._spark, f"{self.root}/_commits/*.json").last_match()
-        if path is None:
+        while self._commit_file(self._number + 1).exists():
+            self._number += 1
+        if not self._number:
             return Snapshot(self._spark, self.root, {"number": 0, "properties": {}, "tables": {}})
-        return Snapshot(self._spark, self.root, Location(self._spark, path).read_json())
+        return Snapshot(self._spark, self.root, self._commit_file(self._number).read_json())
 
     def apply_once(self, delivery_id: str, change: Callable[[Snapshot], None]) -> bool:
         """Commit a change to the latest snapshot, unless this delivery was committed before.
 
-        Returns whether the change was applied.
+        Returns whether the change was applied. No folder that grows with the commits is listed.
         """
-        if self._commit_file("?" * NUMBER_WIDTH, delivery_id).matches():
-            return False
         snapshot = self.latest()
-        snapshot.number += 1
+        # A delivery's receipt is issued by the next one, so none is missed by a job that stops.
+        if snapshot.delivery_id is not None:
+            self._receipt(snapshot.delivery_id).touch()
+        if self._receipt(delivery_id).exists():
+            return False
+        snapshot.number, snapshot.delivery_id = snapshot.number + 1, delivery_id
         change(snapshot)
-        commit = snapshot.finish()
-        if self.latest().number >= snapshot.number:
-            raise RuntimeError(f"another writer committed to {self.root}; run {delivery_id} again")
-        self._commit_file(f"{snapshot.number:0{NUMBER_WIDTH}}", delivery_id).create_json(commit)
+        try:
+            self._commit_file(snapshot.number).create_json(snapshot.finish())
+        except FileExistsError as error:
+            message = f"another writer committed to {self.root}; run {delivery_id} again"
+            raise RuntimeError(message) from error
+        self._reclaim(snapshot)
         return True
 
-    def _commit_file(self, number: str, delivery_id: str) -> Location:
-        name = f"{number}-{quote(delivery_id, safe='')}.json"
-        return Location(self._spark, f"{self.root}/_commits/{name}")
+    def unused_folders(self) -> list[str]:
+        """The folders that the latest snapshot does not read, while no writer is at work."""
+        days = Location(self._spark, f"{self.root}/*/layer=*/{DAY}=*").matches()
+        layers = Location(self._spark, f"{self.root}/*/layer=*").matches()
+        divided = {day.rpartition("/")[0] for day in days}
+        return sorted({*days, *layers} - divided - set(self.latest().folders()))
+
+    def _reclaim(self, snapshot: Snapshot) -> None:
+        self._made |= snapshot.made
+        retention = float(self._spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS)))
+        now = time.monotonic()
+        for folder in self._made.keys() - snapshot.folders():
+            if now - self._unused_since.setdefault(folder, now) >= retention:
+                self._made.pop(folder)()
+                del self._unused_since[folder]
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self._spark, f"{self.root}/_commits/{number:0{NUMBER_WIDTH}}.json")
+
+    def _receipt(self, delivery_id: str) -> Location:
+        return Location(self._spark, f"{self.root}/_deliveries/id={quote(delivery_id, safe='')}")

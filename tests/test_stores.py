@@ -16,9 +16,16 @@ from ebbwatch.runtime import local_frame
 from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources import store as store_module
 from ebbwatch.sources.archive import deliveries_by_arrival
-from ebbwatch.sources.store import DAY, Snapshot, Store, Table
+from ebbwatch.sources.store import DAY, Snapshot, Store, Table, slots_of
 from tests.datasets import CANCELLED, START_MS, Event, events_of, log_of, odd_log, odd_tables
-from tests.helpers import Stopped, assert_same_rows, physical_plan, settings, stop_at_commit
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    physical_plan,
+    rows_scanned,
+    settings,
+    stop_at_commit,
+)
 
 
 def labelled_once_each(events):
@@ -125,6 +132,43 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
         assert len(store.latest().folders()) < 3
 
 
+@pytest.mark.parametrize("table", [feature_store.FEATURES, feature_store.SIGHTINGS])
+def test_one_user_is_found_without_reading_most_stored_rows(spark, tmp_path, table):
+    store = Store(spark, str(tmp_path))
+    columns = "string(id) AS user_id", "true AS is_song", "'a' AS item"
+    rows = spark.range(0, 600_000, 1, 1).selectExpr(*columns)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        store.apply_once("all", partial(Snapshot.write, table=table, rows=rows))
+    found = store.latest().read(table, slots_of(events_of(spark, [Event("77")])))
+    assert rows_scanned(found) <= 60_000
+    assert found.where("user_id = '77'").count() == 1
+
+
+def test_many_small_commits_leave_the_large_layer_alone_and_little_behind(spark, tmp_path):
+    store, keyed = Store(spark, str(tmp_path)), Table("keyed", key=("id",))
+    with settings(spark, {store_module.RETENTION_SETTING: "0"}):
+        for step in range(50):
+            keys = spark.range(step, step + 1 if step else 50_000, 1, 1)
+            rows = keys.withColumn("step", F.lit(step))
+            store.apply_once(str(step), partial(Snapshot.write, table=keyed, rows=rows))
+    layers = sorted((tmp_path / "keyed").iterdir())
+    assert layers[0].name.startswith("layer=0000000001") and store.unused_folders() == []
+    assert spark.read.parquet(str(tmp_path / "keyed")).count() == 50_049
+    assert_same_rows(store.latest().read(keyed).where("step > 0"), zip(range(1, 50), range(1, 50)))
+
+
+def test_superseded_layers_stay_for_readers_and_if_another_run_made_them(spark, tmp_path):
+    replace = partial(Snapshot.replace, table=Table("numbers"), rows=spark.range(3))
+    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    first.apply_once("a", replace)
+    first.apply_once("b", replace)
+    with settings(spark, {store_module.RETENTION_SETTING: "0"}):
+        second.apply_once("c", replace)
+        second.apply_once("d", replace)
+    assert len(second.unused_folders()) == 2
+    assert len(list((tmp_path / "numbers").iterdir())) == 3
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another writer"):
