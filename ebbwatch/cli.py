@@ -19,6 +19,7 @@ from ebbwatch.jobs import (
     scoring,
     training,
 )
+from ebbwatch.models.classifier import ChurnModel
 from ebbwatch.operators.events import clean_events
 from ebbwatch.plans.catalogue import all_queries
 from ebbwatch.runtime import store_table, temporary_table
@@ -100,7 +101,9 @@ def publish(
 ) -> None:
     """Write three saved models as plain tables of weights and of tree nodes."""
     paths = training.ModelPaths(forest, logistic, tree)
-    scoring.publish_models(spark, paths._asdict(), weights, nodes)
+    require_apart(spark, [*paths, weights, nodes])
+    models = {name: ChurnModel.load(spark, path) for name, path in paths._asdict().items()}
+    scoring.publish_models(spark, models, weights, nodes)
 
 
 def ingest_log(spark: SparkSession, log: str, table: str, quarantine: str) -> None:

@@ -1,11 +1,13 @@
 """Applying saved models to users, and handing models and predictions to other systems."""
 
-from collections.abc import Collection, Mapping
+import warnings
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.filesystem import require_apart
+from ebbwatch.filesystem import require_apart, require_replaceable
 from ebbwatch.functions.names import page_column_name
 from ebbwatch.models.classifier import ChurnModel
 from ebbwatch.models.linear import INTERCEPT, fitted_weights, linear_scores, load_weights
@@ -64,8 +66,18 @@ def layout_gaps(events: DataFrame, features: Collection[str], pages: Vocabulary)
 
 
 def score_log_with_model(events: DataFrame, model_path: str, scores_path: str) -> DataFrame:
-    """Score a log's users with a model from the training job, on the pages it was fitted with."""
+    """Score a log's users with a model from the training job, on the pages it was fitted with.
+
+    Pages of the model that the log lacks count as 0, with a warning. If the log has events but none
+    on any of them, the two do not belong together, and nothing is written.
+    """
     model = ChurnModel.load(events.sparkSession, model_path)
+    known_page = F.when(F.col("page").isin(*model.pages), F.col("page"))
+    seen = events.select(known_page).distinct().collect()
+    if seen and (missing := sorted(set(model.pages) - {page for (page,) in seen})):
+        if len(missing) == len(model.pages):
+            raise ValueError(f"the log has none of the model's pages, such as {missing[:3]}")
+        warnings.warn(f"pages of the model that the log lacks count as 0: {missing}", stacklevel=2)
     scores = model.score(build_features(events, model.pages))
     return store_table(scores.select("user_id", "churn", "probability", "prediction"), scores_path)
 
@@ -76,21 +88,54 @@ def score_users_with_trees(table: FeatureTable, nodes: DataFrame, scores_path: s
 
 
 def publish_models(
-    spark: SparkSession, model_paths: Mapping[str, str], weights_path: str, nodes_path: str
-) -> None:
-    """Write saved models, under the given names, as plain tables of weights and of tree nodes."""
-    require_apart(spark, [*model_paths.values(), weights_path, nodes_path])
+    spark: SparkSession, models: Mapping[str, ChurnModel], weights_path: str, nodes_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write named models as plain tables of weights and of tree nodes, replacing earlier ones."""
+    require_apart(spark, [weights_path, nodes_path])
+    require_replaceable(spark, [weights_path, nodes_path])
     weights, forests = [], {}
-    for name, path in model_paths.items():
-        model = ChurnModel.load(spark, path)
+    for name, model in models.items():
+        if model.family not in ("logistic", "tree", "forest") or model.churn_class != 1:
+            raise ValueError(f"{name}: this {model.family} model has no table form")
         if model.family == "logistic":
             weights += [(name, *entry) for entry in fitted_weights(model).items()]
-        elif model.family in ("tree", "forest"):
-            forests[name] = fitted_forest(spark, model.fitted, model.features)
         else:
-            raise ValueError(f"{name}: a {model.family} model has no table form")
-    store_table(local_frame(spark, weights, WEIGHTS_SCHEMA), weights_path)
-    store_table(node_table(spark, forests), nodes_path)
+            forests[name] = fitted_forest(spark, model.fitted, model.features)
+    return (
+        store_table(local_frame(spark, weights, WEIGHTS_SCHEMA), weights_path),
+        store_table(node_table(spark, forests), nodes_path),
+    )
+
+
+def published_scores(
+    table: FeatureTable, weights: DataFrame, nodes: DataFrame, carried: Sequence[str]
+) -> DataFrame:
+    """Some columns of each user, with their scores under every model of either ``source``."""
+    trees = forest_scores(table, load_forests(nodes), carried)
+    linear = linear_scores(table, load_weights(weights)).select(trees.columns)
+    return linear.withColumn("source", F.lit("weights")).union(trees.select("*", F.lit("nodes")))
+
+
+def publication_gaps(
+    table: FeatureTable, models: Mapping[str, ChurnModel], weights: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """Per model, how far any user's score from the published tables is from the fitted model's."""
+
+    def both_scores(name: str) -> DataFrame:
+        scored = models[name].score(table)
+        fitted = table.with_rows(scored.withColumnRenamed("probability", "fitted"))
+        own = [rows.where(F.col("model") == name) for rows in (weights, nodes)]
+        return published_scores(fitted, *own, carried=["fitted"])
+
+    return (
+        reduce(DataFrame.union, map(both_scores, models))
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("users"),
+            F.avg("fitted").alias("mean_probability"),
+            F.max(F.abs(F.col("fitted") - F.col("probability"))).alias("max_gap"),
+        )
+    )
 
 
 def prediction_rows(model: ChurnModel, table: FeatureTable) -> DataFrame:

@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.filesystem import require_apart
+from ebbwatch.filesystem import require_apart, require_replaceable
 from ebbwatch.models import recipes
 from ebbwatch.models.classifier import ChurnModel
+from ebbwatch.models.foreign import RefusedModelError, find_model
 from ebbwatch.models.recipes import Recipe
 from ebbwatch.models.training import Evaluation, Tuned, evaluate, train, tune
 from ebbwatch.models.vectors import training_set
@@ -107,20 +108,22 @@ def train_and_test(
         paths: Where to save each family, which happens as soon as it is fitted. A family without
             a path is not saved.
         reuse_saved: Load complete models instead of fitting them again, so that a job that was
-            stopped does only what is left.
+            stopped does only what is left. Another program's pipeline is used if it fits the
+            table. Otherwise the job stops before any fit, for it is never overwritten.
     """
     spark = table.rows.sparkSession
     split = split_name(shares)
-    saved = {
-        family for family, path in paths.items() if reuse_saved and ChurnModel.is_saved(spark, path)
-    }
+    wanted = {recipe.family: paths[recipe.family] for recipe in line_up if recipe.family in paths}
+    loads = [partial(find_model, path, table) for path in wanted.values() if reuse_saved]
+    saved = {family: model for family, model in zip(wanted, concurrently(spark, loads)) if model}
+    require_replaceable(spark, [path for family, path in wanted.items() if family not in saved])
     all_saved = all(recipe.family in saved for recipe in line_up)
 
     with nullcontext() if all_saved else training_set(table.where(split == "train")) as data:
 
         def obtain(recipe: Recipe) -> Result:
             if recipe.family in saved:
-                tuning, model = None, ChurnModel.load(spark, paths[recipe.family])
+                tuning, model = None, saved[recipe.family]
             else:
                 tuning = tune(recipe, data)
                 model = tuning.model
@@ -131,6 +134,22 @@ def train_and_test(
         return concurrently(spark, [partial(obtain, recipe) for recipe in line_up])
 
 
+def assess_saved(table: FeatureTable, paths: Mapping[str, str]) -> dict[str, Evaluation | str]:
+    """The test outcomes of the model at each path, or why it cannot be used. Nothing is fitted."""
+
+    def assess(path: str) -> Evaluation | str:
+        try:
+            model = find_model(path, table)
+        except RefusedModelError as refusal:
+            return str(refusal)
+        if model is None:
+            return f"{path} holds no model yet"
+        return evaluate(model, table.where(split_name() == "test"))
+
+    outcomes = concurrently(table.rows.sparkSession, [partial(assess, p) for p in paths.values()])
+    return dict(zip(paths, outcomes, strict=True))
+
+
 def by_test_score(results: Sequence[Result]) -> list[Result]:
     """Order results by falling weighted F1 on the test users, then by family."""
     return sorted(results, key=lambda each: (-(each.test.weighted_f1 or 0), each.model.family))

@@ -184,14 +184,16 @@ def churn_probabilities(
     return walk_forests(values)
 
 
-def forest_scores(table: FeatureTable, forests: Mapping[str, Forest]) -> DataFrame:
+def forest_scores(
+    table: FeatureTable, forests: Mapping[str, Forest], carried: Sequence[str] = ("user_id",)
+) -> DataFrame:
     """Each user's probability and prediction under each model, without any shuffle."""
     probabilities = churn_probabilities(
         list(forests.values()), table.names, F.array(*table.values())
     )
-    scored = table.rows.select("user_id", F.posexplode(probabilities).alias("slot", "probability"))
+    scored = table.rows.select(*carried, F.posexplode(probabilities).alias("slot", "probability"))
     return scored.select(
-        "user_id",
+        *carried,
         F.lit(list(forests)).cast("array<string>")[F.col("slot")].alias("model"),
         "probability",
         (F.col("probability") > 0.5).cast("int").alias("prediction"),

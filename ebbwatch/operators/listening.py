@@ -28,7 +28,11 @@ def cohort_top_songs(events: DataFrame, size: int = 20) -> DataFrame:
 
 
 def user_top_songs(events: DataFrame, size: int = 3) -> DataFrame:
+    return top_songs(plays_per_song(events), size)
+
+
+def top_songs(plays: DataFrame, size: int) -> DataFrame:
     """Each user's most played songs; ties go to the one played last, then by title."""
     order = [F.desc("plays"), F.desc_nulls_last("last_played_ms"), "song"]
-    top = top_per_group(plays_per_song(events), ["user_id"], order, size)
+    top = top_per_group(plays, ["user_id"], order, size)
     return top.select("user_id", "place", "song", "plays", "last_played_ms")

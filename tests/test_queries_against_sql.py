@@ -11,6 +11,7 @@ from ebbwatch.plans import (
     ingestion,
     quality,
     reporting,
+    rollout,
     scoring,
     streams,
 )
@@ -67,6 +68,7 @@ STATEMENTS = {
     scoring.fresh_log_scoring_job: scoring.FRESH_LOG_SCORES_SQL,
     scoring.saved_tree_scores: scoring.TREE_SCORES_SQL,
     scoring.at_risk_users: scoring.AT_RISK_SQL,
+    rollout.retention_campaign_job: rollout.CAMPAIGN_SQL,
     evaluation.model_leaderboard: evaluation.LEADERBOARD_SQL,
     evaluation.class_metrics: evaluation.CLASS_METRICS_SQL,
     evaluation.ranking_metrics: evaluation.RANKING_METRICS_SQL,

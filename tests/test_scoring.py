@@ -8,6 +8,7 @@ import pytest
 from ebbwatch.jobs import scoring
 from ebbwatch.jobs.training import ModelPaths, train_and_test
 from ebbwatch.models import recipes
+from ebbwatch.models.classifier import ChurnModel
 from ebbwatch.models.linear import linear_scores, load_weights
 from ebbwatch.models.training import train
 from ebbwatch.models.trees import forest_scores, load_forests
@@ -61,7 +62,8 @@ def test_published_tables_score_like_the_fitted_models(spark, tmp_path):
     paths = ModelPaths.under(str(tmp_path))._asdict()
     results = train_and_test(table, recipes.UNTUNED, paths)
     weights, nodes = str(tmp_path / "weights"), str(tmp_path / "nodes")
-    scoring.publish_models(spark, paths, weights, nodes)
+    models = {name: ChurnModel.load(spark, path) for name, path in paths.items()}
+    scoring.publish_models(spark, models, weights, nodes)
 
     by_trees = forest_scores(table, load_forests(spark.read.parquet(nodes)))
     by_weights = linear_scores(table, load_weights(spark.read.parquet(weights)))
