@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ DEFAULT_CONCURRENCY = 8
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folder_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 class TooLargeError(ValueError):
@@ -69,7 +71,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             folder = f"{shared.rstrip('/')}/ebbwatch-{uuid.uuid4().hex}"
             Location(spark, folder).create_until_exit()
             _run_folders[run] = folder
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or _run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
@@ -103,6 +105,26 @@ def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _written(rows, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, give back all the scratch space that this thread took within it."""
+    with temporary_path(spark, "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """Store the result of a computation, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _written(build(), path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are computed again."""

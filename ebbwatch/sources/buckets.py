@@ -22,7 +22,7 @@ def write_in_buckets(
     rows: DataFrame, path: str, by: Sequence[str], buckets: int, order: Sequence[str] = ()
 ) -> None:
     """Write a new folder without a shuffle. A task makes a file for each bucket it has rows of."""
-    writer = rows.write.bucketBy(buckets, *by)
+    writer = rows.write.option("compression", "zstd").bucketBy(buckets, *by)
     with _catalog_entry(rows.sparkSession) as name:
         (writer.sortBy(*order) if order else writer).saveAsTable(name, format="parquet", path=path)
 

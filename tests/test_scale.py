@@ -137,6 +137,18 @@ def test_scratch_lies_in_the_shared_folder_and_temporary_tables_go(spark):
     assert not file.exists()
 
 
+def test_only_the_result_of_a_scoped_computation_stays(spark):
+    files = []
+
+    def build():
+        step = runtime.materialize(spark.range(3), "step")
+        files.extend(step.inputFiles())
+        return step
+
+    assert runtime.materialize_result(spark, build, "result").count() == 3
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
