@@ -5,29 +5,29 @@ before it. In training, those probabilities come from models that have not seen
 model learns to trust them only as far as they hold on new documents.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from math import ceil
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Interaction, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbwatch.filesystem import Location
-from ebbwatch.functions.barrier import once
-from ebbwatch.llm.columns import Carried, or_empty
-from ebbwatch.runtime import concurrently, materialize
+from ebbwatch.llm.arrays import by_text_size, offsets_of
+from ebbwatch.llm.columns import or_empty
+from ebbwatch.llm.terms import TERMS_SCHEMA, LinearModel, hashed_terms, sparse_features
+from ebbwatch.runtime import cached, concurrently, materialize, scratch_scope
 
-# Terms are words, runs of marks, and the beginnings of words, which carry over to unseen forms.
-WORD_OR_MARKS = r"[\p{L}\p{M}]++|[^\s\p{L}\p{M}\p{N}.,]{1,3}"
-STEM_LENGTHS = (3, 5, 7)
+EXAMPLES_PER_TASK = 10_000
 
-# A model sees whether a term occurs, which no length of text dilutes, and how often per this many
-# distinct words, which tells abuse from the innocent uses that any long text has.
-RATE_WORDS = 200
+# The margin of a model that has seen only one kind of example.
+CERTAIN = 40.0
 
 
 @dataclass(frozen=True)
@@ -38,86 +38,62 @@ class Training:
         max_examples: The most labelled documents to fit on, chosen by a seeded hash of their ids.
         folds: Into how many parts they are split for the out-of-fold probabilities.
         max_terms: Each model sees the terms that its own examples tie most closely to its category.
-        penalty, l1_share: The elastic net's strength and mix.
+        penalty: The weight of the elastic net, against the loss summed over all examples.
+        l1_share: Its L1 part, which zeroes the chance weights that a very long text would add up.
     """
 
     max_examples: int = 40_000
     folds: int = 3
-    max_terms: int = 2048
-    penalty: float = 2e-5
-    l1_share: float = 0.9
+    max_terms: int = 1024
+    penalty: float = 0.3
+    l1_share: float = 0.8
     iterations: int = 40
     seed: int = 0
 
 
-def with_terms(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Add the ``terms`` of each distinct word of a text, and a ``scale`` from counts to rates."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD_OR_MARKS), 0))
-
-    def stems(length: int) -> Column:
-        longer = F.filter("words", lambda word: F.length(word) > length)
-        return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("-")))
-
-    terms = F.concat("words", *map(stems, STEM_LENGTHS)).alias("terms")
-    scale = (RATE_WORDS / (F.size("words") + RATE_WORDS / 10)).alias("scale")
-    return rows.select("*", once(words.alias("words"))).select(*rows.columns, once(terms, scale))
+@dataclass(frozen=True)
+class ClassifierChain:
+    """The model of each category, in the order in which they are applied."""
 
+    links: Mapping[str, LinearModel]
 
-# A category's model, or its one probability where the examples give nothing to learn from.
-Link = PipelineModel | float
+    def probabilities(self, text: Column | str) -> Column:
+        """A struct with each category's probability for a whole text.
 
+        Each row is scored alone, without a shuffle, so repeated rows agree. A null or empty text
+        has no terms, and gets what the models give in the absence of any evidence.
+        """
 
-def _with_probability(rows: DataFrame, link: Link, place: int) -> DataFrame:
-    if isinstance(link, float):
-        return rows.withColumn(f"p_{place}", F.lit(link))
-    probability = vector_to_array("probability")[1].alias(f"p_{place}")
-    return link.transform(rows).select(*rows.columns, probability)
+        def run_chain(texts: pa.RecordBatch) -> pa.StructArray:
+            terms, scores = hashed_terms(texts["text"]), []
+            for model in self.links.values():
+                scores.append(model.probabilities(terms, scores))
+            return pa.StructArray.from_arrays(scores, list(self.links))
 
+        @F.arrow_udf(", ".join(f"`{category}` double" for category in self.links))
+        def score(texts: pa.Array) -> pa.Array:
+            slices = by_text_size([pa.record_batch({"text": texts})], "text")
+            return pa.concat_arrays(list(map(run_chain, slices)))
 
-@dataclass(frozen=True)
-class ClassifierChain:
-    links: Mapping[str, Link]
+        return score(or_empty(text))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``<category>_probability`` for each category, in one pass without a shuffle.
-
-        Each row is scored alone, on its whole text. A null or empty text has no terms, and gets the
-        models' base rates. Columns named like the outputs are replaced.
-        """
-        carried = Carried(docs)
-        names = {f"p_{place}": f"{name}_probability" for place, name in enumerate(self.links)}
-        return carried.restore(self._scored(carried).withColumnsRenamed(names), *names.values())
+        """Add ``<category>_probability`` for each category, replacing columns of those names."""
+        scores = self.probabilities("text")
+        return docs.withColumns({f"{name}_probability": scores[name] for name in self.links})
 
     def drop_flagged(self, docs: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
         """The rows, with their own columns, that score below a threshold in a category."""
-        carried = Carried(docs)
-        probability = F.col(f"p_{list(self.links).index(category)}")
-        scored = self._scored(carried).select(*carried.columns, once(probability))
-        return carried.restore(scored.where(probability < threshold))
-
-    def _scored(self, carried: Carried) -> DataFrame:
-        rows = with_terms(carried.rows, carried["text"])
-        for place, link in enumerate(self.links.values()):
-            rows = _with_probability(rows, link, place)
-        return rows
+        return docs.where(self.probabilities("text")[category] < threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the chain to a new folder."""
-        Location(spark, path).create_folder()
-        constants = {}
-        for place, (name, link) in enumerate(self.links.items()):
-            constants[name] = link if isinstance(link, float) else None
-            if constants[name] is None:
-                link.save(f"{path}/link-{place}")
-        Location(spark, f"{path}/chain.json").create_json(constants)
+        """Write the chain to a new JSON file."""
+        Location(spark, path).create_json({name: asdict(link) for name, link in self.links.items()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClassifierChain":
-        links = Location(spark, f"{path}/chain.json").read_json()
-        for place, name in enumerate(links):
-            if links[name] is None:
-                links[name] = PipelineModel.load(f"{path}/link-{place}")
-        return cls(links)
+        saved = Location(spark, path).read_json()
+        return cls({name: LinearModel(**fields) for name, fields in saved.items()})
 
 
 def fit_chain(
@@ -127,48 +103,66 @@ def fit_chain(
 
     ``labels`` has ``doc_id`` and a 0/1 column per category. A null label leaves a document out of
     that one fit, and of a document's repeated labels the highest counts. Copies of a text are one
-    example, so they never straddle folds. A category without both kinds of example gets a constant
-    probability, which is 0 if there are none at all.
+    example, so they never straddle folds. A category without a positive example is never predicted,
+    and one with nothing else always. No other columns are read.
     """
-    examples = _examples(docs, labels, categories, training)
+    with scratch_scope(docs.sparkSession):
+        examples = _examples(docs, labels, categories, training)
+        return ClassifierChain(_fit_links(examples, categories, training))
+
+
+def _fit_links(
+    examples: DataFrame, categories: Sequence[str], training: Training
+) -> dict[str, LinearModel]:
     tallies = _term_tallies(examples, len(categories), training.folds)
     links = {}
     for place, category in enumerate(categories):
         folds = range(training.folds if place + 1 < len(categories) else 0)
         fit = partial(_fit_link, examples, tallies, place, training)
         links[category], *fold_links = concurrently(
-            docs.sparkSession, [partial(fit, held_out) for held_out in (None, *folds)]
+            examples.sparkSession, [partial(fit, held_out) for held_out in (None, *folds)]
         )
         held_out = [
-            _with_probability(examples.where(F.col("fold") == fold), link, place)
+            examples.where(F.col("fold") == fold).mapInArrow(
+                partial(_add_probability, model=link, place=place),
+                f"{examples.schema.toDDL()}, p_{place} double",
+            )
             for fold, link in enumerate(fold_links)
         ]
         if held_out:
             examples = materialize(reduce(DataFrame.union, held_out), "out-of-fold")
-    return ClassifierChain(links)
+    return links
 
 
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training
 ) -> DataFrame:
-    """``terms``, their ``scale``, a ``fold``, and the labels as ``y_0``, ``y_1`` and so on."""
+    """A ``fold``, the labels as ``y_0``, ``y_1`` and so on, and the hashed terms."""
     targets = {f"y_{place}": F.col(name).cast("int") > 0 for place, name in enumerate(categories)}
     seed = F.lit(training.seed)
     sample = (
-        labels.dropna(how="all", subset=list(categories))
+        labels.select("doc_id", *[target.alias(name) for name, target in targets.items()])
+        .dropna(how="all", subset=list(targets))
         .groupBy("doc_id")
-        .agg(*[F.max(target).alias(name) for name, target in targets.items()])
+        .agg(*[F.max(name).alias(name) for name in targets])
         .orderBy(F.xxhash64(seed, "doc_id"))
         .limit(training.max_examples)
     )
-    examples = (
+    texts = (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(sample), "doc_id")
         .groupBy("text")
         .agg(*[F.max(name).alias(name) for name in targets])
+        .withColumn("fold", F.pmod(F.xxhash64(seed, "text"), training.folds))
     )
-    fold = F.pmod(F.xxhash64(seed, "text"), training.folds).alias("fold")
-    return materialize(with_terms(examples.select("*", fold), "text").drop("text"), "examples")
+    schema = f"{texts.drop('text').schema.toDDL()}, {TERMS_SCHEMA}"
+    return materialize(texts.mapInArrow(_texts_to_terms, schema), "examples")
+
+
+def _texts_to_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_text_size(batches, "text"):
+        rest, terms = batch.drop_columns("text"), hashed_terms(batch["text"])
+        yield pa.record_batch(rest.columns + terms.columns, rest.schema.names + terms.schema.names)
 
 
 def _term_tallies(examples: DataFrame, categories: int, folds: int) -> DataFrame:
@@ -187,38 +181,65 @@ def _term_tallies(examples: DataFrame, categories: int, folds: int) -> DataFrame
 
 def _fit_link(
     examples: DataFrame, tallies: DataFrame, place: int, training: Training, held_out: int | None
-) -> Link:
+) -> LinearModel:
     """Choose terms and fit weights, both without the held-out fold."""
     folds = [fold for fold in range(training.folds) if fold != held_out]
     negative, positive = (
         sum(F.col(f"n_{place}_{label}_{fold}") for fold in folds).cast("double") for label in (0, 1)
     )
-    totals = tallies.where(F.col("term").isNull()).select(negative, positive).first()
-    negatives, positives = totals or (0, 0)
+    totals = tallies.where(F.col("term").isNull()).select(negative, positive).collect()
+    negatives, positives = totals[0] if totals else (0, 0)
     if not (positives and negatives):
-        return float(positives > 0)
+        return LinearModel([], [0.0] * place, CERTAIN if positives else -CERTAIN)
 
     # Up to a constant factor, the signed root of the chi-squared statistic.
-    seen = positive + negative
-    evidence = F.try_divide(
-        positive * negatives - negative * positives, F.sqrt(seen * (positives + negatives - seen))
-    )
+    seen, total = positive + negative, positives + negatives
+    excess = positive * negatives - negative * positives
+    evidence = F.try_divide(excess, F.sqrt(seen * (total - seen)))
     telling = tallies.where(evidence > 0).orderBy(evidence.desc(), "term").select("term")
-    vocabulary = [term for (term,) in telling.take(training.max_terms)] or [""]
-
-    earlier = [f"p_{before}" for before in range(place)]
-    features = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present", binary=True),
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts"),
-        Interaction(inputCols=["counts", "scale"], outputCol="rates"),
-        VectorAssembler(inputCols=["present", "rates", *earlier], outputCol="features"),
-    ]
-    label = F.col(f"y_{place}").cast("double")
-    rows = examples.where(label.isNotNull() & F.col("fold").isin(folds)).withColumn("label", label)
+    vocabulary = [term for (term,) in telling.take(training.max_terms)]
+
+    labelled = examples.where(F.col(f"y_{place}").isNotNull() & F.col("fold").isin(folds))
+    vectors = labelled.mapInArrow(
+        partial(_to_vectors, vocabulary=vocabulary, place=place),
+        StructType().add("label", "double").add("features", VectorUDT()),
+    )
     regression = LogisticRegression(
-        regParam=training.penalty,
+        regParam=training.penalty / total,
         elasticNetParam=training.l1_share,
         standardization=False,
         maxIter=training.iterations,
     )
-    return PipelineModel([*features, regression.fit(PipelineModel(features).transform(rows))])
+    with cached(vectors.repartition(ceil(total / EXAMPLES_PER_TASK))) as rows:
+        fitted = regression.fit(rows)
+    return LinearModel(vocabulary, fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+
+def _earlier(examples: pa.RecordBatch, place: int) -> list[np.ndarray]:
+    return [examples[f"p_{before}"].to_numpy() for before in range(place)]
+
+
+def _to_vectors(
+    batches: Iterator[pa.RecordBatch], vocabulary: list[int], place: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, columns, values = sparse_features(batch, vocabulary, _earlier(batch, place))
+        order = np.argsort(rows, kind="stable")
+        offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
+        # The fields of a sparse vector in Spark ML.
+        vectors = {
+            "type": np.zeros(len(batch), np.int8),
+            "size": np.full(len(batch), 2 * len(vocabulary) + place, np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, columns[order].astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, values[order]),
+        }
+        features = pa.record_batch(vectors).to_struct_array()
+        yield pa.record_batch({"label": batch[f"y_{place}"].cast("double"), "features": features})
+
+
+def _add_probability(
+    batches: Iterator[pa.RecordBatch], model: LinearModel, place: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        scores = model.probabilities(batch, _earlier(batch, place))
+        yield batch.append_column(f"p_{place}", pa.array(scores))

@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import queries, toxicity
+from ebbwatch.llm.terms import hashed_terms
 from ebbwatch.llm.toxicity import ClassifierChain, Training, fit_chain
 from ebbwatch.runtime import local_frame
 from tests.helpers import assert_same_rows, physical_plan, roc_auc, rows_of
@@ -23,11 +25,25 @@ def chain(_session) -> ClassifierChain:
     return fit_chain(docs, local_frame(_session, labels, LABEL_SCHEMA), ["insult", "toxic"], QUICK)
 
 
-def test_a_later_model_leans_on_the_earlier_category(chain):
-    first, second = (link.stages for link in chain.links.values())
-    assert first[-1].numFeatures == 2 * len(first[0].vocabulary)
-    assert second[-1].numFeatures == 2 * len(second[0].vocabulary) + 1
-    assert second[-1].coefficients[-1] > 0.5
+def test_a_later_model_leans_on_the_earlier_category(spark):
+    """Of twenty made-up insults, the last occurs in no text that has a toxicity label."""
+    insults = [letter + "qx" for letter in "abcdefghijklmnopqrst"]
+    rows = [(at, f"{prose(0, 300)} {at} {insults[at % 20] * (at < 200)}") for at in range(400)]
+    labels = [(at, int(at < 200), None if 19 <= at < 200 else int(at < 19)) for at in range(400)]
+    docs, labels = documents(spark, rows), local_frame(spark, labels, LABEL_SCHEMA)
+    chain = fit_chain(docs, labels, ["insult", "toxic"], QUICK)
+    assert_same_rows(chain.drop_flagged(docs, "toxic").select("doc_id"), zip(range(200, 400)))
+    first, second = chain.links.values()
+    assert len(first.weights) == 2 * len(first.vocabulary)
+    assert len(second.weights) == 2 * len(second.vocabulary) + 1
+    assert second.weights[-1] > 0.5
+
+
+def test_terms_are_distinct_words_and_signs_with_their_beginnings():
+    texts = ["Abcdef, abcdef! 12", "ABCDEX", "abc", "", "“é́”"]
+    long, other, short, empty, quoted = hashed_terms(pa.array(texts))["terms"].to_pylist()
+    assert list(map(len, [long, other, short, empty, quoted])) == [4, 3, 1, 0, 3]
+    assert len(set(long) & set(other)) == 2 and not set(long) & set(short)
 
 
 def test_odd_rows_are_scored_on_their_whole_text(spark, chain):
@@ -41,11 +57,10 @@ def test_odd_rows_are_scored_on_their_whole_text(spark, chain):
 
 
 def test_a_saved_chain_scores_the_same(spark, chain, tmp_path):
-    longer = ClassifierChain({**chain.links, "threat": 0.0})
-    longer.save(spark, str(tmp_path / "chain"))
+    chain.save(spark, str(tmp_path / "chain"))
     docs = documents(spark, [(1, "grumbleweed"), (2, prose(2, 9))])
     loaded = ClassifierChain.load(spark, str(tmp_path / "chain"))
-    assert_same_rows(loaded.score(docs), longer.score(docs))
+    assert_same_rows(loaded.score(docs), chain.score(docs))
 
 
 def test_later_models_are_trained_on_out_of_fold_probabilities(spark, monkeypatch):
@@ -70,7 +85,7 @@ def test_later_models_are_trained_on_out_of_fold_probabilities(spark, monkeypatc
 def test_without_both_kinds_of_example_a_probability_is_constant(spark, labels, constants):
     docs = documents(spark, ODD_DOCUMENTS)
     fitted = fit_chain(docs, local_frame(spark, labels, LABEL_SCHEMA), ["insult", "toxic"], QUICK)
-    assert list(fitted.links.values()) == constants
+    assert_same_rows(fitted.score(docs).drop(*docs.columns).distinct(), [constants])
     assert rows_of(fitted.score(documents(spark, []))) == []
 
 
@@ -78,7 +93,7 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large_di
     docs = queries.read_corpus_table(spark, large_dir)
     labels, held_out = queries.abuse_labels(spark, large_dir), F.col("doc_id") % 4 == 0
     scored = fit_chain(docs, labels.where(~held_out), queries.ABUSE_CATEGORIES).score(docs)
-    assert "Exchange" not in physical_plan(scored)
+    assert "Exchange" not in physical_plan(scored) and physical_plan(scored).count("score(") == 1
     found = scored.drop("text").join(labels.where(held_out), "doc_id").toPandas()
     for category in queries.ABUSE_CATEGORIES:
         flagged = (found[f"{category}_probability"] >= 0.5).groupby(found[category]).mean()
