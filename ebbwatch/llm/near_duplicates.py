@@ -23,7 +23,7 @@ from ebbwatch.llm.columns import Carried, or_empty, parts_needed
 from ebbwatch.llm.components import connected_components, relabel
 from ebbwatch.llm.superminhash import band_keys, shingle_sets, signatures
 from ebbwatch.operators.skew import lookup_join
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import materialize, materialize_result
 
 # In sizing the tiles that carry texts, this many shingles weigh as much as one more document.
 SHINGLES_PER_DOCUMENT = 1024
@@ -98,6 +98,10 @@ def _keyed(carried: Carried) -> DataFrame:
 
 def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``serial``, and the ``leader`` of its component unless it is alone."""
+    return materialize_result(rows.sparkSession, partial(_group, rows, similarity), "groups")
+
+
+def _group(rows: DataFrame, similarity: Similarity) -> DataFrame:
     named = rows.select("doc_id", "row_key")
     signed = rows.select(*named.columns, "text").mapInArrow(
         partial(_sign, similarity=similarity),
@@ -115,7 +119,8 @@ def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:
     grouped = relabel(nodes, "node", _link(sets, rows.select("row_key", "text"), similarity))
     first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key", "serial")
     leaders = _shared(grouped, "node", F.min(first).alias("leader"))
-    return lookup_join(grouped, leaders, ["node"], "left")
+    led = lookup_join(grouped, leaders, ["node"], "left")
+    return led.select("doc_id", "row_key", "serial", "n_shingles", "leader")
 
 
 def _shared(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
