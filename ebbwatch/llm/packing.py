@@ -151,7 +151,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
             ),
         )
     )
-    return carried.restore(lookup_join(stored, places, ["piece"]), "sequence_id", "offset")
+    return carried.restore(stored.join(places, "piece"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
