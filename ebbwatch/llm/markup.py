@@ -6,7 +6,10 @@ from html import unescape
 
 # A block mark is this character, which no word holds, then the block's zone and tag.
 BLOCK_MARK = "\x1f"
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+
+# From the least to the most likely main text. BURIED is an article within furniture, which counts
+# only if there is nothing else, as when a form encloses the whole page.
+FURNITURE, BURIED, UNMARKED, MAIN, ARTICLE = range(5)
 
 # Elements whose content is never text of the page.
 UNSHOWN_TAGS = "script|style|title|textarea|template|noscript|iframe|svg"
@@ -49,7 +52,7 @@ def _zone_of(tag: str, attributes: str, outer: int) -> int:
     if tag in ("html", "body", "main"):
         return max(outer, MAIN) if tag == "main" else outer
     names, words = [], {tag} & FURNITURE_TAGS
-    if attributes and outer != FURNITURE:
+    if attributes and (outer != FURNITURE or tag == "article"):
         attributes = attributes.lower()
         if HIDDEN.search(attributes):
             return FURNITURE
@@ -58,10 +61,10 @@ def _zone_of(tag: str, attributes: str, outer: int) -> int:
             if not name.startswith(("has-", "with-", "no-", "tag-", "category-")):
                 words |= FURNITURE_WORDS.intersection(re.split("[^a-z]+", name))
     # An article's own header holds its headline.
-    if outer == FURNITURE or words - ({"header"} if outer == ARTICLE else set()):
+    if words - ({"header"} if outer in (ARTICLE, BURIED) else set()):
         return FURNITURE
     if tag == "article" or ARTICLE_NAMES.intersection(names):
-        return ARTICLE
+        return BURIED if outer <= BURIED else ARTICLE
     return max(outer, MAIN) if "main" in names else outer
 
 

@@ -40,6 +40,7 @@ def test_the_suffix_array_sorts_and_groups_suffixes(size, depth):
         ("&lt;b&gt; &amp;amp; &#233;", "<b> &amp; é"),
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>no -->1 < 2', "1 < 2"),
         ('<div title="a>b">kept</div><div class="top ad">no</div>', "kept"),
+        ("<form>no<article>Body<div class=share>no</div></article></form>", "Body"),
         ("<p id=comments>no<p>kept", "kept"),
         ("<nav>no</nav>no<article><header><h1>Head</h1></header>Body</article>no", "Head Body"),
         ("<main><p>Body <b hidden>no</b>text<form>no</form><aside><article>no", "Body text"),
@@ -47,7 +48,7 @@ def test_the_suffix_array_sorts_and_groups_suffixes(size, depth):
         ("<div class='has-sidebar'>kept<svg/> too</div><script>never closed", "kept too"),
         ("&#" + "9" * 5000 + "; <a " * 20_000, "�"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     blocks = [block.strip().split(" ", 1) for block in token_stream(page).split(BLOCK_MARK)[1:]]
