@@ -81,7 +81,7 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _written(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    rows.write.parquet(path, mode)
+    rows.write.parquet(path, mode, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
