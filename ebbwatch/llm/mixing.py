@@ -10,8 +10,10 @@ from ebbwatch.llm.positions import with_positions
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.runtime import materialize
 
-# A source's documents are dealt into lots of about this many. Only one lot is gone through singly.
+# A source's documents are dealt into lots, of which only one is gone through singly. One task adds
+# up a source's lots, so a huge source gets larger ones rather than more.
 LOT_SIZE = 512
+MAX_LOTS = 1 << 20
 
 
 def _source_key(source: Column | str) -> Column:
@@ -74,9 +76,10 @@ def plan_mix(
 
     negative = F.when(F.col("weight") < 0, F.raise_error("weights must not be negative"))
     weight = F.sum(negative.otherwise(F.col("weight").cast("double"))).alias("weight")
+    lots = F.least(parts_needed(F.count("*"), LOT_SIZE), F.lit(MAX_LOTS)).alias("lots")
     sources = (
         sizes.groupBy("key")
-        .agg(F.sum("size").alias("source_size"), parts_needed(F.count("*"), LOT_SIZE).alias("lots"))
+        .agg(F.sum("size").alias("source_size"), lots)
         .join(weights.groupBy(_source_key("source")).agg(weight), "key", "left")
         .fillna(0.0, "weight")
     )

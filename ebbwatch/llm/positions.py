@@ -16,6 +16,7 @@ def with_positions(
     A window would sort each group in one task. Here all rows are cut into even ranges, tasks number
     their own rows, and each range is shifted by the rows before it. There are no more shifts than
     shuffle partitions plus groups, so they are broadcast: groups must be few, and not null.
+    Spark reads the rows twice, first for the borders, so store them if they are dear to compute.
     """
     # The input partition divides even exact copies, and is the same when a task is retried.
     ranged = (
