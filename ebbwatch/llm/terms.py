@@ -1,8 +1,7 @@
-"""Hashed terms of whole texts, and linear models over them."""
+"""Hashed terms of whole texts, and the features that linear models make of them."""
 
 import unicodedata
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -10,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ebbwatch.llm.arrays import offsets_of, owners_of, run_offsets, scramble, spans
+from ebbwatch.llm.logistic import Sparse
 
 # Terms are words, runs of signs, and the beginnings of both, which carry over to unseen forms.
 STEM_LENGTHS = (3, 5, 7)
@@ -62,33 +62,26 @@ def hashed_terms(texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"terms": terms, "scale": RATE_WORDS / (n_words + RATE_WORDS / 10)})
 
 
-def sparse_features(
-    texts: pa.RecordBatch, vocabulary: Sequence[int], earlier: Sequence[np.ndarray]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows, columns and values of: each term's presence, each term's rate, earlier scores."""
-    size, rows = len(vocabulary), np.arange(len(texts))
-    places = pc.index_in(texts["terms"].flatten(), pa.array(vocabulary, pa.int32()))
-    ends = np.cumsum(texts["terms"].value_lengths())
-    owners = np.searchsorted(ends, np.flatnonzero(places.is_valid()), "right")
-    hits, counts = np.unique(owners << 32 | places.drop_null().to_numpy(), return_counts=True)
-    owners, places = hits >> 32, hits & 0xFFFFFFFF
-    parts = [
-        (owners, places, np.ones(len(hits))),
-        (owners, places + size, counts * texts["scale"].to_numpy()[owners]),
-        *[(rows, np.full_like(rows, 2 * size + at), score) for at, score in enumerate(earlier)],
-    ]
-    return tuple(map(np.concatenate, zip(*parts, strict=True)))
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """A logistic model with a weight for each column of ``sparse_features``."""
-
-    vocabulary: list[int]
-    weights: list[float]
-    intercept: float
-
-    def probabilities(self, texts: pa.RecordBatch, earlier: Sequence[np.ndarray]) -> np.ndarray:
-        rows, columns, values = sparse_features(texts, self.vocabulary, earlier)
-        margins = np.bincount(rows, np.array(self.weights)[columns] * values, len(texts))
-        return np.exp(-np.logaddexp(0, -margins - self.intercept))
+def known_terms(terms: pa.ListArray, vocabulary: Sequence[int]) -> pa.ListArray:
+    """Each text's terms as places in a vocabulary, without those that it lacks."""
+    places = pc.index_in(terms.flatten(), pa.array(vocabulary, pa.int32()))
+    offsets = np.searchsorted(np.flatnonzero(places.is_valid()), offsets_of(terms.value_lengths()))
+    return pa.ListArray.from_arrays(offsets, places.drop_null())
+
+
+def features(
+    places: pa.ListArray, scale: pa.Array, vocabulary_size: int, earlier: Sequence[np.ndarray]
+) -> Sparse:
+    """Columns for each term's presence, then for each term's rate, then for the earlier scores."""
+    everyone = np.arange(len(places))
+    owners = np.repeat(everyone, places.value_lengths())
+    cells = places.flatten().to_numpy().astype(np.int64) << 32 | owners
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, sizes = cells.astype(np.int32), np.bincount(cells >> 32, minlength=vocabulary_size)
+    rates = counts * scale.to_numpy()[rows]
+    return Sparse(
+        height=len(places),
+        offsets=offsets_of([*sizes, *sizes, *map(len, earlier)]),
+        rows=np.concatenate([rows, rows, *[everyone for _ in earlier]], dtype=np.int32),
+        values=np.concatenate([np.ones(len(rows)), rates, *earlier], dtype=np.float32),
+    )

@@ -8,23 +8,18 @@ model learns to trust them only as far as they hold on new documents.
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ebbwatch.filesystem import Location
-from ebbwatch.llm.arrays import by_text_size, offsets_of
+from ebbwatch.llm.arrays import by_text_size
 from ebbwatch.llm.columns import or_empty
-from ebbwatch.llm.terms import TERMS_SCHEMA, LinearModel, hashed_terms, sparse_features
-from ebbwatch.runtime import cached, concurrently, materialize, scratch_scope
-
-EXAMPLES_PER_TASK = 10_000
+from ebbwatch.llm.logistic import fit_logistic, sigmoid
+from ebbwatch.llm.terms import TERMS_SCHEMA, features, hashed_terms, known_terms
+from ebbwatch.runtime import concurrently, materialize, scratch_scope
 
 # The margin of a model that has seen only one kind of example.
 CERTAIN = 40.0
@@ -38,19 +33,31 @@ class Training:
         max_examples: The most labelled documents to fit on, chosen by a seeded hash of their ids.
         folds: Into how many parts they are split for the out-of-fold probabilities.
         max_terms: Each model sees the terms that its own examples tie most closely to its category.
-        penalty: The weight of the elastic net, against the loss summed over all examples.
-        l1_share: Its L1 part, which zeroes the chance weights that a very long text would add up.
+        l1, l2: Penalties. The first zeroes the chance weights that a very long text would add up.
     """
 
     max_examples: int = 40_000
     folds: int = 3
     max_terms: int = 1024
-    penalty: float = 0.3
-    l1_share: float = 0.8
-    iterations: int = 40
+    l1: float = 0.24
+    l2: float = 0.06
+    iterations: int = 20
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """A logistic model: an intercept, and a weight for each column of ``terms.features``."""
+
+    vocabulary: list[int]
+    weights: list[float]
+
+    def probabilities(self, texts: pa.RecordBatch, earlier: Sequence[np.ndarray]) -> np.ndarray:
+        places = known_terms(texts["terms"], self.vocabulary)
+        matrix = features(places, texts["scale"], len(self.vocabulary), earlier)
+        return sigmoid(matrix.margins(np.array(self.weights)))
+
+
 @dataclass(frozen=True)
 class ClassifierChain:
     """The model of each category, in the order in which they are applied."""
@@ -153,7 +160,8 @@ def _examples(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("text")
         .agg(*[F.max(name).alias(name) for name in targets])
-        .withColumn("fold", F.pmod(F.xxhash64(seed, "text"), training.folds))
+        .withColumn("draw", F.xxhash64(seed, "text"))
+        .withColumn("fold", F.pmod("draw", training.folds))
     )
     schema = f"{texts.drop('text').schema.toDDL()}, {TERMS_SCHEMA}"
     return materialize(texts.mapInArrow(_texts_to_terms, schema), "examples")
@@ -190,7 +198,7 @@ def _fit_link(
     totals = tallies.where(F.col("term").isNull()).select(negative, positive).collect()
     negatives, positives = totals[0] if totals else (0, 0)
     if not (positives and negatives):
-        return LinearModel([], [0.0] * place, CERTAIN if positives else -CERTAIN)
+        return LinearModel([], [CERTAIN if positives else -CERTAIN, *[0.0] * place])
 
     # Up to a constant factor, the signed root of the chi-squared statistic.
     seen, total = positive + negative, positives + negatives
@@ -199,44 +207,29 @@ def _fit_link(
     telling = tallies.where(evidence > 0).orderBy(evidence.desc(), "term").select("term")
     vocabulary = [term for (term,) in telling.take(training.max_terms)]
 
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = known_terms(batch["terms"], vocabulary)
+            yield batch.set_column(batch.schema.get_field_index("terms"), "terms", places)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches)).sort_by("draw")
+        matrix = features(rows["terms"], rows["scale"], len(vocabulary), _earlier(rows, place))
+        labels = rows[f"y_{place}"].cast("double").to_numpy()
+        weights = fit_logistic(matrix, labels, training.l1, training.l2, training.iterations)
+        yield pa.record_batch({"weights": [weights]})
+
+    # One task takes the whole sample, once that is cut down to the vocabulary.
     labelled = examples.where(F.col(f"y_{place}").isNotNull() & F.col("fold").isin(folds))
-    vectors = labelled.mapInArrow(
-        partial(_to_vectors, vocabulary=vocabulary, place=place),
-        StructType().add("label", "double").add("features", VectorUDT()),
-    )
-    regression = LogisticRegression(
-        regParam=training.penalty / total,
-        elasticNetParam=training.l1_share,
-        standardization=False,
-        maxIter=training.iterations,
-    )
-    with cached(vectors.repartition(ceil(total / EXAMPLES_PER_TASK))) as rows:
-        fitted = regression.fit(rows)
-    return LinearModel(vocabulary, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    sample = labelled.mapInArrow(narrow, labelled.schema).repartition(1)
+    (fitted,) = sample.mapInArrow(fit, "weights array<double>").collect()
+    return LinearModel(vocabulary, fitted.weights)
 
 
 def _earlier(examples: pa.RecordBatch, place: int) -> list[np.ndarray]:
     return [examples[f"p_{before}"].to_numpy() for before in range(place)]
 
 
-def _to_vectors(
-    batches: Iterator[pa.RecordBatch], vocabulary: list[int], place: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, columns, values = sparse_features(batch, vocabulary, _earlier(batch, place))
-        order = np.argsort(rows, kind="stable")
-        offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-        # The fields of a sparse vector in Spark ML.
-        vectors = {
-            "type": np.zeros(len(batch), np.int8),
-            "size": np.full(len(batch), 2 * len(vocabulary) + place, np.int32),
-            "indices": pa.ListArray.from_arrays(offsets, columns[order].astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, values[order]),
-        }
-        features = pa.record_batch(vectors).to_struct_array()
-        yield pa.record_batch({"label": batch[f"y_{place}"].cast("double"), "features": features})
-
-
 def _add_probability(
     batches: Iterator[pa.RecordBatch], model: LinearModel, place: int
 ) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,14 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import queries, toxicity
+from ebbwatch.llm.logistic import Sparse, fit_logistic
 from ebbwatch.llm.terms import hashed_terms
 from ebbwatch.llm.toxicity import ClassifierChain, Training, fit_chain
 from ebbwatch.runtime import local_frame
@@ -34,11 +38,23 @@ def test_a_later_model_leans_on_the_earlier_category(spark):
     chain = fit_chain(docs, labels, ["insult", "toxic"], QUICK)
     assert_same_rows(chain.drop_flagged(docs, "toxic").select("doc_id"), zip(range(200, 400)))
     first, second = chain.links.values()
-    assert len(first.weights) == 2 * len(first.vocabulary)
-    assert len(second.weights) == 2 * len(second.vocabulary) + 1
+    assert len(first.weights) == 1 + 2 * len(first.vocabulary)
+    assert len(second.weights) == 1 + 2 * len(second.vocabulary) + 1
     assert second.weights[-1] > 0.5
 
 
+def test_the_solver_finds_the_optimum_that_spark_ml_finds(spark):
+    generator = np.random.default_rng(0)
+    values = generator.normal(size=(200, 4))
+    labels = (values @ [2, -1, 0, 0] + generator.logistic(size=200) > 1).astype(float)
+    matrix = Sparse(200, np.arange(5) * 200, np.tile(np.arange(200), 4), values.T.ravel())
+    rows = local_frame(spark, zip(labels, values.tolist()), "label double, x array<double>")
+    regression = LogisticRegression(regParam=10 / 200, elasticNetParam=0.8, standardization=False)
+    fitted = regression.fit(rows.coalesce(1).withColumn("features", array_to_vector("x")))
+    expected = [fitted.intercept, *fitted.coefficients.toArray()]
+    assert fit_logistic(matrix, labels, l1=8, l2=2, steps=10) == pytest.approx(expected, abs=1e-3)
+
+
 def test_terms_are_distinct_words_and_signs_with_their_beginnings():
     texts = ["Abcdef, abcdef! 12", "ABCDEX", "abc", "", "“é́”"]
     long, other, short, empty, quoted = hashed_terms(pa.array(texts))["terms"].to_pylist()
@@ -68,7 +84,7 @@ def test_later_models_are_trained_on_out_of_fold_probabilities(spark, monkeypatc
     seen, fit_link = {}, toxicity._fit_link
 
     def spy(examples, tallies, place, *rest):
-        seen[place] = examples
+        seen[place] = examples.drop("terms").toPandas()
         return fit_link(examples, tallies, place, *rest)
 
     monkeypatch.setattr(toxicity, "_fit_link", spy)
@@ -76,7 +92,7 @@ def test_later_models_are_trained_on_out_of_fold_probabilities(spark, monkeypatc
     docs = documents(spark, [(at, prose(at, 60)) for at in range(300)])
     labels = local_frame(spark, [(at, draw.randrange(2), 0) for at in range(300)], LABEL_SCHEMA)
     fitted = fit_chain(docs, labels, ["insult", "toxic"], QUICK)
-    memorised, passed_on = fitted.score(docs).join(labels, "doc_id").toPandas(), seen[1].toPandas()
+    memorised, passed_on = fitted.score(docs).join(labels, "doc_id").toPandas(), seen[1]
     assert roc_auc(memorised.insult, memorised.insult_probability) > 0.95
     assert roc_auc(passed_on.y_0, passed_on.p_0) < 0.62
 
