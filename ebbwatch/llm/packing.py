@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.arrays import by_text_size, offsets_of, owners_of, spans
 from ebbwatch.llm.columns import Carried, or_empty
 from ebbwatch.llm.positions import with_positions
-from ebbwatch.llm.token_counts import BATCH_BYTES, broadcast_tokenizer, compiled
+from ebbwatch.llm.token_counts import broadcast_tokenizer, compiled
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.runtime import collect_bounded, local_frame, materialize
 
@@ -47,12 +47,12 @@ class Pattern(NamedTuple):
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut only what no sequence could hold.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``token_ids`` for each piece. A
-    null or empty text is one piece with the end id. Repeated rows and null ids get pieces like any
-    other row, and other columns are not read.
+    Returns each piece's ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``token_ids``, which
+    are little-endian unsigned 32-bit integers. A null or empty text is one piece with the end id.
+    Repeated rows and null ids get pieces like any other row, and other columns are not read.
     """
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
-    pieces = "start long, length long, doc_tokens long, token_ids array<int>"
+    pieces = "start long, length long, doc_tokens long, token_ids binary"
     return docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(
         partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id),
         f"{docs.select('doc_id').schema.toDDL()}, {pieces}",
@@ -62,19 +62,20 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 def _cut(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, "text", BATCH_BYTES):
+    for batch in by_text_size(batches, "text"):
         ids, offsets = compiled(tokenizer).encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         pieces = -(-doc_tokens // capacity)
         rows, starts = owners_of(offsets_of(pieces)), spans(0, pieces) * capacity
         lengths = np.minimum(doc_tokens[rows] - starts, capacity)
+        buffers = map(pa.py_buffer, [offsets_of(4 * lengths).astype(np.int32), ids.astype("<u4")])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": doc_tokens[rows],
-                "token_ids": pa.ListArray.from_arrays(offsets_of(lengths), ids),
+                "token_ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, *buffers]),
             }
         )
 
@@ -157,13 +158,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """Each sequence's padded ``token_ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
-    ids = F.flatten("pieces.token_ids")
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, piece: F.concat(head, piece))
     return (
         placed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.concat(ids, F.array_repeat(F.lit(pad_id), capacity - F.size(ids))).alias("token_ids"),
+            F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little"))).alias("token_ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -1,10 +1,7 @@
 """The corpus operators with production settings, over the tables of a dataset folder."""
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,16 +58,9 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
 
 
 def pieces_with_checksums(docs: DataFrame) -> DataFrame:
-    """Production pieces, with the CRC-32 of their ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<u4")
-        bounds = pairwise(lists.offsets.to_pylist())
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in bounds], pa.int64())
-
+    """Production pieces, with the CRC-32 of their ids."""
     pieces = cut_pieces(docs, tokenizer_path(), SEQUENCE_LENGTH, END_ID)
-    return pieces.withColumn("ids_crc32", checksum("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,6 @@ from ebbwatch.llm.columns import SPACE, or_empty
 from ebbwatch.llm.transducers import CompiledTokenizer, require_supported
 
 CHUNK_CHARS = 8192
-BATCH_BYTES = 3 << 20
 
 # The heads and tails of consecutive chunks are laid end to end, and maps point into that text.
 STATE_MAP = np.dtype([("resets", "?"), ("head_end", "i8"), ("tokens", "i8"), ("tail_start", "i8")])
@@ -86,7 +85,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_
 def _map_chunks(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, "chunk", BATCH_BYTES):
+    for batch in by_text_size(batches, "chunk"):
         heads, bodies, tails = map(pa.array, zip(*map(_at_resets, batch["chunk"].to_pylist())))
         parts = {
             "resets": pc.match_substring_regex(bodies, SPACE),

@@ -43,7 +43,7 @@ FIRST_SPECIAL = 0xD800
 
 # A merger symbol is a code point and, in the lowest bit, whether it ends its piece.
 SYMBOL_BITS = 22
-SLOT_BITS = 21
+SLOT_BITS = 20
 MAX_TRANSITIONS = 600_000
 MIN_LANES = 24
 

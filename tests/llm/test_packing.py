@@ -54,8 +54,10 @@ def test_sequences_give_back_every_token_of_odd_documents(spark, library_ids, at
     pieces = placed.toArrow().to_pylist()
     assert max(sequence_fills(pieces)) == 100
 
-    sequences = {number: ids for number, ids, *_ in rows_of(assemble_sequences(placed, 100, -1))}
-    assert {len(ids) for ids in sequences.values()} == {100}
+    assembled = rows_of(assemble_sequences(placed, 100, pad_id=70_000))
+    sequences = {number: list(struct.unpack("<100I", ids)) for number, ids, *_ in assembled}
+    padding = sum(ids.count(70_000) for ids in sequences.values())
+    assert padding == 100 * len(sequences) - sum(sequence_fills(pieces))
     expected = []
     for doc_id, text, _ in ODD_DOCUMENTS:
         ids = [*library_ids(text), 1]

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -47,7 +48,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, library_ids,
     assert unique - distinct == Counter([300, 905])
     assert set(mixed) <= set(distinct) - {903} and max(Counter(inputs["packing"]).values()) == 2
     assert all(words_of(text) for _, text in inputs["packing"])
-    tokens = Counter(token for piece in pieces for token in piece["token_ids"])
+    tokens = Counter(np.frombuffer(b"".join(p["token_ids"] for p in pieces), "<u4").tolist())
     assert tokens == Counter(t for _, text in inputs["packing"] for t in [*library_ids(text), 1])
 
 
