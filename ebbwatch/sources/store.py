@@ -264,11 +264,12 @@ class Store:
         self._unused_since: dict[str, float] = {}
 
     def latest(self) -> Snapshot:
-        while self._commit_file(self._number + 1).exists():
-            self._number += 1
-        if not self._number:
+        number = self._number
+        while self._commit_file(number + 1).exists():
+            self._number = number = number + 1
+        if not number:
             return Snapshot(self._spark, self.root, {"number": 0, "properties": {}, "tables": {}})
-        return Snapshot(self._spark, self.root, self._commit_file(self._number).read_json())
+        return Snapshot(self._spark, self.root, self._commit_file(number).read_json())
 
     def apply_once(self, delivery_id: str, change: Callable[[Snapshot], None]) -> bool:
         """Commit a change to the latest snapshot, unless this delivery was committed before.
