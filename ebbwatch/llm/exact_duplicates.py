@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ebbwatch.llm import golomb
 from ebbwatch.llm.arrays import offsets_of, run_offsets
 from ebbwatch.llm.columns import SPACE, Carried, or_empty
-from ebbwatch.runtime import scratch_path, shuffle_partitions
+from ebbwatch.operators.skew import lookup_join
+from ebbwatch.runtime import materialize, scratch_path, shuffle_partitions
 from ebbwatch.sources.buckets import read_bucketed, write_in_buckets
 
 # One unique document in 2^FILTER_BITS becomes a suspect by chance.
@@ -65,7 +66,8 @@ def _marked(carried: Carried, filter_bits: int) -> DataFrame:
     # A bucket builds its hash table from one bitmap per sender, so the texts need no sorting.
     place = F.col("serial") % (1 << ROW_BITS)
     is_suspect = F.bit_get(F.get("bitmap", F.shiftright(place, 6)), place % 64) == 1
-    flagged = rows.join(_suspect_bitmaps(rows, filter_bits).hint("shuffle_hash"), "sender")
+    bitmaps = materialize(_suspect_bitmaps(rows, filter_bits), "bitmaps")
+    flagged = rows.join(bitmaps.hint("shuffle_hash"), "sender")
 
     doc_id = carried["doc_id"]
     unique = flagged.where(~is_suspect).withColumns(
@@ -167,11 +169,12 @@ def _verify(suspects: DataFrame, content: Column, preference: Column) -> DataFra
     )
     everywhere = Window.partitionBy("text_sha256", "content")
     verdicts = local.where(F.col("serial") == F.col("leader")).select(
-        "sender",
         "leader",
         F.sum("copies").over(everywhere).alias("group_size"),
         F.min("best").over(everywhere).alias("winner"),
     )
-    return local.join(verdicts, ["sender", "leader"]).withColumns(
+    # No leader has more rows than its sender, so there is no hot key to look for among them.
+    verdicts = materialize(verdicts, "verdicts")
+    return lookup_join(local, verdicts, ["leader"], skewed_like=verdicts).withColumns(
         {"keep_id": F.col("winner.doc_id"), "kept": F.col("serial") == F.col("winner.serial")}
     )
