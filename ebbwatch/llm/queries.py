@@ -126,10 +126,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     toxic = F.col("toxic_probability") >= TOXIC_THRESHOLD
     return scored.select(
         "doc_id",
-        "spam_probability",
-        "toxic_probability",
         toxic.alias("toxic"),
         (~toxic).alias("kept"),
+        "toxic_probability",
+        "spam_probability",
     )
 
 
