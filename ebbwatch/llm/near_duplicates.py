@@ -15,7 +15,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import by_text_size, owners_of, whole_groups
@@ -147,11 +147,25 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         )
 
 
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """Each ``node`` of each shared ``bucket``, with the bucket's anchor as ``host``.
+
+    The anchor is the member whose buckets are fullest in all. That is the nearest to the original
+    of a group of edited copies, which links to more of them than they do to each other.
+    """
+    entries = sets.select("node", F.explode("buckets").alias("bucket"))
+    sizes = _shared(entries, "bucket", F.count("*").alias("size"))
+    company = F.sum("size").over(Window.partitionBy("node")).alias("company")
+    members = lookup_join(entries, sizes, ["bucket"]).select("bucket", "node", company)
+    members = materialize(members, "members")
+    anchor = F.max_by("node", F.struct("company", "node")).alias("host")
+    anchors = materialize(members.groupBy("bucket").agg(anchor), "anchors")
+    return lookup_join(members.drop("company"), anchors, ["bucket"])
+
+
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the nodes that have a link."""
-    entries = sets.select("node", F.explode("buckets").alias("bucket"))
-    anchors = _shared(entries, "bucket", F.min("node").alias("host"))
-    members = materialize(lookup_join(entries, anchors, ["bucket"]), "members")
+    members = _bucket_members(sets)
 
     # The corpus is read once more, for the texts of the nodes that share a bucket.
     in_buckets = materialize(members.select("node").distinct(), "candidates")
