@@ -3,7 +3,9 @@
 Documents that agree in a band share a *bucket*. No bucket is capped, and none is expanded into
 pairs. First each member is compared with one anchor, which unites a group of copies in linear work.
 Then, in buckets that still hold several components, the members outside the largest are compared
-with all others, in tiles of bounded size. Every link is confirmed on the full shingle sets.
+with all others, in tiles of bounded size. Every link is confirmed on the full shingle sets. To that
+end a text *visits* a *host*, which houses a large component or many small ones, so it travels once
+for a whole tile of partners.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import by_text_size, owners_of, whole_groups
 from ebbwatch.llm.columns import Carried, or_empty, parts_needed
-from ebbwatch.llm.components import connected_components, relabel
+from ebbwatch.llm.components import connected_components, relabel, union_find
 from ebbwatch.llm.superminhash import band_keys, shingle_sets, signatures
 from ebbwatch.operators.skew import lookup_join
 from ebbwatch.runtime import materialize, materialize_result
@@ -29,7 +31,7 @@ from ebbwatch.runtime import materialize, materialize_result
 SHINGLES_PER_DOCUMENT = 1024
 
 SIGNATURE_COLUMNS = "n_shingles long, digest binary, buckets array<long>, sketch binary"
-VISIT_SCHEMA = "node long, host long"
+ROLE_SCHEMA = "node long, component long, host long, visiting boolean"
 
 
 @dataclass(frozen=True)
@@ -147,8 +149,8 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         )
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """Each ``node`` of each shared ``bucket``, with the bucket's anchor as ``host``.
+def _followers(sets: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a ``bucket`` with its ``anchor``, and the anchor's ``centrality``.
 
     The anchor is the member whose buckets are fullest in all. That is the nearest to the original
     of a group of edited copies, which links to more of them than they do to each other.
@@ -158,33 +160,53 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     company = F.sum("size").over(Window.partitionBy("node")).alias("company")
     members = lookup_join(entries, sizes, ["bucket"]).select("bucket", "node", company)
     members = materialize(members, "members")
-    anchor = F.max_by("node", F.struct("company", "node")).alias("host")
-    anchors = materialize(members.groupBy("bucket").agg(anchor), "anchors")
-    return lookup_join(members.drop("company"), anchors, ["bucket"])
+    anchors = members.groupBy("bucket").agg(
+        F.max_by("node", F.struct("company", "node")).alias("anchor"),
+        F.max("company").alias("centrality"),
+    )
+    anchored = lookup_join(members.drop("company"), materialize(anchors, "anchors"), ["bucket"])
+    return materialize(anchored.where(F.col("node") != F.col("anchor")), "followers")
 
 
 def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of the nodes that have a link."""
-    members = _bucket_members(sets)
+    followers = _followers(sets)
+    members = followers.union(followers.withColumn("node", F.col("anchor")))
 
     # The corpus is read once more, for the texts of the nodes that share a bucket.
-    in_buckets = materialize(members.select("node").distinct(), "candidates")
-    candidates = lookup_join(sets, in_buckets, ["node"], "left_semi")
-    candidates = candidates.select("node", "row_key", "n_shingles", "sketch")
+    centre = F.max(F.struct("centrality", "anchor")).alias("centre")
+    centres = materialize(members.groupBy("node").agg(centre), "candidates")
+    candidates = lookup_join(sets, centres, ["node"])
+    candidates = candidates.select("node", "row_key", "n_shingles", "sketch", "centre")
     candidates = materialize(candidates, "sketches")
-    texts = lookup_join(texts, candidates.drop("sketch"), ["row_key"]).drop("row_key")
+    texts = lookup_join(texts, candidates.drop("sketch", "centre"), ["row_key"]).drop("row_key")
     texts = materialize(texts.distinct(), "texts")
     sketches = candidates.select("node", "sketch")
 
-    followers = members.where(F.col("node") != F.col("host"))
-    alone = candidates.select("node", F.col("node").alias("host"))
-    visits = _visits_to_anchors(followers, sketches, similarity)
-    components = connected_components(_confirmed(visits, alone, texts, similarity))
+    roles = _visits_to_anchors(followers, sketches, similarity)
+    components = connected_components(_confirmed(roles, texts, similarity))
+
+    homes = _homes(_with_components(candidates, components), similarity)
+    placed = _with_components(followers.select("bucket", "node"), components)
+    roles = _visits_across(placed, homes, similarity)
+    return connected_components(_confirmed(roles, texts, similarity).union(components))
+
+
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return relabel(rows.withColumn("component", F.col("node")), "component", components)
 
-    placed = relabel(followers.withColumn("host", F.col("node")), "host", components)
-    visits = _visits_across(placed, sketches, similarity)
-    links = _confirmed(visits, relabel(alone, "host", components), texts, similarity)
-    return connected_components(links.union(components))
+
+def _homes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its ``component``, its ``sketch`` and the ``host`` at which it is visited.
+
+    A component that fills a tile is its own host. Smaller ones share a host, with a negative id,
+    if their most central anchor is the same.
+    """
+    shared = F.bitwise_not(F.max("centre")["anchor"])
+    host = F.when(F.count("*") < similarity.tile_size, shared).otherwise(F.col("component"))
+    hosts = materialize(nodes.groupBy("component").agg(host.alias("host")), "hosts")
+    homes = lookup_join(nodes, hosts, ["component"])
+    return materialize(homes.select("node", "component", "host", "sketch"), "homes")
 
 
 def _as_matrix(sketches: pa.Array) -> np.ndarray:
@@ -194,83 +216,104 @@ def _as_matrix(sketches: pa.Array) -> np.ndarray:
 def _visits_to_anchors(
     followers: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Each ``node`` with each of its anchors, as ``host``, that it could be linked to."""
+    """The roles by which each node visits those of its anchors that it could be linked to."""
 
     @F.arrow_udf("boolean")
     def is_plausible(own: pa.Array, other: pa.Array) -> pa.Array:
         return pa.array(similarity.is_plausible(_as_matrix(own), _as_matrix(other)))
 
-    pairs = followers.select("node", "host").distinct().join(sketches, "node")
-    pairs = lookup_join(pairs, sketches.toDF("host", "other"), ["host"], skewed_like=followers)
-    return pairs.where(is_plausible("sketch", "other")).select("node", "host")
+    pairs = followers.select("node", "anchor").distinct().join(sketches, "node")
+    pairs = lookup_join(pairs, sketches.toDF("anchor", "other"), ["anchor"], skewed_like=followers)
+    pairs = pairs.where(is_plausible("sketch", "other")).select("node", "anchor")
+    visits = materialize(pairs, "visits")
+    node, anchor = F.col("node"), F.col("anchor")
+    return visits.union(visits.select(anchor.alias("node"), anchor).distinct()).select(
+        node, node.alias("component"), anchor.alias("host"), (node != anchor).alias("visiting")
+    )
 
 
-def _visits_across(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with each other component, as ``host``, that has a plausible bucket mate.
+def _visits_across(members: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The roles by which each node visits the hosts of plausible bucket mates in other components.
 
     The largest component in a bucket is its core. The rest of the bucket is cut into the first
     slices and the core into the last. Any two slices meet in a tile, unless both are of the core.
     """
-    shares = members.groupBy("bucket", "host").count()
+    shares = members.groupBy("bucket", "component").count()
     outside = F.sum("count") - F.max("count")
     mixed = shares.groupBy("bucket").agg(
-        F.max_by("host", F.struct("count", "host")).alias("core"),
+        F.max_by("component", F.struct("count", "component")).alias("core"),
         F.ceil(outside / similarity.tile_size).alias("outer"),
         F.ceil(F.max("count") / similarity.tile_size).alias("inner"),
     )
     mixed = materialize(mixed.where(F.col("outer") > 0), "mixed-buckets")
 
-    in_core, draw = F.col("host") == F.col("core"), F.xxhash64("node")
+    in_core, draw = F.col("component") == F.col("core"), F.xxhash64("node")
     own = F.when(in_core, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
     partners = F.col("outer") + F.when(in_core, 0).otherwise(F.col("inner"))
     tile = F.shiftleft(F.least("slice", "partner"), 32) + F.greatest("slice", "partner")
     tiles = (
         lookup_join(members, mixed, ["bucket"])
-        .join(sketches, "node")
+        .join(homes.drop("component"), "node")
         .withColumns({"in_core": in_core, "slice": own})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", tile)
-        .select("bucket", "tile", "slice", "in_core", "node", "host", "sketch")
+        .select("bucket", "tile", "slice", "in_core", "node", "component", "host", "sketch")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "in_core", "host")
     )
-    return tiles.mapInArrow(partial(_screen, similarity=similarity), VISIT_SCHEMA).distinct()
+    roles = tiles.mapInArrow(partial(_screen, similarity=similarity), ROLE_SCHEMA)
+    roles = materialize(roles.distinct(), "visits")
+    large = roles.where(F.col("host") >= 0).select("host").distinct()
+    residents = lookup_join(homes.drop("sketch"), large, ["host"], "left_semi")
+    return roles.unionByName(residents.withColumn("visiting", F.lit(False)))
 
 
 def _screen(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the later rows of its tile, all tiles at once for each distance."""
+    """Compare each row with the later rows of its tile, all tiles at once for each distance.
+
+    The first of a plausible pair visits the host of the second. At a shared host, only those who
+    are visited for their own sake become residents.
+    """
     for rows, offsets in whole_groups(batches, ["bucket", "tile"]):
-        nodes, hosts, tiles, slices = (
-            rows[name].to_numpy() for name in ("node", "host", "tile", "slice")
+        nodes, components, hosts, tiles, slices = (
+            rows[name].to_numpy() for name in ("node", "component", "host", "tile", "slice")
         )
         sketches, ends = _as_matrix(rows["sketch"]), offsets[owners_of(offsets) + 1]
         one_slice = tiles >> 32 == tiles & 0xFFFFFFFF
-        visits, firsts = set(), np.arange(len(rows))
+        _, first_rows, copies = np.unique(nodes, return_index=True, return_inverse=True)
+        first_rows = first_rows[copies]
+        visits, sought, firsts = set(), np.zeros(len(rows), bool), np.arange(len(rows))
         for distance in count(1):
             firsts = firsts[firsts + distance < ends[firsts]]
             if not len(firsts):
                 break
             meet_here = one_slice[firsts] | (slices[firsts] != slices[firsts + distance])
-            pairs = firsts[meet_here & (hosts[firsts] != hosts[firsts + distance])]
+            pairs = firsts[meet_here & (components[firsts] != components[firsts + distance])]
             pairs = pairs[similarity.is_plausible(sketches[pairs], sketches[pairs + distance])]
-            visits.update(zip(nodes[pairs].tolist(), hosts[pairs + distance].tolist(), strict=True))
+            visitors, visited = first_rows[pairs].tolist(), hosts[pairs + distance].tolist()
+            visits.update(zip(visitors, visited, strict=True))
+            sought[first_rows[pairs + distance]] = True
         if visits:
-            yield pa.record_batch(list(zip(*visits, strict=True)), ["node", "host"])
-
-
-def _confirmed(
-    visits: DataFrame, residents: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The visits in which the ``node`` is similar to at least one resident of the ``host``.
+            visitors, visited = np.array(list(visits)).T
+            residents = np.flatnonzero(sought & (hosts < 0))
+            cast = np.concatenate([visitors, residents])
+            yield pa.record_batch(
+                {
+                    "node": nodes[cast],
+                    "component": components[cast],
+                    "host": np.concatenate([visited, hosts[residents]]),
+                    "visiting": np.arange(len(cast)) < len(visitors),
+                }
+            )
+
+
+def _confirmed(roles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that unite each visitor's component with those of the residents that it is similar to.
 
     A host's visitors and residents are cut into slices, and any two of opposite kinds share a tile.
     """
-    visits = materialize(visits, "visits")
-    visited = lookup_join(residents, visits.select("host").distinct(), ["host"], "left_semi")
-    roles = visits.withColumn("visiting", F.lit(True)).unionByName(
-        visited.withColumn("visiting", F.lit(False))
-    )
-    guests = lookup_join(texts, materialize(roles, "roles"), ["node"])
+    roles = materialize(roles, "roles")
+    guests = lookup_join(texts, roles, ["node"])
 
     visiting, weight = F.col("visiting"), 1 + F.col("n_shingles") / SHINGLES_PER_DOCUMENT
     grids = guests.groupBy("host").agg(
@@ -286,20 +329,22 @@ def _confirmed(
     own_column = F.sequence(F.pmod(draw, across), across * down - 1, across)
     own_row = F.sequence(row_start, row_start + across - 1)
     tiles = (
-        lookup_join(guests, materialize(grids, "grids"), ["host"], skewed_like=visits)
+        lookup_join(guests, materialize(grids, "grids"), ["host"], skewed_like=roles)
         .withColumn("tile", F.explode(F.when(visiting, own_column).otherwise(own_row)))
-        .select("host", "tile", "visiting", "node", "text")
+        .select("host", "tile", "visiting", "component", "text")
         .repartition("host", "tile")
         .sortWithinPartitions("host", "tile", "visiting")
     )
-    return tiles.mapInArrow(partial(_confirm, similarity=similarity), VISIT_SCHEMA)
+    return tiles.mapInArrow(partial(_confirm, similarity=similarity), "left long, right long")
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Compare full sets within tiles. Only a spanning forest of the links leaves the task."""
     for rows, tiles in whole_groups(by_text_size(batches, "text"), ["host", "tile"]):
         shingles, offsets = shingle_sets(rows["text"], similarity.shingle_words)
         sizes, visiting = np.diff(offsets), rows["visiting"].to_numpy(zero_copy_only=False)
-        linked = np.zeros(len(rows), bool)
+        components, owners = np.unique(rows["component"].to_numpy(), return_inverse=True)
+        links = []
         for start, end in pairwise(tiles.tolist()):
             visitors = end - visiting[start:end].sum()
             if visitors == start:
@@ -312,5 +357,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
                 is_shared = own.take(np.searchsorted(own, known), mode="clip") == known
                 common = np.add.reduceat(is_shared[places], firsts)
                 union = sizes[start:visitors] + sizes[row] - common
-                linked[row] = (100 * common >= similarity.min_percent * union).any()
-        yield rows.select(["node", "host"]).filter(linked)
+                similar = owners[start:visitors][100 * common >= similarity.min_percent * union]
+                links += [(owners[row], other) for other in set(similar.tolist())]
+        roots = components[union_find(*np.array(links, np.int64).reshape(-1, 2).T, len(components))]
+        yield pa.record_batch({"left": components, "right": roots}).filter(components != roots)

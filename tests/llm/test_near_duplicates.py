@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ebbwatch.llm import queries
+from ebbwatch.llm import near_duplicates, queries
 from ebbwatch.llm.arrays import offsets_of, scramble
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
@@ -93,6 +93,24 @@ def test_a_large_loose_group_and_odd_rows_match_brute_force(spark, at_scale):
     assert_same_rows(found, expected)
 
 
+def test_texts_that_are_close_but_unlinked_do_not_travel_in_pairs(spark, monkeypatch):
+    # Any two share 100 of 140 shingles; only the two copies with one more word are linked.
+    tails = [" ".join(f"t{at}x{word}" for word in range(20)) for at in range(400)]
+    rows = [(at, f"{prose(7, 104)} {tail}") for at, tail in enumerate(tails)]
+    rows += [(1000 + at, f"{rows[at][1]} more") for at in (3, 250)]
+    confirmed, travelling = near_duplicates._confirmed, []
+
+    def counted(roles, *rest):
+        travelling.append(roles.count())
+        return confirmed(roles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    expected = brute_force(rows, 5)
+    assert sum(kept for *_, kept in expected) == 400
+    assert_same_rows(group_near_duplicates(documents(spark, rows)), expected)
+    assert sum(travelling) < 15 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*ODD_DOCUMENTS, (950, edited(prose(906, 60_000), range(0, 60_000, 100)), "b")]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
