@@ -3,9 +3,12 @@
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
 that occur on several pages. What they cover is removed, and the unique runs are kept.
 
-A large host is dealt into shards, without loss. A substring on enough of the host's pages is on its
-share of them in at least one shard, whose suffix array nominates it; then all shards count the
-nominees. The pages are shuffled once, and that shuffle is read by all three steps.
+A large host is dealt into shards, which changes no text. Each shard counts its pages per substring,
+the counts are dealt by the substring's hash and summed, and the totals of repeats go back to the
+shards that hold them. The pages are shuffled once, and that shuffle is read by all steps.
+
+Where all of a host's pages mark their article, only sitewide substrings can be removed. Such a one
+is on its share of the pages in at least one shard, which nominates it, and no others are counted.
 """
 
 from collections.abc import Iterator
@@ -36,6 +39,7 @@ from ebbwatch.operators.skew import lookup_join
 from ebbwatch.runtime import materialize
 
 SHARD = ("host", "shard")
+COUNTS_SCHEMA = "host string, shard long, bucket long, substring array<long>, pages array<long>"
 
 
 @dataclass(frozen=True)
@@ -44,22 +48,21 @@ class Boilerplate:
 
     Attributes:
         min_tokens: The shortest one, in words and block marks.
-        min_share: The share of a host's pages that it must be on: always two pages or more, and
-            more pages than the host has shards.
+        min_pages: On how many of a host's pages it must be, whatever the size of the host.
         sitewide_share, sitewide_pages: What it takes inside a marked article, or where a page would
             keep less than ``min_unique_share`` of its words. Such text is mostly quoted or copied.
         shard_bytes: The HTML behind one suffix array.
     """
 
     min_tokens: int = 8
-    min_share: float = 0.01
+    min_pages: int = 2
     sitewide_share: float = 0.5
     sitewide_pages: int = 5
     min_unique_share: float = 0.2
     shard_bytes: int = 4 << 20
 
-    def min_pages(self, host_pages: int, shards: int) -> int:
-        return max(ceil(self.min_share * host_pages), shards + 1)
+    def min_sitewide_pages(self, host_pages: int) -> int:
+        return max(ceil(self.sitewide_share * host_pages), self.sitewide_pages, self.min_pages)
 
 
 def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> DataFrame:
@@ -87,11 +90,12 @@ def extract_main_text(pages: DataFrame, rules: Boilerplate = Boilerplate()) -> D
         lambda shard: _nominate(shard, rules), "host string, shards int, substring long"
     )
     counts = shards.cogroup(_to_every_shard(nominees.distinct()).groupBy(*SHARD)).applyInArrow(
-        lambda shard, named: _count(shard, named, rules),
-        "host string, shards int, substring long, pages long",
+        lambda shard, named: _count(shard, named, rules), COUNTS_SCHEMA
+    )
+    totals = counts.groupBy("host", "bucket").applyInArrow(
+        lambda bucket: _total(bucket, rules), COUNTS_SCHEMA
     )
-    totals = counts.groupBy("host", "shards", "substring").agg(F.sum("pages").alias("pages"))
-    texts = shards.cogroup(_to_every_shard(totals).groupBy(*SHARD)).applyInArrow(
+    texts = shards.cogroup(totals.groupBy(*SHARD)).applyInArrow(
         lambda shard, repeats: _keep_unique(shard, repeats, rules),
         f"{pages.select('page_id', 'url').schema.toNullable().toDDL()}, text string",
     )
@@ -104,11 +108,14 @@ def _to_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(batch.schema.get_field_index("html"), "stream", streams)
 
 
-def _to_every_shard(substrings: DataFrame) -> DataFrame:
-    """A copy of a host's substrings for each of its shards, as one row of lists."""
-    lists = [F.collect_list(name).alias(name) for name in substrings.columns[2:]]
+def _to_every_shard(nominees: DataFrame) -> DataFrame:
+    """A copy of a host's nominees for each of its shards, as one row."""
+    lists = nominees.groupBy("host", "shards").agg(
+        F.collect_list("substring").alias("substring"),
+        F.bool_or(F.col("substring").isNull()).alias("count_all"),
+    )
     shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
-    return substrings.groupBy("host", "shards").agg(*lists).withColumn("shard", shard)
+    return lists.withColumn("shard", shard)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +148,14 @@ class _Stream:
         self.substrings = hash_windows(self.hashes, width).view(np.int64)
         self.fits_page = np.arange(len(self.page)) + width <= self.offsets[self.page + 1]
 
+    def on_pages(self, needed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The substrings that are on at least so many pages, and on how many each is."""
+        order, intervals = suffix_array(self.hashes, self.width)
+        interval = owners_of(intervals)
+        hopeful = np.flatnonzero((np.diff(intervals) >= needed)[interval] & self.fits_page[order])
+        found, pages = _distinct_pages(interval[hopeful], self.page[order[hopeful]])
+        return self.substrings[order[intervals[found[pages >= needed]]]], pages[pages >= needed]
+
     def find(self, substrings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every position at which one of the substrings starts, and which one it is."""
         which = pd.Index(substrings).get_indexer(self.substrings)
@@ -157,26 +172,39 @@ class _Stream:
         return np.diff(offsets_of(flags)[self.offsets])
 
 
-def _of_host(shard: pa.Table, **columns: np.ndarray) -> pa.Table:
-    first_row = np.zeros(len(columns["substring"]), np.int64)
-    return pa.table({name: shard[name].take(first_row) for name in ("host", "shards")} | columns)
-
-
 def _listed(lists: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(lists[name]).to_numpy()
 
 
-def _nominate(shard: pa.Table, rules: Boilerplate) -> pa.Table:
-    """The substrings that are on this shard's part of the pages that the host needs."""
-    stream = _Stream(shard, rules.min_tokens)
-    order, intervals = suffix_array(stream.hashes, rules.min_tokens)
-    shards = shard["shards"][0].as_py()
-    needed = ceil(rules.min_pages(shard["host_pages"][0].as_py(), shards) / shards)
+def _as_lists(
+    host: pa.ChunkedArray, shard: np.ndarray, bucket: np.ndarray, **columns: np.ndarray
+) -> pa.Table:
+    """One row of lists for each pair of a shard and a bucket."""
+    order = np.lexsort((shard, bucket))
+    offsets = run_offsets(shard[order], bucket[order])
+    first = order[offsets[:-1]]
+    keys = {"host": host.take(np.zeros_like(first)), "shard": shard[first], "bucket": bucket[first]}
+    lists = {name: pa.ListArray.from_arrays(offsets, flat[order]) for name, flat in columns.items()}
+    return pa.table(keys | lists)
+
 
-    interval = owners_of(intervals)
-    hopeful = np.flatnonzero((np.diff(intervals) >= needed)[interval] & stream.fits_page[order])
-    found, pages = _distinct_pages(interval[hopeful], stream.page[order[hopeful]])
-    return _of_host(shard, substring=stream.substrings[order[intervals[found[pages >= needed]]]])
+def _is_unmarked(shard: pa.Table) -> np.ndarray:
+    """Which pages have text besides their furniture, but do not mark an article."""
+    has_text = pc.match_substring_regex(shard["stream"], f"{BLOCK_MARK}[^{FURNITURE}]")
+    has_article = pc.match_substring(shard["stream"], f"{BLOCK_MARK}{ARTICLE}")
+    return pc.and_not(has_text, has_article).to_numpy()
+
+
+def _nominate(shard: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The substrings that all of the host's shards must count. A null stands for every one."""
+    host, shards, host_pages = (shard[name][0] for name in ("host", "shards", "host_pages"))
+    needed = ceil(rules.min_sitewide_pages(host_pages.as_py()) / shards.as_py())
+    if needed == 1 or _is_unmarked(shard).any():
+        named = pa.nulls(1, pa.int64())
+    else:
+        named, _ = _Stream(shard, rules.min_tokens).on_pages(needed)
+    keys = {"host": pa.repeat(host, len(named)), "shards": pa.repeat(shards, len(named))}
+    return pa.table(keys | {"substring": named})
 
 
 def _distinct_pages(keys: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,10 +212,28 @@ def _distinct_pages(keys: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _count(shard: pa.Table, nominees: pa.Table, rules: Boilerplate) -> pa.Table:
-    stream, substrings = _Stream(shard, rules.min_tokens), _listed(nominees, "substring")
-    starts, which = stream.find(substrings)
-    found, pages = _distinct_pages(which, stream.page[starts])
-    return _of_host(shard, substring=substrings[found], pages=pages)
+    """This shard's pages per substring, dealt into as many buckets as the host has shards."""
+    stream, shards = _Stream(shard, rules.min_tokens), pc.max(shard["shards"]).as_py() or 1
+    if pc.any(nominees["count_all"]).as_py():
+        substrings, pages = stream.on_pages(rules.min_pages if shards == 1 else 1)
+    else:
+        named = _listed(nominees, "substring")
+        starts, which = stream.find(named)
+        found, pages = _distinct_pages(which, stream.page[starts])
+        substrings = named[found]
+    senders, buckets = shard["shard"].to_numpy()[:1].repeat(len(pages)), substrings % shards
+    return _as_lists(shard["host"], senders, buckets, substring=substrings, pages=pages)
+
+
+def _total(counts: pa.Table, rules: Boilerplate) -> pa.Table:
+    """The host's pages per repeated substring of a bucket, for each shard that holds it."""
+    substrings = _listed(counts, "substring")
+    which, _ = pd.factorize(substrings)
+    pages = np.bincount(which, _listed(counts, "pages")).astype(np.int64)[which]
+    kept = pages >= rules.min_pages
+    rows = owners_of(offsets_of(pc.list_value_length(counts["substring"]).to_numpy()))[kept]
+    keys = (counts[name].to_numpy()[rows] for name in ("shard", "bucket"))
+    return _as_lists(counts["host"], *keys, substring=substrings[kept], pages=pages[kept])
 
 
 def _keep_unique(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> pa.Table:
@@ -204,15 +250,14 @@ def _keep_unique(shard: pa.Table, repeats: pa.Table, rules: Boilerplate) -> pa.T
         runs = np.diff(run_offsets(unique))
         return words & stays_whole[block] | unique & np.repeat(runs >= rules.min_tokens, runs)
 
-    starts, which = stream.find(_listed(repeats, "substring"))
-    pages = _listed(repeats, "pages")[which]
-    host_pages, shards = (pc.max(shard[name]).as_py() or 0 for name in ("host_pages", "shards"))
-    repeated = pages >= rules.min_pages(host_pages, shards)
-    sitewide = pages >= max(rules.sitewide_share * host_pages, rules.sitewide_pages)
-    thorough, cautious = left_by(starts[repeated]), left_by(starts[repeated & sitewide])
+    substrings, first = np.unique(_listed(repeats, "substring"), return_index=True)
+    starts, which = stream.find(substrings)
+    pages = _listed(repeats, "pages")[first[which]]
+    sitewide = pages >= rules.min_sitewide_pages(pc.max(shard["host_pages"]).as_py() or 0)
+    thorough, cautious = left_by(starts), left_by(starts[sitewide])
 
     enough = np.maximum(rules.min_unique_share * stream.per_page(cautious), 1)
-    is_unmarked = stream.per_page(zones[block] == ARTICLE) == 0
+    is_unmarked = _is_unmarked(shard)
     choices = [is_unmarked & (stream.per_page(thorough) >= enough), stream.per_page(cautious) > 0]
     kept = np.select([choice[stream.page] for choice in choices], [thorough, cautious], words)
     lists = pa.ListArray.from_arrays(offsets_of(kept)[stream.offsets], stream.tokens.filter(kept))

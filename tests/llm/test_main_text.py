@@ -69,6 +69,33 @@ def test_repeats_alone_reveal_a_template_however_the_host_is_sharded(spark, at_s
     )
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
+def test_a_notice_on_a_few_pages_of_a_large_host_goes(spark, at_scale, shard_bytes):
+    articles = [f"start{at} {prose(at, 30)} end{at}" for at in range(400)]
+    notices = [prose(3000, 12)] * 2 + [prose(3001, 12)] * 3 + [""] * 395
+    rows = [
+        (at, f"http://a.example/{at}", f"<div>{notices[at]}</div><div>{articles[at]}</div>")
+        for at in range(400)
+    ]
+    pages = local_frame(spark, rows, PAGE_SCHEMA)
+    found = extract_main_text(pages, Boilerplate(shard_bytes=shard_bytes))
+    assert_same_rows(found.select("page_id", "text"), enumerate(articles))
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 3000, 200])
+def test_marked_pages_count_towards_repeats_however_the_host_is_sharded(spark, shard_bytes):
+    texts = [f"a{at} {prose(at, 30)} z{at}" for at in range(41)]
+    rows = [
+        (at, f"http://{'ab'[at % 2]}.example/", f"<article><p>{text}<p>{prose(98, 10)}</article>")
+        for at, text in enumerate(texts[:40])
+    ]
+    # The only unmarked page carries one of its host's articles as a teaser.
+    rows.append((40, "http://a.example/", f"<div>{texts[40]}</div><div>{texts[0]}</div>"))
+    pages = local_frame(spark, rows, PAGE_SCHEMA)
+    found = extract_main_text(pages, Boilerplate(shard_bytes=shard_bytes))
+    assert_same_rows(found.select("page_id", "text"), enumerate(texts))
+
+
 def test_an_article_loses_sitewide_lines_but_not_quoted_passages(spark):
     texts = [f"a{at} {prose(at, 30)} z{at}" + f" {prose(99, 50)}" * (at < 3) for at in range(10)]
     rows = [
