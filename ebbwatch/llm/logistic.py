@@ -1,10 +1,20 @@
 """Logistic regression with an elastic net, for a sample that fits in one task."""
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from ebbwatch.llm.arrays import run_offsets, spans
+
 SWEEPS = 4
+BLOCK_CELLS = 1 << 16
+
+
+def _blocks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of columns of about ``BLOCK_CELLS`` cells, to bound the arrays made from them."""
+    return pairwise(run_offsets(np.cumsum(sizes + 64) // BLOCK_CELLS).tolist())
 
 
 class Sparse(NamedTuple):
@@ -15,20 +25,42 @@ class Sparse(NamedTuple):
     rows: np.ndarray
     values: np.ndarray
 
-    def columns(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The rows and values of each column, after a column of ones for the intercept."""
-        rows, values = (np.split(part, self.offsets)[1:-1] for part in (self.rows, self.values))
-        return [(np.arange(self.height), np.ones(self.height)), *zip(rows, values, strict=True)]
+    def column(self, at: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and values of a column, counted after a column of ones for the intercept."""
+        if not at:
+            return np.arange(self.height), np.ones(self.height)
+        cells = slice(self.offsets[at - 1], self.offsets[at])
+        return self.rows[cells].astype(np.intp), self.values[cells].astype(float)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        products = np.repeat(weights[1:], np.diff(self.offsets)) * self.values
-        return weights[0] + np.bincount(self.rows, products, self.height)
+        used, margins = np.flatnonzero(weights[1:]), np.full(self.height, weights[0])
+        starts, sizes, slopes = self.offsets[used], np.diff(self.offsets)[used], weights[used + 1]
+        for first, end in _blocks(sizes):
+            cells = spans(starts[first:end], sizes[first:end])
+            products = np.repeat(slopes[first:end], sizes[first:end]) * self.values[cells]
+            np.add.at(margins, self.rows[cells], products)
+        return margins
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _movable(matrix: Sparse, weights: np.ndarray, errors: np.ndarray, l1: float) -> Iterator[int]:
+    """The weights that the penalty does not hold at zero.
+
+    Every column is tested, a block at a time, on the errors as they stand when its turn comes.
+    """
+    yield 0
+    for first, end in _blocks(np.diff(matrix.offsets)):
+        offsets = matrix.offsets[first : end + 1]
+        cells = slice(offsets[0], offsets[-1])
+        sums = np.append(0, np.cumsum(errors.take(matrix.rows[cells]) * matrix.values[cells]))
+        is_pulled = np.abs(np.diff(sums[offsets - offsets[0]])) > l1
+        is_used = weights[first + 1 : end + 1] != 0
+        yield from (first + 1 + np.flatnonzero(is_pulled | is_used)).tolist()
+
+
 def fit_logistic(
     matrix: Sparse, labels: np.ndarray, l1: float, l2: float, steps: int
 ) -> np.ndarray:
@@ -42,15 +74,15 @@ def fit_logistic(
         penalty = l1 * np.abs(slopes).sum() + l2 * slopes @ slopes / 2
         return (np.logaddexp(0, margins) - labels * margins).sum() + penalty
 
-    columns = matrix.columns()
-    weights = np.zeros(len(columns))
+    weights = np.zeros(len(matrix.offsets))
     for _ in range(steps):
         chances = sigmoid(matrix.margins(weights))
         errors, curvature = chances - labels, chances * (1 - chances) + 1e-9
         proposal = weights.copy()
         for sweep in range(SWEEPS):
-            for at in np.flatnonzero(proposal).tolist() if sweep else range(len(columns)):
-                rows, values = columns[at]
+            used = np.flatnonzero(proposal).tolist()
+            for at in used if sweep else _movable(matrix, proposal, errors, l1):
+                rows, values = matrix.column(at)
                 bent = curvature[rows] * values
                 pull = proposal[at] * (bent @ values) - errors[rows] @ values
                 shrunk = np.sign(pull) * max(abs(pull) - l1 * (at > 0), 0)

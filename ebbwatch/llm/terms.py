@@ -19,6 +19,8 @@ SEPARATOR, LETTER, SIGN = range(3)
 # distinct words, which tells abuse from the innocent uses that any long text has.
 RATE_WORDS = 200
 
+TEXTS_PER_SORT = 2048
+
 TERMS_SCHEMA = "terms array<int>, scale double"
 
 
@@ -73,15 +75,29 @@ def features(
     places: pa.ListArray, scale: pa.Array, vocabulary_size: int, earlier: Sequence[np.ndarray]
 ) -> Sparse:
     """Columns for each term's presence, then for each term's rate, then for the earlier scores."""
-    everyone = np.arange(len(places))
-    owners = np.repeat(everyone, places.value_lengths())
-    cells = places.flatten().to_numpy().astype(np.int64) << 32 | owners
+    parts = [_cells(places, scale, first) for first in range(0, len(places), TEXTS_PER_SORT)]
+    sizes = np.zeros(vocabulary_size, np.int64)
+    for terms, counts, _, _ in parts:
+        sizes[terms] += counts
+    offsets = offsets_of(np.concatenate([sizes, sizes, np.full(len(earlier), len(places))]))
+    rows, values = np.empty(offsets[-1], np.int32), np.ones(offsets[-1], np.float32)
+    free, to_rate = offsets[:vocabulary_size].copy(), offsets[vocabulary_size]
+    for terms, counts, owners, rates in parts:
+        cells = spans(free[terms], counts)
+        rows[cells], rows[cells + to_rate], values[cells + to_rate] = owners, owners, rates
+        free[terms] += counts
+    for start, scores in zip(offsets[2 * vocabulary_size : -1], earlier, strict=True):
+        cells = slice(start, start + len(places))
+        rows[cells], values[cells] = np.arange(len(places)), scores
+    return Sparse(len(places), offsets, rows, values)
+
+
+def _cells(places: pa.ListArray, scale: pa.Array, first: int) -> tuple[np.ndarray, ...]:
+    """For a stretch of texts: its terms, how many texts hold each, and those texts and rates."""
+    part = places.slice(first, TEXTS_PER_SORT)
+    owners = np.repeat(first + np.arange(len(part)), part.value_lengths())
+    cells = part.flatten().to_numpy().astype(np.int64) << 32 | owners
     cells, counts = np.unique(cells, return_counts=True)
-    rows, sizes = cells.astype(np.int32), np.bincount(cells >> 32, minlength=vocabulary_size)
-    rates = counts * scale.to_numpy()[rows]
-    return Sparse(
-        height=len(places),
-        offsets=offsets_of([*sizes, *sizes, *map(len, earlier)]),
-        rows=np.concatenate([rows, rows, *[everyone for _ in earlier]], dtype=np.int32),
-        values=np.concatenate([np.ones(len(rows)), rates, *earlier], dtype=np.float32),
-    )
+    rows, runs = cells.astype(np.int32), run_offsets(cells >> 32)
+    rates = (counts * scale.to_numpy()[rows]).astype(np.float32)
+    return cells[runs[:-1]] >> 32, np.diff(runs), rows, rates

@@ -32,13 +32,12 @@ class Training:
     Attributes:
         max_examples: The most labelled documents to fit on, chosen by a seeded hash of their ids.
         folds: Into how many parts they are split for the out-of-fold probabilities.
-        max_terms: Each model sees the terms that its own examples tie most closely to its category.
-        l1, l2: Penalties. The first zeroes the chance weights that a very long text would add up.
+        l1, l2: Penalties. The first chooses among all the terms that lean towards a category, and
+            zeroes the chance weights that a very long text would add up.
     """
 
     max_examples: int = 40_000
     folds: int = 3
-    max_terms: int = 1024
     l1: float = 0.24
     l2: float = 0.06
     iterations: int = 20
@@ -204,8 +203,10 @@ def _fit_link(
     seen, total = positive + negative, positives + negatives
     excess = positive * negatives - negative * positives
     evidence = F.try_divide(excess, F.sqrt(seen * (total - seen)))
-    telling = tallies.where(evidence > 0).orderBy(evidence.desc(), "term").select("term")
-    vocabulary = [term for (term,) in telling.take(training.max_terms)]
+    # The solver takes the terms in this order, so the most telling ones get their weights first.
+    telling = tallies.where(evidence > 0).select("term", evidence.alias("evidence")).toArrow()
+    order = [("evidence", "descending"), ("term", "ascending")]
+    vocabulary = telling.sort_by(order)["term"].to_numpy()
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,13 +218,16 @@ def _fit_link(
         matrix = features(rows["terms"], rows["scale"], len(vocabulary), _earlier(rows, place))
         labels = rows[f"y_{place}"].cast("double").to_numpy()
         weights = fit_logistic(matrix, labels, training.l1, training.l2, training.iterations)
-        yield pa.record_batch({"weights": [weights]})
+        # A term with no weight for its presence or its rate changes no score.
+        used = weights[1 : 1 + 2 * len(vocabulary)].reshape(2, -1).any(axis=0)
+        kept = np.concatenate([[True], used, used, np.ones(place, bool)])
+        yield pa.record_batch({"vocabulary": [vocabulary[used]], "weights": [weights[kept]]})
 
     # One task takes the whole sample, once that is cut down to the vocabulary.
     labelled = examples.where(F.col(f"y_{place}").isNotNull() & F.col("fold").isin(folds))
     sample = labelled.mapInArrow(narrow, labelled.schema).repartition(1)
-    (fitted,) = sample.mapInArrow(fit, "weights array<double>").collect()
-    return LinearModel(vocabulary, fitted.weights)
+    (fitted,) = sample.mapInArrow(fit, "vocabulary array<int>, weights array<double>").collect()
+    return LinearModel(fitted.vocabulary, fitted.weights)
 
 
 def _earlier(examples: pa.RecordBatch, place: int) -> list[np.ndarray]:

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,17 @@ def test_a_later_model_leans_on_the_earlier_category(spark):
     assert second.weights[-1] > 0.5
 
 
+def test_every_insult_of_a_wide_vocabulary_is_learnt(spark):
+    # The 2,197 three-letter insults are made up for the test. Each is in four labelled texts.
+    insults = ["".join(letters) for letters in product("bcdfghjkqvwxz", repeat=3)]
+    words = insults * 4 + [""] * 20_000
+    docs = documents(spark, [(at, f"note {at} {word}") for at, word in enumerate(words)])
+    labels = [(at, None, int(bool(word))) for at, word in enumerate(words)]
+    fitted = fit_chain(docs, local_frame(spark, labels, LABEL_SCHEMA), ["toxic"], QUICK)
+    unseen = documents(spark, enumerate(f"note {word}" for word in ["", *insults]))
+    assert_same_rows(fitted.drop_flagged(unseen, "toxic").select("doc_id"), [(0,)])
+
+
 def test_the_solver_finds_the_optimum_that_spark_ml_finds(spark):
     generator = np.random.default_rng(0)
     values = generator.normal(size=(200, 4))
