@@ -1,21 +1,36 @@
 """Songs that share the most listeners with a user's favourite, exactly.
 
 Shared listeners are counted by pairing the favourites that a listener has played with all their
-songs. A shared account that has played the whole catalogue would pair everything with everything,
-so the heaviest accounts are kept out of that join. Each song carries a bit for each of them
-instead, and songs that only they connect are ranked by those bits and by title.
+songs. Those pairs far outnumber the plays, so they are never shuffled. The catalogue is dealt into
+*stripes*, and the favourites of one stripe meet the songs of another in a *tile*. Each listen goes
+to one row and one column of tiles, and only the leading songs of each favourite leave a tile.
+
+A shared account that has played the whole catalogue would still pair everything with everything.
+A tile therefore ranks the songs of its heaviest accounts once for all their favourites.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import cache
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbwatch.operators.ordering import with_running_totals
 from ebbwatch.operators.skew import lookup_join, top_per_group
-from ebbwatch.runtime import materialize
+from ebbwatch.runtime import materialize, tasks_for
 
 HEAVY_ACCOUNTS = 4
 MIN_HEAVY_SONGS = 1_000
-RANKING_PARTS = 32
+
+# More stripes shuffle each listen more often, so they are added only to keep a tile within memory.
+MIN_STRIPES = 8
+STRIPE_LISTENS = 16_000_000
+
+COUNTS = pa.schema(dict.fromkeys(["favourite_no", "song_no", "shared"], pa.int64()))
 
 
 def unheard_neighbours(
@@ -29,21 +44,29 @@ def unheard_neighbours(
         listens: A stored table of distinct ``user_id`` and ``song``.
         favourites: One ``favourite`` per ``user_id``.
     """
-    heard = materialize(listens.groupBy("user_id").count(), "songs-per-user")
-    heaviest = heard.where(F.col("count") >= min_heavy_songs).orderBy(F.desc("count"), "user_id")
-    heavy = [row.user_id for row in heaviest.take(HEAVY_ACCOUNTS)]
+    favourites = materialize(favourites.select("user_id", "favourite"), "favourites")
+    known = lookup_join(listens.select("user_id", "song"), favourites, ["user_id"])
+    known = materialize(known, "known-songs")
 
     # A user needs no more of their favourite's ranking than the songs they know, and the new ones.
-    users = favourites.join(heard, "user_id").withColumn("depth", F.col("count") + size)
-    users = materialize(users.select("user_id", "favourite", "depth"), "favourites")
-    depths = materialize(users.groupBy("favourite").agg(F.max("depth").alias("depth")), "depths")
-    shared = _shared_listeners(listens, depths, heavy)
-    shared = lookup_join(shared, depths, ["favourite"], skewed_like=users)
-    ranking = _leading(shared, "favourite", [F.desc("shared"), F.col("song")]).drop("depth")
+    users = known.groupBy("user_id", "favourite").agg((F.count("*") + size).alias("depth"))
+    depths = users.groupBy(F.col("favourite").alias("song")).agg(F.max("depth").alias("depth"))
+    catalogue = materialize(_numbered_titles(listens).join(depths, "song", "left"), "catalogue")
+
+    by_shared = Window.partitionBy("favourite_no").orderBy(F.desc("shared"), "song_no")
+    sought = catalogue.dropna(subset="depth").toDF("favourite", "favourite_no", "depth")
+    ranking = (
+        _shared_listeners(listens, catalogue, min_heavy_songs)
+        .withColumn("rank", F.row_number().over(by_shared))
+        .join(sought, "favourite_no")
+        .where(F.col("rank") <= F.col("depth"))
+    )
+    ranking = materialize(ranking.select("favourite", "rank", "song_no"), "neighbours")
+    ranking = lookup_join(ranking, catalogue.drop("depth"), ["song_no"])
 
     wanted = users.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
     offers = wanted.join(ranking, ["favourite", "rank"])
-    unheard = offers.join(listens, ["user_id", "song"], "left_anti")
+    unheard = offers.join(known, ["user_id", "song"], "left_anti")
     return (
         top_per_group(unheard, ["user_id"], ["rank"], size)
         .groupBy("user_id")
@@ -51,45 +74,93 @@ def unheard_neighbours(
     )
 
 
-def _shared_listeners(listens: DataFrame, depths: DataFrame, heavy: list[str]) -> DataFrame:
+def _numbered_titles(listens: DataFrame) -> DataFrame:
+    """Each ``song`` with a ``song_no`` from 0, in the order of the titles."""
+    titles = listens.select("song").distinct().withColumn("songs", F.lit(1))
+    numbered = with_running_totals(titles, [], ["song"], ["songs"])
+    return numbered.select("song", F.col("songs_before").cast("int").alias("song_no"))
+
+
+def _shared_listeners(listens: DataFrame, catalogue: DataFrame, min_heavy_songs: int) -> DataFrame:
     """The listeners ``shared`` by each favourite and each song that can be within its ``depth``."""
-    is_heavy = F.col("user_id").isin(heavy)
-    ordinary = listens.where(~is_heavy).select("user_id", "song")
-    fans = lookup_join(ordinary.toDF("user_id", "favourite"), depths, ["favourite"], "left_semi")
-    pairs = fans.join(ordinary, "user_id").select("favourite", "song", F.lit(1).alias("shared"))
-    if not heavy:
-        return pairs.groupBy("favourite", "song").agg(F.sum("shared").alias("shared"))
-
-    bit = F.coalesce(*[F.when(F.col("user_id") == user, 1 << at) for at, user in enumerate(heavy)])
-    masks = listens.where(is_heavy).groupBy("song").agg(F.bit_or(bit).alias("mask"))
-    masks = materialize(masks, "heavy-listeners")
-    own_masks = masks.toDF("favourite", "own_mask")
-
-    # Among songs with the same bits and no ordinary listener in common, the first titles win.
-    wanted = (
-        depths.join(own_masks, "favourite")
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(heavy) - 1))))
-        .where(F.col("mask").bitwiseAND(F.col("own_mask")) != 0)
-        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+    spark, total = listens.sparkSession, listens.count()
+    stripes = max(MIN_STRIPES, ceil(total / STRIPE_LISTENS))
+    stripe, is_favourite = F.col("song_no") % stripes, F.col("depth").isNotNull()
+
+    playlists = (
+        lookup_join(listens, catalogue, ["song"])
+        .select("user_id", "song_no", is_favourite.alias("is_favourite"))
+        .repartition(tasks_for(spark, total), "user_id")
+        .groupBy("user_id", stripe.alias("stripe"))
+        .agg(
+            F.collect_list(F.when(F.col("is_favourite"), F.col("song_no"))).alias("favourites"),
+            F.collect_list("song_no").alias("songs"),
+        )
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("stripe", "favourites", "songs")).alias("parts"))
+        .select(F.explode("parts").alias("row"), "parts")
+        .where(F.size("row.favourites") > 0)
+        .select("row", F.explode("parts").alias("column"))
+        .select(
+            (F.col("row.stripe") * stripes + F.col("column.stripe")).alias("tile"),
+            "row.favourites",
+            "column.songs",
+        )
     )
-    songs = masks.withColumn("songs", F.lit(1))
-    by_title = with_running_totals(songs, ["mask"], ["song"], ["songs"])
-    first_titles = wanted.join(by_title.withColumnRenamed("songs_before", "rank"), ["mask", "rank"])
-
-    counts = (
-        pairs.union(first_titles.select("favourite", "song", F.lit(0)))
-        .groupBy("favourite", "song")
-        .agg(F.sum("shared").alias("shared"))
+    row_of_tiles = F.explode(F.sequence(stripe * stripes, (stripe + 1) * stripes - 1))
+    depths = catalogue.where(is_favourite).select(row_of_tiles.alias("tile"), "song_no", "depth")
+
+    def count_tile(playlists: pa.Table, depths: pa.Table) -> pa.Table:
+        leading = _leading_songs(playlists, depths, min_heavy_songs / stripes)
+        return pa.Table.from_batches(leading, COUNTS).combine_chunks()
+
+    tasks = min(stripes**2, tasks_for(spark, total))
+    left, right = (
+        rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (playlists, depths)
     )
-    counts = lookup_join(counts, masks, ["song"], "left", skewed_like=masks)
-    counts = lookup_join(counts, own_masks, ["favourite"], "left", skewed_like=fans)
-    heavy_shared = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("own_mask"))), F.lit(0))
-    return counts.select("favourite", "song", (F.col("shared") + heavy_shared).alias("shared"))
-
-
-def _leading(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
-    """The first ``depth`` songs of each group with their ``rank``, cut in parts, then together."""
-    for window in ([group, F.pmod(F.xxhash64("song"), RANKING_PARTS)], [group]):
-        rank = F.row_number().over(Window.partitionBy(*window).orderBy(*order))
-        rows = rows.withColumn("rank", rank).where(F.col("rank") <= F.col("depth"))
-    return rows
+    return left.cogroup(right).applyInArrow(count_tile, from_arrow_schema(COUNTS))
+
+
+def _leading_songs(
+    playlists: pa.Table, depths: pa.Table, min_heavy_songs: float
+) -> Iterator[pa.RecordBatch]:
+    """The first ``depth`` songs of each favourite in a tile, which has one row per listener.
+
+    Favourites are counted one at a time, so memory never exceeds a few times the tile's listens.
+    """
+    if not playlists.num_rows:
+        return
+    songs, favourites = (playlists[name].combine_chunks() for name in ("songs", "favourites"))
+    depth_of = dict(zip(depths["song_no"].to_pylist(), depths["depth"].to_pylist(), strict=True))
+
+    lengths = songs.value_lengths().to_numpy()
+    is_heavy = lengths >= min_heavy_songs
+    is_heavy[np.argsort(lengths)[:-HEAVY_ACCOUNTS]] = False
+
+    def count(listeners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(songs.take(listeners).flatten().to_numpy(), return_counts=True)
+
+    catalogue_size = songs.flatten().to_numpy().max() + 1
+
+    @cache
+    def count_heavy(*listeners: int) -> tuple[np.ndarray, np.ndarray]:
+        played, shared = count(np.array(listeners, np.int64))
+        by_song = np.zeros(catalogue_size, np.int8)
+        by_song[played] = shared
+        return played[np.argsort(-shared, kind="stable")], by_song
+
+    numbers = favourites.flatten().to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    numbers, fans = numbers[order], favourites.value_parent_indices().to_numpy()[order]
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    for favourite, own in zip(numbers[starts], np.split(fans, starts[1:]), strict=True):
+        depth = depth_of[favourite]
+        played, ordinary = count(own[~is_heavy[own]])
+        heavy_ranking, heavy = count_heavy(*own[is_heavy[own]])
+        # A song that shares no ordinary listener can lead only if it leads among the heavy ones.
+        others = np.setdiff1d(heavy_ranking[:depth], played, assume_unique=True)
+        candidates = np.concatenate([played, others])
+        shared = np.concatenate([ordinary + heavy[played], heavy[others]])
+        best = np.lexsort((candidates, -shared))[:depth]
+        columns = [np.full(len(best), favourite), candidates[best], shared[best]]
+        yield pa.record_batch([column.astype(np.int64) for column in columns], schema=COUNTS)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from math import ceil
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENCY_SETTING = "spark.ebbwatch.concurrentJobs"
 DEFAULT_CONCURRENCY = 8
+TASK_ROWS_SETTING = "spark.ebbwatch.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folder_lock = threading.Lock()
@@ -51,6 +54,12 @@ def state_partitions(spark: SparkSession) -> int:
     return shuffle_partitions(spark)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core, and to keep each one's share of some rows bounded."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, ceil(rows / task_rows))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only local mode may go without the setting."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

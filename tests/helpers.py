@@ -1,7 +1,9 @@
 """Comparing tables without regard to row order, and brute-force building blocks."""
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -97,6 +99,36 @@ def rows_scanned(table: DataFrame) -> int:
     return sum(scan.apply("numOutputRows").value() for scan in metrics)
 
 
+def task_metrics(spark: SparkSession, action: Callable[[], Any]) -> pd.DataFrame:
+    """Run an action, and return what each of its tasks read and shuffled, from an event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{name}", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "tasks").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    names = {
+        "Shuffle Read Metrics.Total Records Read": "rows_received",
+        "Shuffle Write Metrics.Shuffle Records Written": "rows_shuffled",
+        "Shuffle Write Metrics.Shuffle Bytes Written": "bytes_shuffled",
+        "Output Metrics.Records Written": "rows_written",
+    }
+    return pd.json_normalize(tasks)[list(names)].rename(columns=names)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -28,6 +28,7 @@ from tests.helpers import (
     clean_log,
     files_in,
     history_frame,
+    task_metrics,
     roc_auc,
     weighted_f1,
 )
@@ -145,3 +146,23 @@ def test_offers_are_exact_when_heavy_accounts_are_kept_out_of_the_join(spark):
         min_heavy_songs=20,
     )
     assert_same_rows(offers, expected)
+
+
+def test_offers_are_found_without_shuffling_pairs_of_songs(spark, at_scale):
+    random, catalogue = Random(3), [f"song {number}" for number in range(2_000)]
+    played = {f"keen {user}": random.sample(catalogue, 300) for user in range(60)}
+    favourites = [(str(user), song) for user, song in enumerate(catalogue[:600])]
+    played |= {user: [song] for user, song in favourites}
+    expected = []
+    for user, own in favourites:
+        shared = Counter(song for songs in played.values() if own in songs for song in songs)
+        if unheard := sorted(set(shared) - {own}, key=lambda song: (-shared[song], song)):
+            expected.append((user, unheard[:3]))
+
+    listens = [(user, song) for user, songs in played.items() for song in songs]
+    tables = (
+        local_frame(spark, listens, "user_id string, song string"),
+        local_frame(spark, favourites, "user_id string, favourite string"),
+    )
+    tasks = task_metrics(spark, lambda: assert_same_rows(unheard_neighbours(*tables), expected))
+    assert tasks.rows_shuffled.sum() < 10 * len(listens)
