@@ -1,19 +1,24 @@
 """A table of labelled events, divided by UTC day, that holds each event once.
 
 Copies of an event share its day, so a delivery is compared only with the days that it touches.
+Of those days only fingerprints are shuffled, and the delivery itself once, on its way to the files.
 A cancellation, by contrast, changes the label on a user's whole history. Rewriting that is a step
 of its own, ``relabel``, which can follow many deliveries; until then, reading corrects the labels.
 """
 
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Collection
+from functools import partial, reduce
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import utc_date
 from ebbwatch.operators.events import churners, with_churn
-from ebbwatch.operators.skew import fits_broadcast, lookup_join
-from ebbwatch.runtime import collect_bounded, temporary_table
+from ebbwatch.operators.skew import fits_broadcast, lookup_join, split_off_hot
+from ebbwatch.runtime import collect_bounded, local_frame, materialize, scratch_scope, tasks_for
 from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources.store import DAY, Snapshot, Store, Table, day_name
 
@@ -23,6 +28,7 @@ CHURNERS = Table("churners")
 UNRELABELLED = Table("unrelabelled")
 
 MAX_DAYS = 100_000
+FINGERPRINT = "fingerprint"
 
 
 def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
@@ -38,26 +44,67 @@ def _merge(events: DataFrame, snapshot: Snapshot) -> None:
     known = snapshot.read_or_empty(CHURNERS, like=cancelled)
     new_churners = snapshot.write(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
 
-    dated = events.withColumn(DAY, utc_date(F.col("ts_ms")))
-    delivered = _first_copies(dated)
+    delivered = events.select(*EVENT_COLUMNS, utc_date(F.col("ts_ms")).alias(DAY), "received_at")
+    days = _days(delivered)
     if EVENTS not in snapshot:
-        snapshot.write(EVENTS, with_churn(delivered, new_churners, skewed_like=events))
+        _write_first_copies(snapshot, delivered, days)
         return
 
     snapshot.write(UNRELABELLED, new_churners)
-    same_days = snapshot.read_days(EVENTS, _days(dated))
-    with temporary_table(_changes(delivered, same_days), "event-changes") as changes:
+    with scratch_scope(events.sparkSession):
+        changes = _changes(delivered, _likely_copies(snapshot.read_days(EVENTS, days), delivered))
         rows = changes.drop("predates_stored")
         # Only a delivery merged out of order can predate a stored copy; its day is written again.
         if predated := _days(changes.where("predates_stored")):
             stored = snapshot.read_days(EVENTS, predated).drop("churn")
-            rows = _first_copies(rows.unionByName(stored))
+            rows, days = rows.unionByName(stored), days + _days(stored)
             snapshot.forget_days(EVENTS, predated)
-        snapshot.write(EVENTS, with_churn(rows, snapshot.read(CHURNERS)))
+        _write_first_copies(snapshot, rows, days)
+
+
+def _write_first_copies(snapshot: Snapshot, events: DataFrame, days: Counter[str]) -> None:
+    """Label and store each event once. One shuffle brings both copies and days together.
+
+    The ``days`` are laid end to end by their sizes and cut into equal tasks. An event's fingerprint
+    gives it a position within its day, so a large day is split and small ones share a task.
+    """
+    spark = events.sparkSession
+    tasks = tasks_for(spark, days.total())
+    spans = zip(days, days.values(), accumulate(days.values(), initial=0), strict=False)
+    spans = F.broadcast(local_frame(spark, spans, "day string, size bigint, start bigint"))
+    position = F.col("start") + F.pmod(FINGERPRINT, "size")
+    task = (position * tasks / max(days.total(), 1)).cast("int")
+
+    # An event that was sent very often would fill one task, so its copies are dropped beforehand.
+    ordinary, repeated = split_off_hot(_fingerprinted(events), [FINGERPRINT])
+    thinned = ordinary.unionByName(_first_copies(repeated))
+    dealt = (
+        with_churn(thinned, snapshot.read(CHURNERS), skewed_like=events)
+        .join(spans, day_name() == F.col("day"), "left")
+        .select(*events.columns, "churn", task.alias("task"))
+        .repartitionById(tasks, "task")
+    )
+    rows = _first_copies(dealt).select(*events.columns, "churn")
+    snapshot.write(EVENTS, rows.sortWithinPartitions(DAY, "user_id", "ts_ms"), days_together=True)
 
 
 def _first_copies(events: DataFrame) -> DataFrame:
-    return events.groupBy(*EVENT_COLUMNS, DAY).agg(F.min("received_at").alias("received_at"))
+    others = [name for name in events.columns if name != "received_at"]
+    return events.groupBy(*others).agg(F.min("received_at").alias("received_at"))
+
+
+def _fingerprinted(events: DataFrame) -> DataFrame:
+    """Add a hash that copies share. Different events may share it too."""
+    return events.withColumn(FINGERPRINT, F.xxhash64(*EVENT_COLUMNS))
+
+
+def _likely_copies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored events that have the fingerprint of a delivered one."""
+    stored, sent = _fingerprinted(stored), _fingerprinted(delivered).select(FINGERPRINT).distinct()
+    shared = stored.select(FINGERPRINT).join(sent, FINGERPRINT, "left_semi")
+    copies = lookup_join(stored, materialize(shared, "fingerprints"), [FINGERPRINT], "left_semi")
+    copies = materialize(copies.select(*EVENT_COLUMNS, "received_at"), "event-copies")
+    return F.broadcast(copies) if fits_broadcast(copies) else copies
 
 
 def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -71,9 +118,10 @@ def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _days(events: DataFrame) -> list[str]:
-    days = events.select(day_name()).distinct()
-    return [day for (day,) in collect_bounded(days, MAX_DAYS, "event days")]
+def _days(events: DataFrame) -> Counter[str]:
+    """The days of some events in order, each with its number of rows."""
+    days = collect_bounded(events.groupBy(day_name()).count(), MAX_DAYS, "event days")
+    return Counter(dict(sorted(days)))
 
 
 def relabel(store: Store) -> None:
@@ -87,12 +135,28 @@ def _relabel(snapshot: Snapshot) -> None:
     users = snapshot.read(UNRELABELLED)
     retained = snapshot.read(EVENTS).where(F.col("churn") == 0)
     if days := _days(lookup_join(retained, users, ["user_id"], "left_semi")):
-        outdated = snapshot.read_days(EVENTS, days)
+        outdated = _read_in_small_tasks(snapshot, days)
         snapshot.forget_days(EVENTS, days)
         snapshot.write(EVENTS, _mark_churned(outdated, users), days_together=fits_broadcast(users))
     snapshot.forget(UNRELABELLED)
 
 
+def _read_in_small_tasks(snapshot: Snapshot, days: Collection[str]) -> DataFrame:
+    """Some stored days, in tasks that a writer can sort in memory.
+
+    Spark spreads each scan over all cores, so a scan takes as many days as give each core a task.
+    """
+    events = snapshot.read_days(EVENTS, days)
+    spark, sizes = events.sparkSession, _days(events)
+    total = sizes.total()
+    scans = ceil(tasks_for(spark, total) / spark.sparkContext.defaultParallelism)
+    days_by_scan = defaultdict(list)
+    for day, start in zip(sizes, accumulate(sizes.values(), initial=0), strict=False):
+        days_by_scan[start * scans // total].append(day)
+    parts = [snapshot.read_days(EVENTS, some) for some in days_by_scan.values()]
+    return reduce(DataFrame.union, parts)
+
+
 def _mark_churned(events: DataFrame, users: DataFrame) -> DataFrame:
     marked = with_churn(events.withColumnRenamed("churn", "stored_churn"), users)
     return marked.withColumn("churn", F.greatest("churn", "stored_churn")).drop("stored_churn")

@@ -12,7 +12,7 @@ from ebbwatch.jobs import event_store, feature_store, report_store
 from ebbwatch.operators.events import label_rows
 from ebbwatch.operators.features import build_features
 from ebbwatch.operators.reports import page_report
-from ebbwatch.runtime import local_frame
+from ebbwatch.runtime import TASK_ROWS_SETTING, local_frame
 from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources import store as store_module
 from ebbwatch.sources.archive import deliveries_by_arrival
@@ -25,6 +25,7 @@ from tests.helpers import (
     rows_scanned,
     settings,
     stop_at_commit,
+    task_metrics,
 )
 
 
@@ -117,6 +118,58 @@ def test_relabelling_rewrites_only_the_days_of_new_churners(spark, tmp_path):
     ]
 
 
+def long_history(days, per_day):
+    random = Random(6)
+    return [
+        Event(str(at % 50), ts_ms=START_MS + day * DAY_MS + at, song=random.randbytes(40).hex())
+        for day in range(days)
+        for at in range(per_day)
+    ]
+
+
+def test_an_event_is_shuffled_once_and_not_again_by_later_deliveries(spark, tmp_path):
+    store, history = Store(spark, str(tmp_path)), long_history(days=2, per_day=5_000)
+    old, late = events_of(spark, history), events_of(spark, [history[-1], Event("late")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        first = task_metrics(spark, partial(event_store.merge_delivery, store, "a", old))
+        second = task_metrics(spark, partial(event_store.merge_delivery, store, "b", late))
+    assert first.rows_shuffled.sum() < 1.1 * len(history)
+    assert second.bytes_shuffled.sum() < 0.2 * first.bytes_shuffled.sum()
+    assert_same_rows(event_store.read_events(store).drop(DAY), labelled_once_each(old.union(late)))
+
+
+def test_a_long_history_is_stored_and_relabelled_in_small_tasks(spark, tmp_path):
+    store, cores = Store(spark, str(tmp_path)), spark.sparkContext.defaultParallelism
+    old = events_of(spark, long_history(days=4, per_day=100 * cores))
+    cancellation = events_of(spark, [Event("7", page=CANCELLED)])
+
+    def merge_and_relabel():
+        event_store.merge_delivery(store, "a", old)
+        event_store.merge_delivery(store, "b", cancellation)
+        event_store.relabel(store)
+
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        assert task_metrics(spark, merge_and_relabel).rows_written.max() < 300
+    stored = store.latest().read(event_store.EVENTS).select(*EVENT_COLUMNS, "received_at", "churn")
+    assert_same_rows(stored, labelled_once_each(old.union(cancellation)))
+
+
+def test_an_event_sent_very_often_fills_no_task(spark, at_scale, tmp_path):
+    store, events = Store(spark, str(tmp_path)), events_of(spark, [Event()] * 5_000 + [Event("2")])
+    tasks = task_metrics(spark, partial(event_store.merge_delivery, store, "a", events))
+    assert tasks.rows_received.max() < 500
+    assert_same_rows(event_store.read_events(store).select("user_id"), [("1",), ("2",)])
+
+
+def test_different_events_with_one_fingerprint_are_both_kept(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    twins = [Event(level="F", gender=None), Event(level=None, gender="F")]
+    assert events_of(spark, twins).select(F.xxhash64(*EVENT_COLUMNS)).distinct().count() == 1
+    for number, event in enumerate(twins):
+        event_store.merge_delivery(store, str(number), events_of(spark, [event]))
+    assert event_store.read_events(store).count() == 2
+
+
 def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
     store, expected, random = Store(spark, str(tmp_path)), {}, Random(4)
