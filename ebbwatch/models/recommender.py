@@ -10,13 +10,13 @@ Every step is linear in the distinct pairs of user and song. No step pairs songs
 scores the whole catalogue for a user.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.models.segments import assign_segments
 from ebbwatch.operators.ordering import with_running_totals
-from ebbwatch.operators.skew import lookup_join, top_per_group
-from ebbwatch.runtime import materialize
+from ebbwatch.operators.skew import lookup_join
+from ebbwatch.runtime import materialize, tasks_for
 
 TASTE_AXES = [f"taste_{axis}" for axis in range(16)]
 SMOOTHING_PASSES = 2
@@ -35,16 +35,21 @@ def recommend_songs(events: DataFrame, size: int = 10, segments: int = 16) -> Da
     ``score`` estimates the share of the listener's segment that plays the song.
     """
     heard = materialize(events.select("user_id", "song").dropna().distinct(), "heard")
-    if heard.isEmpty():
+    pairs = heard.count()
+    if not pairs:
         return heard.select("user_id", F.lit(1).alias("place"), "song", F.lit(0.0).alias("score"))
 
+    # With each user's songs together, a task that adds up by user holds only its own users.
+    tasks = tasks_for(events.sparkSession, pairs)
+    heard = materialize(heard.repartition(tasks, "user_id"), "heard-by-user")
+
     members = assign_segments(_user_tastes(heard), TASTE_AXES, segments)
     members = materialize(members.select("user_id", "segment"), "taste-segments")
     heard = lookup_join(heard, members, ["user_id"])
     charts = materialize(_segment_charts(heard, members), "charts")
 
     taken = lookup_join(heard, charts.drop("score"), ["segment", "song"])
-    gaps = materialize(first_free_positions(taken, size), "chart-gaps")
+    gaps = materialize(first_free_positions(taken, size, tasks), "chart-gaps")
     offers = lookup_join(gaps, charts, ["segment", "position"])
     return offers.select("user_id", "place", "song", "score")
 
@@ -79,29 +84,42 @@ def _segment_charts(heard: DataFrame, members: DataFrame) -> DataFrame:
     return ranked.select("segment", "song", "score", F.col("songs_before").alias("position"))
 
 
-def first_free_positions(taken: DataFrame, size: int) -> DataFrame:
+def first_free_positions(taken: DataFrame, size: int, tasks: int | None = None) -> DataFrame:
     """For each ``user_id`` and ``segment``, the lowest positions from 0 that are not taken.
 
     A run of free positions starts at 0 or right after a taken one, so the answer lies in the first
-    blocks or in or just after a block with a taken position, and only those are examined.
+    blocks or in or just after a block with a taken position, and only those are examined. Rows are
+    dealt to ``tasks`` before they are grouped, because nearly each one is a group of its own.
     """
+    tasks = tasks or tasks_for(taken.sparkSession, taken.count())
     user = ["user_id", "segment"]
-    block, bits, offset = F.col("block"), F.col("bits"), F.col("offset")
+    block, bits = F.col("block"), F.col("bits")
     reach = size // BLOCK_SIZE + 1
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position") % BLOCK_SIZE)
     nearby = F.array_union(F.sequence(F.lit(0), F.lit(reach - 1)), F.sequence(block, block + reach))
     open_blocks = (
-        taken.groupBy(*user, F.shiftright("position", BLOCK_BITS).alias("block"))
+        taken.withColumn("block", F.shiftright("position", BLOCK_BITS))
+        .repartition(tasks, "user_id", "block")
+        .groupBy(*user, "block")
         .agg(F.bit_or(bit).alias("bits"))
+        .repartition(tasks, "user_id")
         .withColumn("nearby", F.explode(nearby))
         .groupBy(*user, F.col("nearby").alias("open_block"))
         .agg(F.max(F.when(block == F.col("nearby"), bits).otherwise(0)).alias("bits"))
         .where(F.bit_count(bits) < BLOCK_SIZE)
     )
-    free = (
-        top_per_group(open_blocks, user, ["open_block"], size)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))))
-        .where(F.getbit(bits, offset) == 0)
-        .select(*user, (F.col("open_block") * BLOCK_SIZE + offset).alias("position"))
+    free = BLOCK_SIZE - F.bit_count(bits)
+    free_before = F.sum(free).over(Window.partitionBy(*user).orderBy("open_block")) - free
+    offsets = F.sequence(F.lit(0), F.lit(BLOCK_SIZE - 1))
+    free_offsets = F.filter(offsets, lambda offset: F.getbit(bits, offset) == 0)
+    return (
+        open_blocks.withColumn("free_before", free_before)
+        .where(F.col("free_before") < size)
+        .select("*", F.posexplode(free_offsets).alias("free_no", "offset"))
+        .select(
+            *user,
+            (F.col("open_block") * BLOCK_SIZE + F.col("offset")).alias("position"),
+            (F.col("free_before") + F.col("free_no") + 1).cast("int").alias("place"),
+        )
+        .where(F.col("place") <= size)
     )
-    return top_per_group(free, user, ["position"], size)

@@ -13,9 +13,9 @@ from ebbwatch.models.recommender import first_free_positions, recommend_songs
 from ebbwatch.models.scaling import feature_moments, standardise
 from ebbwatch.operators.statistics import contrast_cohorts
 from ebbwatch.plans import insights
-from ebbwatch.runtime import local_frame
+from ebbwatch.runtime import TASK_ROWS_SETTING, local_frame
 from tests.datasets import Event, events_of, history, table_of
-from tests.helpers import assert_same_rows, clean_log, history_frame
+from tests.helpers import assert_same_rows, clean_log, history_frame, settings, task_metrics
 
 
 def standardised(features: pd.DataFrame) -> pd.DataFrame:
@@ -194,6 +194,20 @@ def test_first_free_positions_against_brute_force(spark, size):
     assert_same_rows(first_free_positions(table, size), expected)
 
 
+def test_more_listeners_make_more_tasks_and_not_larger_ones(spark):
+    task_rows = 2_000
+    users = 4 * spark.sparkContext.defaultParallelism * task_rows // 20
+    taken = spark.range(20 * users).selectExpr(
+        "string(id div 20) AS user_id", "0 AS segment", "id % 20 * 100 AS position"
+    )
+    expected = [(str(user), 0, place, place) for user in range(users) for place in (1, 2)]
+    few_partitions = {TASK_ROWS_SETTING: str(task_rows), "spark.sql.shuffle.partitions": "2"}
+    with settings(spark, few_partitions):
+        free = first_free_positions(taken, 2)
+        tasks = task_metrics(spark, lambda: assert_same_rows(free, expected))
+    assert tasks.rows_received.max() < 2 * task_rows
+
+
 def heard_by_user(data_dir, name="listen_log"):
     return clean_log(data_dir, name).dropna(subset="song").groupby("user_id").song.agg(set)
 
