@@ -1,12 +1,13 @@
 """Logistic regression with an elastic net, for a sample that fits in one task."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 
-from ebbwatch.llm.arrays import run_offsets, spans
+from ebbwatch.llm.arrays import offsets_of, run_offsets, spans
 
 SWEEPS = 4
 BLOCK_CELLS = 1 << 16
@@ -17,36 +18,86 @@ def _blocks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise(run_offsets(np.cumsum(sizes + 64) // BLOCK_CELLS).tolist())
 
 
-class Sparse(NamedTuple):
-    """A matrix stored column by column."""
+class Matrix(ABC):
+    """A matrix read column by column. ``offsets`` counts the cells before each column."""
 
     height: int
     offsets: np.ndarray
-    rows: np.ndarray
-    values: np.ndarray
+
+    @abstractmethod
+    def columns(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and values of a range of columns, one column after another."""
+
+    @abstractmethod
+    def add_products(self, sums: np.ndarray, slopes: np.ndarray) -> None:
+        """Add each column, times its slope, to the sums of the rows."""
 
     def column(self, at: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows and values of a column, counted after a column of ones for the intercept."""
         if not at:
             return np.arange(self.height), np.ones(self.height)
-        cells = slice(self.offsets[at - 1], self.offsets[at])
-        return self.rows[cells].astype(np.intp), self.values[cells].astype(float)
+        return self.columns(at - 1, at)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        used, margins = np.flatnonzero(weights[1:]), np.full(self.height, weights[0])
-        starts, sizes, slopes = self.offsets[used], np.diff(self.offsets)[used], weights[used + 1]
-        for first, end in _blocks(sizes):
-            cells = spans(starts[first:end], sizes[first:end])
-            products = np.repeat(slopes[first:end], sizes[first:end]) * self.values[cells]
-            np.add.at(margins, self.rows[cells], products)
+        margins = np.full(self.height, weights[0])
+        self.add_products(margins, weights[1:])
         return margins
 
 
+@dataclass(frozen=True)
+class Sparse(Matrix):
+    """A matrix stored column by column. A ``scale`` multiplies each row's values when read."""
+
+    height: int
+    offsets: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+    scale: np.ndarray | None = None
+
+    def _read(self, cells: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, values = self.rows[cells].astype(np.intp), self.values[cells]
+        if self.scale is not None:
+            values = (values * self.scale.take(rows)).astype(np.float32)
+        return rows, values.astype(float)
+
+    def columns(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        return self._read(slice(self.offsets[first], self.offsets[end]))
+
+    def add_products(self, sums: np.ndarray, slopes: np.ndarray) -> None:
+        used = np.flatnonzero(slopes)
+        starts, sizes, slopes = self.offsets[used], np.diff(self.offsets)[used], slopes[used]
+        for first, end in _blocks(sizes):
+            rows, values = self._read(spans(starts[first:end], sizes[first:end]))
+            np.add.at(sums, rows, np.repeat(slopes[first:end], sizes[first:end]) * values)
+
+
+class SideBySide(Matrix):
+    """Matrices of one height read as one, without a copy, so that they can share their arrays."""
+
+    def __init__(self, *parts: Matrix):
+        sizes = [np.diff(part.offsets) for part in parts]
+        self.height, self.offsets = parts[0].height, offsets_of(np.concatenate(sizes))
+        borders = offsets_of(list(map(len, sizes))).tolist()
+        self._parts = list(zip(parts, pairwise(borders), strict=True))
+
+    def columns(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        found = [
+            part.columns(max(first, left) - left, min(end, right) - left)
+            for part, (left, right) in self._parts
+            if first < right and left < end
+        ]
+        return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def add_products(self, sums: np.ndarray, slopes: np.ndarray) -> None:
+        for part, (left, right) in self._parts:
+            part.add_products(sums, slopes[left:right])
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _movable(matrix: Sparse, weights: np.ndarray, errors: np.ndarray, l1: float) -> Iterator[int]:
+def _movable(matrix: Matrix, weights: np.ndarray, errors: np.ndarray, l1: float) -> Iterator[int]:
     """The weights that the penalty does not hold at zero.
 
     Every column is tested, a block at a time, on the errors as they stand when its turn comes.
@@ -54,15 +105,15 @@ def _movable(matrix: Sparse, weights: np.ndarray, errors: np.ndarray, l1: float)
     yield 0
     for first, end in _blocks(np.diff(matrix.offsets)):
         offsets = matrix.offsets[first : end + 1]
-        cells = slice(offsets[0], offsets[-1])
-        sums = np.append(0, np.cumsum(errors.take(matrix.rows[cells]) * matrix.values[cells]))
+        rows, values = matrix.columns(first, end)
+        sums = np.append(0, np.cumsum(errors.take(rows) * values))
         is_pulled = np.abs(np.diff(sums[offsets - offsets[0]])) > l1
         is_used = weights[first + 1 : end + 1] != 0
         yield from (first + 1 + np.flatnonzero(is_pulled | is_used)).tolist()
 
 
 def fit_logistic(
-    matrix: Sparse, labels: np.ndarray, l1: float, l2: float, steps: int
+    matrix: Matrix, labels: np.ndarray, l1: float, l2: float, steps: int
 ) -> np.ndarray:
     """The intercept and the weights, by Newton steps that coordinate descent solves.
 

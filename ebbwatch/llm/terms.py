@@ -1,7 +1,9 @@
 """Hashed terms of whole texts, and the features that linear models make of them."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ebbwatch.llm.arrays import offsets_of, owners_of, run_offsets, scramble, spans
-from ebbwatch.llm.logistic import Sparse
+from ebbwatch.llm.logistic import Matrix, SideBySide, Sparse
 
 # Terms are words, runs of signs, and the beginnings of both, which carry over to unseen forms.
 STEM_LENGTHS = (3, 5, 7)
@@ -19,7 +21,7 @@ SEPARATOR, LETTER, SIGN = range(3)
 # distinct words, which tells abuse from the innocent uses that any long text has.
 RATE_WORDS = 200
 
-TEXTS_PER_SORT = 2048
+TERMS_PER_BATCH = 1 << 19
 
 TERMS_SCHEMA = "terms array<int>, scale double"
 
@@ -71,33 +73,54 @@ def known_terms(terms: pa.ListArray, vocabulary: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, places.drop_null())
 
 
-def features(
-    places: pa.ListArray, scale: pa.Array, vocabulary_size: int, earlier: Sequence[np.ndarray]
-) -> Sparse:
-    """Columns for each term's presence, then for each term's rate, then for the earlier scores."""
-    parts = [_cells(places, scale, first) for first in range(0, len(places), TEXTS_PER_SORT)]
-    sizes = np.zeros(vocabulary_size, np.int64)
-    for terms, counts, _, _ in parts:
-        sizes[terms] += counts
-    offsets = offsets_of(np.concatenate([sizes, sizes, np.full(len(earlier), len(places))]))
-    rows, values = np.empty(offsets[-1], np.int32), np.ones(offsets[-1], np.float32)
-    free, to_rate = offsets[:vocabulary_size].copy(), offsets[vocabulary_size]
-    for terms, counts, owners, rates in parts:
-        cells = spans(free[terms], counts)
-        rows[cells], rows[cells + to_rate], values[cells + to_rate] = owners, owners, rates
-        free[terms] += counts
-    for start, scores in zip(offsets[2 * vocabulary_size : -1], earlier, strict=True):
-        cells = slice(start, start + len(places))
-        rows[cells], values[cells] = np.arange(len(places)), scores
-    return Sparse(len(places), offsets, rows, values)
-
-
-def _cells(places: pa.ListArray, scale: pa.Array, first: int) -> tuple[np.ndarray, ...]:
-    """For a stretch of texts: its terms, how many texts hold each, and those texts and rates."""
-    part = places.slice(first, TEXTS_PER_SORT)
-    owners = np.repeat(first + np.arange(len(part)), part.value_lengths())
-    cells = part.flatten().to_numpy().astype(np.int64) << 32 | owners
+def by_term_count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches to about ``TERMS_PER_BATCH`` terms, to bound the arrays made from them."""
+    for batch in batches:
+        filled = offsets_of(batch["terms"].value_lengths())[1:] // TERMS_PER_BATCH
+        for start, end in pairwise(run_offsets(filled).tolist()):
+            yield batch.slice(start, end - start)
+
+
+def term_counts(places: pa.ListArray, vocabulary_size: int) -> Sparse:
+    """How often each text, a row, holds each term of a vocabulary, a column."""
+    owners = np.repeat(np.arange(len(places)), places.value_lengths())
+    cells = places.flatten().to_numpy().astype(np.int64) << 32 | owners
     cells, counts = np.unique(cells, return_counts=True)
-    rows, runs = cells.astype(np.int32), run_offsets(cells >> 32)
-    rates = (counts * scale.to_numpy()[rows]).astype(np.float32)
-    return cells[runs[:-1]] >> 32, np.diff(runs), rows, rates
+    offsets = offsets_of(np.bincount(cells >> 32, minlength=vocabulary_size))
+    return Sparse(len(places), offsets, cells.astype(np.int32), counts)
+
+
+def stacked_counts(parts: Iterable[Sparse], height: int, sizes: np.ndarray) -> Sparse:
+    """Term counts one below another, in the narrowest integers that hold them.
+
+    ``sizes`` says how many of all ``height`` texts hold each term. So each part goes straight to
+    its place, and none is kept.
+    """
+    offsets = offsets_of(sizes)
+    rows = np.empty(offsets[-1], np.min_scalar_type(height))
+    counts = np.empty(offsets[-1], np.uint8)
+    free, top = offsets[:-1].copy(), 0
+    for part in parts:
+        if (most := part.values.max(initial=0)) > np.iinfo(counts.dtype).max:
+            counts = counts.astype(np.min_scalar_type(most))
+        added = np.diff(part.offsets)
+        cells = spans(free, added)
+        rows[cells], counts[cells] = top + part.rows, part.values
+        free, top = free + added, top + part.height
+    if top != height or not np.array_equal(free, offsets[1:]):
+        raise ValueError("the parts do not add up to the given height and sizes")
+    return Sparse(height, offsets, rows, counts)
+
+
+def features(counts: Sparse, scale: pa.Array, earlier: Sequence[np.ndarray]) -> Matrix:
+    """Columns for each term's presence, then for each term's rate, then for the earlier scores.
+
+    Presence and rate are both read from the counts, and take no room of their own.
+    """
+    height = counts.height
+    offsets, rows = np.array([0, height]), np.arange(height)
+    return SideBySide(
+        replace(counts, values=np.broadcast_to(1.0, len(counts.rows))),
+        replace(counts, scale=scale.to_numpy()),
+        *[Sparse(height, offsets, rows, scores.astype(np.float32)) for scores in earlier],
+    )

@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 from ebbwatch.filesystem import Location
 from ebbwatch.llm.arrays import by_text_size
 from ebbwatch.llm.columns import or_empty
-from ebbwatch.llm.logistic import fit_logistic, sigmoid
-from ebbwatch.llm.terms import TERMS_SCHEMA, features, hashed_terms, known_terms
+from ebbwatch.llm.logistic import Sparse, fit_logistic, sigmoid
+from ebbwatch.llm.terms import (
+    TERMS_SCHEMA,
+    by_term_count,
+    features,
+    hashed_terms,
+    known_terms,
+    stacked_counts,
+    term_counts,
+)
 from ebbwatch.runtime import concurrently, materialize, scratch_scope
 
 # The margin of a model that has seen only one kind of example.
@@ -52,8 +60,8 @@ class LinearModel:
     weights: list[float]
 
     def probabilities(self, texts: pa.RecordBatch, earlier: Sequence[np.ndarray]) -> np.ndarray:
-        places = known_terms(texts["terms"], self.vocabulary)
-        matrix = features(places, texts["scale"], len(self.vocabulary), earlier)
+        counts = term_counts(known_terms(texts["terms"], self.vocabulary), len(self.vocabulary))
+        matrix = features(counts, texts["scale"], earlier)
         return sigmoid(matrix.margins(np.array(self.weights)))
 
 
@@ -204,18 +212,28 @@ def _fit_link(
     excess = positive * negatives - negative * positives
     evidence = F.try_divide(excess, F.sqrt(seen * (total - seen)))
     # The solver takes the terms in this order, so the most telling ones get their weights first.
-    telling = tallies.where(evidence > 0).select("term", evidence.alias("evidence")).toArrow()
-    order = [("evidence", "descending"), ("term", "ascending")]
-    vocabulary = telling.sort_by(order)["term"].to_numpy()
+    telling = tallies.where(evidence > 0).select(
+        "term", evidence.alias("evidence"), seen.cast("int").alias("seen")
+    )
+    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    vocabulary, sizes = ranked["term"].to_numpy(), ranked["seen"].to_numpy()
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_term_count(batches):
             places = known_terms(batch["terms"], vocabulary)
             yield batch.set_column(batch.schema.get_field_index("terms"), "terms", places)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.concat_batches(list(batches)).sort_by("draw")
-        matrix = features(rows["terms"], rows["scale"], len(vocabulary), _earlier(rows, place))
+        others = []
+
+        def count(batch: pa.RecordBatch) -> Sparse:
+            # A copy, because the columns of a batch share one buffer with its terms.
+            others.append(batch.drop_columns("terms").take(np.arange(len(batch))))
+            return term_counts(batch["terms"], len(vocabulary))
+
+        counts = stacked_counts(map(count, by_term_count(batches)), int(total), sizes)
+        rows = pa.concat_batches(others)
+        matrix = features(counts, rows["scale"], _earlier(rows, place))
         labels = rows[f"y_{place}"].cast("double").to_numpy()
         weights = fit_logistic(matrix, labels, training.l1, training.l2, training.iterations)
         # A term with no weight for its presence or its rate changes no score.
@@ -223,9 +241,10 @@ def _fit_link(
         kept = np.concatenate([[True], used, used, np.ones(place, bool)])
         yield pa.record_batch({"vocabulary": [vocabulary[used]], "weights": [weights[kept]]})
 
-    # One task takes the whole sample, once that is cut down to the vocabulary.
+    # The sample, cut down to the vocabulary, streams through one task, which keeps only counts.
     labelled = examples.where(F.col(f"y_{place}").isNotNull() & F.col("fold").isin(folds))
     sample = labelled.mapInArrow(narrow, labelled.schema).repartition(1)
+    sample = sample.sortWithinPartitions("draw")
     (fitted,) = sample.mapInArrow(fit, "vocabulary array<int>, weights array<double>").collect()
     return LinearModel(fitted.vocabulary, fitted.weights)
 

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm import queries, toxicity
 from ebbwatch.llm.logistic import Sparse, fit_logistic
-from ebbwatch.llm.terms import hashed_terms
+from ebbwatch.llm.terms import features, hashed_terms, stacked_counts, term_counts
 from ebbwatch.llm.toxicity import ClassifierChain, Training, fit_chain
 from ebbwatch.runtime import local_frame
 from tests.helpers import assert_same_rows, physical_plan, roc_auc, rows_of
@@ -55,6 +56,52 @@ def test_every_insult_of_a_wide_vocabulary_is_learnt(spark):
     assert_same_rows(fitted.drop_flagged(unseen, "toxic").select("doc_id"), [(0,)])
 
 
+def test_long_texts_are_fitted_in_little_memory(spark, monkeypatch, tmp_path):
+    """No task of a fit on 4.4 million terms holds 100 MB of arrays."""
+    # The three-letter insults are made up for the test. Every second text has them all.
+    insults = " ".join("".join(letters) for letters in product("bcdfghjkqvwxz", repeat=3))
+    labels = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    text = F.concat_ws(" ", F.lit("note"), "doc_id", F.when(F.col("toxic") == 1, insults))
+    docs, map_in_arrow = labels.withColumn("text", text), type(labels).mapInArrow
+
+    def traced(rows, work, schema):
+        def run(batches):
+            tracemalloc.start()
+            try:
+                yield from work(batches)
+                (tmp_path / str(tracemalloc.get_traced_memory()[1])).touch()
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(labels), "mapInArrow", traced)
+    fitted = fit_chain(docs, labels, ["toxic"], Training(iterations=2))
+    assert max(int(peak.name) for peak in tmp_path.iterdir()) < 100e6
+    kept = fitted.drop_flagged(docs.where(F.col("doc_id") < 10), "toxic")
+    assert_same_rows(kept.select("doc_id"), zip(range(0, 10, 2)))
+
+
+@pytest.mark.parametrize(("height", "repeats"), [(9, 2), (300, 256), (70_000, 70_000)])
+def test_features_stacked_from_batches_equal_the_dense_ones(height, repeats):
+    texts = [[at % 3, 4, 0][: at % 4] for at in range(height - 1)] + [[1] * repeats]
+    places, generator = pa.array(texts, pa.list_(pa.int32())), np.random.default_rng(0)
+    scale, earlier = generator.random((2, height))
+    counts = np.array([[text.count(term) for term in range(5)] for text in texts])
+    dense = np.column_stack([counts > 0, counts * scale[:, None], earlier]).astype(np.float32)
+
+    step, sizes = height // 4, (counts > 0).sum(axis=0)
+    parts = [term_counts(places.slice(first, step), 5) for first in range(0, height, step)]
+    matrix = features(stacked_counts(parts, height, sizes), pa.array(scale), [earlier])
+    for first, end in [(0, 11), (1, 2), (3, 4), (4, 7), (6, 7), (10, 11)]:
+        columns, rows = np.nonzero(dense[:, first:end].T)
+        assert np.array_equal(matrix.columns(first, end), (rows, dense[rows, first + columns]))
+    weights = generator.normal(size=12)
+    assert np.allclose(matrix.margins(weights), weights[0] + dense @ weights[1:], rtol=1e-12)
+    with pytest.raises(ValueError, match="do not add up"):
+        stacked_counts(parts[:-1], height, sizes)
+
+
 def test_the_solver_finds_the_optimum_that_spark_ml_finds(spark):
     generator = np.random.default_rng(0)
     values = generator.normal(size=(200, 4))
