@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.events import churners
+from ebbwatch.operators.events import churners, with_churn
 from ebbwatch.operators.reports import page_shares
+from ebbwatch.operators.skew import lookup_join
 from ebbwatch.sources.store import Snapshot, Store, Table, slots_of
 
 
@@ -31,20 +32,25 @@ def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
 
 
 def _merge(events: DataFrame, snapshot: Snapshot) -> None:
-    """Add the events under the labels known so far; then transfer all those of new churners."""
-    counts = snapshot.write(USER_PAGES, _per_user_and_page(events.withColumn("events", F.lit(1))))
+    add_counts(_per_user_and_page(events.withColumn("events", F.lit(1))), snapshot)
+
+
+def add_counts(counts: DataFrame, snapshot: Snapshot) -> None:
+    """Add events under the labels known so far; then transfer all those of new churners.
+
+    Args:
+        counts: One row per ``user_id`` and ``page``, with its ``events`` and ``is_cancel``.
+    """
+    counts = snapshot.write(USER_PAGES, counts)
     cancelled = churners(counts)
     known = snapshot.read_or_empty(CHURNERS, like=cancelled, slots=slots_of(counts))
     new_churners = snapshot.write(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
 
-    # A user has at most one row per page and layer, so these joins have no hot key.
-    labels = known.withColumn("churn", F.lit(1))
-    added = counts.join(labels, "user_id", "left").fillna({"churn": 0})
+    added = with_churn(counts, known)
+    history = snapshot.read(USER_PAGES, slots_of(new_churners))
     transfer = F.stack(F.lit(2), F.lit(0), -F.col("events"), F.lit(1), F.col("events"))
-    moved = (
-        snapshot.read(USER_PAGES, slots_of(new_churners))
-        .join(new_churners, "user_id", "left_semi")
-        .select("page", transfer.alias("churn", "events"))
+    moved = lookup_join(history, new_churners, ["user_id"], "left_semi").select(
+        "page", transfer.alias("churn", "events")
     )
     add_to_report(moved.unionByName(added.select(*moved.columns)), snapshot)
 

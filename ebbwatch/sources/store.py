@@ -86,6 +86,11 @@ def _user_slot() -> Column:
     return F.pmod(F.xxhash64("user_id"), USER_SLOTS).cast("int")
 
 
+def with_user_slot(rows: DataFrame) -> DataFrame:
+    """Add the slot if rows lack it. Rows that are written in its order are not sorted again."""
+    return rows if USER_SLOT in rows.columns else rows.withColumn(USER_SLOT, _user_slot())
+
+
 def slots_of(users: DataFrame) -> Column:
     """A filter for tables ``by_user`` that keeps these users, and lets scans skip most others."""
     slots = [str(slot) for (slot,) in users.select(_user_slot()).distinct().collect()]
@@ -156,7 +161,7 @@ class Snapshot:
         path, days = self._folder(table.name, layer), []
         remove = Location(self._spark, path).reserve()
         order = [USER_SLOT] if table.by_user else []
-        slotted = rows.withColumns(dict.fromkeys(order, _user_slot()))
+        slotted = with_user_slot(rows) if table.by_user else rows
         if table.by_day:
             writer = rows.write.partitionBy(DAY) if days_together else partitioned_writer(rows, DAY)
             writer.parquet(path)

@@ -1,19 +1,17 @@
 """Live traffic figures from a stream of clean events."""
 
-from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ebbwatch.functions.times import is_late, utc_hour
-from ebbwatch.jobs.report_store import add_to_report
+from ebbwatch.jobs.report_store import add_counts
 from ebbwatch.operators.events import timed
-from ebbwatch.sources.store import Snapshot, Store, Table
+from ebbwatch.runtime import shuffle_partitions
+from ebbwatch.sources.store import USER_SLOT, Snapshot, Store, Table, with_user_slot
 from ebbwatch.streaming.runner import start_into_store
 
 HOURS = Table("hours", key=("hour_start", "page"))
@@ -24,44 +22,39 @@ def maintain_page_report(
 ) -> StreamingQuery:
     """Publish the page report after each batch. Read it with ``report_store.read_report``.
 
-    A user's label and counts per page are keyed state, so a batch touches only its own users.
+    The store keeps the counts per user and page, of which a batch looks up those of new churners.
     """
+
+    def publish(batch: DataFrame, snapshot: Snapshot) -> None:
+        add_counts(_summed_in_slot_order(batch), snapshot)
+
     counts = events.select("user_id", "page", "is_cancel").mapInArrow(
         _count_per_batch, "user_id string, page string, is_cancel boolean, count_all long"
     )
-    changes = counts.groupBy("user_id").applyInPandasWithState(
-        _report_changes,
-        outputStructType="page string, churn int, events long",
-        stateStructType="churn int, pages array<string>, events array<long>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return start_into_store(changes, add_to_report, store, every)
+    return start_into_store(counts, publish, store, every)
 
 
 def _count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream cannot aggregate before keyed state, so a hot user's rows are merged here."""
+    """Merge a hot user's rows before the shuffle, holding one Arrow batch at a time."""
     for batch in batches:
         groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
         yield from groups.aggregate([([], "count_all")]).to_batches()
 
 
-def _report_changes(
-    _user: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    churn, pages, events = state.getOption or (0, [], [])
-    retained, added = Counter(dict(zip(pages, events, strict=True))), Counter()
-    for batch in batches:
-        for _, page, is_cancel, count in batch.to_numpy().tolist():
-            added[page] += count
-            churn |= is_cancel
-    changes = [(page, churn, count) for page, count in added.items()]
-    if churn:
-        changes += [(page, 0, -count) for page, count in retained.items()]
-        changes += [(page, 1, count) for page, count in retained.items()]
-    retained = Counter() if churn else retained + added
-    state.update((churn, list(retained), list(retained.values())))
-    yield pd.DataFrame(changes, columns=["page", "churn", "events"])
+def _summed_in_slot_order(counts: DataFrame) -> DataFrame:
+    """One row per user and page, with its ``events`` and whether any is a cancellation.
+
+    The window shares its sort with the store; an aggregate would hold a hash table beside it.
+    """
+    pair = Window.partitionBy(USER_SLOT, "user_id", "page")
+    by_user = counts.repartition(shuffle_partitions(counts.sparkSession), "user_id")
+    return (
+        with_user_slot(by_user)
+        .withColumn("place", F.row_number().over(pair.orderBy(F.desc("is_cancel"))))
+        .withColumn("events", F.sum("count_all").over(pair))
+        .where(F.col("place") == 1)
+        .select("user_id", "page", "events", "is_cancel", USER_SLOT)
+    )
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:

@@ -121,6 +121,7 @@ def task_metrics(spark: SparkSession, action: Callable[[], Any]) -> pd.DataFrame
         events = map(json.loads, Path(folder, "tasks").read_bytes().splitlines())
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     names = {
+        "Input Metrics.Records Read": "rows_read",
         "Shuffle Read Metrics.Total Records Read": "rows_received",
         "Shuffle Write Metrics.Shuffle Records Written": "rows_shuffled",
         "Shuffle Write Metrics.Shuffle Bytes Written": "bytes_shuffled",

@@ -12,11 +12,12 @@ from ebbwatch.models.linear import linear_scores
 from ebbwatch.operators.features import build_features
 from ebbwatch.operators.reports import page_report
 from ebbwatch.schemas import STANDARD_PAGES
+from ebbwatch.sources import store as store_module
 from ebbwatch.sources.store import Store
 from ebbwatch.streaming import alerts, ingest, traffic, users
 from ebbwatch.streaming.runner import STATE_SETTINGS, event_stream, replay, start
 from tests.datasets import CANCELLED, Event, events_of, log_of, odd_tables
-from tests.helpers import assert_same_rows, stop_at_commit
+from tests.helpers import assert_same_rows, settings, stop_at_commit, task_metrics
 
 MODELS = {"simple": {"intercept": -1.0, "songs_count": 0.1}}
 
@@ -73,6 +74,47 @@ def test_failures_before_and_after_a_commit(spark, tmp_path, job, read, at_once)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def report_caught_up(spark, landing, store):
+    query = traffic.maintain_page_report(event_stream(spark, str(landing)), store)
+    query.awaitTermination()
+    return query
+
+
+def test_the_live_report_moves_odd_rows_once(spark, at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    landing, store = tmp_path / "landing", Store(spark, str(tmp_path / "store"))
+    cancels, no_plan = Event("1", page=CANCELLED), Event("1", page=CANCELLED, level=None)
+    batches = [
+        [*[Event("1", page=None)] * 3, Event(" ", page=None), no_plan._replace(user_id=" ")],
+        [Event(None), Event(""), Event(" ", session_id=None, page=CANCELLED)],
+        [no_plan, cancels, no_plan],
+        [cancels, Event("1", page="")],
+    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        for batch in batches:
+            land(spark, batch, landing)
+            report_caught_up(spark, landing, store)
+
+    no_page = [(None, 0, 1, 4, 0.25), (None, 1, 3, 4, 0.75)]
+    cancel_page = [(CANCELLED, 0, 1, 5, 0.2), (CANCELLED, 1, 4, 5, 0.8)]
+    assert_same_rows(read_report(store), [*no_page, *cancel_page, ("", 1, 1, 1, 1.0)])
+
+
+def test_the_live_report_finds_a_churners_past_without_state_per_user(spark, tmp_path):
+    landing, store = tmp_path / "landing", Store(spark, str(tmp_path / "store"))
+    columns = "string(id) AS user_id", "id AS session_id", "'Home' AS page"
+    spark.range(200_000).selectExpr(*columns).write.parquet(str(landing))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert report_caught_up(spark, landing, store).lastProgress.stateOperators == []
+        land(spark, [Event("77", page=CANCELLED)], landing)
+        tasks = task_metrics(spark, partial(report_caught_up, spark, landing, store))
+
+    assert tasks.rows_read.sum() < 50_000
+    assert tasks.rows_shuffled.sum() < 50
+    home = read_report(store).where("page = 'Home'").select("churn", "count_s")
+    assert_same_rows(home, [(0, 199_999), (1, 1)])
+
+
 def test_a_backfill_runs_one_batch_per_delivery(spark, tmp_path):
     landing, batches = str(tmp_path / "landing"), []
 
