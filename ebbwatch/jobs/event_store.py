@@ -7,17 +7,17 @@ of its own, ``relabel``, which can follow many deliveries; until then, reading c
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Collection
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import utc_date
 from ebbwatch.operators.events import churners, with_churn
-from ebbwatch.operators.skew import fits_broadcast, lookup_join, split_off_hot
+from ebbwatch.operators.skew import fits_broadcast, lookup_join, sample_share, split_off_hot
 from ebbwatch.runtime import collect_bounded, local_frame, materialize, scratch_scope, tasks_for
 from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources.store import DAY, Snapshot, Store, Table, day_name
@@ -31,6 +31,23 @@ MAX_DAYS = 100_000
 FINGERPRINT = "fingerprint"
 
 
+@dataclass(frozen=True)
+class _Summary:
+    """What a merge has to know of a delivery before it places any event.
+
+    Attributes:
+        days: The days in order, each with its number of rows.
+        first_received_us: The earliest ``received_at``, in microseconds.
+        churners: The users who cancel.
+        sampled: Each fingerprint's ``count`` in a sample, which shows events sent very often.
+    """
+
+    days: Counter[str]
+    first_received_us: int | None
+    churners: DataFrame
+    sampled: DataFrame
+
+
 def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
     """Insert a delivery's unseen events, however late. Returns False if it was merged before.
 
@@ -40,29 +57,63 @@ def merge_delivery(store: Store, delivery_id: str, events: DataFrame) -> bool:
 
 
 def _merge(events: DataFrame, snapshot: Snapshot) -> None:
-    cancelled = churners(events)
-    known = snapshot.read_or_empty(CHURNERS, like=cancelled)
-    new_churners = snapshot.write(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
-
-    delivered = events.select(*EVENT_COLUMNS, utc_date(F.col("ts_ms")).alias(DAY), "received_at")
-    days = _days(delivered)
-    if EVENTS not in snapshot:
-        _write_first_copies(snapshot, delivered, days)
-        return
-
-    snapshot.write(UNRELABELLED, new_churners)
+    events = events.withColumn(DAY, utc_date(F.col("ts_ms")))
     with scratch_scope(events.sparkSession):
-        changes = _changes(delivered, _likely_copies(snapshot.read_days(EVENTS, days), delivered))
+        summary = _summarise(events)
+        cancelled, days = summary.churners, summary.days
+        known = snapshot.read_or_empty(CHURNERS, like=cancelled)
+        new_churners = snapshot.write(CHURNERS, cancelled.join(known, "user_id", "left_anti"))
+
+        delivered = events.select(*EVENT_COLUMNS, DAY, "received_at")
+        if EVENTS not in snapshot:
+            _write_first_copies(snapshot, delivered, days, summary.sampled)
+            return
+
+        snapshot.write(UNRELABELLED, new_churners)
+        copies = _likely_copies(snapshot.read_days(EVENTS, days), delivered)
+        changes = _changes(delivered, copies)
         rows = changes.drop("predates_stored")
         # Only a delivery merged out of order can predate a stored copy; its day is written again.
-        if predated := _days(changes.where("predates_stored")):
+        later_copies = copies.where(F.unix_micros("received_at") > summary.first_received_us)
+        if later_copies.count() and (predated := _days(changes.where("predates_stored"))):
             stored = snapshot.read_days(EVENTS, predated).drop("churn")
             rows, days = rows.unionByName(stored), days + _days(stored)
             snapshot.forget_days(EVENTS, predated)
-        _write_first_copies(snapshot, rows, days)
+        _write_first_copies(snapshot, rows, days, summary.sampled)
+
+
+def _summarise(events: DataFrame) -> _Summary:
+    """Read a delivery once. The sample is grouped apart, so no other figure depends on the draw."""
+    is_drawn = F.rand(seed=0) < sample_share(events.sparkSession)
+    keys = _fingerprinted(events).select(
+        DAY,
+        "is_cancel",
+        F.when(F.col("is_cancel"), F.col("user_id")).alias("user_id"),
+        F.when(is_drawn, F.col(FINGERPRINT)).alias(FINGERPRINT),
+        "received_at",
+    )
+    exact = [DAY, "is_cancel", "user_id"]
+    groups = keys.groupingSets([exact, [FINGERPRINT]], *exact, FINGERPRINT).agg(
+        F.count("*").alias("count"),
+        F.min("received_at").alias("received_at"),
+        (F.grouping(DAY) == 0).alias("is_exact"),
+    )
+    groups = materialize(groups, "delivery-summary")
+
+    per_day = groups.where("is_exact").groupBy(day_name())
+    per_day = per_day.agg(F.sum("count"), F.unix_micros(F.min("received_at")))
+    days = sorted(collect_bounded(per_day, MAX_DAYS, "event days"))
+    return _Summary(
+        days=Counter({day: size for day, size, _ in days}),
+        first_received_us=min((first for *_, first in days if first is not None), default=None),
+        churners=churners(groups),
+        sampled=groups.where(F.col(FINGERPRINT).isNotNull()).select(FINGERPRINT, "count"),
+    )
 
 
-def _write_first_copies(snapshot: Snapshot, events: DataFrame, days: Counter[str]) -> None:
+def _write_first_copies(
+    snapshot: Snapshot, events: DataFrame, days: Counter[str], sampled: DataFrame
+) -> None:
     """Label and store each event once. One shuffle brings both copies and days together.
 
     The ``days`` are laid end to end by their sizes and cut into equal tasks. An event's fingerprint
@@ -76,7 +127,7 @@ def _write_first_copies(snapshot: Snapshot, events: DataFrame, days: Counter[str
     task = (position * tasks / max(days.total(), 1)).cast("int")
 
     # An event that was sent very often would fill one task, so its copies are dropped beforehand.
-    ordinary, repeated = split_off_hot(_fingerprinted(events), [FINGERPRINT])
+    ordinary, repeated = split_off_hot(_fingerprinted(events), [FINGERPRINT], sampled)
     thinned = ordinary.unionByName(_first_copies(repeated))
     dealt = (
         with_churn(thinned, snapshot.read(CHURNERS), skewed_like=events)
@@ -103,12 +154,12 @@ def _likely_copies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     stored, sent = _fingerprinted(stored), _fingerprinted(delivered).select(FINGERPRINT).distinct()
     shared = stored.select(FINGERPRINT).join(sent, FINGERPRINT, "left_semi")
     copies = lookup_join(stored, materialize(shared, "fingerprints"), [FINGERPRINT], "left_semi")
-    copies = materialize(copies.select(*EVENT_COLUMNS, "received_at"), "event-copies")
-    return F.broadcast(copies) if fits_broadcast(copies) else copies
+    return materialize(copies.select(*EVENT_COLUMNS, "received_at"), "event-copies")
 
 
 def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered events that are unseen, or that were received before their stored copy."""
+    stored = F.broadcast(stored) if fits_broadcast(stored) else stored
     same_event = [delivered[name].eqNullSafe(stored[name]) for name in EVENT_COLUMNS]
     is_stored = stored["user_id"].isNotNull()
     return (
@@ -120,7 +171,11 @@ def _changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _days(events: DataFrame) -> Counter[str]:
     """The days of some events in order, each with its number of rows."""
-    days = collect_bounded(events.groupBy(day_name()).count(), MAX_DAYS, "event days")
+    return _day_sizes(events.groupBy(DAY).count())
+
+
+def _day_sizes(counts: DataFrame) -> Counter[str]:
+    days = collect_bounded(counts.select(day_name(), "count"), MAX_DAYS, "event days")
     return Counter(dict(sorted(days)))
 
 
@@ -133,21 +188,26 @@ def relabel(store: Store) -> None:
 
 def _relabel(snapshot: Snapshot) -> None:
     users = snapshot.read(UNRELABELLED)
-    retained = snapshot.read(EVENTS).where(F.col("churn") == 0)
-    if days := _days(lookup_join(retained, users, ["user_id"], "left_semi")):
-        outdated = _read_in_small_tasks(snapshot, days)
+    if days := _outdated_days(snapshot.read(EVENTS), users):
+        outdated = _read_in_small_tasks(users.sparkSession, snapshot, days)
         snapshot.forget_days(EVENTS, days)
         snapshot.write(EVENTS, _mark_churned(outdated, users), days_together=fits_broadcast(users))
     snapshot.forget(UNRELABELLED)
 
 
-def _read_in_small_tasks(snapshot: Snapshot, days: Collection[str]) -> DataFrame:
+def _outdated_days(events: DataFrame, users: DataFrame) -> Counter[str]:
+    """The days on which any of the users is stored as retained, each with its number of rows."""
+    labels = with_churn(events.select(DAY, "user_id", F.col("churn").alias("stored_churn")), users)
+    is_outdated = F.bool_or(F.col("churn") > F.col("stored_churn"))
+    days = labels.groupBy(DAY).agg(F.count("*").alias("count"), is_outdated.alias("is_outdated"))
+    return _day_sizes(days.where("is_outdated"))
+
+
+def _read_in_small_tasks(spark: SparkSession, snapshot: Snapshot, sizes: Counter[str]) -> DataFrame:
     """Some stored days, in tasks that a writer can sort in memory.
 
     Spark spreads each scan over all cores, so a scan takes as many days as give each core a task.
     """
-    events = snapshot.read_days(EVENTS, days)
-    spark, sizes = events.sparkSession, _days(events)
     total = sizes.total()
     scans = ceil(tasks_for(spark, total) / spark.sparkContext.defaultParallelism)
     days_by_scan = defaultdict(list)

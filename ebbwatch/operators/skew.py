@@ -6,7 +6,7 @@ from math import ceil
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -37,22 +37,37 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= int(limit)
 
 
-def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
+
+
+def sample_share(spark: SparkSession) -> float:
+    """The share of rows in which ``hot_keys`` looks."""
+    return min(1.0, SAMPLE_PER_HOT_KEY / _min_hot_rows(spark))
+
+
+def hot_keys(rows: DataFrame, on: list[str], sampled: DataFrame | None = None) -> DataFrame:
     """The keys too large for one task, each with the number of ``_pieces`` it should go into.
 
     They are found in a sample, which affects balance but never results. There can be at most four
     per shuffle partition, whatever the data, so the table is safe to broadcast.
+
+    Args:
+        sampled: Each key's ``count`` in a ``sample_share`` of the rows, if an earlier pass has
+            drawn one. The rows are then not read.
     """
     spark = rows.sparkSession
     most = PIECES_PER_TASK * shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
-    share = min(1.0, SAMPLE_PER_HOT_KEY / min_rows)
+    min_rows, share = _min_hot_rows(spark), sample_share(spark)
 
     keys = rows.select(*on)
+    if sampled is None:
+        sampled, rows_found = keys.sample(share, seed=0), F.count("*")
+    else:
+        rows_found = F.sum("count")
     total_then_largest = (
-        keys.sample(share, seed=0)
-        .groupingSets([on, []], *on)
-        .agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
+        sampled.groupingSets([on, []], *on)
+        .agg(rows_found.alias("rows"), F.grouping_id().alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(most + 1)
     )
@@ -61,9 +76,11 @@ def hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     return F.broadcast(local_frame(spark, hot, ddl(dict(keys.dtypes) | {"_pieces": "int"})))
 
 
-def split_off_hot(rows: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+def split_off_hot(
+    rows: DataFrame, on: list[str], sampled: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Divide rows into those of ordinary keys, which a plain window can take, and the rest."""
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on, sampled)
     return rows.join(hot, on, "left_anti"), rows.join(hot, on, "left_semi")
 
 

@@ -1,6 +1,7 @@
 """Incremental jobs give the batch answer when deliveries are repeated, reordered or cut short."""
 
 import re
+from datetime import timedelta
 from functools import partial
 from random import Random
 
@@ -12,12 +13,12 @@ from ebbwatch.jobs import event_store, feature_store, report_store
 from ebbwatch.operators.events import label_rows
 from ebbwatch.operators.features import build_features
 from ebbwatch.operators.reports import page_report
-from ebbwatch.runtime import TASK_ROWS_SETTING, local_frame
+from ebbwatch.runtime import TASK_ROWS_SETTING, local_frame, materialize
 from ebbwatch.schemas import EVENT_COLUMNS
 from ebbwatch.sources import store as store_module
 from ebbwatch.sources.archive import deliveries_by_arrival
 from ebbwatch.sources.store import DAY, Snapshot, Store, Table, slots_of
-from tests.datasets import CANCELLED, START_MS, Event, events_of, log_of, odd_log, odd_tables
+from tests.datasets import CANCELLED, START, START_MS, Event, events_of, log_of, odd_log, odd_tables
 from tests.helpers import (
     Stopped,
     assert_same_rows,
@@ -138,6 +139,35 @@ def test_an_event_is_shuffled_once_and_not_again_by_later_deliveries(spark, tmp_
     assert_same_rows(event_store.read_events(store).drop(DAY), labelled_once_each(old.union(late)))
 
 
+def test_merging_and_relabelling_plan_their_writes_in_one_pass(spark, tmp_path):
+    store, history = Store(spark, str(tmp_path)), long_history(days=2, per_day=2_000)
+    fresh = [event._replace(ts_ms=event.ts_ms + 2 * DAY_MS) for event in history]
+    fresh[7] = fresh[7]._replace(page=CANCELLED)
+    old, new = (materialize(events_of(spark, rows), "events") for rows in (history, fresh))
+
+    def rows_read(step, *arguments):
+        return task_metrics(spark, partial(step, store, *arguments)).rows_read.sum()
+
+    assert rows_read(event_store.merge_delivery, "a", old) < 2.1 * len(history)
+    assert rows_read(event_store.merge_delivery, "b", new) < 3.1 * len(fresh)
+    assert rows_read(event_store.relabel) < 2.1 * len(history + fresh)
+    assert_same_rows(event_store.read_events(store).drop(DAY), labelled_once_each(old.union(new)))
+
+
+def test_empty_and_overlapping_deliveries_of_events_without_a_day(spark, at_scale, tmp_path):
+    store = Store(spark, str(tmp_path))
+    blank = Event(ts_ms=None, page=None, level=None, gender=None)
+    resent = blank._replace(received_at=START + timedelta(microseconds=1))
+    cancellation = Event(ts_ms=2**62, page=CANCELLED, received_at=START + timedelta(days=1))
+    deliveries = [[], [resent, resent, Event(), Event("2")], [blank, resent, *[cancellation] * 2]]
+    for number, rows in enumerate(deliveries):
+        event_store.merge_delivery(store, str(number), events_of(spark, [*rows, Event(None)]))
+    event_store.relabel(store)
+
+    events = events_of(spark, [blank, cancellation, Event(), Event("2")])
+    assert_same_rows(event_store.read_events(store).drop(DAY), labelled_once_each(events))
+
+
 def test_a_long_history_is_stored_and_relabelled_in_small_tasks(spark, tmp_path):
     store, cores = Store(spark, str(tmp_path)), spark.sparkContext.defaultParallelism
     old = events_of(spark, long_history(days=4, per_day=100 * cores))
