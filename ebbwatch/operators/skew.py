@@ -37,6 +37,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= int(limit)
 
 
+def broadcast_rows(table: DataFrame) -> int:
+    """The most rows with which a table of numeric columns passes ``fits_broadcast``."""
+    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return int(limit) // (16 + 8 * len(table.columns))
+
+
 def _min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_MIN_HOT_KEY_ROWS)))
 

@@ -4,18 +4,19 @@ Medians and ranks start from the count of each distinct value, and then use slic
 so neither a feature nor a run of tied values is ever gathered in one task.
 """
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import add_up, ceil_div, floor_div, sum_if
 from ebbwatch.operators.features import FeatureTable
 from ebbwatch.operators.ordering import with_running_totals
-from ebbwatch.operators.skew import lookup_join
+from ebbwatch.operators.skew import broadcast_rows, lookup_join
 from ebbwatch.runtime import cached, local_frame, materialize
 
 COHORTS = {"retained": 0, "churned": 1}
@@ -125,14 +126,14 @@ def correlations(table: FeatureTable) -> DataFrame:
     """
     names = ["churn", *table.names]
     columns = [F.col("churn").cast("double"), *table.values()]
-    cells = table.rows.select("user_id", F.posexplode(F.array(*columns)).alias("slot", "value"))
+    cells = _with_ranks(table.rows, columns)
 
     values_then_ranks = [
         F.max(F.when(F.col("slot") == slot, F.col(measure)))
         for measure in ("value", "rank")
         for slot in range(len(names))
     ]
-    points = _with_ranks(cells).groupBy("user_id").agg(F.array(*values_then_ranks).alias("point"))
+    points = cells.groupBy("user_id").agg(F.array(*values_then_ranks).alias("point"))
     matrix = _correlation_matrix(points, 2 * len(names))
     pearson, spearman = matrix[: len(names), : len(names)], matrix[len(names) :, len(names) :]
 
@@ -144,22 +145,35 @@ def correlations(table: FeatureTable) -> DataFrame:
     ).replace(float("nan"), None)
 
 
-def _with_ranks(cells: DataFrame) -> DataFrame:
-    """Add each value's mean ``rank`` within its ``slot``, as a share of the slot's values.
+def _with_ranks(rows: DataFrame, columns: list[Column]) -> DataFrame:
+    """Each user's ``value`` in each column, or ``slot``, with its mean ``rank`` as a share of all.
 
-    Counts have few distinct values however many users there are. Joined apart from the slots that
-    have many, they stay out of the shuffle that those may need.
+    One join does while all ranks can be broadcast. Beyond that, the slots with many distinct values
+    are joined apart, so that counts, which have few however many users there are, are not shuffled.
     """
+    slot, slots = F.col("slot"), list(range(len(columns)))
+
+    def cells(some: list[int]) -> DataFrame:
+        values = F.posexplode(F.array(*[columns[n] for n in some])).alias("slot", "value")
+        return rows.select("user_id", values).withColumn("slot", F.lit(some)[slot])
+
     rank = (F.col("count_before") + F.col("count") / 2) / F.col("count_total")
-    ranks = _positions(cells, ["slot"]).select("slot", "value", rank.alias("rank"))
+    ranks = _positions(cells(slots), ["slot"]).select("slot", "value", rank.alias("rank"))
+    written = Observation()
+    ranks = ranks.observe(written, F.array(*[F.count_if(slot == n) for n in slots]).alias("sizes"))
     ranks = materialize(ranks, "ranks")
-    sizes = ranks.groupBy("slot").count().collect()
-    has_few = F.col("slot").isin([slot for slot, values in sizes if values <= FEW_VALUES])
-    few, many = (
-        lookup_join(cells.where(part), ranks.where(part), ["slot", "value"])
-        for part in (has_few, ~has_few)
-    )
-    return few.unionByName(many)
+    sizes = written.get["sizes"]
+
+    all_fit = sum(sizes) <= broadcast_rows(ranks)
+    many = [] if all_fit else [n for n in slots if sizes[n] > FEW_VALUES]
+    few = [n for n in slots if n not in many]
+    # Both filters name the short list, with which a scan can skip the other part's pages.
+    parts = [
+        lookup_join(cells(some), ranks.where(is_among), ["slot", "value"])
+        for some, is_among in ((few, ~slot.isin(many)), (many, slot.isin(many)))
+        if some
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _correlation_matrix(points: DataFrame, size: int) -> np.ndarray:

@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from ebbwatch import runtime
 from ebbwatch.filesystem import Location
-from ebbwatch.operators import listening, reports
+from ebbwatch.operators import listening, reports, statistics
 from ebbwatch.operators.events import churners
-from ebbwatch.operators.features import build_features
+from ebbwatch.operators.features import FeatureTable, build_features
 from ebbwatch.operators.ordering import SLICE, with_even_slices, with_previous, with_running_totals
 from ebbwatch.operators.sessions import link_many_sessions
-from ebbwatch.operators.skew import BROADCAST_SETTING, fits_broadcast, lookup_join
+from ebbwatch.operators.skew import BROADCAST_SETTING, broadcast_rows, fits_broadcast, lookup_join
 from ebbwatch.plans.behaviour import page_transitions
 from ebbwatch.plans.cohorts import FEATURE_CORRELATIONS_SQL, feature_correlations
 from ebbwatch.plans.evaluation import lift_by_decile
 from ebbwatch.runtime import local_frame
-from ebbwatch.schemas import STANDARD_PAGES
+from ebbwatch.schemas import PROFILE_FEATURES, STANDARD_PAGES
 from ebbwatch.sources.tables import read_events
-from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, settings
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    settings,
+    task_metrics,
+)
 
 
 def skewed_rows(spark):
@@ -94,9 +100,45 @@ def test_the_sessions_of_an_account_with_a_stuck_clock_spread_over_tasks(spark,
 
 def test_correlations_rank_many_valued_features_apart(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("ebbwatch.operators.statistics.FEW_VALUES", 10)
+    monkeypatch.setattr("ebbwatch.operators.statistics.broadcast_rows", lambda _: 0)
     assert_matches_sql(feature_correlations(spark, odd_dir), odd_dir, FEATURE_CORRELATIONS_SQL)
 
 
+@pytest.mark.parametrize("few_values", [0, 10])
+def test_correlations_with_shuffled_ranks(spark, at_scale, odd_dir, monkeypatch, few_values):
+    monkeypatch.setattr(statistics, "FEW_VALUES", few_values)
+    assert_matches_sql(feature_correlations(spark, odd_dir), odd_dir, FEATURE_CORRELATIONS_SQL)
+
+
+def with_other_features_zero(users):
+    return users.withColumns({name: F.lit(0) for name in {*PROFILE_FEATURES} - {*users.columns}})
+
+
+@pytest.mark.parametrize(("limit", "passes"), [("8000000", 6.1), ("1000000", 8.9)])
+def test_correlations_read_users_and_ranks_few_times(spark, limit, passes):
+    columns = "string(id) AS user_id", "int(id % 2) AS churn", "id / 7 AS avg_length"
+    users = with_other_features_zero(spark.range(150_000).selectExpr(*columns))
+    table = FeatureTable(runtime.materialize(users, "users"), {})
+    with settings(spark, {BROADCAST_SETTING: limit, "spark.sql.shuffle.partitions": "1"}):
+        tasks = task_metrics(spark, lambda: statistics.correlations(table))
+    assert tasks.rows_read.sum() < passes * 150_000
+
+
+def test_correlations_take_the_greatest_values_of_a_repeated_or_missing_id(spark):
+    rows = [("a", 0, 1.0), ("a", 1, None), (None, 0, 2.0), (None, 0, 3.0), ("b", 0, 8.0)]
+    users = local_frame(spark, rows, "user_id string, churn int, avg_length double")
+    pairs = statistics.correlations(FeatureTable(with_other_features_zero(users), {}))
+    # The three ids have lengths 1, 3 and 8, which rank 2, 4 and 5 among the five rows.
+    pearson, spearman = -((27 / 52) ** 0.5), -((25 / 28) ** 0.5)
+    assert_same_rows(pairs.dropna(), [("avg_length", "churn", pearson, spearman)])
+
+
+def test_the_row_limit_of_a_broadcast_agrees_with_measuring(spark):
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
+        most = broadcast_rows(spark.range(0))
+        assert fits_broadcast(spark.range(most)) and not fits_broadcast(spark.range(most + 1))
+
+
 @pytest.mark.parametrize("query", [page_transitions, lift_by_decile])
 def test_a_result_is_rebuilt_after_all_shuffle_output_is_lost(spark, at_scale, odd_dir, query):
     result = query(spark, odd_dir)
